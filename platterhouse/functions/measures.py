@@ -1,4 +1,4 @@
-"""Rates and the tiers of the daily report."""
+"""Rates and the tiers of the daily report. Each function takes column names or SQL expressions."""
 
 from __future__ import annotations
 
@@ -14,49 +14,50 @@ TEMPERATURE_TIERS = ((10, "Cold"), (25, "Moderate"), (None, "Hot"))
 WIND_TIERS = ((10, "Calm"), (30, "Moderate Wind"), (None, "Strong Wind"))
 
 
-def ratio(numerator: Column | str, denominator: Column | str) -> Column:
+def ratio(numerator: str, denominator: str) -> Column:
     """The quotient as a double; null if the divisor is 0 or null."""
-    return F.try_divide(numerator, denominator)
+    return F.expr(f"try_divide({numerator}, {denominator})")
 
 
-def rate(part: Column | str, whole: Column | str) -> Column:
-    """A count's share of another, rounded half-up to four decimals; null if the whole is 0 or null."""
-    return F.round(ratio(part, whole), 4)
+def rate(part: str, whole: str) -> Column:
+    """A count's share of another, rounded half-up to four decimals; null unless the whole is positive.
 
+    The rounding is done on integers, so a share that lies exactly between two results always goes up.
+    """
+    return F.expr(f"IF({whole} > 0, ((20000 * {part} + {whole}) div (2 * {whole})) / 10000, NULL)")
 
-def tier(value: Column, tiers: tuple[tuple[float | None, str], ...], missing: str) -> Column:
+
+def tier(value: str, tiers: tuple[tuple[float | None, str], ...], missing: str) -> Column:
     """The label of the first tier whose bound lies above `value`, or `missing` for null."""
-    labelled = F.when(value.isNull(), missing)
-    for bound, label in tiers[:-1]:
-        labelled = labelled.when(value < bound, label)
-    return labelled.otherwise(tiers[-1][1])
+    bounded = " ".join(f"WHEN {value} < {bound} THEN '{label}'" for bound, label in tiers[:-1])
+    return F.expr(f"CASE WHEN {value} IS NULL THEN '{missing}' {bounded} ELSE '{tiers[-1][1]}' END")
 
 
-def rating_tier(average_rating: Column) -> Column:
+def rating_tier(average_rating: str) -> Column:
     """The tier of a mean rating. A listing without one is in the lowest."""
     return tier(average_rating, RATING_TIERS, missing="Low")
 
 
-def order_volume_tier(orders: Column) -> Column:
+def order_volume_tier(orders: str) -> Column:
     """The tier of a day's order count."""
     return tier(orders, ORDER_VOLUME_TIERS, missing="No Orders")
 
 
-def temperature_category(mean_celsius: Column) -> Column:
+def temperature_category(mean_celsius: str) -> Column:
     """The tier of a day's mean temperature."""
     return tier(_settled(mean_celsius), TEMPERATURE_TIERS, missing=NO_DATA)
 
 
-def wind_category(mean_kmh: Column) -> Column:
+def wind_category(mean_kmh: str) -> Column:
     """The tier of a day's mean wind speed."""
     return tier(_settled(mean_kmh), WIND_TIERS, missing=NO_DATA)
 
 
-def varies(name: str) -> Column:
-    """Aggregate: whether a column takes values that differ by more than the noise of summing."""
-    return F.max(name) - F.min(name) > 1e-12 * F.greatest(F.abs(F.max(name)), F.abs(F.min(name)))
+def varies(value: str) -> Column:
+    """Aggregate: whether a group's values differ by more than the noise of summing."""
+    return F.expr(f"max({value}) - min({value}) > 1e-12 * greatest(abs(max({value})), abs(min({value})))")
 
 
-def _settled(mean: Column) -> Column:
-    """The last bits of a mean depend on the order of summing, and must not decide its tier."""
-    return F.round(mean, 9)
+def _settled(mean: str) -> str:
+    """Make a mean compare as if rounded to nine decimals: its last bits depend on the order of summing."""
+    return f"({mean} + 0.5e-9)"

@@ -1,5 +1,7 @@
 """Cleaning of names, codes and statuses."""
 
+from __future__ import annotations
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,26 +16,27 @@ WHITE_SPACE = (
 ORDER_STATUSES = ("completed", "cancelled", "pending", "processing")
 
 
-def strip(text: Column) -> Column:
+def strip(text: Column | str) -> Column:
     """Remove leading and trailing Unicode white space."""
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def lower_case(text: Column) -> Column:
+def lower_case(text: Column | str) -> Column:
     """Lower-case by the Unicode root rules, whatever the locale of the machine."""
     return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
 
 
-def upper_case(text: Column) -> Column:
+def upper_case(text: Column | str) -> Column:
     """Upper-case by the Unicode root rules, whatever the locale of the machine."""
     return F.collate(F.upper(F.collate(text, "UNICODE")), "UTF8_BINARY")
 
 
-def normalize_status(status: Column) -> Column:
-    """Strip and lower-case an order status. Most are clean already and skip that work."""
-    return F.when(status.isin(*ORDER_STATUSES), status).otherwise(lower_case(strip(status)))
+def normalize_status(status: str) -> Column:
+    """Strip and lower-case a column of order statuses. Most are clean already and skip that work."""
+    is_clean = F.expr(f"{status} IN {ORDER_STATUSES}")
+    return F.when(is_clean, F.col(status)).otherwise(lower_case(strip(status)))
 
 
-def normalize_country(country: Column) -> Column:
-    """Strip and upper-case a country code."""
+def normalize_country(country: str) -> Column:
+    """Strip and upper-case a column of country codes."""
     return upper_case(strip(country))

@@ -8,81 +8,90 @@ The exports deliver both as text:
 
 Anything else is malformed. Spark's casts accept much more (padding, a bare year, one-digit
 fields) and ignore offsets, so the parsers here check the shape before they cast.
+
+Each function takes column names or SQL expressions.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TIME_TEXT = r"^\d{4}-\d\d-\d\d([ T]\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?)?\z"
-
+# Also the fallback time of orders whose own time is unreadable.
+EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+EPOCH_DAY = "DATE '1970-01-01'"
 
-def _has_layout(name: str, layout: str) -> str:
-    """SQL that tests the length, separators and last digit; a cast then vouches for the other digits.
-
-    This is several times cheaper than a regular expression, and nearly all rows pass it.
-    """
-    separators = [f"substr({name}, {at}, 1) = '{mark}'" for at, mark in enumerate(layout, 1) if not mark.isalpha()]
-    last_digit = f"instr('0123456789', substr({name}, {len(layout)}, 1)) > 0"
-    return " AND ".join([f"octet_length({name}) = {len(layout)}", *separators, last_digit])
+_TIME_TEXT = r"^(?!0000)\d{4}-\d\d-\d\d([ T]\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?)?\z"
 
 
-def _or_fail(parsed: Column, name: str, kind: str) -> Column:
-    message = F.concat(F.lit(f"Malformed {kind} text in column {name}: "), F.col(name))
-    return F.coalesce(parsed, F.when(F.col(name).isNotNull(), F.raise_error(message)))
+def parse_day(text: str, strict: bool = False) -> Column:
+    """The date of day text. Malformed text gives null, or an error if `strict`."""
+    parsed = f"IF({_has_layout(text, '9999-99-99')}, try_cast({text} AS date), NULL)"
+    return F.expr(_or_fail(parsed, text, "day") if strict else parsed)
 
 
-def parse_day(name: str, strict: bool = False) -> Column:
-    """The date in the day text column `name`. Malformed text gives null, or an error if `strict`."""
-    parsed = F.expr(f"IF({name} >= '0001' AND {_has_layout(name, 'yyyy-MM-dd')}, try_cast({name} AS date), NULL)")
-    return _or_fail(parsed, name, "day") if strict else parsed
-
-
-def parse_time(name: str, strict: bool = False) -> Column:
-    """The UTC time in the time text column `name`. Malformed text gives null, or an error if `strict`."""
-    parsed = F.expr(f"""
+def parse_time(text: str, strict: bool = False) -> Column:
+    """The UTC time of time text. Malformed text gives null, or an error if `strict`."""
+    parsed = f"""
         CASE
-            WHEN {name} < '0001' THEN NULL
-            WHEN {_has_layout(name, "yyyy-MM-dd HH:mm:ss")} THEN try_cast({name} AS timestamp_ntz)
-            WHEN {name} NOT RLIKE r'{_TIME_TEXT}' THEN NULL
-            WHEN length({name}) > 19 AND substr({name}, -6, 1) IN ('+', '-')
-                THEN try_cast(substr({name}, 1, length({name}) - 6) AS timestamp_ntz)
-                    - cast(substr({name}, -6) AS INTERVAL HOUR TO MINUTE)
-            ELSE try_cast(substring_index({name}, 'Z', 1) AS timestamp_ntz)
-        END
-    """)
-    return _or_fail(parsed, name, "time") if strict else parsed
+            WHEN {_has_layout(text, "9999-99-99 99:99:99")} THEN try_cast({text} AS timestamp_ntz)
+            WHEN {text} NOT RLIKE r'{_TIME_TEXT}' THEN NULL
+            WHEN length({text}) > 19 AND substr({text}, -6, 1) IN ('+', '-')
+                THEN try_cast(substr({text}, 1, length({text}) - 6) AS timestamp_ntz)
+                    - cast(substr({text}, -6) AS INTERVAL HOUR TO MINUTE)
+            ELSE try_cast(substring_index({text}, 'Z', 1) AS timestamp_ntz)
+        END"""
+    return F.expr(_or_fail(parsed, text, "time") if strict else parsed)
 
 
-def epoch() -> Column:
-    """1970-01-01 00:00:00, which is also the fallback time of orders whose time is unreadable."""
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+def parse_minutes(texts: str) -> Column:
+    """The times of an array of `yyyy-MM-ddTHH:mm` texts, with null for each malformed one."""
+    well_formed = _has_layout("text", "9999-99-99T99:99")
+    return F.expr(f"transform({texts}, text -> IF({well_formed}, try_cast(text AS timestamp_ntz), NULL))")
 
 
-def day_of(time: Column) -> Column:
+def day_of(time: str) -> Column:
     """The UTC day of a time."""
-    return time.cast("date")
+    return F.expr(f"date({time})")
 
 
-def week_start(day: Column) -> Column:
+def week_start(day: str) -> Column:
     """The Monday on or before a day."""
-    return F.trunc(day, "week")
+    return F.expr(f"trunc({day}, 'week')")
 
 
-def hour_number(time: Column) -> Column:
+def hour_number(time: str) -> Column:
     """The number of the hour that holds `time`, counted from the epoch."""
-    return F.unix_date(day_of(time)).cast("long") * 24 + F.hour(time)
+    return F.expr(f"unix_date(date({time})) * 24 + hour({time})")
 
 
-def minute_number(time: Column) -> Column:
+def minute_number(time: str) -> Column:
     """The number of the minute that holds `time`, counted from the epoch."""
-    return hour_number(time) * 60 + F.minute(time)
+    return F.expr(f"unix_date(date({time})) * 1440L + hour({time}) * 60 + minute({time})")
 
 
-def hour_start(number: Column) -> Column:
+def hour_start(number: str) -> Column:
     """The time at which the hour with that number starts."""
-    return epoch() + number * F.expr("INTERVAL 1 HOUR")
+    return F.expr(f"{EPOCH} + ({number}) * INTERVAL 1 HOUR")
 
 
-def whole_seconds(start: Column, end: Column) -> Column:
+def whole_seconds(start: str, end: str) -> Column:
     """The whole seconds from `start` to `end`."""
-    return (end - start).cast("long")
+    return F.expr(f"({end} - {start}) div INTERVAL 1 SECOND")
+
+
+def _has_layout(text: str, layout: str) -> str:
+    """SQL that tests the length, the separators and the last digit; a cast then vouches for the other digits.
+
+    Comparing single bytes costs a fraction of a regular expression, and nearly all rows pass.
+    """
+
+    def byte(place: int) -> str:
+        return f"substr(binary({text}), {place}, 1)"
+
+    tests = [f"octet_length({text}) = {len(layout)}", f"{text} >= '0001'"]
+    tests += [f"{byte(place)} = binary('{mark}')" for place, mark in enumerate(layout, 1) if mark != "9"]
+    tests += [f"{byte(len(layout))} >= binary('0')", f"{byte(len(layout))} <= binary('9')"]
+    return " AND ".join(tests)
+
+
+def _or_fail(parsed: str, text: str, kind: str) -> str:
+    return f"coalesce({parsed}, IF({text} IS NULL, NULL, raise_error('Malformed {kind} text: ' || {text})))"

@@ -1,28 +1,31 @@
-"""Choosing, stacking and computing rows."""
+"""Choosing, stacking and matching rows."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One row per key: the first in `order`, which should leave no ties between different rows."""
-    return top_per_group(rows, keys, order, 1).drop("place")
+    return _first_rows(rows, keys, order, 1).drop("place")
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
-    """The first `count` rows of each group, numbered from 1 in the column `place`.
+    """The first `count` rows of each group, numbered from 1 in the column `place`."""
+    return _first_rows(rows, keys, order, count).withColumn("place", F.expr("bigint(place)"))
 
-    Spark applies the limit in every input partition before the shuffle, so even a huge group sends
-    only a few rows per partition to the task that ranks it.
-    """
+
+def _first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
+    """Spark applies this limit in every input partition before the shuffle, so huge groups do no harm."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    ranked = rows.withColumn("place", place).where(F.col("place") <= count)
-    return ranked.withColumn("place", F.col("place").cast("long"))
+    return rows.withColumn("place", place).where(f"place <= {int(count)}")
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -30,10 +33,37 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+def labelled(rows: DataFrame, **labels: str) -> DataFrame:
+    """The rows behind some constant text columns, which tell them apart once they are stacked."""
+    return rows.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")
+
+
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of `keys` in all of its columns, null equal to null."""
+    return _match_keys(rows, keys, "left_semi")
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that `with_keys` leaves out."""
+    return _match_keys(rows, keys, "left_anti")
+
+
+def _match_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    same = " AND ".join(f"{name} <=> _key_{name}" for name in keys.columns)
+    return rows.join(keys.toDF(*(f"_key_{name}" for name in keys.columns)), F.expr(same), how)
+
+
+def with_column_once(rows: DataFrame, name: str, value: Column | str) -> DataFrame:
     """Like `withColumn`, for a costly value that later steps filter on.
 
     Spark moves a filter below a projection by copying the expression into it, which parses each
     row again for every mention. It does not move a filter below a generator.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows of settings or results as a DataFrame. Passing them as Arrow starts no Python workers."""
+    fields = StructType.fromDDL(schema)
+    named = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)

@@ -10,22 +10,22 @@ from pyspark.sql import functions as F
 from platterhouse.operators.rows import stack
 from platterhouse.session import shuffle_partitions
 
+# A key with no more rows than this is never worth splitting.
 HOT_KEY_ROWS_SETTING = "spark.platterhouse.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 200_000
-
-# Keys beyond this many take the ordinary route; each of them holds under a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
+DEFAULT_HOT_KEY_ROWS = 50_000
 
 
 def hot_keys(key: str, *frames: DataFrame) -> list:
-    """The most frequent non-null values of `key` among those with more rows than one task should get.
+    """The non-null values of `key` that alone have more rows than an average shuffle partition.
 
-    This reads only the key column and counts before it shuffles.
+    There are therefore fewer of them than partitions. Finding them reads only the key column and
+    counts before it shuffles.
     """
-    threshold = int(frames[0].sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    spark = frames[0].sparkSession
+    floor = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     counts = stack(frame.select(key) for frame in frames).dropna().groupBy(key).count()
-    heaviest = counts.where(F.col("count") > threshold).orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS)
-    return [row[key] for row in heaviest.collect()]
+    limit = counts.selectExpr(f"greatest(sum(count) / {shuffle_partitions(spark)}, {floor})").scalar()
+    return sorted(row[key] for row in counts.where(F.col("count") > limit).collect())
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -45,10 +45,12 @@ def lookup(
 
     A dimension within the broadcast threshold needs no help. Otherwise the facts of hot and null
     values of the first key are salted across all shuffle partitions, and the dimension rows of the
-    hot values are repeated for every salt. Exact copies share a salt, but both sides reach the join
-    straight from a shuffle, which lets adaptive execution split such a partition by size.
+    hot values are repeated for every salt. The salt comes from a row's content, so a task that is
+    run again sends it the same way. Exact copies thus share a salt; adaptive execution splits their
+    partition by size.
 
-    `hot_in` is a cheaper frame in which to look for the hot values, if the facts are costly.
+    `how` is an inner join or one of the left joins. `hot_in` is a cheaper frame in which to look for
+    the hot values, if the facts are costly to compute.
     """
     keys = list(keys)
     if fits_broadcast(dimension):

@@ -4,88 +4,79 @@ A window partitioned by key sorts a whole key in one task. That is fine for one
 for raw events, where a single listing may hold a third of a table. Here the hot keys are cut into
 one-minute slices that are sorted separately; what a slice needs to know about the others reaches it
 as one summary row. Only those summaries, at most one per minute, are ordered per key.
+
+Every operator takes `hot`, the values of the key to treat this way, as `hot_keys` finds them. Results
+do not depend on it. Keys and times must be filled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platterhouse.functions.times import minute_number
 from platterhouse.operators.rows import stack
-from platterhouse.storage.files import materialize
+from platterhouse.operators.skew import lookup
+from platterhouse.storage.scratch import materialize
+
+# An aggregate that can be applied to its own results (F.sum, F.min or F.max), and its input as SQL.
+Total = tuple[Callable[[str], Column], str]
 
-# An aggregate that can be applied to its own results (F.sum, F.min or F.max), and its input.
-Total = tuple[Callable[[str], Column], Column]
+# Up to this many periods per key, trying each is cheaper than sorting the events.
+FEW_PERIODS = 32
 
 
 def with_running_totals(
     rows: DataFrame,
     keys: Sequence[str],
-    time: str,
+    order: Sequence[str],
     hot: Sequence,
-    before: Mapping[str, Total] | None = None,
+    before: Mapping[str, Total],
     after: Mapping[str, Total] | None = None,
-    tie_break: Sequence[str] = (),
 ) -> DataFrame:
     """Add columns that aggregate the key's rows strictly `before` and strictly `after` each row.
 
-    `hot` lists the values of the first key to cut into slices. Results do not depend on it.
+    `order` starts with a time column, and `hot` refers to the first of the `keys`.
     """
-    totals = [(name, *total, F.asc) for name, total in (before or {}).items()]
-    totals += [(name, *total, F.desc) for name, total in (after or {}).items()]
+    totals = [(name, aggregate, F.asc) for name, (aggregate, _) in before.items()]
+    totals += [(name, aggregate, F.desc) for name, (aggregate, _) in (after or {}).items()]
 
-    def accumulate(frame: DataFrame, window: Callable[[Callable], WindowSpec]) -> DataFrame:
+    def accumulate(frame: DataFrame, groups: Sequence[str], by: Sequence[str], first: Sequence[str] = ()) -> DataFrame:
+        passed = Window.partitionBy(*groups).rowsBetween(Window.unboundedPreceding, -1)
         return frame.withColumns(
-            {
-                name: aggregate(name).over(window(direction).rowsBetween(Window.unboundedPreceding, -1))
-                for name, aggregate, _, direction in totals
-            }
+            {name: total(name).over(passed.orderBy(*first, *map(direction, by))) for name, total, direction in totals}
         )
 
-    order = [time, *tie_break]
-    inputs = rows.withColumns({name: value for name, _, value, _ in totals})
+    inputs = rows.withColumns({name: F.expr(value) for name, (_, value) in {**before, **(after or {})}.items()})
     if not hot:
-        return accumulate(inputs, lambda direction: Window.partitionBy(*keys).orderBy(*map(direction, order)))
+        return accumulate(inputs, keys, order)
 
     is_hot = F.col(keys[0]).isin(list(hot))
-    sliced = inputs.withColumn("_slice", F.when(is_hot, minute_number(F.col(time))))
-    summaries = sliced.where(is_hot).groupBy(*keys, "_slice").agg(*(agg(name).alias(name) for name, agg, *_ in totals))
-    carried = accumulate(summaries, lambda direction: Window.partitionBy(*keys).orderBy(direction("_slice")))
-    combined = accumulate(
-        stack([sliced.withColumn("_own", F.lit(True)), carried.withColumn("_own", F.lit(False))]),
-        lambda direction: Window.partitionBy(*keys, "_slice").orderBy("_own", *map(direction, order)),
-    )
-    return combined.where("_own").drop("_own", "_slice")
-
-
-def asof_join(
-    left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str, hot: Sequence
-) -> DataFrame:
+    sliced = inputs.withColumn("_slice", F.when(is_hot, minute_number(order[0])))
+    summaries = sliced.where(is_hot).groupBy(*keys, "_slice").agg(*(total(name).alias(name) for name, total, _ in totals))
+    carried = accumulate(summaries, keys, ["_slice"])
+    together = stack([sliced.withColumn("_own", F.lit(True)), carried.withColumn("_own", F.lit(False))])
+    return accumulate(together, [*keys, "_slice"], order, first=["_own"]).where("_own").drop("_own", "_slice")
+
+
+def asof_join(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str, hot: Sequence) -> DataFrame:
     """Give each left row the columns of its key's latest right row at or before it, or nulls.
 
-    Keys and times must be filled, and `right` must have one row per key and time. Both sides are
-    merged into one timeline, so the work grows with their sum and not with their product.
+    `right` must have one row per key and time. Both sides are merged into one timeline, so the work
+    grows with their sum and not with their product.
     """
-    added = [right_time, *(name for name in right.columns if name not in (key, right_time))]
+    added = ", ".join([right_time, *(name for name in right.columns if name not in (key, right_time))])
 
     def match(probes: DataFrame, states: DataFrame, sliced: Sequence) -> DataFrame:
-        timeline = stack(
-            [
-                probes.withColumn("_probe", F.lit(True)),
-                states.select(
-                    key, F.col(right_time).alias(left_time), F.struct(*added).alias("_state"), F.lit(False).alias("_probe")
-                ),
-            ]
-        )
-        latest = {"_state": (F.max, F.col("_state"))}
-        matched = with_running_totals(timeline, [key], left_time, sliced, before=latest, tie_break=["_probe"])
+        states = states.selectExpr(key, f"{right_time} AS {left_time}", f"struct({added}) AS _state", "false AS _probe")
+        timeline = stack([probes.withColumn("_probe", F.lit(True)), states])
+        matched = with_running_totals(timeline, [key], [left_time, "_probe"], sliced, {"_state": (F.max, "_state")})
         return matched.where("_probe").select(*probes.columns, "_state.*")
 
     if not hot:
-        return match(left, right, hot)
+        return match(left, right, [])
 
     # Many rows of a hot key may share one instant, which no slicing in time can split. So each
     # instant is matched once, and adaptive execution splits the join that hands out the matches.
@@ -102,32 +93,68 @@ def state_periods(rows: DataFrame, key: str, time: str, state: Sequence[str], ho
     `period` from 1, `started_at`, `ended_at` (the start of the next period; null for the last)
     and the count of its `observations`.
     """
-    one = F.lit(1)
-    current = F.struct(*state)
-    marked = with_running_totals(
-        materialize(rows) if hot else rows,
-        [key],
-        time,
-        hot,
-        before={"_previous": (F.max, F.struct(time, current.alias("state")))},
-        after={"_later": (F.sum, one)},
-    )
-    starts = marked.where(~F.col("_previous.state").eqNullSafe(current)).select(
-        key, *state, F.col(time).alias("started_at"), (F.coalesce("_later", F.lit(0)) + 1).alias("_remaining")
-    )
-    linked = with_running_totals(
-        materialize(starts) if hot else starts,
-        [key],
-        "started_at",
-        hot,
-        before={"_earlier": (F.sum, one)},
-        after={"_next": (F.min, F.struct("started_at", "_remaining"))},
-    )
-    return linked.select(
-        key,
-        *state,
-        (F.coalesce("_earlier", F.lit(0)) + 1).alias("period"),
-        "started_at",
-        F.col("_next.started_at").alias("ended_at"),
-        (F.col("_remaining") - F.coalesce("_next._remaining", F.lit(0))).alias("observations"),
-    )
+    current = f"struct({', '.join(state)})"
+
+    def collapse(part: DataFrame, sliced: Sequence) -> DataFrame:
+        previous = {"_previous": (F.max, f"struct({time}, {current} AS state)")}
+        marked = with_running_totals(part, [key], [time], sliced, previous, after={"_later": (F.sum, "1")})
+        starts = marked.where(f"NOT _previous.state <=> {current}").selectExpr(
+            key, *state, f"{time} AS started_at", "coalesce(_later, 0) + 1 AS _remaining"
+        )
+        linked = with_running_totals(
+            materialize(starts) if sliced else starts,
+            [key],
+            ["started_at"],
+            sliced,
+            before={"_earlier": (F.sum, "1")},
+            after={"_next": (F.min, "struct(started_at, _remaining)")},
+        )
+        return linked.selectExpr(
+            key,
+            *state,
+            "coalesce(_earlier, 0) + 1 AS period",
+            "started_at",
+            "_next.started_at AS ended_at",
+            "_remaining - coalesce(_next._remaining, 0) AS observations",
+        )
+
+    return _hot_keys_apart(rows, key, hot, collapse)
+
+
+def within_periods(events: DataFrame, periods: DataFrame, key: str, time: str, hot: Sequence) -> DataFrame:
+    """Pair each event with the period of its key that holds it, and drop events that lie in none.
+
+    A key's periods must not overlap. Each runs from `started_at` to just before `ended_at`, which is
+    null if it is open. `periods` is read more than once, so it should be stored.
+    """
+    if periods.groupBy(key).count().where(f"count > {FEW_PERIODS}").isEmpty():
+        paired = lookup(events, periods, [key], "inner")
+    else:
+        paired = asof_join(events, periods, key, time, "started_at", hot)
+    return paired.where(f"{time} >= started_at AND (ended_at IS NULL OR {time} < ended_at)")
+
+
+def with_run_start(rows: DataFrame, key: str, time: str, gap_minutes: int, hot: Sequence) -> DataFrame:
+    """Add `started_at`, the first time of the row's run. A gap of more than `gap_minutes` starts a new run."""
+    opens_run = f"IF({time} - _previous <= INTERVAL {int(gap_minutes)} MINUTES, NULL, {time})"
+
+    def assign(part: DataFrame, sliced: Sequence) -> DataFrame:
+        marked = with_running_totals(part, [key], [time], sliced, {"_previous": (F.max, time)})
+        marked = marked.withColumn("_opens", F.expr(opens_run))
+        # Among rows of one instant, the one that may open a run has the earliest predecessor.
+        carried = with_running_totals(
+            materialize(marked) if sliced else marked, [key], [time, "_previous"], sliced, {"_open": (F.max, "_opens")}
+        )
+        return carried.selectExpr(*rows.columns, "coalesce(_opens, _open) AS started_at")
+
+    return _hot_keys_apart(rows, key, hot, assign)
+
+
+def _hot_keys_apart(
+    rows: DataFrame, key: str, hot: Sequence, compute: Callable[[DataFrame, Sequence], DataFrame]
+) -> DataFrame:
+    """Slicing reads its input twice and shuffles at every step, so only the rows of hot keys go that way."""
+    if not hot:
+        return compute(rows, [])
+    is_hot = F.col(key).isin(list(hot))
+    return compute(rows.where(~is_hot), []).unionByName(compute(materialize(rows.where(is_hot)), hot))

@@ -4,43 +4,34 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from platterhouse.operators.rows import stack
+
+LISTING_DAY = ("order_date", "listing_id")
+
 
 def count_orders(orders: DataFrame, keys: Sequence[str], total: str = "actual_orders") -> DataFrame:
     """Distinct orders per key, as `total`, `completed_orders` and `cancelled_orders`.
 
-    An order with rows of both statuses counts under both. Reducing to one row per order first
-    spreads a hot key over its order ids, and avoids the copy of the input that Spark makes for
-    each of several distinct counts.
+    An order with rows of both statuses counts under both.
     """
-    status = F.col("status")
-    per_order = orders.groupBy(*keys, "order_id").agg(
-        F.max(status == "completed").alias("completed"), F.max(status == "cancelled").alias("cancelled")
-    )
-    return per_order.groupBy(*keys).agg(
-        F.count("*").alias(total),
-        F.count_if("completed").alias("completed_orders"),
-        F.count_if("cancelled").alias("cancelled_orders"),
-    )
+    return _one_row_per_order(orders, keys).groupBy(*keys).agg(*_order_counts(total))
 
 
 def reported_and_recounted(reported: DataFrame, orders: DataFrame) -> DataFrame:
-    """The reported count beside the recount for each listing day that has either; a missing side is null."""
-    keys = ["order_date", "listing_id"]
-    return reported.select(*keys, "daily_orders").join(count_orders(orders, keys), keys, "full")
+    """The reported count, null if there is none, beside the recount, for each listing day that has either.
+
+    Both kinds of rows meet in the aggregation that counts the orders, which saves a full outer join.
+    """
+    both = stack([_one_row_per_order(orders, LISTING_DAY), reported.select(*LISTING_DAY, "daily_orders")])
+    return both.groupBy(*LISTING_DAY).agg(F.max("daily_orders").alias("aggregated_orders"), *_order_counts("actual_orders"))
 
 
 def daily_orders(reported: DataFrame, orders: DataFrame) -> DataFrame:
     """The reported count and the recount of each listing day, unreconciled, with 0 for what is missing."""
-    counts = ("actual_orders", "completed_orders", "cancelled_orders")
-    return reported_and_recounted(reported, orders).select(
-        "order_date",
-        "listing_id",
-        F.coalesce("daily_orders", F.lit(0)).alias("aggregated_orders"),
-        *(F.coalesce(name, F.lit(0)).alias(name) for name in counts),
-    )
+    return reported_and_recounted(reported, orders).fillna({"aggregated_orders": 0})
 
 
 def daily_rank(ranks: DataFrame) -> DataFrame:
@@ -95,3 +86,21 @@ def hourly_weather(weather: DataFrame) -> DataFrame:
         F.avg("relative_humidity_2m").alias("avg_humidity"),
         F.count("*").alias("reading_count"),
     )
+
+
+def _one_row_per_order(orders: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Grouping by order first spreads a hot key over its order ids.
+
+    It also avoids the copy of the input that Spark makes for each of several distinct counts.
+    """
+    return orders.groupBy(*keys, "order_id").agg(
+        F.expr("bool_or(status = 'completed') AS completed"), F.expr("bool_or(status = 'cancelled') AS cancelled")
+    )
+
+
+def _order_counts(total: str) -> list[Column]:
+    return [
+        F.count("order_id").alias(total),
+        F.count_if("completed").alias("completed_orders"),
+        F.count_if("cancelled").alias("cancelled_orders"),
+    ]

@@ -5,15 +5,22 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from platterhouse.operators.rows import stack
+from platterhouse.operators.skew import lookup
 from platterhouse.plans import daily, report, staging
-from platterhouse.session import map_concurrently
+from platterhouse.session import map_concurrently, shuffle_partitions
 from platterhouse.sources.raw import RawTables
-from platterhouse.storage.files import materialize
-
-DAILY_MODELS = ("int_daily_orders", "int_daily_ratings", "int_daily_rank", "int_daily_weather")
+from platterhouse.sources.schemas import SCHEMAS
+from platterhouse.storage.scratch import materialize
+
+# The models that feed the daily report, with their keys: the day, then the listing or outlet.
+DAILY_MODELS = {
+    "int_daily_orders": ("order_date", "listing_id"),
+    "int_daily_ratings": ("rating_date", "listing_id"),
+    "int_daily_rank": ("rank_date", "listing_id"),
+    "int_daily_weather": ("weather_date", "outlet_id"),
+}
 
 # The models of each layer, in build order, with the models that they read.
 LAYERS = {
@@ -28,11 +35,17 @@ LAYERS = {
     "marts": {"daily_reporting": ("stg_listing", "stg_outlet", "stg_org", "stg_platform", *DAILY_MODELS)},
 }
 
-REPORT_SUBJECTS = ("owner", "platform", "orders", "ratings", "rank", "weather")
+# The subjects of the report that are joined by listing and day: the model behind each, and its join.
+_LISTING_SUBJECTS = {
+    "orders": ("int_daily_orders", report.with_orders),
+    "recount": ("recounted_orders", report.with_orders),
+    "ratings": ("int_daily_ratings", report.with_ratings),
+    "rank": ("int_daily_rank", report.with_rank),
+}
 
 
 class Models:
-    """Each model is a lazy DataFrame, reached as `models.stg_listing` or `models["stg_listing"]`.
+    """Each model is a DataFrame, reached as `models.stg_listing` or `models["stg_listing"]`.
 
     Only the raw tables behind the models that a job asks for are opened.
     """
@@ -47,8 +60,9 @@ class Models:
     def read(cls, spark: SparkSession, data_dir: str, strict: bool = False) -> Models:
         return cls(RawTables(spark, data_dir), strict)
 
-    def __getitem__(self, model: str) -> DataFrame:
-        return getattr(self, model)
+    def __getitem__(self, name: str) -> DataFrame:
+        """A model or a raw table."""
+        return self.raw[name] if name in SCHEMAS else getattr(self, name)
 
     def use(self, model: str, rows: DataFrame) -> None:
         """Let stored rows stand for a model, in every model that is asked for from now on."""
@@ -127,44 +141,60 @@ class Models:
         return daily.hourly_weather(self.stg_weather)
 
     @cached_property
+    def recounted_orders(self) -> DataFrame:
+        """The recount of `int_daily_orders` alone, for work that has no use for the reported counts."""
+        return daily.count_orders(self.stg_orders, daily.LISTING_DAY)
+
+    @cached_property
+    def daily_reporting(self) -> DataFrame:
+        rows = self.report("owner", "platform", "orders", "ratings", "rank", "weather")
+        return rows.selectExpr(*report.REPORT_COLUMNS)
+
+    def with_listing(self, facts: DataFrame, *columns: str, how: str = "left") -> DataFrame:
+        """Add columns of `stg_listing` to facts, of which one listing may hold any share."""
+        return lookup(facts, self.stg_listing.selectExpr("listing_id", *columns), ["listing_id"], how)
+
     def report_days(self) -> DataFrame:
         """Each `report_date` on which any listing has an order, a reported count, a rating or a rank.
 
-        De-duplication never removes a day, so the days come straight from the filtered raw rows
-        unless the daily models are stored already.
+        De-duplication never removes a day, so a feed's days come straight from its filtered raw rows,
+        unless a daily summary of it is stored already.
         """
-        day_columns = {"int_daily_orders": "order_date", "int_daily_ratings": "rating_date", "int_daily_rank": "rank_date"}
-        if self._stored.issuperset(day_columns):
-            days = [self[model].select(day) for model, day in day_columns.items()]
+        days = []
+        if "int_daily_orders" in self._stored:
+            days.append(self.int_daily_orders.select("order_date"))
         else:
-            days = [self.candidates(model).select("dt") for model in ("stg_orders_daily", "stg_ratings_agg", "stg_rank")]
-            days.append(self.stg_orders.select("order_date"))
+            orders = self.recounted_orders if "recounted_orders" in self._stored else self.stg_orders
+            days += [orders.select("order_date"), self.candidates("stg_orders_daily").select("dt")]
+        for model, staged in (("int_daily_ratings", "stg_ratings_agg"), ("int_daily_rank", "stg_rank")):
+            day, _ = DAILY_MODELS[model]
+            days.append(self[model].select(day) if model in self._stored else self.candidates(staged).select("dt"))
         return stack(frame.toDF("report_date") for frame in days).distinct()
 
-    @cached_property
-    def daily_reporting(self) -> DataFrame:
-        return self.report(*REPORT_SUBJECTS).select(*report.REPORT_COLUMNS)
+    def listing_profiles(self, *subjects: str) -> DataFrame:
+        """The listings, with the report's columns of the subjects 'owner' and 'platform' if they are named."""
+        rows = self.stg_listing.select("listing_id", "outlet_id", "platform_id", "created_at")
+        if "owner" in subjects:
+            rows = report.with_owner(rows, self.stg_outlet, self.stg_org)
+        return report.with_platform(rows, self.stg_platform) if "platform" in subjects else rows
 
     def report(self, *subjects: str) -> DataFrame:
-        """The rows of the daily report with the columns of only some of its `REPORT_SUBJECTS`.
+        """The rows of the daily report with the columns of only some subjects; without any, its bare grid.
 
-        Without subjects, this is the bare grid of listings and days.
+        The subjects are 'owner', 'platform', 'weather', 'orders', 'ratings' and 'rank'; 'recount' is
+        'orders' without the reported count. Their daily summaries are computed and stored by this call,
+        since they give both the report's days and its figures, and no raw table should be read twice.
         """
-        if unknown := set(subjects) - set(REPORT_SUBJECTS):
+        if unknown := set(subjects) - {"owner", "platform", "weather", *_LISTING_SUBJECTS}:
             raise ValueError(f"Unknown report subjects: {sorted(unknown)}")
-        listings = self.stg_listing.select("listing_id", "outlet_id", "platform_id", "created_at")
-        rows = listings.where(F.col("created_at").isNotNull())
-        if "owner" in subjects:
-            rows = report.with_owner(rows, self.stg_outlet, self.stg_org)
-        if "platform" in subjects:
-            rows = report.with_platform(rows, self.stg_platform)
-        rows = report.listing_days(rows, self.report_days)
-        if "orders" in subjects:
-            rows = report.with_orders(rows, self.int_daily_orders)
-        if "ratings" in subjects:
-            rows = report.with_ratings(rows, self.int_daily_ratings)
-        if "rank" in subjects:
-            rows = report.with_rank(rows, self.int_daily_rank)
+        joins = dict(_LISTING_SUBJECTS[subject] for subject in subjects if subject in _LISTING_SUBJECTS)
+        self.store(*joins, *(["int_daily_weather"] if "weather" in subjects else []))
+
+        # Each listing becomes many rows, so the listings are spread wider than their own size calls for.
+        listings = self.listing_profiles(*subjects).repartition(shuffle_partitions(self.spark), "listing_id")
+        rows = report.listing_days(listings, self.report_days())
         if "weather" in subjects:
-            rows = report.with_weather(rows, self.int_daily_weather, listings)
+            rows = report.with_weather(rows, self.int_daily_weather, self.raw["listings"])
+        for model, join in joins.items():
+            rows = join(rows, self[model])
         return rows

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platterhouse.functions import measures
-from platterhouse.functions.times import day_of
 from platterhouse.operators.skew import lookup
 
 REPORT_KEY = ("report_date", "listing_id")
@@ -60,58 +59,59 @@ def listing_days(listings: DataFrame, days: DataFrame) -> DataFrame:
     expanded where it lies, without a join or a shuffle.
     """
     calendar = days.agg(F.sort_array(F.collect_set("report_date"))).scalar()
-    grid = listings.select(F.explode(calendar).alias("report_date"), "*")
-    return grid.where(F.col("report_date") >= day_of(F.col("created_at"))).drop("created_at")
+    return active(listings.select(F.explode(calendar).alias("report_date"), "*"))
+
+
+def active(rows: DataFrame) -> DataFrame:
+    """The listing days on or after the day of `created_at`, without that column."""
+    return rows.where("report_date >= date(created_at)").drop("created_at")
 
 
 def with_owner(listings: DataFrame, outlets: DataFrame, orgs: DataFrame) -> DataFrame:
     """Add the outlet and, through it, the organisation. `org_id` is null unless the organisation is known."""
-    places = outlets.select(
-        "outlet_id",
-        F.col("org_id").alias("_owner"),
-        "outlet_name",
-        F.col("latitude").alias("outlet_latitude"),
-        F.col("longitude").alias("outlet_longitude"),
+    places = outlets.selectExpr(
+        "outlet_id", "org_id AS _owner", "outlet_name", "latitude AS outlet_latitude", "longitude AS outlet_longitude"
     )
-    owners = orgs.select(F.col("org_id").alias("_owner"), "org_id", "org_name")
+    owners = orgs.selectExpr("org_id AS _owner", "org_id", "org_name")
     return lookup(lookup(listings, places, ["outlet_id"]), owners, ["_owner"]).drop("_owner")
 
 
 def with_platform(rows: DataFrame, platforms: DataFrame) -> DataFrame:
     """Add the platform's name, group and country."""
-    return lookup(rows, platforms.select("platform_id", "platform_name", "platform_group", "country_code"), ["platform_id"])
+    details = platforms.select("platform_id", "platform_name", "platform_group", "country_code")
+    return lookup(rows, details, ["platform_id"])
 
 
 def with_orders(grid: DataFrame, daily_orders: DataFrame) -> DataFrame:
     """Add the day's order counts, 0 if there are none, with the completion rate and the volume tier."""
-    joined = _join_day(grid, daily_orders, "order_date").fillna(0, subset=list(ORDER_COUNTS))
-    return joined.withColumns(
-        {
-            "completion_rate": measures.rate("completed_orders", "actual_orders"),
-            "order_volume_tier": measures.order_volume_tier(F.col("actual_orders")),
-        }
-    )
+    zeros = {name: 0 for name in ORDER_COUNTS if name in daily_orders.columns}
+    derived = {
+        "completion_rate": measures.rate("completed_orders", "actual_orders"),
+        "order_volume_tier": measures.order_volume_tier("actual_orders"),
+    }
+    return _join_day(grid, daily_orders, "order_date").fillna(zeros).withColumns(derived)
 
 
 def with_ratings(grid: DataFrame, daily_ratings: DataFrame) -> DataFrame:
     """Add the day's ratings and their tier. A day without a rating row is in the lowest tier."""
-    added = {
+    derived = {
         "daily_new_ratings": F.coalesce("daily_rating_count_delta", F.lit(0)),
-        "rating_tier": measures.rating_tier(F.col("cumulative_average_rating")),
+        "rating_tier": measures.rating_tier("cumulative_average_rating"),
     }
-    return _join_day(grid, daily_ratings, "rating_date").withColumns(added).drop("daily_rating_count_delta")
+    return _join_day(grid, daily_ratings, "rating_date").withColumns(derived).drop("daily_rating_count_delta")
 
 
 def with_rank(grid: DataFrame, daily_rank: DataFrame) -> DataFrame:
     """Add the day's search rank and the share of its snapshots that found the listing online."""
-    ranks = daily_rank.select(
+    online = measures.rate("online_snapshot_count", "rank_snapshot_count")
+    ranks = daily_rank.withColumn("online_percentage", online).selectExpr(
         "rank_date",
         "listing_id",
         "avg_daily_rank",
-        F.col("min_daily_rank").alias("best_rank_of_day"),
-        F.col("max_daily_rank").alias("worst_rank_of_day"),
-        F.col("was_online_any_time").alias("was_online"),
-        measures.rate("online_snapshot_count", "rank_snapshot_count").alias("online_percentage"),
+        "min_daily_rank AS best_rank_of_day",
+        "max_daily_rank AS worst_rank_of_day",
+        "was_online_any_time AS was_online",
+        "online_percentage",
     )
     return _join_day(grid, ranks, "rank_date")
 
@@ -119,13 +119,13 @@ def with_rank(grid: DataFrame, daily_rank: DataFrame) -> DataFrame:
 def with_weather(grid: DataFrame, daily_weather: DataFrame, listings: DataFrame) -> DataFrame:
     """Add the outlet's weather of the day and its categories. `listings` reveals the hot outlets."""
     weather = daily_weather.withColumnRenamed("weather_date", "report_date")
-    return lookup(grid, weather, ["outlet_id", "report_date"], hot_in=listings).withColumns(
-        {
-            "temperature_category": measures.temperature_category(F.col("avg_temperature")),
-            "wind_category": measures.wind_category(F.col("avg_wind_speed")),
-        }
-    )
+    derived = {
+        "temperature_category": measures.temperature_category("avg_temperature"),
+        "wind_category": measures.wind_category("avg_wind_speed"),
+    }
+    return lookup(grid, weather, ["outlet_id", "report_date"], hot_in=listings).withColumns(derived)
 
 
 def _join_day(grid: DataFrame, facts: DataFrame, day: str) -> DataFrame:
-    return grid.join(facts.withColumnRenamed(day, "report_date"), list(REPORT_KEY), "left")
+    """Daily facts are as many as grid rows, so they are never broadcast, however well they compress."""
+    return grid.join(facts.withColumnRenamed(day, "report_date").hint("merge"), ["listing_id", "report_date"], "left")

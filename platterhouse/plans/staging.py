@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platterhouse.functions.text import normalize_country, normalize_status, strip
-from platterhouse.functions.times import day_of, epoch, parse_day, parse_time
+from platterhouse.functions.times import EPOCH, EPOCH_DAY, day_of, parse_day, parse_time
 from platterhouse.operators.rows import keep_first, with_column_once
 from platterhouse.storage.tables import with_load_time
 
@@ -35,30 +35,27 @@ class Rules:
     key: tuple[str, ...] = ()
     preference: tuple[str, ...] = ()
 
-    def typed(self, raw: DataFrame, strict: bool = False) -> DataFrame:
-        """The raw rows with day text and time text parsed in place."""
-        parsers = {"dt": parse_day, "ts": parse_time}
-        texts = [name for name, kind in raw.dtypes if name in parsers and kind == "string"]
-        return raw.withColumns({name: parsers[name](name, strict) for name in texts}) if texts else raw
-
-    def has_required(self) -> Column:
-        return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in self.required))
-
-    def is_valid(self) -> Column:
-        return F.expr(self.valid)
+    @property
+    def complete(self) -> str:
+        """The SQL condition that all required columns are filled."""
+        return " AND ".join(f"{name} IS NOT NULL" for name in self.required)
 
     def order(self) -> list[Column]:
         return [F.desc(name[1:]) if name.startswith("-") else F.asc(name) for name in self.preference]
 
     def candidates(self, raw: DataFrame, strict: bool = False) -> DataFrame:
         """The typed rows that pass the filters, before duplicates are removed."""
-        return self.typed(raw, strict).where(self.has_required() & self.is_valid())
+        return with_parsed_times(raw, strict).where(f"{self.complete} AND {self.valid}")
 
     def winners(self, raw: DataFrame, strict: bool = False) -> DataFrame:
         """The typed rows that the model keeps."""
         rows = self.candidates(raw, strict)
         return keep_first(rows, self.key, self.order()) if self.key else rows
 
+    def fault(self) -> Column:
+        """Why a typed row is no candidate: 'missing_key' or 'invalid_value'. Null if it is one."""
+        return F.expr(f"CASE WHEN NOT ({self.complete}) THEN 'missing_key' WHEN ({self.valid}) IS NOT TRUE THEN 'invalid_value' END")
+
 
 RULES = {
     "stg_listing": Rules("listings", ("id",), key=("id",), preference=("-ts", "outlet_id", "platform_id")),
@@ -73,7 +70,7 @@ RULES = {
     "stg_platform": Rules("platforms", ("id",)),
     "stg_orders": Rules("listing_orders", ("order_id", "listing_id")),
     "stg_orders_daily": Rules(
-        "orders_daily", ("dt", "listing_id"), key=("dt", "listing_id"), preference=("-ts", "-cnt_orders")
+        "orders_daily", ("listing_id", "dt"), key=("listing_id", "dt"), preference=("-ts", "-cnt_orders")
     ),
     "stg_rank": Rules(
         "rank_snapshots",
@@ -84,105 +81,82 @@ RULES = {
     ),
     "stg_ratings_agg": Rules(
         "ratings_agg",
-        ("dt", "listing_id"),
+        ("listing_id", "dt"),
         valid="cnt_ratings >= 0 AND avg_rating BETWEEN 0 AND 5",
-        key=("dt", "listing_id"),
+        key=("listing_id", "dt"),
         preference=("-cnt_ratings", "-avg_rating"),
     ),
     "stg_weather": Rules("weather", ("outlet_id", "ts")),
 }
 
 
-def _staged(rows: DataFrame, **columns: Column | str) -> DataFrame:
-    named = [(F.col(value) if isinstance(value, str) else value).alias(name) for name, value in columns.items()]
-    return with_load_time(rows.select(named))
+def with_parsed_times(raw: DataFrame, strict: bool = False) -> DataFrame:
+    """A raw table with the day text `dt` and the time text `ts` parsed in place, where it has them."""
+    parsers = {"dt": parse_day, "ts": parse_time}
+    texts = [name for name, kind in raw.dtypes if name in parsers and kind == "string"]
+    return raw.withColumns({name: parsers[name](name, strict) for name in texts}) if texts else raw
 
 
 def stage_listings(raw: DataFrame, strict: bool = False) -> DataFrame:
     """The latest snapshot of each listing. `created_at` is the time of that snapshot, not of the first."""
     rows = RULES["stg_listing"].winners(raw, strict)
-    return _staged(rows, listing_id="id", outlet_id="outlet_id", platform_id="platform_id", created_at="ts")
+    return _stamped(rows, "id AS listing_id", "outlet_id", "platform_id", "ts AS created_at")
 
 
 def stage_outlets(raw: DataFrame, strict: bool = False) -> DataFrame:
     """The latest snapshot of each outlet among those with coordinates in range. (0, 0) is in range."""
-    return _staged(
-        RULES["stg_outlet"].winners(raw, strict),
-        outlet_id="id",
-        org_id="org_id",
-        outlet_name=strip(F.col("name")),
-        latitude="latitude",
-        longitude="longitude",
-        created_at="ts",
-    )
+    rows = RULES["stg_outlet"].winners(raw, strict).withColumn("outlet_name", strip("name"))
+    return _stamped(rows, "id AS outlet_id", "org_id", "outlet_name", "latitude", "longitude", "ts AS created_at")
 
 
 def stage_orgs(raw: DataFrame, strict: bool = False) -> DataFrame:
     """The latest snapshot of each organisation, with its name stripped."""
-    return _staged(RULES["stg_org"].winners(raw, strict), org_id="id", org_name=strip(F.col("name")), created_at="ts")
+    rows = RULES["stg_org"].winners(raw, strict).withColumn("org_name", strip("name"))
+    return _stamped(rows, "id AS org_id", "org_name", "ts AS created_at")
 
 
 def stage_platforms(raw: DataFrame) -> DataFrame:
     """The platform list with its texts stripped and its country codes in upper case."""
-    return _staged(
-        RULES["stg_platform"].winners(raw),
-        platform_id="id",
-        platform_group=strip(F.col("grp")),
-        platform_name=strip(F.col("name")),
-        country_code=normalize_country(F.col("country")),
-    )
+    texts = {"platform_group": strip("grp"), "platform_name": strip("name"), "country_code": normalize_country("country")}
+    return _stamped(RULES["stg_platform"].winners(raw).withColumns(texts), "id AS platform_id", *texts)
 
 
 def stage_orders(raw: DataFrame) -> DataFrame:
     """Every order message that has both ids, repeats included. An unreadable time becomes 1970-01-01."""
-    rows = RULES["stg_orders"].winners(raw).withColumn("placed_at", F.coalesce(parse_time("placed_at"), epoch()))
-    return _staged(
-        rows,
-        order_id="order_id",
-        listing_id="listing_id",
-        placed_at="placed_at",
-        order_date=day_of(F.col("placed_at")),
-        status=normalize_status(F.col("status")),
-    )
+    cleaned = {"placed_at": F.coalesce(parse_time("placed_at"), F.expr(EPOCH)), "status": normalize_status("status")}
+    rows = RULES["stg_orders"].winners(raw).withColumns(cleaned)
+    return _stamped(rows, "order_id", "listing_id", "placed_at", "date(placed_at) AS order_date", "status")
 
 
 def without_fallback_day(orders: DataFrame) -> DataFrame:
     """The staged orders whose time is known, for work in which 1970-01-01 would be a false day."""
-    parsed = with_column_once(orders, "placed_at", F.col("placed_at"))
-    return parsed.withColumn("order_date", day_of(F.col("placed_at"))).where(F.col("order_date") != day_of(epoch()))
+    return with_column_once(orders, "order_date", day_of("placed_at")).where(f"order_date != {EPOCH_DAY}")
 
 
 def stage_reported_orders(raw: DataFrame, strict: bool = False) -> DataFrame:
     """The order count that a platform reported last for each listing and day."""
     rows = RULES["stg_orders_daily"].winners(raw, strict)
-    return _staged(rows, order_date="dt", listing_id="listing_id", daily_orders="cnt_orders", snapshot_at="ts")
+    return _stamped(rows, "dt AS order_date", "listing_id", "cnt_orders AS daily_orders", "ts AS snapshot_at")
 
 
 def stage_ranks(raw: DataFrame, strict: bool = False) -> DataFrame:
     """The best non-negative search rank of each listing, booking day and instant."""
     rows = RULES["stg_rank"].winners(raw, strict)
-    return _staged(
-        rows, listing_id="listing_id", rank_date="dt", snapshot_at="ts", is_online="is_online", rank="rank_pos"
-    )
+    return _stamped(rows, "listing_id", "dt AS rank_date", "ts AS snapshot_at", "is_online", "rank_pos AS rank")
 
 
 def stage_ratings(raw: DataFrame, strict: bool = False) -> DataFrame:
     """The valid cumulative rating row with the largest count for each listing and day."""
     rows = RULES["stg_ratings_agg"].winners(raw, strict)
-    return _staged(
-        rows, rating_date="dt", listing_id="listing_id", rating_count="cnt_ratings", average_rating="avg_rating"
-    )
+    return _stamped(rows, "dt AS rating_date", "listing_id", "cnt_ratings AS rating_count", "avg_rating AS average_rating")
 
 
 def stage_weather(raw: DataFrame) -> DataFrame:
     """Every weather reading, repeats included, with its UTC day and hour."""
-    return _staged(
-        RULES["stg_weather"].winners(raw),
-        outlet_id="outlet_id",
-        weather_timestamp="ts",
-        weather_date=day_of(F.col("ts")),
-        weather_hour=F.hour("ts").cast("long"),
-        wind_speed_10m="wind_speed_10m",
-        temperature_2m="temperature_2m",
-        relative_humidity_2m="relative_humidity_2m",
-    )
+    times = ("ts AS weather_timestamp", "date(ts) AS weather_date", "bigint(hour(ts)) AS weather_hour")
+    rows = RULES["stg_weather"].winners(raw)
+    return _stamped(rows, "outlet_id", *times, "wind_speed_10m", "temperature_2m", "relative_humidity_2m")
+
+
+def _stamped(rows: DataFrame, *columns: str) -> DataFrame:
+    return with_load_time(rows.selectExpr(*columns))

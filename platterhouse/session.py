@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -16,7 +16,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -27,29 +26,18 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a `with` block, then put the earlier ones back."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def map_concurrently(spark: SparkSession, action: Callable, items: list) -> list:
+def map_concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Call `action` on each of a few items at once, so that their Spark jobs share the cluster."""
     with ThreadPoolExecutor(max_workers=8) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def run_concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once and return their results in order."""
+    return map_concurrently(spark, lambda step: step(), steps)

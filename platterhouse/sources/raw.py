@@ -6,7 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platterhouse.operators.rows import small_frame
 from platterhouse.sources.schemas import SCHEMAS
+from platterhouse.storage import files
 
 
 class RawTables:
@@ -20,9 +22,15 @@ class RawTables:
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._frames:
             schema = SCHEMAS[table]
-            self._frames[table] = self.spark.read.schema(schema).parquet(self.path(table)).select(schema.names)
+            self._frames[table] = self.spark.read.schema(schema).parquet(self.path(table)).selectExpr(*schema.names)
         return self._frames[table]
 
+    def or_empty(self, table: str) -> DataFrame:
+        """The table, or no rows of its schema if the folder lacks it."""
+        if table in self._frames or files.exists(self.spark, self.path(table)):
+            return self[table]
+        return small_frame(self.spark, [], SCHEMAS[table].toDDL())
+
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
@@ -37,4 +45,4 @@ class RawTables:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # Given as a pattern, the path may name a single file as well as a folder.
-        return reader.parquet(f"{self.folder}/{{{table}}}.parquet").select(schema.names)
+        return reader.parquet(f"{self.folder}/{{{table}}}.parquet").selectExpr(*schema.names)

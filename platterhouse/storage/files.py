@@ -2,27 +2,23 @@
 
 from __future__ import annotations
 
-import tempfile
-import uuid
+from pyspark.sql import SparkSession
 
-from pyspark.sql import DataFrame, SparkSession
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-
-
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def locate(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that holds `path`, and the path as that file system takes it."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The text of a small file, or None if it is missing or was never completed."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return None
     stream = file_system.open(location)
@@ -35,40 +31,9 @@ def read_note(spark: SparkSession, path: str) -> str | None:
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Store one line of text. Its closing line break shows readers that it is complete."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(bytearray(f"{text}\n".encode()))
     finally:
         stream.close()
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as the cluster names it in `spark.checkpoint.dir`."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder is None:
-        if context.master.split("[")[0] != "local":
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="platterhouse-"))
-        folder = context.getCheckpointDir()
-    return folder.rstrip("/")
-
-
-def new_folder(spark: SparkSession, label: str) -> str:
-    """A path inside the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/platterhouse/{label}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table in the shared folder, and read them from there.
-
-    This cuts the lineage in a way that outlives executors, and gives Spark the true size to plan
-    joins with. The scratch table is removed when the application ends.
-    """
-    spark = rows.sparkSession
-    path = new_folder(spark, "scratch")
-    rows.write.parquet(path)
-    file_system, location = _locate(spark, path)
-    file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)

@@ -10,13 +10,14 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from platterhouse.operators.rows import without_keys
 from platterhouse.storage import files
+from platterhouse.storage.scratch import materialize, new_folder
 
 LOADED_AT = "loaded_at"
 
@@ -44,11 +45,10 @@ class Table:
         return self._schema() is not None
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
-        """All rows, or only those of the given partitions."""
-        if not self.exists():
-            raise FileNotFoundError(f"No table at {self.path}")
+        """All rows, or only those of the given partitions. Finishes a rewrite that was interrupted."""
+        self._publish()
         rows = self._scan()
-        return rows if partitions is None else rows.where(self._within(partitions))
+        return rows if partitions is None else rows.where(F.col(self.partition_by).isin(list(partitions)))
 
     def partitions_of(self, rows: DataFrame) -> set | None:
         """The partitions into which `rows` would fall; None for a table that has none."""
@@ -56,26 +56,28 @@ class Table:
             return None
         return {row[0] for row in rows.select(self.partition_by).distinct().collect()}
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content. They must not be derived from this table."""
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make `rows` the whole content, and return it as stored. They must not be derived from this table."""
         self._withdraw_staged()
-        self._replace(rows)
+        self._overwrite(rows)
+        return self._scan()
+
+    def start_with(self, rows: DataFrame) -> None:
+        """Store `rows` as the first content, unless the table exists already."""
+        if not self.exists():
+            self._overwrite(rows)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows. To be safe to repeat, the caller leaves out those that are stored already."""
-        if self.exists():
-            self._writer(rows).mode("append").parquet(self.path)
-            self._refresh_catalog()
-        else:
-            self._replace(rows)
+        """Add rows to an existing table. To be safe to repeat, the caller leaves out those stored already."""
+        self._writer(rows).mode("append").parquet(self.path)
+        self._refresh_catalog()
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions in which `rows` fall. They must not be derived from this table."""
-        if self.exists():
-            self._overwrite_partitions(rows)
-            self._refresh_catalog()
-        else:
-            self._replace(rows)
+    def put_partition(self, value: str | int, rows: DataFrame) -> None:
+        """Make `rows` the content of one partition, so that a load repeated under its name adds nothing."""
+        self._overwrite_partition(value, rows)
+        if not self.exists():
+            self._note_schema(rows.withColumn(self.partition_by, F.lit(value)))
+        self._refresh_catalog()
 
     def rewrite(self, partitions: Collection | None, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the given partitions, or the whole table, by `change` applied to their rows.
@@ -85,18 +87,22 @@ class Table:
         """
         if partitions is not None and not partitions:
             return
-        self._staged.replace(change(self.read(partitions)))
+        self._staged._overwrite(change(self.read(partitions)))
         listed = None if partitions is None else sorted(map(str, partitions))
         files.write_note(self.spark, self._pending_note, json.dumps({"partitions": listed}))
         self._publish()
 
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Put `rows` in the place of all stored rows that match `keys`, which must cover their partitions."""
+        self.rewrite(self.partitions_of(keys), lambda stored: without_keys(stored, keys).unionByName(rows))
+
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert `rows`, replacing stored rows with equal keys. A key never changes its partition."""
-        if not self.exists():
-            self._replace(rows)
-            return
-        rows = files.materialize(rows)
-        self.rewrite(self.partitions_of(rows), lambda stored: without_keys(stored, rows, keys).unionByName(rows))
+        """Insert `rows`, replacing stored rows with equal keys. The keys include the partition column."""
+        if self.exists():
+            rows = materialize(rows)
+            self.replace_keys(rows.select(*keys), rows)
+        else:
+            self._overwrite(rows)
 
     @property
     def _staged(self) -> Table:
@@ -117,25 +123,24 @@ class Table:
             return
         rows, partitions = self._staged._scan(), json.loads(pending)["partitions"]
         if partitions is None:
-            self._replace(rows)
+            self._overwrite(rows)
         else:
-            self._overwrite_partitions(rows)
+            self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
             for emptied in set(partitions) - set(map(str, self.partitions_of(rows))):
-                nothing = rows.drop(self.partition_by).limit(0)
-                nothing.write.mode("overwrite").parquet(f"{self.path}/{self.partition_by}={emptied}")
+                self._overwrite_partition(emptied, rows.drop(self.partition_by).where("false"))
             self._refresh_catalog()
         self._withdraw_staged()
 
-    def _replace(self, rows: DataFrame) -> None:
+    def _overwrite(self, rows: DataFrame) -> None:
         writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static")
         if self.catalog_name:
             writer.format("parquet").option("path", self.path).saveAsTable(self.catalog_name)
         else:
             writer.parquet(self.path)
-        files.write_note(self.spark, f"{self.path}/_schema", rows.schema.json())
+        self._note_schema(rows)
 
-    def _overwrite_partitions(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+    def _overwrite_partition(self, value: str | int, rows: DataFrame) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.path}/{self.partition_by}={value}")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.partition_by is None:
@@ -149,23 +154,19 @@ class Table:
                 self.spark.catalog.recoverPartitions(self.catalog_name)
             self.spark.catalog.refreshTable(self.catalog_name)
 
+    def _note_schema(self, rows: DataFrame) -> None:
+        files.write_note(self.spark, f"{self.path}/_schema", rows.schema.json())
+
     def _schema(self) -> StructType | None:
         stored = files.read_note(self.spark, f"{self.path}/_schema")
         return StructType.fromJson(json.loads(stored)) if stored else None
 
     def _scan(self) -> DataFrame:
         schema = self._schema()
-        return self.spark.read.schema(schema).parquet(self.path).select(schema.names)
-
-    def _within(self, partitions: Collection) -> Column:
-        return F.col(self.partition_by).cast("string").isin([str(value) for value in partitions])
-
-
-def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in `others`, with null equal to null."""
-    taken = others.select([F.col(key).alias(f"_taken_{key}") for key in keys])
-    same_key = reduce(Column.__and__, [F.col(key).eqNullSafe(F.col(f"_taken_{key}")) for key in keys])
-    return rows.join(taken, same_key, "left_anti")
+        if schema is None:
+            raise FileNotFoundError(f"No table at {self.path}")
+        rows = self.spark.read.schema(schema).parquet(self.path)
+        return rows.selectExpr(*schema.names) if self.partition_by else rows
 
 
 @dataclass(frozen=True)
@@ -178,10 +179,11 @@ class Warehouse:
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None) -> Warehouse:
-        """The warehouse at `root`; without one, a new warehouse in the cluster's shared folder."""
-        if root is not None:
-            return cls(spark, str(root).rstrip("/"))
-        return cls(spark, files.new_folder(spark, "warehouse"), f"run_{uuid.uuid4().hex[:12]}")
+        """The warehouse at `root`; without one, a new warehouse in scratch space that lasts for the application."""
+        if root is None:
+            return cls(spark, new_folder(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:12]}")
+        file_system, location = files.locate(spark, str(root))
+        return cls(spark, file_system.makeQualified(location).toString())
 
     def folder(self, layer: str) -> str:
         return f"{self.root}/{layer}"
