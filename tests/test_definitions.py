@@ -1,0 +1,131 @@
+"""Every query with an exact result equals its SQL definition, on the sample, on awkward rows and on no rows."""
+
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
+
+from platterhouse.analytics import demand_factors, history, orders, ranks, ratings, rollups
+from platterhouse.definitions import definition
+from platterhouse.geo import groups, neighbours
+from platterhouse.jobs import backfill, build, check, load, upsert
+from platterhouse.learning import trend
+from platterhouse.plans import queries as models
+from platterhouse.quality import audits, findings
+from platterhouse.streaming import alerts, feeds
+from platterhouse.streaming import orders as order_streams
+from platterhouse.weather import coverage, planning, readings
+from tests.support import assert_same, run_sql
+
+QUERIES = [
+    models.stg_listing,
+    models.stg_outlet,
+    models.stg_org,
+    models.stg_platform,
+    models.stg_orders,
+    models.stg_orders_daily,
+    models.stg_rank,
+    models.stg_ratings_agg,
+    models.stg_weather,
+    models.int_daily_orders,
+    models.int_daily_rank,
+    models.int_daily_ratings,
+    models.int_daily_weather,
+    models.int_hourly_weather,
+    models.listing_dates,
+    models.date_spine,
+    load.raw_csv_load,
+    load.csv_outlet_import,
+    backfill.weather_backfill,
+    build.daily_reporting,
+    build.warehouse_build,
+    check.warehouse_test,
+    upsert.outlet_upsert,
+    upsert.weather_upsert,
+    order_streams.stream_orders_clean,
+    order_streams.stream_daily_orders,
+    order_streams.stream_platform_hourly_orders,
+    order_streams.stream_orders_weather,
+    feeds.stream_daily_ratings,
+    feeds.stream_weather_ingest,
+    feeds.stream_listing_state,
+    alerts.stream_cancellation_alerts,
+    alerts.stream_order_rushes,
+    neighbours.outlet_neighbours,
+    neighbours.weather_nearest_fill,
+    groups.outlet_trade_areas,
+    groups.outlet_duplicate_groups,
+    planning.data_date_range,
+    planning.weather_request_plan,
+    readings.weather_flatten,
+    readings.weather_response_audit,
+    coverage.weather_gaps,
+    coverage.weather_retry_plan,
+    coverage.weather_interpolate,
+    findings.source_checks,
+    findings.staging_checks,
+    findings.report_checks,
+    findings.orders_without_ids,
+    findings.repeated_ids,
+    findings.missing_parents,
+    findings.unknown_statuses,
+    findings.values_out_of_range,
+    findings.repeated_keys,
+    findings.future_dates,
+    findings.unlocated_outlets,
+    findings.time_text_profile,
+    audits.staging_row_audit,
+    audits.orders_missing_from_report,
+    audits.order_count_reconciliation,
+    history.orders_daily_restatements,
+    history.listing_history,
+    rollups.org_outlet_rollup,
+    rollups.platform_weekly_kpis,
+    rollups.report_tier_cube,
+    rollups.listing_cohort_retention,
+    orders.top_listings_per_platform,
+    orders.listing_rolling_orders,
+    orders.outlet_platform_mix,
+    orders.order_hour_profile,
+    orders.order_anomalies,
+    ranks.rank_daily_movers,
+    ranks.order_rank_asof,
+    ranks.offline_episodes,
+    ratings.ratings_forward_fill,
+    ratings.rating_weekly_inflow,
+    demand_factors.hourly_orders_weather,
+    demand_factors.weather_order_lift,
+    demand_factors.demand_correlations,
+    demand_factors.outlet_weather_sensitivity,
+    trend.listing_demand_trend,
+]
+
+# Streams that keep a batch model current share its definition.
+SHARED_DEFINITIONS = {"stream_daily_orders": "int_daily_orders", "stream_daily_ratings": "int_daily_ratings"}
+
+# Each set of tables, with the session in which it is read.
+SESSIONS = {"sample": "spark", "awkward": "strained_spark", "empty": "spark"}
+
+# Loading no lines at all is an error, which has a test of its own.
+CASES = [(query, tables) for tables in SESSIONS for query in QUERIES if (query, tables) != (load.raw_csv_load, "empty")]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request):
+    """All selected cases, started side by side: on small tables, one query alone leaves most cores idle."""
+
+    def compare(query, spark, data_dir):
+        expected = run_sql(definition(SHARED_DEFINITIONS.get(query.__name__, query.__name__)), data_dir)
+        assert_same(query(spark, data_dir).toArrow(), expected)
+
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (query, tables): pool.submit(compare, query, *map(request.getfixturevalue, (SESSIONS[tables], f"{tables}_dir")))
+        for query, tables in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids=lambda case: f"{case[0].__name__}-{case[1]}")
+def test_query_equals_its_definition(comparisons, case):
+    comparisons[case].result()
