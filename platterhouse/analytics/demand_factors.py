@@ -1,6 +1,6 @@
 """How orders move with weather, rank, rating and availability."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platterhouse.functions.measures import NO_DATA, ratio, varies
@@ -55,11 +55,11 @@ def demand_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per platform, the Pearson correlation of daily orders with each of the `FACTORS`; null if a side is constant."""
     report = Models.read(spark, data_dir).report("weather", "recount", "ratings", "rank")
 
-    def figures(factor: str):
+    def figures(factor: str) -> Column:
         orders = f"IF({factor} IS NULL, NULL, actual_orders)"
         pearson = ratio(f"covar_pop({factor}, {orders})", f"sqrt(var_pop({factor}) * var_pop({orders}))")
-        correlation = F.when(varies(factor) & varies(orders), pearson)
-        return F.struct(F.lit(factor).alias("factor"), F.count(factor).alias("n_rows"), correlation.alias("correlation"))
+        correlation = F.when(varies(factor) & varies(orders), pearson).alias("correlation")
+        return F.struct(F.lit(factor).alias("factor"), F.count(factor).alias("n_rows"), correlation)
 
     platforms = report.where("platform_id IS NOT NULL").groupBy("platform_id")
     return platforms.agg(F.array(*map(figures, FACTORS)).alias("figures")).select("platform_id", F.inline("figures"))

@@ -54,13 +54,14 @@ def approx_distinct_orders(spark: SparkSession, data_dir: str, warehouse_dir: st
     models = Models.read(spark, data_dir)
     orders = models.with_listing(models.timed_orders.select("listing_id", "order_id", "order_date"), "platform_id")
     table = Warehouse.at(spark, warehouse_dir).table("summaries", "order_sketches")
-    return estimate_by_period(table.replace(daily_order_sketches(orders)))
+    return estimate_by_period(table.replace(daily_order_sketches(orders)).read())
 
 
 def approx_rank_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and tails of search rank, per platform and day."""
     models = Models.read(spark, data_dir)
-    ranks = models.with_listing(models.stg_rank.select("listing_id", "rank_date", "rank"), "platform_id")
+    ranks = models.stg_rank.select("listing_id", "rank_date", "snapshot_at", "rank")
+    ranks = models.with_listing(ranks, "platform_id", hot_in=models["rank_snapshots"])
     days = ranks.groupBy("platform_id", "rank_date").agg(
         F.count("*").alias("snapshots"),
         F.percentile_approx("rank", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
@@ -71,7 +72,7 @@ def approx_rank_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings that send about 1% or more of a day's order messages, with their estimated number."""
-    most = int(1 / (HEAVY_SHARE - 0.001))
+    most = 2 * int(1 / HEAVY_SHARE)
     days = Models.read(spark, data_dir).timed_orders.groupBy("order_date").agg(
         F.count("*").alias("day_rows"), F.expr(f"approx_top_k(listing_id, {most}, {HEAVY_COUNTERS}) AS heaviest")
     )

@@ -1,26 +1,28 @@
-"""How listings and reported counts changed from one snapshot to the next."""
+"""How listings, outlets and reported counts changed from one snapshot to the next."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platterhouse.functions.text import strip
 from platterhouse.operators.rows import keep_first
 from platterhouse.operators.skew import hot_keys
 from platterhouse.operators.timeline import state_periods, with_running_totals, within_periods
 from platterhouse.plans.models import Models
+from platterhouse.plans.staging import RULES
 from platterhouse.storage.scratch import materialize
 from platterhouse.storage.tables import Warehouse
 
+_VALIDITY = ("started_at AS valid_from", "ended_at AS valid_to")
+
 
-def with_orders_placed(periods: DataFrame, orders: DataFrame, hot: Sequence) -> DataFrame:
+def with_orders_placed(periods: DataFrame, orders: DataFrame) -> DataFrame:
     """Add `orders_placed` to periods of listings: the distinct orders from `started_at` to just before `ended_at`."""
     periods = materialize(periods)
     key = ["listing_id", "started_at"]
     events = orders.select("listing_id", "order_id", "placed_at")
-    placed = within_periods(events, periods.select(*key, "ended_at"), "listing_id", "placed_at", hot)
+    placed = within_periods(events, periods.select(*key, "ended_at"), "listing_id", "placed_at")
     counts = placed.groupBy(*key).agg(F.count_distinct("order_id").alias("orders_placed"))
     return periods.join(counts, key, "left").fillna({"orders_placed": 0})
 
@@ -32,14 +34,23 @@ def listing_history(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     """
     models = Models.read(spark, data_dir)
     state = ["outlet_id", "platform_id"]
-    snapshots = models.candidates("stg_listing").withColumnRenamed("id", "listing_id")
-    hot = hot_keys("listing_id", snapshots, models["listing_orders"])
-    instants = keep_first(snapshots.where("ts IS NOT NULL"), ["listing_id", "ts"], state)
-    versions = with_orders_placed(state_periods(instants, "listing_id", "ts", state, hot), models.stg_orders, hot)
-    history = versions.selectExpr(
-        "listing_id", "period AS version", *state, "started_at AS valid_from", "ended_at AS valid_to", "orders_placed"
-    )
-    return Warehouse.at(spark, warehouse_dir).table("dimensions", "listing_history").replace(history)
+    versions = state_periods(_instants(models, "stg_listing"), "id", "ts", state, hot_keys("id", models["listings"]))
+    credited = with_orders_placed(versions.withColumnRenamed("id", "listing_id"), models.stg_orders)
+    history = credited.selectExpr("listing_id", "period AS version", *state, *_VALIDITY, "orders_placed")
+    return Warehouse.at(spark, warehouse_dir).table("dimensions", "listing_history").replace(history).read()
+
+
+def outlet_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """One row per outlet and period with the same owner, name and place, stored as `dimensions/outlet_history`.
+
+    Snapshots without valid coordinates are left out, as in staging.
+    """
+    models = Models.read(spark, data_dir)
+    state = ["org_id", "outlet_name", "latitude", "longitude"]
+    instants = _instants(models, "stg_outlet").withColumn("outlet_name", strip("name"))
+    versions = state_periods(instants, "id", "ts", state, hot_keys("id", models["outlets"]))
+    history = versions.selectExpr("id AS outlet_id", "period AS version", *state, *_VALIDITY)
+    return Warehouse.at(spark, warehouse_dir).table("dimensions", "outlet_history").replace(history).read()
 
 
 def orders_daily_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +70,8 @@ def orders_daily_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("max(ts) FILTER (WHERE orders != previous.orders) AS last_changed_at"),
     )
     return days.where("changes > 0")
+
+
+def _instants(models: Models, model: str) -> DataFrame:
+    """For each `id` and readable `ts` of a snapshot table, the row that its staging model would prefer."""
+    return keep_first(models.candidates(model).where("ts IS NOT NULL"), ["id", "ts"], RULES[model].order())

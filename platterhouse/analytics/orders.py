@@ -38,14 +38,15 @@ def listing_rolling_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     days = daily.daily_orders(models.stg_orders_daily.where(f"order_date != {EPOCH_DAY}"), models.timed_orders)
     history = Window.partitionBy("listing_id").orderBy("day")
     week, four_weeks = history.rangeBetween(-6, 0), history.rangeBetween(-27, 0)
+    orders_in_week = F.sum("actual_orders").over(week)
     return days.withColumn("day", F.unix_date("order_date")).select(
         "listing_id",
         "order_date",
         "actual_orders",
-        F.sum("actual_orders").over(week).alias("orders_7d"),
+        orders_in_week.alias("orders_7d"),
         F.sum("actual_orders").over(four_weeks).alias("orders_28d"),
         F.sum("actual_orders").over(history).alias("orders_to_date"),
-        F.try_divide(F.sum("completed_orders").over(week), F.sum("actual_orders").over(week)).alias("completion_rate_7d"),
+        F.try_divide(F.sum("completed_orders").over(week), orders_in_week).alias("completion_rate_7d"),
     )
 
 
@@ -72,12 +73,15 @@ def order_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = models.timed_orders.selectExpr(
         "listing_id", "order_id", "status", "weekday(order_date) + 1L AS weekday", "bigint(hour(placed_at)) AS hour_utc"
     )
-    slots = daily.count_orders(models.with_listing(orders, "platform_id"), ["platform_id", "weekday", "hour_utc"], "order_count")
+    slot = ["platform_id", "weekday", "hour_utc"]
+    slots = daily.count_orders(models.with_listing(orders, "platform_id"), slot, total="order_count")
     share = F.col("order_count") / F.sum("order_count").over(Window.partitionBy("platform_id"))
     return slots.drop("completed_orders").withColumn("share", share)
 
 
-def order_anomalies(spark: SparkSession, data_dir: str, through: date = CLOSING_DAY, tolerance: float = 3.0) -> DataFrame:
+def order_anomalies(
+    spark: SparkSession, data_dir: str, through: date = CLOSING_DAY, tolerance: float = 3.0
+) -> DataFrame:
     """The days on which a listing's orders are far from its median.
 
     Far means more than `tolerance` times its median absolute deviation `mad`, or times 1 if that is larger.

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platterhouse.analytics.history import with_orders_placed
+from platterhouse.functions.measures import ratio
 from platterhouse.functions.times import whole_seconds
 from platterhouse.operators.rows import keep_first, top_per_group
 from platterhouse.operators.skew import hot_keys
-from platterhouse.operators.timeline import asof_join, state_periods
+from platterhouse.operators.timeline import asof_join, state_periods, with_running_totals
 from platterhouse.plans.models import Models
 from platterhouse.plans.staging import RULES
 
@@ -38,7 +39,7 @@ def order_rank_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order message with the rank and online state that its listing last showed at or before it."""
     models = Models.read(spark, data_dir)
     crawled = models.candidates("stg_rank").where("ts IS NOT NULL")
-    snapshots = keep_first(crawled, ["listing_id", "ts"], RULES["stg_rank"].order())
+    snapshots = keep_first(crawled, ["ts", "listing_id"], RULES["stg_rank"].order())
     states = snapshots.selectExpr("listing_id", "ts AS snapshot_at", "rank_pos AS rank", "is_online")
     orders = models.stg_orders.select("order_id", "listing_id", "placed_at")
     hot = hot_keys("listing_id", models["listing_orders"], models["rank_snapshots"])
@@ -48,11 +49,9 @@ def order_rank_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 def offline_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stretch from a listing's first offline crawl to its next online one, with the orders that still came in."""
     models = Models.read(spark, data_dir)
-    known = models.stg_rank.dropna(subset=["snapshot_at", "is_online"])
-    instants = known.groupBy("listing_id", "snapshot_at").agg(F.bool_or("is_online").alias("online"))
-    hot = hot_keys("listing_id", models["listing_orders"], models["rank_snapshots"])
-    episodes = state_periods(instants, "listing_id", "snapshot_at", ["online"], hot).where("NOT online")
-    return with_orders_placed(episodes, models.stg_orders, hot).select(
+    hot = hot_keys("listing_id", models["rank_snapshots"])
+    episodes = state_periods(_online_states(models), "listing_id", "snapshot_at", ["online"], hot).where("NOT online")
+    return with_orders_placed(episodes, models.stg_orders).select(
         "listing_id",
         "started_at",
         "ended_at",
@@ -60,3 +59,28 @@ def offline_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
         whole_seconds("started_at", "ended_at").alias("seconds_offline"),
         "orders_placed",
     )
+
+
+def listing_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of time for which each listing was online, a state lasting until the next crawl.
+
+    Unlike the report's share of crawls, it is not distorted by crawls that come at uneven intervals.
+    """
+    models = Models.read(spark, data_dir)
+    hot = hot_keys("listing_id", models["rank_snapshots"])
+    previous = {"previous": (F.max, "struct(snapshot_at, online)")}
+    steps = with_running_totals(_online_states(models), ["listing_id"], ["snapshot_at"], hot, previous)
+    timed = steps.withColumn("seconds", whole_seconds("previous.snapshot_at", "snapshot_at"))
+    listings = timed.groupBy("listing_id").agg(
+        F.count("*").alias("crawls"),
+        F.expr("count_if(NOT online AND previous.online IS NOT FALSE) AS outages"),
+        F.expr("sum(IF(previous.online, seconds, 0)) AS seconds_online"),
+        F.expr("sum(IF(NOT previous.online, seconds, 0)) AS seconds_offline"),
+    )
+    return listings.withColumn("uptime", ratio("seconds_online", "seconds_online + seconds_offline"))
+
+
+def _online_states(models: Models) -> DataFrame:
+    """Each listing's crawled instants of known state. It is `online` if any row of the instant says so."""
+    known = models.stg_rank.dropna(subset=["snapshot_at", "is_online"])
+    return known.groupBy("listing_id", "snapshot_at").agg(F.bool_or("is_online").alias("online"))

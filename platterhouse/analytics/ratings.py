@@ -14,7 +14,10 @@ def ratings_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report row with the listing's last known rating and its age, so that a gap does not mean the lowest tier."""
     models = Models.read(spark, data_dir)
     ratings = models.stg_ratings_agg.selectExpr(
-        "listing_id", "rating_date AS report_date", "struct(rating_date, rating_count, average_rating) AS rating", "false AS wanted"
+        "listing_id",
+        "rating_date AS report_date",
+        "struct(rating_date, rating_count, average_rating) AS rating",
+        "false AS wanted",
     )
     days = models.report().selectExpr("listing_id", "report_date", "true AS wanted")
     so_far = Window.partitionBy("listing_id").orderBy("report_date", "wanted").rowsBetween(Window.unboundedPreceding, 0)

@@ -1,4 +1,4 @@
-"""Totals of the daily report by owner, platform, cohort and tier.
+"""Totals of the daily report by owner, outlet, platform, cohort and tier.
 
 Each first reduces the report to one row per listing and group. Listings can then be counted without
 a distinct aggregate, and what is left to roll up is small.
@@ -21,7 +21,9 @@ def org_outlet_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings and orders per outlet, per organisation and overall. `level` tells subtotals from null ids."""
     counts = ("actual_orders", "completed_orders", "cancelled_orders")
     report = Models.read(spark, data_dir).report("owner", "recount")
-    listings = report.groupBy("org_id", "outlet_id", "listing_id").agg(F.count("*").alias("listing_days"), *_sums(*counts))
+    listings = report.groupBy("org_id", "outlet_id", "listing_id").agg(
+        F.count("*").alias("listing_days"), *_sums(*counts)
+    )
     totals = listings.rollup("org_id", "outlet_id").agg(
         F.expr("CASE grouping_id() WHEN 0 THEN 'outlet' WHEN 1 THEN 'org' ELSE 'total' END AS level"),
         F.count("*").alias("listings"),
@@ -31,6 +33,24 @@ def org_outlet_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.select("level", "org_id", "outlet_id", "listings", "listing_days", *counts, completion_rate)
 
 
+def outlet_daily_reporting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily report per outlet: all its listings together, with its weather once. Ratings weigh by their count."""
+    models = Models.read(spark, data_dir)
+    report = models.report("recount", "ratings", "rank").where("outlet_id IS NOT NULL")
+    stars = "sum(cumulative_average_rating * cumulative_rating_count)"
+    outlet_days = report.groupBy("report_date", "outlet_id").agg(
+        F.count("*").alias("listings"),
+        F.count_if("was_online").alias("online_listings"),
+        *_sums("actual_orders", "completed_orders", "cancelled_orders"),
+        ratio(stars, "sum(cumulative_rating_count)").alias("avg_rating"),
+        F.min("best_rank_of_day").alias("best_rank"),
+    )
+    weather = models.int_daily_weather.selectExpr(
+        "weather_date AS report_date", "outlet_id", "avg_temperature", "avg_wind_speed"
+    )
+    return outlet_days.join(weather, ["report_date", "outlet_id"], "left")
+
+
 def platform_weekly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, growth, completion, rank and rating per platform and week. Ratings weigh by their count."""
     models = Models.read(spark, data_dir)
@@ -83,7 +103,7 @@ def report_tier_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing days, listings and orders for every combination of the four tiers; 'All' marks a subtotal."""
     report = Models.read(spark, data_dir).report("weather", "recount", "ratings")
     cells = report.groupBy("listing_id", *TIERS).agg(F.count("*").alias("listing_days"), *_sums("actual_orders"))
-    # A listing has at most one cell per combination. With them side by side, its sixteen-fold expansion merges on the spot.
+    # A listing has few cells. With them side by side, their sixteen-fold expansion merges before the next shuffle.
     cube = cells.repartition("listing_id").cube(*TIERS).agg(
         *_sums("listing_days"), F.count_distinct("listing_id").alias("listings"), *_sums("actual_orders")
     )

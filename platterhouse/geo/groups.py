@@ -16,7 +16,7 @@ from platterhouse.storage.scratch import materialize
 
 def outlet_trade_areas(spark: SparkSession, data_dir: str, radius_km: float = 0.3) -> DataFrame:
     """Each outlet's trade area: all outlets that it reaches in steps of at most the radius."""
-    outlets = materialize(real_places(Models.read(spark, data_dir).stg_outlet).select("id", "org_id", "latitude", "longitude"))
+    outlets = materialize(real_places(Models.read(spark, data_dir).stg_outlet, "org_id"))
     points = outlets.withColumn("layer", F.lit(0))
     areas = _with_group_totals(
         outlets.select("id", "org_id"),
@@ -34,8 +34,8 @@ def outlet_duplicate_groups(spark: SparkSession, data_dir: str, radius_km: float
     Two outlets are the same shop if they lie within the radius and their names, ignoring case, are at
     most two edits apart, or if a chain of such matches connects them.
     """
-    outlets = materialize(Models.read(spark, data_dir).stg_outlet.select("outlet_id", "outlet_name", "latitude", "longitude"))
-    named = real_places(outlets).where("outlet_name != ''").withColumn("text", lower_case("outlet_name"))
+    outlets = materialize(Models.read(spark, data_dir).stg_outlet)
+    named = real_places(outlets, "outlet_name").where("outlet_name != ''").withColumn("text", lower_case("outlet_name"))
     links = links_within(_with_spellings_nearby(named, radius_km), named.withColumnRenamed("text", "layer"), radius_km)
     groups = _with_group_totals(
         outlets.selectExpr("outlet_id AS id"), links, F.min("id").alias("survivor_id"), F.count("*").alias("group_size")
@@ -53,7 +53,8 @@ def _with_spellings_nearby(outlets: DataFrame, radius_km: float) -> DataFrame:
     names = placed.selectExpr(f"{cube(edge)} AS block", "text").distinct()
     visits = placed.withColumn("block", F.explode(cubes_around(edge)))
     spellings = materialize(close_spellings(visits.select("block", "text").distinct(), names))
-    return lookup(visits, spellings, ["block", "text"], "inner").selectExpr("id", "latitude", "longitude", "match AS layer").distinct()
+    matched = lookup(visits, spellings, ["block", "text"], "inner")
+    return matched.selectExpr("id", "latitude", "longitude", "match AS layer").distinct()
 
 
 def _with_group_totals(outlets: DataFrame, links: DataFrame, *totals: Column) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from platterhouse.functions.times import EPOCH
 from platterhouse.operators.skew import lookup
-from platterhouse.session import run_concurrently
+from platterhouse.session import run_concurrently, temporary_setting
 from platterhouse.sources import weather_answers
 from platterhouse.sources.raw import RawTables
 from platterhouse.sources.schemas import SCHEMAS
@@ -26,11 +26,17 @@ def weather_table(warehouse: Warehouse) -> Table:
     return warehouse.table("raw", "weather", partition_by="load")
 
 
+def with_weather_from(raw: RawTables, weather_dir: str) -> RawTables:
+    """The raw tables, with the stored answers and any earlier `weather` table taken from another folder."""
+    source = RawTables(raw.spark, weather_dir)
+    return raw.replacing(weather=source.or_empty("weather"), weather_responses=source["weather_responses"])
+
+
 def write_readings(readings: DataFrame, path: str) -> None:
     """Write readings as Parquet with UTC times in milliseconds, which every warehouse loader accepts."""
     instants = readings.withColumn("ts", F.expr(f"timestamp_millis((ts - {EPOCH}) div INTERVAL '0.001' SECOND)"))
-    writer = instants.select(SCHEMAS["weather"].names).write.mode("overwrite")
-    writer.option("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MILLIS").parquet(path)
+    with temporary_setting(readings.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MILLIS"):
+        instants.select(SCHEMAS["weather"].names).write.mode("overwrite").parquet(path)
 
 
 def append_readings(path: str, table: Table) -> int:
@@ -69,7 +75,7 @@ def backfill(raw: RawTables, warehouse: Warehouse) -> int:
         warehouse.table("quarantine", "weather_answers").replace(weather_answers.unusable_answers(answers))
         return answers
 
-    answers, (first_day, last_day), _ = run_concurrently(raw.spark, parse, lambda: business_days(raw).first(), start_table)
+    answers, (first_day, last_day), _ = run_concurrently(raw.spark, parse, business_days(raw).first, start_table)
     appended = 0
     if first_day is not None:
         requested = located_outlets(raw["outlets"]).select("outlet_id").distinct()

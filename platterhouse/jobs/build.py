@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platterhouse.operators.rows import small_frame
+from platterhouse.operators.rows import labelled, small_frame, stack
 from platterhouse.plans.models import DAILY_MODELS, LAYERS, Models
 from platterhouse.quality.declared import REPORT_KEY_CHECKS
 from platterhouse.quality.suite import failing_rows
@@ -16,52 +16,61 @@ from platterhouse.storage.tables import LOADED_AT, Table, Warehouse, with_load_t
 
 log = logging.getLogger(__name__)
 
-_BUILD_LOG = "model string, layer string, status string, row_count bigint, first_day date, last_day date"
-
 
 class BuildFailed(RuntimeError):
     """Some models could not be built. Those that do not depend on them were."""
 
 
 def report_table(warehouse: Warehouse) -> Table:
+    """The stored daily report, with one partition per day."""
     return warehouse.listed_table("marts", "daily_reporting", partition_by="report_date")
 
 
 def build_report(models: Models, warehouse: Warehouse) -> DataFrame:
     """Replace the stored report, check its key, and let it stand for the model from now on."""
-    stored = report_table(warehouse).replace(with_load_time(models.daily_reporting))
+    stored = report_table(warehouse).replace(with_load_time(models.daily_reporting)).read()
     models.use("daily_reporting", stored.drop(LOADED_AT))
     if broken := failing_rows(models, REPORT_KEY_CHECKS).selectExpr("min(failing_row)").first()[0]:
         raise BuildFailed(f"The key of daily_reporting is not filled and unique: {broken}")
     return models.daily_reporting
 
 
-def build(models: Models, warehouse: Warehouse) -> DataFrame:
-    """Build all models layer by layer, and return the size and date range of each.
+def build(models: Models, warehouse: Warehouse) -> None:
+    """Build all models layer by layer.
 
-    A model whose input failed is skipped, the others go on. The outcome of every model is stored as
+    A model whose input failed is skipped, the others go on. The status of every model is stored as
     `logs/build` before a failure is raised.
     """
     errors: dict[str, Exception] = {}
-    entries: list[tuple] = []
+    statuses: dict[str, str] = {}
 
-    def attempt(layer: str, model: str) -> tuple:
-        built = {name for name, _, status, *_ in entries if status == "built"}
-        if not built.issuperset(LAYERS[layer][model]):
-            return model, layer, "skipped", None, None, None
+    def attempt(layer: str, model: str) -> str:
+        if any(statuses[source] != "built" for source in LAYERS[layer][model]):
+            return "skipped"
         try:
-            return model, layer, "built", *_extent(_create(model, models, warehouse), models.strict)
+            _create(model, models, warehouse)
         except Exception as error:
             log.error("Building %s failed: %s", model, error)
             errors[model] = error
-            return model, layer, "failed", None, None, None
+            return "failed"
+        return "built"
 
     for layer, members in LAYERS.items():
-        entries += map_concurrently(models.spark, partial(attempt, layer), members)
-    outcomes = warehouse.table("logs", "build").replace(small_frame(models.spark, entries, _BUILD_LOG).coalesce(1))
+        statuses.update(zip(members, map_concurrently(models.spark, partial(attempt, layer), members), strict=True))
+    outcomes = small_frame(models.spark, statuses.items(), "model string, status string")
+    warehouse.table("logs", "build").replace(with_load_time(outcomes))
     if errors:
         raise BuildFailed(f"Could not build {', '.join(sorted(errors))}") from next(iter(errors.values()))
-    return outcomes.drop("status")
+
+
+def describe_models(models: Models) -> DataFrame:
+    """The layer, the row count and the first and last day of every model."""
+
+    def extent(model: str) -> DataFrame:
+        day = next((name for name, kind in models[model].dtypes if kind == "date"), "date(NULL)")
+        return models[model].selectExpr("count(*) AS row_count", f"min({day}) AS first_day", f"max({day}) AS last_day")
+
+    return stack(labelled(extent(model), model=model, layer=layer) for layer in LAYERS for model in LAYERS[layer])
 
 
 def use_built(models: Models, warehouse: Warehouse) -> Models:
@@ -72,30 +81,34 @@ def use_built(models: Models, warehouse: Warehouse) -> Models:
     return models
 
 
-def daily_reporting(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False) -> DataFrame:
+def daily_reporting(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Rebuild the daily report from the raw tables, and return it as stored, without the load time.
 
     With `strict`, malformed day or time text stops the job before the stored report is touched.
     """
-    return build_report(Models.read(spark, data_dir, strict), Warehouse.at(spark, warehouse_dir))
+    models = Models.read(spark, data_dir, strict)
+    if strict:
+        models.store(*LAYERS["marts"]["daily_reporting"])
+    return build_report(models, Warehouse.at(spark, warehouse_dir))
 
 
-def warehouse_build(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False) -> DataFrame:
+def warehouse_build(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Build all fifteen models from the raw tables, and list what was built."""
-    return build(Models.read(spark, data_dir, strict), Warehouse.at(spark, warehouse_dir))
+    models = Models.read(spark, data_dir, strict)
+    build(models, Warehouse.at(spark, warehouse_dir))
+    return describe_models(models)
 
 
-def _create(model: str, models: Models, warehouse: Warehouse) -> DataFrame:
+def _create(model: str, models: Models, warehouse: Warehouse) -> None:
     if model == "daily_reporting":
         build_report(models, warehouse)
     elif model in DAILY_MODELS:
-        models.use(model, warehouse.table("intermediate", model).replace(models[model]))
+        models.use(model, warehouse.table("intermediate", model).replace(models[model]).read())
+    elif models.strict and model in LAYERS["staging"]:
+        # A view reads nothing, so malformed text would otherwise be blamed on a later model.
+        models.candidates(model).write.format("noop").mode("append").save()
     models[model].createOrReplaceTempView(model)
-    return models[model]
-
-
-def _extent(rows: DataFrame, strict: bool) -> tuple:
-    """The row count and the first and last day. A strict build also reads all times, so that bad ones fail here."""
-    day = next((name for name, kind in rows.dtypes if kind == "date"), "date(NULL)")
-    times = [f"max({name})" for name, kind in rows.dtypes if strict and kind == "timestamp_ntz"]
-    return rows.selectExpr("count(*)", f"min({day})", f"max({day})", *times).first()[:3]

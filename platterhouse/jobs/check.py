@@ -7,29 +7,46 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platterhouse.operators.rows import stack
 from platterhouse.periods import CLOSING_DAY
 from platterhouse.plans.models import Models
 from platterhouse.quality import suite
-from platterhouse.quality.declared import all_checks
-from platterhouse.storage.tables import Warehouse, with_load_time
+from platterhouse.quality.declared import checks_by_layer
+from platterhouse.session import map_concurrently
+from platterhouse.storage.tables import Table, Warehouse, with_load_time
 
 log = logging.getLogger(__name__)
 
 
+def verdict_table(warehouse: Warehouse) -> Table:
+    """One row that sums up the last run of the checks, with `passed`."""
+    return warehouse.table("checks", "verdict")
+
+
 def run_checks(models: Models, warehouse: Warehouse, as_of: date) -> DataFrame:
     """Run every check and return its number of failures. A failing check stops nothing and changes no data.
 
-    Stored under `checks` are the `failing_rows`, these `results`, and the overall `verdict`.
+    Stored under `checks` are the failing rows of each layer (`source_failures`, `staging_failures` and
+    `report_failures`), these `results`, and the overall `verdict`.
     """
-    declared = all_checks(as_of)
-    models.store("daily_reporting")
-    failing = warehouse.table("checks", "failing_rows").replace(suite.failing_rows(models, declared))
-    results = warehouse.table("checks", "results").replace(suite.count_failures(models, declared, failing))
-    verdict = warehouse.table("checks", "verdict").replace(with_load_time(suite.verdicts(results))).first()
+    layers = checks_by_layer(as_of)
+
+    def find_failures(layer: str) -> DataFrame:
+        if layer == "report":
+            models.store("daily_reporting")
+        return warehouse.table("checks", f"{layer}_failures").replace(suite.failing_rows(models, layers[layer])).read()
+
+    failing = stack(map_concurrently(models.spark, find_failures, layers))
+    declared = [check for checks in layers.values() for check in checks]
+    results = warehouse.table("checks", "results").replace(suite.count_failures(models, declared, failing)).read()
+    verdict = verdict_table(warehouse).replace(with_load_time(suite.verdicts(results))).read().first()
     log.info("%d of %d checks failed", verdict.checks_failed, verdict.checks_run)
     return results
 
 
-def warehouse_test(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = CLOSING_DAY) -> DataFrame:
+def warehouse_test(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = CLOSING_DAY
+) -> DataFrame:
     """Apply all declared checks to the raw tables and the models over them, and give a verdict per table."""
-    return suite.verdicts(run_checks(Models.read(spark, data_dir), Warehouse.at(spark, warehouse_dir), as_of), "target")
+    results = run_checks(Models.read(spark, data_dir), Warehouse.at(spark, warehouse_dir), as_of)
+    return suite.verdicts(results, "target")

@@ -27,6 +27,7 @@ def read_delivery(spark: SparkSession, folder: str, multiline: bool = False) ->
 
 
 def rejected_lines(warehouse: Warehouse) -> Table:
+    """The lines that the last load could not use, with their file, number and problem."""
     return warehouse.table("quarantine", "rejected_lines")
 
 
@@ -34,16 +35,19 @@ def load_delivery(delivery: Delivery, warehouse: Warehouse) -> dict[Feed, DataFr
     """Replace the eight raw tables and the rejected lines, and return the tables as stored."""
 
     def store(feed: Feed) -> DataFrame:
-        stored = warehouse.listed_table("raw", feed.table).replace(delivery.rows[feed])
+        stored = warehouse.listed_table("raw", feed.table).replace(delivery.rows[feed]).read()
         log.info("Loaded %d rows into %s", stored.count(), feed.table)
         return stored
 
     steps = [partial(store, feed) for feed in delivery.rows]
-    *tables, _ = run_concurrently(warehouse.spark, *steps, lambda: rejected_lines(warehouse).replace(delivery.rejected))
+    quarantine = partial(rejected_lines(warehouse).replace, delivery.rejected)
+    *tables, _ = run_concurrently(warehouse.spark, *steps, quarantine)
     return dict(zip(delivery.rows, tables, strict=True))
 
 
-def raw_csv_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, multiline: bool = False) -> DataFrame:
+def raw_csv_load(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, multiline: bool = False
+) -> DataFrame:
     """Load the eight exports into typed raw tables, and report what arrived in every column.
 
     Nothing is replaced unless all eight feeds are there.
@@ -71,7 +75,7 @@ def csv_outlet_import(spark: SparkSession, data_dir: str, warehouse_dir: str | N
         lambda: warehouse.table("delivered", "outlets").replace(good),
         lambda: warehouse.table("quarantine", "outlet_lines").replace(bad),
     )
-    return stack(stored).drop("line")
+    return stack(table.read() for table in stored).drop("line")
 
 
 def _column_profile(feed: Feed, rows: DataFrame) -> DataFrame:

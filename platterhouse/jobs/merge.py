@@ -7,8 +7,8 @@ days the stored figures are kept and only joined to the listing's new profile.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from datetime import date, datetime
+from collections.abc import Callable, Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,8 +25,14 @@ from platterhouse.sources.schemas import MODEL_SOURCES
 from platterhouse.storage.scratch import materialize
 from platterhouse.storage.tables import Table, with_load_time
 
+# Given the name of a date column, the condition that it holds one of some days.
+DayFilter = Callable[[str], Column]
+
 _VALUES = f"struct({', '.join(name for name in REPORT_COLUMNS if name not in REPORT_KEY)})"
 
+# The snapshot table behind each id of a listing's profile.
+_SNAPSHOTS = {"listing_id": "listings", "outlet_id": "outlets", "org_id": "orgs", "platform_id": "platforms"}
+
 
 def dated_from(table: str, cutoff: datetime) -> Column:
     """Whether a row of a raw table carries a readable time at or after `cutoff`. Platforms carry none."""
@@ -55,17 +61,20 @@ def merge_late_rows(table: Table, raw: RawTables, late_rows: Mapping[str, DataFr
     Only days on which a row changes are rewritten, and unchanged rows keep their load time. Returns
     the changed keys with their values `before` and `after`, null for an insert and a delete.
     """
-    spark = raw.spark
     late = Models(raw.replacing(**{name: late_rows.get(name, raw[name].where("false")) for name in MODEL_SOURCES}))
-    days, profiles = run_concurrently(
-        spark,
-        lambda: _affected_days(table, Models(raw), late),
-        lambda: materialize(_affected_profiles(Models(raw), late)),
+
+    def redo_days() -> tuple[DayFilter, DataFrame]:
+        days = _affected_days(Models(raw), late)
+        return days, _report_on(days, Models(raw))
+
+    (is_redone, redone), profiles = run_concurrently(
+        raw.spark, redo_days, lambda: materialize(_affected_profiles(Models(raw), late))
     )
-    other_days = table.read().where(~F.col("report_date").isin(days))
+    stored = table.read()
+    kept = stored.where(~is_redone("report_date"))
     figures = [name for name in REPORT_COLUMNS if name == "listing_id" or name not in profiles.columns]
-    before = table.read(days).unionByName(other_days.join(profiles, "listing_id", "left_semi"))
-    after = _report_on(days, Models(raw)).unionByName(report.active(other_days.select(figures).join(profiles, "listing_id")))
+    before = stored.where(is_redone("report_date")).unionByName(kept.join(profiles, "listing_id", "left_semi"))
+    after = redone.unionByName(report.active(kept.select(figures).join(profiles, "listing_id")))
 
     compared = before.selectExpr(*REPORT_KEY, f"{_VALUES} AS before").join(
         after.selectExpr(*REPORT_KEY, f"{_VALUES} AS after"), ["listing_id", "report_date"], "full"
@@ -93,36 +102,34 @@ def describe_merge(table: Table, changes: DataFrame, columns: Sequence[str]) ->
     return merged.selectExpr(*REPORT_KEY, "coalesce(action, 'same') AS action", *columns)
 
 
-def _affected_days(table: Table, models: Models, late: Models) -> list[date]:
+def _affected_days(models: Models, late: Models) -> DayFilter:
     """The days of late facts, the days whose rating change they alter, and the days on which a listing may be new."""
     late_ratings = late.candidates("stg_ratings_agg").select("listing_id", "dt").distinct()
-    next_day = F.lead("dt").over(Window.partitionBy("listing_id").orderBy("dt"))
-    rated_days = models.candidates("stg_ratings_agg").select("listing_id", "dt").distinct().withColumn("next", next_day)
-    first_creation = late.candidates("stg_listing").selectExpr("date(min(ts))").scalar()
-    days = [
-        late.report_days(),
-        late.stg_weather.select("weather_date"),
-        rated_days.join(late_ratings, ["listing_id", "dt"], "left_semi").select("next"),
-        table.read().select("report_date").where(F.col("report_date") >= first_creation),
+    rated_days = models.candidates("stg_ratings_agg").select("listing_id", "dt").distinct()
+    followed = rated_days.withColumn("next", F.lead("dt").over(Window.partitionBy("listing_id").orderBy("dt")))
+    touched = [
+        late.report_days().toDF("day"),
+        late.stg_weather.selectExpr("weather_date AS day").distinct(),
+        followed.join(late_ratings, ["listing_id", "dt"], "left_semi").selectExpr("next AS day"),
+        late.candidates("stg_listing").selectExpr("date(ts) AS created"),
     ]
-    return sorted(table.partitions_of(stack(frame.toDF("report_date") for frame in days).dropna()))
+    days, first_creation = stack(touched).selectExpr("collect_set(day)", "min(created)").first()
+    return lambda name: F.col(name).isin(days) | (F.col(name) >= F.lit(first_creation)).eqNullSafe(True)
 
 
 def _affected_profiles(models: Models, late: Models) -> DataFrame:
     """The current profiles of the listings that have a late snapshot, or whose outlet, owner or platform has."""
-    links = {"listing_id": "listings", "outlet_id": "outlets", "org_id": "orgs", "platform_id": "platforms"}
     profiles = materialize(models.listing_profiles("owner", "platform"))
-    return stack(
-        lookup(profiles, late[table].selectExpr(f"id AS {key}").distinct(), [key], "left_semi") for key, table in links.items()
-    ).distinct()
+    late_ids = {key: late[table].selectExpr(f"id AS {key}").distinct() for key, table in _SNAPSHOTS.items()}
+    return stack(lookup(profiles, ids, [key], "left_semi") for key, ids in late_ids.items()).distinct()
 
 
-def _report_on(days: list[date], models: Models) -> DataFrame:
+def _report_on(days: DayFilter, models: Models) -> DataFrame:
     """The report for some days only. Spark pushes that filter below the shuffles of the daily summaries."""
 
     def restrict(model: str) -> None:
         day, _ = DAILY_MODELS[model]
-        models.use(model, materialize(models[model].where(F.col(day).isin(days))))
+        models.use(model, materialize(models[model].where(days(day))))
 
     map_concurrently(models.spark, restrict, DAILY_MODELS)
     return models.daily_reporting

@@ -5,15 +5,14 @@ from __future__ import annotations
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platterhouse.jobs.backfill import backfill
+from platterhouse.jobs.backfill import backfill, with_weather_from
 from platterhouse.jobs.build import build, report_table, use_built
 from platterhouse.jobs.check import run_checks
 from platterhouse.jobs.load import load_delivery, read_delivery
 from platterhouse.plans.models import Models
-from platterhouse.sources.raw import RawTables
 from platterhouse.storage import files
 from platterhouse.storage.tables import Warehouse
 
@@ -44,7 +43,7 @@ def refresh(
 
     actions = {
         "load": lambda: load_delivery(read_delivery(spark, exports_dir, multiline), warehouse),
-        "backfill": lambda: backfill(_with_weather(spark, warehouse.folder("raw"), weather_dir), warehouse),
+        "backfill": lambda: backfill(with_weather_from(models().raw, weather_dir), warehouse),
         "build": lambda: build(models(), warehouse),
         "check": lambda: run_checks(use_built(models(), warehouse), warehouse, as_of),
     }
@@ -75,8 +74,3 @@ def report_totals(warehouse: Warehouse) -> DataFrame:
             F.coalesce(F.sum("weather_reading_count"), F.lit(0)).alias("weather_readings"),
         )
     )
-
-
-def _with_weather(spark: SparkSession, raw_dir: str, weather_dir: str) -> RawTables:
-    weather = RawTables(spark, weather_dir)
-    return RawTables(spark, raw_dir).replacing(weather=weather.or_empty("weather"), weather_responses=weather["weather_responses"])

@@ -63,7 +63,8 @@ def merge_readings(table: Table, fetched: DataFrame) -> None:
     reading = f"struct({', '.join(READING_PREFERENCE)})"
 
     def merged(stored: DataFrame) -> DataFrame:
-        old, new = stored.selectExpr(*key, f"{reading} AS old", "inherited"), fetched.selectExpr(*key, f"{reading} AS new")
+        old = stored.selectExpr(*key, f"{reading} AS old", "inherited")
+        new = fetched.selectExpr(*key, f"{reading} AS new")
         both = old.join(new, key, "full").withColumn("winner", F.greatest("old", "new"))
         return both.selectExpr(*key, "winner.*", "coalesce(inherited, false) AS inherited")
 

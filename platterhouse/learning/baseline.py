@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platterhouse.operators.rows import small_frame
@@ -22,8 +22,9 @@ from platterhouse.storage.scratch import materialize
 TOLERANCE = 1e-6
 MAX_STEPS = 1_000
 
-# How many earlier steps an extrapolation draws on.
+# How many earlier steps an extrapolation draws on, and by how much it may change the log of a strength.
 MEMORY = 30
+MAX_LEAP = 2.0
 
 
 def demand_baseline_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,26 +35,24 @@ def demand_baseline_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_expected_orders(cells: DataFrame) -> DataFrame:
     """Fit the factors to stored rows of `order_date`, `listing_id` and positive `actual_orders`."""
-    totals = sorted(cells.groupBy("order_date").sum("actual_orders").collect())
-    calendar = small_frame(cells.sparkSession, [(day, place) for place, (day, _) in enumerate(totals)], "order_date date, place int")
-    listings = materialize(
-        cells.join(calendar, "order_date")
-        .repartition("listing_id")
-        .groupBy("listing_id")
-        .agg(F.sum("actual_orders").alias("total"), F.collect_list(F.struct("place", "order_date", "actual_orders")).alias("days"))
-    )
+    totals = dict(sorted(cells.groupBy("order_date").sum("actual_orders").collect()))
+    calendar = small_frame(cells.sparkSession, enumerate(totals), "place int, order_date date")
+    by_listing = cells.join(F.broadcast(calendar), "order_date").repartition("listing_id").groupBy("listing_id")
+    days = F.collect_list(F.struct("place", "order_date", "actual_orders"))
+    listings = materialize(by_listing.agg(F.sum("actual_orders").alias("total"), days.alias("days")))
 
     def expectations(strengths: np.ndarray) -> DataFrame:
-        known = _array(strengths)
+        known = F.lit(strengths)
         size = F.col("total") / F.aggregate("days.place", F.lit(0.0), lambda so_far, place: so_far + known[place])
-        days = listings.select("listing_id", size.alias("size"), "days").selectExpr("listing_id", "size", "inline(days)")
-        return days.withColumn("expected_orders", F.col("size") * known[F.col("place")])
+        sized = listings.withColumn("size", size).selectExpr("listing_id", "size", "inline(days)")
+        return sized.withColumn("expected_orders", F.col("size") * known[F.col("place")])
 
     def day_sums(strengths: np.ndarray) -> np.ndarray:
-        return np.array([total for _, total in sorted(expectations(strengths).groupBy("place").sum("expected_orders").collect())])
+        sums = expectations(strengths).groupBy("place").sum("expected_orders")
+        return np.array([total for _, total in sorted(sums.collect())])
 
-    strengths = solve_strengths(day_sums, np.array([total for _, total in totals], dtype=float))
-    return expectations(strengths).selectExpr(*cells.columns, "expected_orders", "actual_orders / expected_orders AS demand_index")
+    fitted = expectations(solve_strengths(day_sums, np.fromiter(totals.values(), float)))
+    return fitted.selectExpr(*cells.columns, "expected_orders", "actual_orders / expected_orders AS demand_index")
 
 
 def solve_strengths(day_sums: Callable[[np.ndarray], np.ndarray], actual: np.ndarray) -> np.ndarray:
@@ -70,15 +69,11 @@ def solve_strengths(day_sums: Callable[[np.ndarray], np.ndarray], actual: np.nda
         miss = np.log(actual / day_sums(np.exp(logs)))
         if np.all(np.abs(miss) < TOLERANCE):
             return np.exp(logs)
-        if len(misses) > 1 and not np.linalg.norm(miss) < 4 * np.linalg.norm(misses[-1]):
+        if len(misses) > 1 and np.linalg.norm(miss) > 4 * np.linalg.norm(misses[-1]):
             logs, misses, plain_steps = plain_steps[-1], [], []
             continue
         misses, plain_steps = [*misses[-MEMORY:], miss], [*plain_steps[-MEMORY:], logs + miss]
         mix = np.linalg.lstsq(np.diff(misses, axis=0).T, miss)[0]
         leap = -mix @ np.diff(plain_steps, axis=0)
-        logs = plain_steps[-1] + leap / max(1, np.abs(leap).max() / 2)
+        logs = plain_steps[-1] + leap / max(1, np.abs(leap).max() / MAX_LEAP)
     raise ArithmeticError(f"The day strengths did not settle in {MAX_STEPS} steps")
-
-
-def _array(values: np.ndarray) -> Column:
-    return F.expr(f"cast(array({', '.join(f'{value}D' for value in values)}) AS array<double>)")

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platterhouse.functions.times import hour_number
-from platterhouse.learning.classifier import fit_logistic, log_odds, logit, probability, quality
+from platterhouse.learning.classifier import base_rate, fit_logistic, log_odds, logit, probability, quality
 from platterhouse.learning.saved import SavedModel
 from platterhouse.operators.skew import lookup
 from platterhouse.periods import HOLDOUT_START
@@ -20,82 +20,90 @@ from platterhouse.plans.models import Models
 from platterhouse.storage.scratch import materialize
 
 # The features of the regression. They are coarse, so any number of orders falls into a bounded number of
-# cells. Missing weather counts as 0, which stands for 15 km/h and 15 °C.
+# cells. Missing or impossible weather counts as 0, which stands for 15 km/h and 15 °C.
 CIRCUMSTANCES = {
-    "wind": "rint(array_min(array(wind_speed_10m, 200 + 0 * wind_speed_10m)) / 5) - 3",
-    "warmth": "rint(temperature_2m / 10 - 1.5)",
+    "wind": "IF(wind_speed_10m BETWEEN 0 AND 400, rint(wind_speed_10m / 5) - 3, NULL)",
+    "warmth": "IF(temperature_2m BETWEEN -90 AND 60, rint(temperature_2m / 10 - 1.5), NULL)",
     "weather_unknown": "int(wind_speed_10m IS NULL)",
-    "weekend": "int(weekday(date(placed_at)) >= 5)",
-    "night": "int(hour(placed_at) < 6)",
-    "evening": "int(hour(placed_at) >= 18)",
+    "weekend": "int(weekday(order_date) >= 5)",
+    "night": "int(pmod(hour, 24) < 6)",
+    "evening": "int(pmod(hour, 24) >= 18)",
 }
 
 # A group's own record weighs as much as its expected rate once it has this many orders.
-PRIOR_ORDERS = {"platform": 500, "listing": 40}
+PLATFORM_PRIOR_ORDERS = 500
+LISTING_PRIOR_ORDERS = 40
 
 _ORDER = ("order_id", "listing_id", "placed_at")
 
 
+def order_cancellation_risk(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, holdout_start: date = HOLDOUT_START
+) -> DataFrame:
+    """The risk of cancellation of each settled order from `holdout_start` on, learned from the earlier ones.
+
+    The model and its `quality` on these orders are stored under `models/order_cancellation_risk`.
+    """
+    model = SavedModel(spark, warehouse_dir, "order_cancellation_risk")
+    orders = materialize(settled_orders(Models.read(spark, data_dir)))
+    is_earlier = F.expr(f"placed_at < TIMESTAMP_NTZ '{holdout_start}'")
+    usual_rate = fit(orders.where(is_earlier), model)
+    scored = score(orders.where(~is_earlier), model).select(*_ORDER, "cancelled", "risk")
+    model.save_figures("quality", quality(scored, "cancelled", usual_rate))
+    return scored
+
+
 def settled_orders(models: Models) -> DataFrame:
     """Each completed or cancelled order once, with `cancelled`, its platform and its `CIRCUMSTANCES`."""
     settled = models.timed_orders.where("status IN ('completed', 'cancelled')")
-    orders = settled.groupBy(*_ORDER).agg(F.expr("bool_or(status = 'cancelled') AS cancelled"))
-    placed = models.with_listing(orders, "outlet_id", "platform_id").withColumn("hour", hour_number("placed_at"))
+    orders = settled.groupBy(*_ORDER, "order_date").agg(F.expr("bool_or(status = 'cancelled') AS cancelled"))
+    placed = models.with_listing(orders, "outlet_id", "platform_id", hot_in=models["listing_orders"])
     weather = models.stg_weather.groupBy("outlet_id", hour_number("weather_timestamp").alias("hour")).agg(
         *(F.max(name).alias(name) for name in ("wind_speed_10m", "temperature_2m"))
     )
-    outlets = models.with_listing(models["listing_orders"].select("listing_id"), "outlet_id")
-    described = lookup(placed, weather, ["outlet_id", "hour"], hot_in=outlets)
-    return described.selectExpr(*_ORDER, "cancelled", "platform_id", *(f"{sql} AS {name}" for name, sql in CIRCUMSTANCES.items()))
+    hourly = placed.withColumn("hour", hour_number("placed_at"))
+    described = lookup(hourly, weather, ["outlet_id", "hour"], hot_in=models["listings"])
+    features = (f"{sql} AS {name}" for name, sql in CIRCUMSTANCES.items())
+    return described.selectExpr(*_ORDER, "cancelled", "platform_id", *features)
 
 
-def fit(orders: DataFrame, model: SavedModel) -> None:
-    """Learn from `settled_orders`, and save the `coefficients` and the effects of `platforms` and `listings`."""
-    cells = orders.groupBy(*CIRCUMSTANCES, F.col("cancelled").alias("label")).agg(F.count("*").alias("weight"))
+def fit(orders: DataFrame, model: SavedModel) -> float:
+    """Learn from `settled_orders`, and return their overall rate of cancellation.
+
+    The model consists of the `coefficients` and the effects of `platforms` and `listings`.
+    """
+    circumstances = orders.groupBy(*CIRCUMSTANCES, F.col("cancelled").alias("label"))
+    cells = materialize(circumstances.agg(F.count("*").alias("weight")))
     coefficients = fit_logistic(cells, list(CIRCUMSTANCES), ridge=1e-3)
     model.save_figures("coefficients", coefficients)
 
-    # Expectations are summed as decimals, whose sum does not depend on the order.
-    expected = f"double(sum(cast({probability(log_odds(coefficients))} AS decimal(8, 7))))"
-    records = materialize(
-        orders.groupBy("platform_id", "listing_id").agg(
-            F.count("*").alias("orders"), F.count_if("cancelled").alias("cancellations"), F.expr(expected).alias("expected")
-        )
-    )
-    totals = records.groupBy("platform_id").agg(*(F.sum(name).alias(name) for name in ("orders", "cancellations", "expected")))
-    platforms = model.save("platforms", totals.withColumn("platform_effect", _effect("0", PRIOR_ORDERS["platform"])))
-    listings = lookup(records, platforms.select("platform_id", "platform_effect"), ["platform_id"])
-    effect = _effect("coalesce(platform_effect, 0)", PRIOR_ORDERS["listing"])
-    model.save("listings", listings.select("listing_id", effect.alias("listing_effect")))
+    # Expectations are summed as whole millionths, whose sum does not depend on the order.
+    record = {
+        "orders": "count(*)",
+        "cancellations": "count_if(cancelled)",
+        "expected": f"sum(bigint(1e6 * {probability(log_odds(coefficients))}))",
+    }
+    by_listing = orders.groupBy("platform_id", "listing_id")
+    records = materialize(by_listing.agg(*(F.expr(sql).alias(name) for name, sql in record.items())))
+    totals = records.groupBy("platform_id").agg(*(F.sum(name).alias(name) for name in record))
+    platform_effect = _effect("0", PLATFORM_PRIOR_ORDERS).alias("platform_effect")
+    platforms = model.save("platforms", totals.select("platform_id", platform_effect))
+    listing_effect = _effect("coalesce(platform_effect, 0)", LISTING_PRIOR_ORDERS).alias("listing_effect")
+    model.save("listings", lookup(records, platforms, ["platform_id"]).select("listing_id", listing_effect))
+    return base_rate(cells)
 
 
 def score(orders: DataFrame, model: SavedModel) -> DataFrame:
     """Add `risk` to `settled_orders`. A platform or listing that the model has not seen has no effect."""
-    platforms = model.load("platforms").select("platform_id", "platform_effect")
-    rows = lookup(lookup(orders, platforms, ["platform_id"]), model.load("listings"), ["listing_id"], hot_in=orders)
-    odds = f"{log_odds(model.load_figures('coefficients'))} + coalesce(platform_effect, 0) + coalesce(listing_effect, 0)"
-    return rows.selectExpr(*orders.columns, f"{probability(odds)} AS risk")
-
-
-def order_cancellation_risk(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, holdout_start: date = HOLDOUT_START
-) -> DataFrame:
-    """The risk of cancellation of each settled order from `holdout_start` on, learned from the earlier ones.
-
-    The model and its `quality` on these orders are stored under `models/order_cancellation_risk`.
-    """
-    model = SavedModel(spark, warehouse_dir, "order_cancellation_risk")
-    orders = materialize(settled_orders(Models.read(spark, data_dir)))
-    is_earlier = F.expr(f"placed_at < TIMESTAMP_NTZ '{holdout_start}'")
-    fit(orders.where(is_earlier), model)
-    scored = score(orders.where(~is_earlier), model).select(*_ORDER, "cancelled", "risk")
-    base_rate = model.load("platforms").selectExpr("coalesce((sum(cancellations) + 1) / (sum(orders) + 2), 0.5D)").first()[0]
-    model.save_figures("quality", quality(scored, "cancelled", base_rate))
-    return scored
+    rows = lookup(orders, model.load("platforms"), ["platform_id"])
+    rows = lookup(rows, model.load("listings"), ["listing_id"], hot_in=orders)
+    circumstances = log_odds(model.load_figures("coefficients"))
+    risk = probability(f"{circumstances} + coalesce(platform_effect, 0) + coalesce(listing_effect, 0)")
+    return rows.selectExpr(*orders.columns, f"{risk} AS risk")
 
 
-def _effect(inherited: str, prior_orders: int):
+def _effect(inherited: str, prior_orders: int) -> Column:
     """The shift in log odds from a group's expected rate, after the `inherited` shift, towards its own record."""
-    before = f"({logit('(expected + 1e-6) / (orders + 2e-6)')} + {inherited})"
+    before = f"({logit('(expected + 1) / (1e6 * orders + 2)')} + {inherited})"
     after = logit(f"(cancellations + {prior_orders} * {probability(before)}) / (orders + {prior_orders})")
     return F.expr(f"round({after} - {before}, 6)")

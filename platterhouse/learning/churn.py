@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from platterhouse.learning.classifier import fit_logistic, log_odds, probability, quality
+from platterhouse.learning.classifier import base_rate, fit_logistic, log_odds, probability, quality
 from platterhouse.learning.saved import SavedModel
 from platterhouse.operators.rows import stack
 from platterhouse.periods import CLOSING_DAY
@@ -23,77 +23,81 @@ WEEKS_AHEAD = 2
 # The last day whose week can still be judged within the reporting period.
 LAST_JUDGED_CUTOFF = CLOSING_DAY - timedelta(weeks=WEEKS_AHEAD)
 
+# The last days of a week, which show a fading listing first.
+CLOSING_DAYS = 3
 
-def _in_week(column: str, offset: int) -> str:
-    return f"max({column}) OVER (PARTITION BY listing_id ORDER BY week RANGE BETWEEN {offset} FOLLOWING AND {offset} FOLLOWING)"
-
-
-def _decline(now: str, before: str) -> str:
-    """SQL for how far a count fell, on a log scale that discounts small counts; 0 if it did not."""
-    return f"greatest(ln(({before} + 3) / ({now} + 3)), 0)"
-
-
-# Each feature is 0, or null, for a listing about which there is nothing to say.
+# Each feature is 0, or null, where there is nothing to say. Adding 3 keeps small counts from looking like a decline.
 FEATURES = {
     "quietness": "1 / (1 + orders)",
     "size": "ln(orders)",
     "idle_days": "idle_days",
-    "weekly_decline": _decline("orders", _in_week("orders", -1)),
-    "closing_decline": _decline("closing_orders", _in_week("closing_orders", -1)),
-    "decline_in_week": _decline("closing_orders", "orders - closing_orders"),
-    "rank_loss": f"log_rank - {_in_week('log_rank', -1)}",
-    "rank_loss_in_week": "closing_log_rank - log_rank",
+    "weekly_decline": "greatest(ln((previous_orders + 3) / (orders + 3)), 0)",
+    "closing_decline": "greatest(ln((previous_closing_orders + 3) / (closing_orders + 3)), 0)",
+    "decline_in_week": "greatest(ln((orders - closing_orders + 3) / (closing_orders + 3)), 0)",
+    "rank_loss": "log1p(best_rank) - log1p(previous_best_rank)",
+    "rank_loss_in_week": "log1p(closing_best_rank) - log1p(best_rank)",
     "offline_share": "offline_share",
     "rating": "rating - 4",
 }
 
 
+def listing_churn_risk(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: date = LAST_JUDGED_CUTOFF
+) -> DataFrame:
+    """For each listing with orders in the week up to `cutoff`, the risk that it has none in the week after next.
+
+    `churned` is what then happened. The `coefficients` and their `quality` on that week are stored under
+    `models/listing_churn_risk`.
+    """
+    model = SavedModel(spark, warehouse_dir, "listing_churn_risk")
+    weeks = materialize(listing_weeks(Models.read(spark, data_dir), cutoff))
+    examples = weeks.where(f"week <= -{WEEKS_AHEAD}").withColumn("weight", F.lit(1))
+    coefficients = fit_logistic(examples, list(FEATURES), ridge=0.01)
+    scored = weeks.where("week = 0").selectExpr(
+        "listing_id", "orders AS recent_orders", "label AS churned", f"{probability(log_odds(coefficients))} AS risk"
+    )
+    model.save_figures("coefficients", coefficients)
+    model.save_figures("quality", quality(scored, "churned", base_rate(examples)))
+    return scored
+
+
 def listing_weeks(models: Models, cutoff: date) -> DataFrame:
     """The `FEATURES`, the `orders` and the `label` of each listing and `week` with orders.
 
     Week 0 ends on `cutoff`. Later days count only for the labels of weeks -1 and 0.
     """
 
+    def in_week(offset: int, column: str) -> Column:
+        return F.max(column).over(Window.partitionBy("listing_id").orderBy("week").rangeBetween(offset, offset))
+
+    previous = {f"previous_{name}": in_week(-1, name) for name in ("orders", "closing_orders", "best_rank")}
+    weeks = _weekly_facts(models, cutoff).withColumns({**previous, "label": in_week(WEEKS_AHEAD, "orders").isNull()})
+    features = (f"{sql} AS {name}" for name, sql in FEATURES.items())
+    return weeks.where("orders > 0 AND week <= 0").selectExpr("listing_id", "week", "orders", "label", *features)
+
+
+def _weekly_facts(models: Models, cutoff: date) -> DataFrame:
     def dated(rows: DataFrame, day: str) -> DataFrame:
         ago = f"datediff(DATE '{cutoff}', {day})"
         return rows.selectExpr("*", f"-floor({ago} / 7) AS week", f"pmod({ago}, 7) AS days_left")
 
-    week, closing = ["listing_id", "week"], "days_left < 3"
-    placed = dated(models.timed_orders, "order_date").groupBy(*week, "order_id").agg(F.min("days_left").alias("days_left"))
+    week, closing = ["listing_id", "week"], f"days_left < {CLOSING_DAYS}"
+    messages = dated(models.timed_orders, "order_date")
+    placed = messages.groupBy(*week, "order_id").agg(F.min("days_left").alias("days_left"))
     orders = placed.groupBy(*week).agg(
-        F.count("*").alias("orders"), F.expr(f"count_if({closing}) AS closing_orders"), F.min("days_left").alias("idle_days")
+        F.count("*").alias("orders"),
+        F.expr(f"count_if({closing}) AS closing_orders"),
+        F.min("days_left").alias("idle_days"),
     )
     crawls = dated(models.stg_rank, "greatest(rank_date, date(snapshot_at))").where("week <= 0")
     ranks = crawls.groupBy(*week).agg(
-        F.expr("log1p(min(rank)) AS log_rank"),
-        F.expr(f"log1p(min(rank) FILTER (WHERE {closing})) AS closing_log_rank"),
+        F.min("rank").alias("best_rank"),
+        F.expr(f"min(rank) FILTER (WHERE {closing}) AS closing_best_rank"),
         F.expr("count_if(NOT is_online) / count(*) AS offline_share"),
     )
     rated = dated(models.candidates("stg_ratings_agg"), "dt").where("week <= 0")
     ratings = rated.groupBy(*week).agg(F.max("avg_rating").alias("rating"))
 
+    # One shuffle by listing serves both this merge and the windows that follow.
     facts = stack([orders, ranks, ratings]).repartition("listing_id")
-    weeks = facts.groupBy(*week).agg(*(F.max(name).alias(name) for name in facts.columns if name not in week))
-    features = [f"{sql} AS {name}" for name, sql in FEATURES.items()]
-    described = weeks.selectExpr(*week, "orders", f"{_in_week('orders', WEEKS_AHEAD)} IS NULL AS label", *features)
-    return described.where("orders > 0 AND week <= 0")
-
-
-def listing_churn_risk(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: date = LAST_JUDGED_CUTOFF
-) -> DataFrame:
-    """For each listing with orders in the week up to `cutoff`, the risk that it has none in the week after next.
-
-    `churned` is what then happened. The `coefficients` and their `quality` on that week are stored under
-    `models/listing_churn_risk`.
-    """
-    model = SavedModel(spark, warehouse_dir, "listing_churn_risk")
-    weeks = materialize(listing_weeks(Models.read(spark, data_dir), cutoff))
-    examples = weeks.where(f"week <= -{WEEKS_AHEAD}").withColumn("weight", F.lit(1))
-    coefficients = fit_logistic(examples, list(FEATURES), ridge=0.01)
-    scored = weeks.where("week = 0").selectExpr(
-        "listing_id", "orders AS recent_orders", "label AS churned", f"{probability(log_odds(coefficients))} AS risk"
-    )
-    model.save_figures("coefficients", coefficients)
-    model.save_figures("quality", quality(scored, "churned"))
-    return scored
+    return facts.groupBy(*week).agg(*(F.max(name).alias(name) for name in facts.columns if name not in week))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,20 +24,21 @@ RISK_BINS = 10_000
 def fit_logistic(examples: DataFrame, features: Sequence[str], ridge: float) -> dict[str, float]:
     """The coefficients for rows with a boolean `label`, a `weight` and features in which null means 0.
 
-    The fit starts from one neutral example of each label, so it is finite even if the rows lack a label.
+    One neutral example of each label acts as a prior, so the fit is finite even if the rows lack a label.
     """
-    prior = small_frame(examples.sparkSession, [(True, 1), (False, 1)], "label boolean, weight bigint").coalesce(1)
-    vector = array_to_vector(F.array(*(F.expr(f"coalesce(double({name}), 0)") for name in features)))
-    rows = stack([examples, prior]).select(F.col("label").cast("double"), "weight", vector.alias("features"))
-    model = LogisticRegression(weightCol="weight", regParam=ridge, maxIter=50).fit(rows)
+    prior = small_frame(examples.sparkSession, [(True, 1), (False, 1)], "label boolean, weight bigint")
+    filled = (f"coalesce(double({name}), 0) AS {name}" for name in features)
+    rows = stack([examples, prior]).selectExpr("double(label) AS label", "weight", *filled)
+    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
+    model = LogisticRegression(weightCol="weight", regParam=ridge, maxIter=50, tol=1e-5).fit(vectors)
     fitted = {INTERCEPT: model.intercept, **dict(zip(features, model.coefficients.toArray(), strict=True))}
     return {name: round(float(value), COEFFICIENT_DECIMALS) for name, value in fitted.items()}
 
 
 def log_odds(coefficients: Mapping[str, float]) -> str:
     """SQL that applies the result of `fit_logistic` to the feature columns."""
-    terms = (f"{value}D" if name == INTERCEPT else f"{value}D * coalesce({name}, 0)" for name, value in coefficients.items())
-    return f"({' + '.join(terms)})"
+    terms = [f"{value}D * coalesce({name}, 0)" for name, value in sorted(coefficients.items()) if name != INTERCEPT]
+    return f"({coefficients[INTERCEPT]}D + {' + '.join(terms)})"
 
 
 def probability(odds: str) -> str:
@@ -49,21 +51,28 @@ def logit(chance: str) -> str:
     return f"(ln({chance}) - log1p(-({chance})))"
 
 
-def quality(scored: DataFrame, label: str, base_rate: float | None = None) -> dict[str, float | None]:
+def quality(scored: DataFrame, label: str, base_rate: float) -> dict[str, float | None]:
     """How well the column `risk` foretells `label`, beside the log loss of always saying `base_rate`."""
-    bins = scored.groupBy(F.expr(f"floor(risk * {RISK_BINS}) AS bin")).agg(
-        F.count_if(label).alias("positives"),
-        F.count_if(~F.col(label)).alias("negatives"),
-        F.expr(f"-sum(ln(IF({label}, risk, 1 - risk))) AS loss"),
+    bins = scored.groupBy(F.expr(f"floor(risk * {RISK_BINS})")).agg(
+        F.count_if(label), F.count_if(~F.col(label)), F.expr(f"-sum(ln(IF({label}, risk, 1 - risk)))")
     )
-    ranked = bins.selectExpr("*", "sum(negatives) OVER (PARTITION BY bin >= 0 ORDER BY bin) - negatives / 2 AS outranked")
-    figures = [
-        "coalesce(sum(positives + negatives), 0) AS examples",
-        "coalesce(sum(positives), 0) AS positives",
-        "try_divide(sum(positives * outranked), double(sum(positives)) * sum(negatives)) AS auc",
-        "sum(loss) / sum(positives + negatives) AS log_loss",
-    ]
-    if base_rate is not None:
-        constant_loss = f"-sum(positives * ln({base_rate}D) + negatives * log1p(-{base_rate}D))"
-        figures.append(f"{constant_loss} / sum(positives + negatives) AS constant_log_loss")
-    return ranked.selectExpr(*figures).first().asDict()
+    _, positives, negatives, losses = np.reshape(sorted(bins.collect()), (-1, 4)).T
+    hits, misses = float(positives.sum()), float(negatives.sum())
+    right_pairs = positives @ (np.cumsum(negatives) - negatives / 2)
+    constant_loss = -hits * np.log(base_rate) - misses * np.log1p(-base_rate)
+
+    def quotient(total: float, count: float) -> float | None:
+        return float(total / count) if count else None
+
+    return {
+        "examples": hits + misses,
+        "positives": hits,
+        "auc": quotient(right_pairs, hits * misses),
+        "log_loss": quotient(losses.sum(), hits + misses),
+        "constant_log_loss": quotient(constant_loss, hits + misses),
+    }
+
+
+def base_rate(examples: DataFrame) -> float:
+    """The share of true labels among the examples of `fit_logistic`, with the same prior."""
+    return examples.selectExpr("coalesce((sum(IF(label, weight, 0)) + 1) / (sum(weight) + 2), 0.5D)").first()[0]

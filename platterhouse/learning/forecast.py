@@ -2,6 +2,8 @@
 
 A level is a mean of the listing's days since its first order, with weights that halve every few days.
 The half-life is the one that would have forecast the last known week best.
+
+Days are numbered from the first one to forecast, so a weekday is that number modulo 7.
 """
 
 from __future__ import annotations
@@ -9,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platterhouse.learning.saved import SavedModel
@@ -19,10 +21,11 @@ from platterhouse.plans.models import Models
 from platterhouse.storage.scratch import materialize
 
 HALF_LIVES = (2, 4, 8, 16)
-
-# Weekdays are numbered by their place in the forecast week. As that starts on `day` 0, this is `day` modulo 7.
 WEEK = range(7)
 
+# A count's median lies about this far below its mean, and the median has the least absolute error.
+MEDIAN_SHIFT = 1 / 6
+
 
 def order_forecast(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, first_day: date = HOLDOUT_START
@@ -30,28 +33,29 @@ def order_forecast(
     """Each listing's forecast for the seven days from `first_day`, learned from the days before.
 
     Beside it stand the `actual_orders` and, as a baseline, the `naive_orders` of a week earlier. The
-    `parameters`, the `levels` and the `quality` are stored under `models/order_forecast`.
+    `parameters`, the `levels` and the mean absolute errors, `quality`, are stored under `models/order_forecast`.
     """
     model = SavedModel(spark, warehouse_dir, "order_forecast")
-    counts = daily.count_orders(Models.read(spark, data_dir).timed_orders, daily.LISTING_DAY)
-    days = materialize(counts.selectExpr("listing_id", f"datediff(order_date, DATE '{first_day}') AS day", "actual_orders AS orders"))
+    counts = daily.count_orders(Models.read(spark, data_dir).timed_orders, daily.LISTING_DAY, total="orders")
+    days = materialize(counts.selectExpr("listing_id", f"datediff(order_date, DATE '{first_day}') AS day", "orders"))
 
     known = days.where("day < 0")
     strengths = _weekday_strengths(known)
     half_life = _best_half_life(known, strengths)
     model.save_figures("parameters", {"half_life": half_life, **{f"strength_{day}": strengths[day] for day in WEEK}})
-    level = f"round({_level(0, half_life, strengths)}, 6) AS level"
-    listings = days.groupBy("listing_id").agg(F.expr(level), _week(0).alias("actual"), _week(-7).alias("naive"))
+    listings = days.groupBy("listing_id").agg(
+        _level(0, half_life, strengths).alias("level"), _week_from(0).alias("actual"), _week_from(-7).alias("naive")
+    )
     levels = model.save("levels", listings.where("level IS NOT NULL"))
 
-    forecast = levels.selectExpr("*", f"posexplode({_array(strengths)}) AS (day, strength)").selectExpr(
+    forecast = _by_weekday(levels, strengths).selectExpr(
         "listing_id",
         f"DATE '{first_day}' + day AS forecast_date",
         "actual[day] AS actual_orders",
         "naive[day] AS naive_orders",
-        f"{_typical('level * strength')} AS forecast",
+        f"{_forecast('level')} AS forecast",
     )
-    errors = ("avg(abs(forecast - actual_orders)) AS forecast_error", "avg(abs(naive_orders - actual_orders)) AS naive_error")
+    errors = (f"avg(abs({guess} - actual_orders)) AS {guess}_error" for guess in ("forecast", "naive_orders"))
     model.save_figures("quality", forecast.selectExpr(*errors).first().asDict())
     return forecast
 
@@ -59,42 +63,45 @@ def order_forecast(
 def _weekday_strengths(known: DataFrame) -> list[float]:
     """Each weekday's orders relative to the mean weekday. Days weigh by their listings, so stray dates hardly count."""
     totals = known.groupBy("day").agg(F.sum("orders").alias("orders"), F.count("*").alias("listings"))
-    usual = dict(totals.groupBy(F.expr("pmod(day, 7)")).agg(F.expr("sum(double(orders) * listings) / sum(listings)")).collect())
+    weekdays = totals.groupBy(F.expr("pmod(day, 7)")).agg(F.expr("sum(double(orders) * listings) / sum(listings)"))
+    usual = dict(sorted(weekdays.collect()))
     mean = sum(usual.values()) / len(usual) if usual else 1
-    return [round(usual.get(day, mean) / mean, 6) or 1e-6 for day in WEEK]
+    return [max(round(usual.get(day, mean) / mean, 6), 1e-6) for day in WEEK]
 
 
 def _best_half_life(known: DataFrame, strengths: Sequence[float]) -> int:
-    levels = [F.expr(f"{_level(-7, half_life, strengths)} AS level_{half_life}") for half_life in HALF_LIVES]
-    trial = known.groupBy("listing_id").agg(*levels, _week(-7).alias("actual"))
-    trial = trial.selectExpr("*", f"posexplode({_array(strengths)}) AS (day, strength)")
-    misses = (f"abs({_typical(f'level_{half_life} * strength')} - actual[day])" for half_life in HALF_LIVES)
-    errors = trial.selectExpr(*(f"coalesce(round(avg({miss}), 6), 0)" for miss in misses)).first()
-    return min(zip(errors, HALF_LIVES, strict=True))[1]
+    levels = {f"level_{half_life}": _level(-7, half_life, strengths) for half_life in HALF_LIVES}
+    listings = known.groupBy("listing_id").agg(
+        _week_from(-7).alias("actual"), *(level.alias(name) for name, level in levels.items())
+    )
+    errors = (f"coalesce(round(avg(abs({_forecast(name)} - actual[day])), 6), 0)" for name in levels)
+    return min(zip(_by_weekday(listings, strengths).selectExpr(*errors).first(), HALF_LIVES, strict=True))[1]
 
 
-def _level(origin: int, half_life: int, strengths: Sequence[float]) -> str:
-    """Aggregate SQL for a listing's level from its days before `origin`; null if it has none.
+def _level(origin: int, half_life: int, strengths: Sequence[float]) -> Column:
+    """Aggregate: a listing's level from its days before `origin`, a multiple of 7; null if it has none.
 
     Days without orders have no row, so the weights of all days are summed as a geometric series per weekday.
     """
-    decay, span = 0.5 ** (1 / half_life), f"({origin} - min(day))"
-    weighted_orders = f"sum(orders * pow({decay}D, {origin - 1} - day)) FILTER (WHERE day < {origin})"
-    weights = " + ".join(
-        f"{strengths[day] * decay ** (6 - day) / (1 - decay**7)}D * (1 - pow({decay**7}D, ({span} + {day}) div 7))" for day in WEEK
-    )
-    return f"try_divide({weighted_orders}, {weights})"
+    decay = 0.5 ** (1 / half_life)
 
+    def weight_of(weekday: int) -> str:
+        occurrences = f"({origin + weekday} - min(day)) div 7"
+        return f"{decay ** (6 - weekday) / (1 - decay**7)}D * (1 - pow({decay**7}D, {occurrences}))"
 
-def _typical(mean: str) -> str:
-    """SQL for roughly the median of a count with this mean, since the median has the least absolute error."""
-    return f"greatest({mean} - 1 / 6, 0)"
+    orders = f"sum(orders * pow({decay}D, {origin - 1} - day)) FILTER (WHERE day < {origin})"
+    exposure = " + ".join(f"{strengths[weekday]}D * {weight_of(weekday)}" for weekday in WEEK)
+    return F.expr(f"round(try_divide({orders}, {exposure}), 6)")
 
 
-def _week(start: int):
-    """Aggregate: a listing's orders on the seven days from `start`."""
+def _week_from(start: int) -> Column:
+    """Aggregate: a listing's orders on seven days."""
     return F.array(*(F.expr(f"sum(IF(day = {start + day}, orders, 0))") for day in WEEK))
 
 
-def _array(values: Sequence[float]) -> str:
-    return f"array({', '.join(f'{value}D' for value in values)})"
+def _by_weekday(listings: DataFrame, strengths: Sequence[float]) -> DataFrame:
+    return listings.select("*", F.posexplode(F.lit(list(strengths))).alias("day", "strength"))
+
+
+def _forecast(level: str) -> str:
+    return f"greatest({level} * strength - {MEDIAN_SHIFT}D, 0)"

@@ -22,7 +22,7 @@ class SavedModel:
 
     def save(self, part: str, rows: DataFrame) -> DataFrame:
         """Replace one table of the model, and return it as stored."""
-        return self._warehouse.table(self._layer, part).replace(rows)
+        return self._warehouse.table(self._layer, part).replace(rows).read()
 
     def load(self, part: str) -> DataFrame:
         return self._warehouse.table(self._layer, part).read()
@@ -30,7 +30,7 @@ class SavedModel:
     def save_figures(self, part: str, figures: Mapping[str, float | None]) -> None:
         """Store and log a few named numbers, such as coefficients or measures of quality."""
         log.info("%s %s: %s", self._layer, part, dict(figures))
-        self.save(part, small_frame(self._warehouse.spark, figures.items(), "name string, value double").coalesce(1))
+        self.save(part, small_frame(self._warehouse.spark, figures.items(), "name string, value double"))
 
     def load_figures(self, part: str) -> dict[str, float | None]:
         return dict(self.load(part).collect())

@@ -14,7 +14,6 @@ from platterhouse.functions.measures import varies
 from platterhouse.learning.saved import SavedModel
 from platterhouse.operators.rows import small_frame
 from platterhouse.plans.models import Models
-from platterhouse.session import run_concurrently
 from platterhouse.storage.scratch import materialize
 
 # Each trait as an aggregate over a listing's report rows. It is null if the listing lacks that subject.
@@ -33,7 +32,9 @@ SETTLED_SHARE = 0.01
 MAX_PASSES = 100
 
 
-def listing_segments(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, segments: int = 5) -> DataFrame:
+def listing_segments(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, segments: int = 5
+) -> DataFrame:
     """The `TRAITS` and the `segment` of each listing that has an order, a rank and a rating in the report.
 
     The `scaling` and the `centres`, in scaled units, are stored under `models/listing_segments`.
@@ -46,41 +47,44 @@ def listing_segments(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 def with_segments(listings: DataFrame, model: SavedModel, segments: int) -> DataFrame:
     """Add `segment`, counted from 0, to stored rows with the `TRAITS`."""
     spark = listings.sparkSession
-    moments = listings.select(*(F.array(F.avg(name), F.when(varies(name), F.stddev_pop(name))) for name in TRAITS)).first()
-    scaling = [(name, round(mean or 0.0, 12), round(spread or 1.0, 12)) for name, (mean, spread) in zip(TRAITS, moments, strict=True)]
+    scaling = _scaling(listings)
+    model.save("scaling", small_frame(spark, scaling, "trait string, mean double, spread double"))
     # Rounding removes what the order of summing left in the last bits.
-    points = listings.withColumn("point", F.array(*(F.round((F.col(name) - mean) / spread, 6) for name, mean, spread in scaling)))
+    scaled = (F.round((F.col(trait) - mean) / spread, 6) for trait, mean, spread in scaling)
+    points = listings.withColumn("point", F.array(*scaled))
 
-    sample = points.select("point").distinct().orderBy(F.xxhash64("point")).take(SEED_POINTS)
-    centres = _refined(points, _seeded(np.array([row.point for row in sample] or [[0.0] * len(TRAITS)]), segments))
+    sample = [row.point for row in points.select("point").distinct().orderBy(F.xxhash64("point")).take(SEED_POINTS)]
+    centres = _refined(points, _seeded(np.array(sample or [[0.0] * len(TRAITS)]), segments))
     numbered = [(number, *centre) for number, centre in enumerate(centres.tolist())]
-    columns = ", ".join(f"{name} double" for name in TRAITS)
-    run_concurrently(
-        spark,
-        lambda: model.save("scaling", small_frame(spark, scaling, "trait string, mean double, spread double").coalesce(1)),
-        lambda: model.save("centres", small_frame(spark, numbered, f"segment bigint, {columns}").coalesce(1)),
-    )
+    model.save("centres", small_frame(spark, numbered, ", ".join(["segment bigint", *map("{} double".format, TRAITS)])))
     return points.select(*listings.columns, _nearest(centres).alias("segment"))
 
 
+def _scaling(listings: DataFrame) -> list[tuple[str, float, float]]:
+    """Each trait with its mean and its standard deviation, or 1 if it is constant."""
+    moments = listings.select(*(F.array(F.avg(name), F.when(varies(name), F.stddev_pop(name))) for name in TRAITS))
+    return [(name, mean or 0.0, spread or 1.0) for name, (mean, spread) in zip(TRAITS, moments.first(), strict=True)]
+
+
 def _seeded(sample: np.ndarray, segments: int) -> np.ndarray:
     """The best of several k-means++ runs on a sample of different points."""
     random = np.random.default_rng(0)
 
-    def distances(centres) -> np.ndarray:
+    def distances(centres: np.ndarray) -> np.ndarray:
         return ((sample[:, None] - centres) ** 2).sum(axis=2)
 
     def trial() -> np.ndarray:
-        centres = sample[[random.integers(len(sample))]]
+        centres = random.choice(sample, 1)
         while len(centres) < min(segments, len(sample)):
             remote = distances(centres).min(axis=1)
             centres = np.vstack([centres, random.choice(sample, p=remote / remote.sum())])
+        nearest = distances(centres).argmin(axis=1)
         for _ in range(MAX_PASSES):
-            nearest = distances(centres).argmin(axis=1)
-            moved = np.array([sample[nearest == number].mean(axis=0) for number in range(len(centres))])
-            if np.array_equal(moved, centres) or len(set(distances(moved).argmin(axis=1))) < len(centres):
+            means = np.array([sample[nearest == number].mean(axis=0) for number in range(len(centres))])
+            nearest = distances(means).argmin(axis=1)
+            if np.array_equal(means, centres) or len(np.unique(nearest)) < len(centres):
                 break
-            centres = moved
+            centres = means
         return centres
 
     return min((trial() for _ in range(SEED_TRIALS)), key=lambda centres: distances(centres).min(axis=1).sum())
@@ -88,22 +92,24 @@ def _seeded(sample: np.ndarray, segments: int) -> np.ndarray:
 
 def _refined(points: DataFrame, centres: np.ndarray) -> np.ndarray:
     """Move the centres to the means of their segments until few listings change sides, leaving no segment empty."""
-    previous = None
-    means = F.array(*(F.round(F.avg(F.col("point")[axis]), 9) for axis in range(len(TRAITS))))
-    for _ in range(MAX_PASSES):
-        moved = F.lit(True) if previous is None else _nearest(previous) != F.col("segment")
+    mean = F.array(*(F.round(F.avg(F.col("point")[axis]), 9) for axis in range(len(TRAITS)))).alias("mean")
+    previous = centres
+    for passes_done in range(MAX_PASSES):
+        moved = F.count_if(_nearest(previous) != F.col("segment")).alias("moved")
         assigned = points.withColumn("segment", _nearest(centres)).groupBy("segment")
-        found = sorted(assigned.agg(F.count("*").alias("size"), F.count_if(moved).alias("moved"), means.alias("mean")).collect())
-        if len(found) < len(centres):
-            return centres if previous is None else previous
-        if sum(row.moved for row in found) < SETTLED_SHARE * sum(row.size for row in found):
+        found = sorted(assigned.agg(F.count("*").alias("size"), moved, mean).collect())
+        settled = passes_done and sum(row.moved for row in found) < SETTLED_SHARE * sum(row.size for row in found)
+        if settled or len(found) < len(centres):
             break
         previous, centres = centres, np.array([row.mean for row in found])
-    return centres
+    return previous
 
 
 def _nearest(centres: np.ndarray) -> Column:
     """The number of the centre that is closest to `point`."""
-    squares = (" + ".join(f"pow(point[{axis}] - {value}D, 2)" for axis, value in enumerate(centre)) for centre in centres)
-    choices = ", ".join(f"struct({square} AS distance, {number}L AS number)" for number, square in enumerate(squares))
-    return F.expr(f"array_min(array({choices})).number")
+
+    def choice(number: int) -> str:
+        squares = (f"pow(point[{axis}] - {value}D, 2)" for axis, value in enumerate(centres[number]))
+        return f"struct({' + '.join(squares)} AS distance, {number}L AS number)"
+
+    return F.expr(f"array_min(array({', '.join(map(choice, range(len(centres))))})).number")

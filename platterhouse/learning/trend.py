@@ -27,9 +27,8 @@ def listing_demand_trend(
         F.sort_array(F.collect_list(F.struct("report_date", "actual_orders"))).alias("days")
     )
     smoothed = series.withColumn("smooth", _smoother(level_gain, trend_gain)("days.actual_orders"))
-    return smoothed.selectExpr(
-        "listing_id", "inline(arrays_zip(days.report_date, days.actual_orders, smooth.demand_level, smooth.demand_trend))"
-    )
+    by_day = F.arrays_zip("days.report_date", "days.actual_orders", "smooth.demand_level", "smooth.demand_trend")
+    return smoothed.select("listing_id", F.inline(by_day))
 
 
 def _smoother(level_gain: float, trend_gain: float) -> Callable:

@@ -19,17 +19,17 @@ from platterhouse.periods import CLOSING_DAY
 from platterhouse.plans.models import Models
 from platterhouse.storage.scratch import materialize
 
-# What moves a listing's orders from day to day. A day's best rank is not spoiled by a single failed crawl.
+# What moves a listing's orders from day to day. Missing weather counts as the listing's usual weather.
 CAUSES = {
-    "log_rank": "log1p(best_rank_of_day)",
-    "offline": "offline_snapshots / (online_snapshots + offline_snapshots)",
-    "demand": "demand[report_date]",
-    "temperature": "coalesce(avg_temperature, avg(avg_temperature) OVER (PARTITION BY listing_id), 0)",
-    "wind": "coalesce(avg_wind_speed, avg(avg_wind_speed) OVER (PARTITION BY listing_id), 0)",
+    "log_rank": "log1p(min_daily_rank)",
+    "offline": "offline_snapshot_count / (online_snapshot_count + offline_snapshot_count)",
+    "demand": "demand",
+    "temperature": "coalesce(avg_temperature, avg(avg_temperature) OVER (PARTITION BY listing_id))",
+    "wind": "coalesce(avg_wind_speed, avg(avg_wind_speed) OVER (PARTITION BY listing_id))",
 }
 
-# The rank that the crawler reports when it does not find a listing.
-NOT_FOUND_RANK = 9999
+# A rank this high is a placeholder, not a position.
+PLACEHOLDER_RANK = 9999
 
 # A listing's target is the rank that it already reaches on this share of its days.
 TARGET_SHARE = 0.25
@@ -40,10 +40,11 @@ def rank_uplift_estimate(
 ) -> DataFrame:
     """Per listing, the extra orders that its crawled days would have brought under two improvements.
 
-    `extra_from_rank` assumes that no day had been worse than `target_rank`, and `extra_from_uptime` that
-    it had never been offline. The fitted `effects` are stored under `models/rank_uplift_estimate`.
+    `extra_from_rank` assumes that no day's best rank had been worse than `target_rank`, and
+    `extra_from_uptime` that the listing had never been offline. The fitted `effects` are stored under
+    `models/rank_uplift_estimate`.
     """
-    listings = materialize(_moments(_crawled_days(Models.read(spark, data_dir), through)))
+    listings = materialize(_per_listing(_crawled_days(Models.read(spark, data_dir), through)))
     effects = _pooled_effects(listings)
     SavedModel(spark, warehouse_dir, "rank_uplift_estimate").save_figures("effects", effects)
     gains = listings.selectExpr(
@@ -62,50 +63,47 @@ def rank_uplift_estimate(
 def _crawled_days(models: Models, through: date) -> DataFrame:
     """The report rows with a rank and a known online state, with their `CAUSES`."""
     models.store("recounted_orders", "int_daily_rank", "int_daily_weather")
-    crawls = models.int_daily_rank.where(f"min_daily_rank < {NOT_FOUND_RANK} AND rank_date <= DATE '{through}'").selectExpr(
-        "listing_id",
-        "rank_date AS report_date",
-        "min_daily_rank AS best_rank_of_day",
-        "online_snapshot_count AS online_snapshots",
-        "offline_snapshot_count AS offline_snapshots",
+    telling = f"min_daily_rank < {PLACEHOLDER_RANK} AND online_snapshot_count + offline_snapshot_count > 0"
+    crawls = models.int_daily_rank.where(telling).withColumnRenamed("rank_date", "report_date")
+    # One row per calendar day, so it is small enough to broadcast.
+    demand = models.recounted_orders.groupBy(F.col("order_date").alias("report_date")).agg(
+        F.expr("avg(ln(actual_orders)) AS demand")
     )
-    by_day = models.recounted_orders.groupBy("order_date").agg(F.expr("avg(ln(actual_orders)) AS demand"))
-    demand = by_day.selectExpr("map_from_entries(collect_list(struct(order_date, demand)))").scalar()
-    days = models.report("weather", "recount").join(crawls.where("online_snapshots + offline_snapshots > 0"), ["listing_id", "report_date"])
-    causes = [f"coalesce({sql}, 0) AS {name}" for name, sql in CAUSES.items()]
-    return days.withColumn("demand", demand).selectExpr("listing_id", "actual_orders", "best_rank_of_day", *causes)
+    report = models.report("weather", "recount").where(F.col("report_date") <= through)
+    days = report.join(crawls, ["listing_id", "report_date"]).join(F.broadcast(demand), "report_date", "left")
+    causes = (f"coalesce({sql}, 0) AS {name}" for name, sql in CAUSES.items())
+    return days.selectExpr("listing_id", "actual_orders", "min_daily_rank", *causes)
 
 
-def _moments(days: DataFrame) -> DataFrame:
-    """One row per listing, with its part of the normal equations as `equations`: for each cause, one row of sums.
+def _per_listing(days: DataFrame) -> DataFrame:
+    """One row per listing, with its part of the normal equations, row after row, as `equations`.
 
     The noise of a count shrinks relative to its size, so a listing weighs as much as it has orders.
     """
-    equations = ", ".join(
-        f"count(*) * covar_pop({cause}, actual_orders)" if other is None else f"sum(actual_orders) * covar_pop({cause}, {other})"
-        for cause in CAUSES
-        for other in (*CAUSES, None)
-    )
+    terms = []
+    for cause in CAUSES:
+        terms += [f"sum(actual_orders) * covar_pop({', '.join(sorted([cause, other]))})" for other in CAUSES]
+        terms.append(f"count(*) * covar_pop({cause}, actual_orders)")
     listings = days.groupBy("listing_id").agg(
         F.count("*").alias("observed_days"),
         F.sum("actual_orders").alias("actual_orders"),
         F.avg("offline").alias("offline_share"),
-        F.sort_array(F.collect_list("best_rank_of_day")).alias("ranks"),
-        F.expr(f"array({equations}) AS equations"),
+        F.sort_array(F.collect_list("min_daily_rank")).alias("ranks"),
+        F.expr(f"array({', '.join(terms)}) AS equations"),
     )
-    shortfall = "aggregate(ranks, 0D, (total, rank) -> total + greatest(log1p(rank) - log1p(target_rank), 0))"
-    return listings.selectExpr(
+    ranked = listings.selectExpr(
         "*",
         "ranks[int(0.5 * observed_days)] AS median_rank",
         f"ranks[int({TARGET_SHARE} * observed_days)] AS target_rank",
-        f"{shortfall} / observed_days AS rank_shortfall",
-    ).drop("ranks")
+    )
+    shortfall = "aggregate(ranks, 0D, (total, rank) -> total + greatest(log1p(rank) - log1p(target_rank), 0))"
+    return ranked.withColumn("rank_shortfall", F.expr(f"{shortfall} / observed_days")).drop("ranks")
 
 
 def _pooled_effects(listings: DataFrame) -> dict[str, float]:
     """The relative change in orders per unit of each cause; 0 for one that never varies."""
     size = len(CAUSES)
-    sums = listings.selectExpr(*(f"coalesce(sum(equations[{place}]), 0)" for place in range(size * (size + 1)))).first()
-    equations = np.reshape(sums, (size, size + 1))
+    sums = listings.selectExpr(*(f"coalesce(sum(equations[{place}]), 0)" for place in range(size * (size + 1))))
+    equations = np.reshape(sums.first(), (size, size + 1))
     solution = np.linalg.lstsq(equations[:, :size], equations[:, size], rcond=1e-12)[0]
     return {name: round(float(value), 6) for name, value in zip(CAUSES, solution, strict=True)}

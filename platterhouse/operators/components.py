@@ -40,8 +40,8 @@ def with_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
     leaders = passes.pop()
     while passes:
-        later = leaders.toDF("leader", "final")
-        leaders = materialize(lookup(passes.pop(), later, ["leader"]).selectExpr("id", "coalesce(final, leader) AS leader"))
+        followed = lookup(passes.pop(), leaders.toDF("leader", "final"), ["leader"])
+        leaders = materialize(followed.selectExpr("id", "coalesce(final, leader) AS leader"))
     return nodes.join(leaders, "id", "left").withColumn("group", F.coalesce("leader", "id")).drop("leader")
 
 

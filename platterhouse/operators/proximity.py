@@ -104,7 +104,7 @@ def _search(probes: DataFrame, sites: DataFrame, reach: float, judge: Callable[[
     crowd = int(sites.sparkSession.conf.get(CROWD_SETTING, str(DEFAULT_CROWD)))
     edge = 2.001 * reach
     sites = materialize(sites.withColumn("cube", F.expr(cube(edge))))
-    visits = _placed(probes).select("*", F.explode(cubes_around(edge)).alias("cube"), F.expr("bigint(NULL) AS outer_site"))
+    visits = _placed(probes).withColumns({"cube": F.explode(cubes_around(edge)), "outer_site": F.expr("bigint(NULL)")})
 
     found = []
     for _ in range(_MAX_CUTS):
@@ -136,8 +136,8 @@ def _meet_boxes(visits: DataFrame, sites: DataFrame, reach: float) -> DataFrame:
 
 
 def _meet(visits: DataFrame, targets: DataFrame, reach: float, near: Column) -> DataFrame:
-    pairs = lookup(visits, targets, ["cube"], "inner")
-    return pairs.withColumns({"near": near, "outer_site": F.coalesce("outer_site", "site")}).where(F.col("near") <= reach)
+    pairs = lookup(visits, targets, ["cube"], "inner").withColumn("near", near).where(F.col("near") <= reach)
+    return pairs.withColumn("outer_site", F.coalesce("outer_site", "site"))
 
 
 def _length(component: str) -> Column:

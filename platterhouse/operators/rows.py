@@ -13,7 +13,10 @@ from pyspark.sql.types import StructType
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """One row per key: the first in `order`, which should leave no ties between different rows."""
+    """One row per key: the first in `order`, which should leave no ties between different rows.
+
+    Spark sorts fastest if the first of the `keys` is the one with the most different values.
+    """
     return _first_rows(rows, keys, order, 1).drop("place")
 
 
@@ -63,7 +66,7 @@ def with_column_once(rows: DataFrame, name: str, value: Column | str) -> DataFra
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few rows of settings or results as a DataFrame. Passing them as Arrow starts no Python workers."""
+    """A few rows of settings or results as one partition. Passing them as Arrow starts no Python workers."""
     fields = StructType.fromDDL(schema)
     named = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields).coalesce(1)

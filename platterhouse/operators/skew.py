@@ -14,18 +14,23 @@ from platterhouse.session import shuffle_partitions
 HOT_KEY_ROWS_SETTING = "spark.platterhouse.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
+# Key sizes are estimated from so few rows that the smallest hot key is seen about this often.
+_SIGHTINGS = 200
 
-def hot_keys(key: str, *frames: DataFrame) -> list:
-    """The non-null values of `key` that alone have more rows than an average shuffle partition.
 
-    There are therefore fewer of them than partitions. Finding them reads only the key column and
-    counts before it shuffles.
+def hot_keys(key: str, *frames: DataFrame) -> dict:
+    """The non-null values of `key` that alone outweigh an average shuffle partition, and how many each would fill.
+
+    There are therefore fewer of them than partitions. The answer is an estimate and only decides how
+    work is divided, never what it returns. Finding it reads one column and shuffles next to nothing.
     """
     spark = frames[0].sparkSession
     floor = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    counts = stack(frame.select(key) for frame in frames).dropna().groupBy(key).count()
-    limit = counts.selectExpr(f"greatest(sum(count) / {shuffle_partitions(spark)}, {floor})").scalar()
-    return sorted(row[key] for row in counts.where(F.col("count") > limit).collect())
+    fraction = min(1.0, _SIGHTINGS / floor)
+    counts = stack(frame.select(key) for frame in frames).dropna().sample(fraction, seed=0).groupBy(key).count()
+    usual = counts.selectExpr(f"greatest(sum(count) / {shuffle_partitions(spark)}, {floor * fraction}D)").scalar()
+    filled = counts.select(key, F.ceil(F.col("count") / usual).alias("partitions"))
+    return dict(sorted(filled.where("partitions > 1").collect()))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -43,11 +48,11 @@ def lookup(
 ) -> DataFrame:
     """Join facts to a dimension that has few rows per key, however unevenly the keys are used.
 
-    A dimension within the broadcast threshold needs no help. Otherwise the facts of hot and null
-    values of the first key are salted across all shuffle partitions, and the dimension rows of the
-    hot values are repeated for every salt. The salt comes from a row's content, so a task that is
-    run again sends it the same way. Exact copies thus share a salt; adaptive execution splits their
-    partition by size.
+    A dimension within the broadcast threshold needs no help. Otherwise the facts of each hot value of
+    the first key are salted across as many partitions as they would fill, and its dimension rows are
+    repeated for every salt. Facts with a null key match nothing and are spread over all partitions.
+    The salt comes from a row's content, so a task that is run again sends it the same way. Exact copies
+    thus share a salt; adaptive execution splits their partition by size.
 
     `how` is an inner join or one of the left joins. `hot_in` is a cheaper frame in which to look for
     the hot values, if the facts are costly to compute.
@@ -56,10 +61,11 @@ def lookup(
     if fits_broadcast(dimension):
         return facts.join(dimension, keys, how)
 
-    salts = shuffle_partitions(facts.sparkSession)
     key = F.col(keys[0])
-    is_hot = key.isin(hot_keys(keys[0], facts if hot_in is None else hot_in))
-    salt = F.when(is_hot | key.isNull(), F.pmod(F.hash(*facts.columns), F.lit(salts))).otherwise(0)
-    copies = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted = facts.withColumn("_salt", salt).join(dimension.withColumn("_salt", copies), [*keys, "_salt"], how)
-    return salted.drop("_salt")
+    salts = F.lit(1)
+    if hot := hot_keys(keys[0], facts if hot_in is None else hot_in):
+        by_key = F.create_map(*(F.lit(part) for pair in hot.items() for part in pair))
+        salts = F.when(key.isin(list(hot)), by_key[key]).otherwise(1)
+    salt = F.pmod(F.hash(*facts.columns), F.when(key.isNull(), shuffle_partitions(facts.sparkSession)).otherwise(salts))
+    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return facts.withColumn("_salt", salt).join(repeated, [*keys, "_salt"], how).drop("_salt")

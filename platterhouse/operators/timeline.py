@@ -2,23 +2,23 @@
 
 A window partitioned by key sorts a whole key in one task. That is fine for one row per day, but not
 for raw events, where a single listing may hold a third of a table. Here the hot keys are cut into
-one-minute slices that are sorted separately; what a slice needs to know about the others reaches it
+short slices of time that are handled separately; what a slice needs to know about the others reaches it
 as one summary row. Only those summaries, at most one per minute, are ordered per key.
 
-Every operator takes `hot`, the values of the key to treat this way, as `hot_keys` finds them. Results
+The argument `hot` holds the values of the key to treat this way, as `hot_keys` finds them. Results
 do not depend on it. Keys and times must be filled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platterhouse.functions.times import minute_number
 from platterhouse.operators.rows import stack
-from platterhouse.operators.skew import lookup
+from platterhouse.operators.skew import hot_keys, lookup
 from platterhouse.storage.scratch import materialize
 
 # An aggregate that can be applied to its own results (F.sum, F.min or F.max), and its input as SQL.
@@ -32,7 +32,7 @@ def with_running_totals(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    hot: Sequence,
+    hot: Collection,
     before: Mapping[str, Total],
     after: Mapping[str, Total] | None = None,
 ) -> DataFrame:
@@ -40,8 +40,9 @@ def with_running_totals(
 
     `order` starts with a time column, and `hot` refers to the first of the `keys`.
     """
+    after = after or {}
     totals = [(name, aggregate, F.asc) for name, (aggregate, _) in before.items()]
-    totals += [(name, aggregate, F.desc) for name, (aggregate, _) in (after or {}).items()]
+    totals += [(name, aggregate, F.desc) for name, (aggregate, _) in after.items()]
 
     def accumulate(frame: DataFrame, groups: Sequence[str], by: Sequence[str], first: Sequence[str] = ()) -> DataFrame:
         passed = Window.partitionBy(*groups).rowsBetween(Window.unboundedPreceding, -1)
@@ -49,19 +50,21 @@ def with_running_totals(
             {name: total(name).over(passed.orderBy(*first, *map(direction, by))) for name, total, direction in totals}
         )
 
-    inputs = rows.withColumns({name: F.expr(value) for name, (_, value) in {**before, **(after or {})}.items()})
+    inputs = rows.withColumns({name: F.expr(value) for name, (_, value) in {**before, **after}.items()})
     if not hot:
         return accumulate(inputs, keys, order)
 
     is_hot = F.col(keys[0]).isin(list(hot))
     sliced = inputs.withColumn("_slice", F.when(is_hot, minute_number(order[0])))
-    summaries = sliced.where(is_hot).groupBy(*keys, "_slice").agg(*(total(name).alias(name) for name, total, _ in totals))
-    carried = accumulate(summaries, keys, ["_slice"])
+    slices = sliced.where(is_hot).groupBy(*keys, "_slice").agg(*(total(name).alias(name) for name, total, _ in totals))
+    carried = accumulate(slices, keys, ["_slice"])
     together = stack([sliced.withColumn("_own", F.lit(True)), carried.withColumn("_own", F.lit(False))])
-    return accumulate(together, [*keys, "_slice"], order, first=["_own"]).where("_own").drop("_own", "_slice")
+    return accumulate(together, ["_slice", *keys], order, first=["_own"]).where("_own").drop("_own", "_slice")
 
 
-def asof_join(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str, hot: Sequence) -> DataFrame:
+def asof_join(
+    left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str, hot: Collection
+) -> DataFrame:
     """Give each left row the columns of its key's latest right row at or before it, or nulls.
 
     `right` must have one row per key and time. Both sides are merged into one timeline, so the work
@@ -69,24 +72,25 @@ def asof_join(left: DataFrame, right: DataFrame, key: str, left_time: str, right
     """
     added = ", ".join([right_time, *(name for name in right.columns if name not in (key, right_time))])
 
-    def match(probes: DataFrame, states: DataFrame, sliced: Sequence) -> DataFrame:
+    def match(probes: DataFrame, states: DataFrame, sliced: Collection) -> DataFrame:
         states = states.selectExpr(key, f"{right_time} AS {left_time}", f"struct({added}) AS _state", "false AS _probe")
         timeline = stack([probes.withColumn("_probe", F.lit(True)), states])
         matched = with_running_totals(timeline, [key], [left_time, "_probe"], sliced, {"_state": (F.max, "_state")})
         return matched.where("_probe").select(*probes.columns, "_state.*")
 
     if not hot:
-        return match(left, right, [])
+        return match(left, right, ())
 
     # Many rows of a hot key may share one instant, which no slicing in time can split. So each
-    # instant is matched once, and adaptive execution splits the join that hands out the matches.
+    # instant is matched once, and a salted join hands out the matches.
     is_hot = F.col(key).isin(list(hot))
-    instants = match(left.where(is_hot).select(key, left_time).distinct(), right.where(is_hot), hot)
-    hot_rows = left.where(is_hot).join(instants, [key, left_time], "left")
-    return match(left.where(~is_hot), right.where(~is_hot), []).unionByName(hot_rows)
+    probes, instant = left.where(is_hot).withColumn("_minute", minute_number(left_time)), ["_minute", key, left_time]
+    matches = materialize(match(probes.select(instant).distinct(), right.where(is_hot), hot))
+    hot_rows = lookup(probes, matches, instant).drop("_minute")
+    return match(left.where(~is_hot), right.where(~is_hot), ()).unionByName(hot_rows)
 
 
-def state_periods(rows: DataFrame, key: str, time: str, state: Sequence[str], hot: Sequence) -> DataFrame:
+def state_periods(rows: DataFrame, key: str, time: str, state: Sequence[str], hot: Collection) -> DataFrame:
     """Collapse each key's consecutive rows with equal `state` columns, null equal to null, into periods.
 
     `rows` must have one row per key and time. A period has the key, the state, its number
@@ -95,7 +99,7 @@ def state_periods(rows: DataFrame, key: str, time: str, state: Sequence[str], ho
     """
     current = f"struct({', '.join(state)})"
 
-    def collapse(part: DataFrame, sliced: Sequence) -> DataFrame:
+    def collapse(part: DataFrame, sliced: Collection) -> DataFrame:
         previous = {"_previous": (F.max, f"struct({time}, {current} AS state)")}
         marked = with_running_totals(part, [key], [time], sliced, previous, after={"_later": (F.sum, "1")})
         starts = marked.where(f"NOT _previous.state <=> {current}").selectExpr(
@@ -118,10 +122,14 @@ def state_periods(rows: DataFrame, key: str, time: str, state: Sequence[str], ho
             "_remaining - coalesce(_next._remaining, 0) AS observations",
         )
 
-    return _hot_keys_apart(rows, key, hot, collapse)
+    if not hot:
+        return collapse(rows, ())
+    # Slicing reads its input twice and shuffles at every step, so only the rows of hot keys go that way.
+    is_hot = F.col(key).isin(list(hot))
+    return collapse(rows.where(~is_hot), ()).unionByName(collapse(materialize(rows.where(is_hot)), hot))
 
 
-def within_periods(events: DataFrame, periods: DataFrame, key: str, time: str, hot: Sequence) -> DataFrame:
+def within_periods(events: DataFrame, periods: DataFrame, key: str, time: str) -> DataFrame:
     """Pair each event with the period of its key that holds it, and drop events that lie in none.
 
     A key's periods must not overlap. Each runs from `started_at` to just before `ended_at`, which is
@@ -130,31 +138,26 @@ def within_periods(events: DataFrame, periods: DataFrame, key: str, time: str, h
     if periods.groupBy(key).count().where(f"count > {FEW_PERIODS}").isEmpty():
         paired = lookup(events, periods, [key], "inner")
     else:
-        paired = asof_join(events, periods, key, time, "started_at", hot)
+        paired = asof_join(events, periods, key, time, "started_at", hot_keys(key, events, periods))
     return paired.where(f"{time} >= started_at AND (ended_at IS NULL OR {time} < ended_at)")
 
 
-def with_run_start(rows: DataFrame, key: str, time: str, gap_minutes: int, hot: Sequence) -> DataFrame:
-    """Add `started_at`, the first time of the row's run. A gap of more than `gap_minutes` starts a new run."""
-    opens_run = f"IF({time} - _previous <= INTERVAL {int(gap_minutes)} MINUTES, NULL, {time})"
-
-    def assign(part: DataFrame, sliced: Sequence) -> DataFrame:
-        marked = with_running_totals(part, [key], [time], sliced, {"_previous": (F.max, time)})
-        marked = marked.withColumn("_opens", F.expr(opens_run))
-        # Among rows of one instant, the one that may open a run has the earliest predecessor.
-        carried = with_running_totals(
-            materialize(marked) if sliced else marked, [key], [time, "_previous"], sliced, {"_open": (F.max, "_opens")}
-        )
-        return carried.selectExpr(*rows.columns, "coalesce(_opens, _open) AS started_at")
-
-    return _hot_keys_apart(rows, key, hot, assign)
+def summarise_runs(
+    rows: DataFrame, key: str, time: str, gap_minutes: int, hot: Collection, totals: Sequence[Column]
+) -> DataFrame:
+    """The key, the first time `started_at` and the `totals` of each run. A longer gap than given starts a new run."""
 
+    def with_run_start(spans: DataFrame, first: str, last: str) -> DataFrame:
+        history = f"OVER (PARTITION BY {key} ORDER BY {first})"
+        opens = f"IF({first} <= lag({last}) {history} + INTERVAL {int(gap_minutes)} MINUTES, NULL, {first})"
+        return spans.selectExpr("*", f"{opens} AS _opens").selectExpr("*", f"max(_opens) {history} AS started_at")
 
-def _hot_keys_apart(
-    rows: DataFrame, key: str, hot: Sequence, compute: Callable[[DataFrame, Sequence], DataFrame]
-) -> DataFrame:
-    """Slicing reads its input twice and shuffles at every step, so only the rows of hot keys go that way."""
-    if not hot:
-        return compute(rows, [])
     is_hot = F.col(key).isin(list(hot))
-    return compute(rows.where(~is_hot), []).unionByName(compute(materialize(rows.where(is_hot)), hot))
+    parts = [with_run_start(rows.where(~is_hot), time, time)]
+    if hot:
+        # No run ends inside a slice as short as the gap, so the first and last time of each slice tell all.
+        sliced = rows.where(is_hot).withColumn("_slice", F.floor(minute_number(time) / gap_minutes))
+        slices = sliced.groupBy(key, "_slice").agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
+        starts = materialize(with_run_start(slices, "_first", "_last").select(key, "_slice", "started_at"))
+        parts.append(lookup(sliced, starts, ["_slice", key]))
+    return stack(part.groupBy(key, "started_at").agg(*totals) for part in parts)

@@ -26,7 +26,8 @@ def reported_and_recounted(reported: DataFrame, orders: DataFrame) -> DataFrame:
     Both kinds of rows meet in the aggregation that counts the orders, which saves a full outer join.
     """
     both = stack([_one_row_per_order(orders, LISTING_DAY), reported.select(*LISTING_DAY, "daily_orders")])
-    return both.groupBy(*LISTING_DAY).agg(F.max("daily_orders").alias("aggregated_orders"), *_order_counts("actual_orders"))
+    reported_count = F.max("daily_orders").alias("aggregated_orders")
+    return both.groupBy(*LISTING_DAY).agg(reported_count, *_order_counts("actual_orders"))
 
 
 def daily_orders(reported: DataFrame, orders: DataFrame) -> DataFrame:

@@ -150,9 +150,11 @@ class Models:
         rows = self.report("owner", "platform", "orders", "ratings", "rank", "weather")
         return rows.selectExpr(*report.REPORT_COLUMNS)
 
-    def with_listing(self, facts: DataFrame, *columns: str, how: str = "left") -> DataFrame:
-        """Add columns of `stg_listing` to facts, of which one listing may hold any share."""
-        return lookup(facts, self.stg_listing.selectExpr("listing_id", *columns), ["listing_id"], how)
+    def with_listing(
+        self, facts: DataFrame, *columns: str, how: str = "left", hot_in: DataFrame | None = None
+    ) -> DataFrame:
+        """Add columns of `stg_listing` to facts, of which one listing may hold any share. See `lookup`."""
+        return lookup(facts, self.stg_listing.selectExpr("listing_id", *columns), ["listing_id"], how, hot_in)
 
     def report_days(self) -> DataFrame:
         """Each `report_date` on which any listing has an order, a reported count, a rating or a rank.
@@ -174,9 +176,9 @@ class Models:
     def listing_profiles(self, *subjects: str) -> DataFrame:
         """The listings, with the report's columns of the subjects 'owner' and 'platform' if they are named."""
         rows = self.stg_listing.select("listing_id", "outlet_id", "platform_id", "created_at")
-        if "owner" in subjects:
-            rows = report.with_owner(rows, self.stg_outlet, self.stg_org)
-        return report.with_platform(rows, self.stg_platform) if "platform" in subjects else rows
+        if "platform" in subjects:
+            rows = report.with_platform(rows, self.stg_platform)
+        return report.with_owner(rows, self.stg_outlet, self.stg_org) if "owner" in subjects else rows
 
     def report(self, *subjects: str) -> DataFrame:
         """The rows of the daily report with the columns of only some subjects; without any, its bare grid.

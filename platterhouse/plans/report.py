@@ -73,7 +73,7 @@ def with_owner(listings: DataFrame, outlets: DataFrame, orgs: DataFrame) -> Data
         "outlet_id", "org_id AS _owner", "outlet_name", "latitude AS outlet_latitude", "longitude AS outlet_longitude"
     )
     owners = orgs.selectExpr("org_id AS _owner", "org_id", "org_name")
-    return lookup(lookup(listings, places, ["outlet_id"]), owners, ["_owner"]).drop("_owner")
+    return lookup(lookup(listings, places, ["outlet_id"]), owners, ["_owner"], hot_in=places).drop("_owner")
 
 
 def with_platform(rows: DataFrame, platforms: DataFrame) -> DataFrame:

@@ -54,7 +54,8 @@ class Rules:
 
     def fault(self) -> Column:
         """Why a typed row is no candidate: 'missing_key' or 'invalid_value'. Null if it is one."""
-        return F.expr(f"CASE WHEN NOT ({self.complete}) THEN 'missing_key' WHEN ({self.valid}) IS NOT TRUE THEN 'invalid_value' END")
+        invalid = F.expr(f"({self.valid}) IS NOT TRUE")
+        return F.when(~F.expr(self.complete), "missing_key").when(invalid, "invalid_value")
 
 
 RULES = {
@@ -76,7 +77,7 @@ RULES = {
         "rank_snapshots",
         ("listing_id", "dt"),
         valid="rank_pos >= 0",
-        key=("listing_id", "dt", "ts"),
+        key=("ts", "listing_id", "dt"),
         preference=("rank_pos", "-is_online"),
     ),
     "stg_ratings_agg": Rules(
@@ -117,7 +118,11 @@ def stage_orgs(raw: DataFrame, strict: bool = False) -> DataFrame:
 
 def stage_platforms(raw: DataFrame) -> DataFrame:
     """The platform list with its texts stripped and its country codes in upper case."""
-    texts = {"platform_group": strip("grp"), "platform_name": strip("name"), "country_code": normalize_country("country")}
+    texts = {
+        "platform_group": strip("grp"),
+        "platform_name": strip("name"),
+        "country_code": normalize_country("country"),
+    }
     return _stamped(RULES["stg_platform"].winners(raw).withColumns(texts), "id AS platform_id", *texts)
 
 
@@ -147,8 +152,8 @@ def stage_ranks(raw: DataFrame, strict: bool = False) -> DataFrame:
 
 def stage_ratings(raw: DataFrame, strict: bool = False) -> DataFrame:
     """The valid cumulative rating row with the largest count for each listing and day."""
-    rows = RULES["stg_ratings_agg"].winners(raw, strict)
-    return _stamped(rows, "dt AS rating_date", "listing_id", "cnt_ratings AS rating_count", "avg_rating AS average_rating")
+    figures = ("cnt_ratings AS rating_count", "avg_rating AS average_rating")
+    return _stamped(RULES["stg_ratings_agg"].winners(raw, strict), "dt AS rating_date", "listing_id", *figures)
 
 
 def stage_weather(raw: DataFrame) -> DataFrame:

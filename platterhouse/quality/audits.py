@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platterhouse.functions.times import EPOCH_DAY
-from platterhouse.operators.rows import labelled, small_frame, stack
+from platterhouse.operators.rows import labelled, stack
 from platterhouse.plans import daily
 from platterhouse.plans.models import Models
 from platterhouse.plans.staging import RULES, Rules, with_parsed_times
@@ -16,6 +16,14 @@ from platterhouse.storage.tables import Warehouse
 
 DROP_REASONS = ("missing_key", "invalid_value", "superseded")
 
+# For each feed, the condition that it reached a row of the daily report.
+COVERED = {
+    "orders": "actual_orders > 0",
+    "ratings": "cumulative_rating_count IS NOT NULL",
+    "ranks": "avg_daily_rank IS NOT NULL",
+    "weather": "weather_reading_count IS NOT NULL",
+}
+
 
 def dropped_rows(raw: DataFrame, rules: Rules) -> DataFrame:
     """What staging drops from a raw table: the `reason`, the `raw_row` as JSON, and its number of `copies`."""
@@ -45,18 +53,21 @@ def staging_row_audit(spark: SparkSession, data_dir: str, warehouse_dir: str | N
         return labelled(dropped_rows(raw[RULES[model].table], RULES[model]), model=model)
 
     table = Warehouse.at(spark, warehouse_dir).table("quarantine", "dropped_by_staging")
-    dropped = table.replace(stack(map_concurrently(spark, dropped_by, RULES)))
-    every_row = [raw[rules.table].selectExpr(f"'{model}' AS model", "'raw_rows' AS reason", "1L AS copies") for model, rules in RULES.items()]
-    every_model = small_frame(spark, [(model,) for model in RULES], "model string")
+    dropped = table.replace(stack(map_concurrently(spark, dropped_by, RULES))).read()
+    sizes = [
+        labelled(raw[rules.table].selectExpr("count(*) AS copies"), model=model, reason="raw_rows")
+        for model, rules in RULES.items()
+    ]
     totals = [F.expr(f"sum(IF(reason = '{name}', copies, 0)) AS {name}") for name in ("raw_rows", *DROP_REASONS)]
-    audit = stack([dropped, *every_row, every_model]).groupBy("model").agg(*totals)
+    audit = stack([dropped, *sizes]).groupBy("model").agg(*totals)
     return audit.withColumn("kept", F.expr(" - ".join(("raw_rows", *DROP_REASONS))))
 
 
 def orders_missing_from_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that never reach the daily report, per listing and reason."""
     models = Models.read(spark, data_dir)
-    orders = models.with_listing(models.stg_orders.select("listing_id", "order_id", "order_date"), "created_at", "true AS known")
+    orders = models.stg_orders.select("listing_id", "order_id", "order_date")
+    orders = models.with_listing(orders, "created_at", "true AS known")
     reason = f"""
         CASE
             WHEN known IS NULL THEN 'unknown_listing'
@@ -65,11 +76,11 @@ def orders_missing_from_report(spark: SparkSession, data_dir: str) -> DataFrame:
             ELSE 'before_creation'
         END AS reason"""
     missing = orders.where("created_at IS NULL OR date(created_at) > order_date")
-    return (
-        missing.selectExpr("listing_id", reason, "order_id", "order_date")
-        .distinct()
-        .groupBy("listing_id", "reason")
-        .agg(F.count("*").alias("missing_orders"), F.min("order_date").alias("first_day"), F.max("order_date").alias("last_day"))
+    explained = missing.selectExpr("listing_id", reason, "order_id", "order_date").distinct()
+    return explained.groupBy("listing_id", "reason").agg(
+        F.count("*").alias("missing_orders"),
+        F.min("order_date").alias("first_day"),
+        F.max("order_date").alias("last_day"),
     )
 
 
@@ -90,3 +101,46 @@ def order_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
             ELSE 'over_reported'
         END"""
     return counts.where("difference != 0").withColumn("kind", F.expr(kind))
+
+
+def order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders whose messages contradict each other, and which the daily figures therefore count more than once.
+
+    An order counts once per listing and day that it names, `times_counted` in all. If its outcome
+    differs, it counts as both completed and cancelled.
+    """
+    counted = Models.read(spark, data_dir).stg_orders.groupBy("order_id", *daily.LISTING_DAY).agg(
+        F.count("*").alias("messages"),
+        F.expr("bool_or(status <=> 'completed') AS completed"),
+        F.expr("bool_or(status <=> 'cancelled') AS cancelled"),
+    )
+    orders = counted.groupBy("order_id").agg(
+        F.sum("messages").alias("messages"),
+        F.count("*").alias("times_counted"),
+        F.expr("min(listing_id) < max(listing_id) AS listing_differs"),
+        F.expr("min(order_date) < max(order_date) AS day_differs"),
+        F.expr("bool_or(completed) AND bool_or(cancelled) AS outcome_differs"),
+    )
+    return orders.where("times_counted > 1 OR outcome_differs")
+
+
+def platform_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each platform's listings that each feed covers on each report day, to catch partial deliveries.
+
+    `dropped` marks the days on which it is below half of the `usual_coverage`, the median over all days.
+    """
+    report = Models.read(spark, data_dir).report("weather", "recount", "ratings", "rank")
+    tallies = report.groupBy("platform_id", "report_date").agg(
+        F.count("*").alias("listings"), *(F.expr(f"count_if({sql}) AS {feed}") for feed, sql in COVERED.items())
+    )
+    feeds = tallies.unpivot(["platform_id", "report_date", "listings"], list(COVERED), "feed", "covered")
+    shares = feeds.selectExpr(
+        "platform_id",
+        "report_date",
+        "feed",
+        "listings",
+        "covered",
+        "covered / listings AS coverage",
+        "median(covered / listings) OVER (PARTITION BY platform_id, feed) AS usual_coverage",
+    )
+    return shares.withColumn("dropped", F.expr("2 * coverage < usual_coverage - 1e-9"))

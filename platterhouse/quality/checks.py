@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platterhouse.operators.rows import stack
+from platterhouse.operators.rows import labelled, stack
 
 LATITUDES = (-90, 90)
 LONGITUDES = (-180, 180)
@@ -58,7 +58,8 @@ def accepted_values(rows: DataFrame, column: str, values: Sequence) -> DataFrame
 def outside(column: str, low: float | None, high: float | None, inclusive: bool = True) -> Column:
     """Whether a value lies outside the bounds, of which one may be None."""
     below, above = ("<", ">") if inclusive else ("<=", ">=")
-    return F.expr(" OR ".join(f"{column} {sign} {bound}" for sign, bound in ((below, low), (above, high)) if bound is not None))
+    breaches = [f"{column} {sign} {bound}" for sign, bound in ((below, low), (above, high)) if bound is not None]
+    return F.expr(" OR ".join(breaches))
 
 
 def accepted_range(
@@ -75,8 +76,8 @@ def accepted_range(
 
 def no_future_dates(days_by_source: Mapping[str, DataFrame], as_of: date) -> DataFrame:
     """The `date_value` and `source` of each row dated after `as_of`. Each frame has one column, the day."""
-    dated = stack(days.toDF("date_value").withColumn("source", F.lit(source)) for source, days in days_by_source.items())
-    return dated.where(F.col("date_value") > F.lit(as_of))
+    dated = stack(labelled(days.toDF("date_value"), source=source) for source, days in days_by_source.items())
+    return dated.where(F.col("date_value") > F.lit(as_of)).select("date_value", "source")
 
 
 def valid_coordinates(report: DataFrame) -> DataFrame:

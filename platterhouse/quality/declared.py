@@ -80,5 +80,6 @@ def report_checks(as_of: date) -> list[Check]:
     ]
 
 
-def all_checks(as_of: date) -> list[Check]:
-    return [*SOURCE_CHECKS, *STAGING_CHECKS, *report_checks(as_of)]
+def checks_by_layer(as_of: date) -> dict[str, list[Check]]:
+    """All declared checks, grouped by what they look at."""
+    return {"source": SOURCE_CHECKS, "staging": STAGING_CHECKS, "report": report_checks(as_of)}

@@ -72,7 +72,9 @@ def repeated_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def repeats(table: str, column: str) -> DataFrame:
         versions = raw[table].dropna(subset=[column]).groupBy(*raw[table].columns).count()
-        ids = versions.groupBy(F.col(column).alias("id")).agg(F.sum("count").alias("n_records"), F.count("*").alias("n_versions"))
+        ids = versions.groupBy(F.col(column).alias("id")).agg(
+            F.sum("count").alias("n_records"), F.count("*").alias("n_versions")
+        )
         return labelled(ids.where("n_records > 1"), target=table)
 
     return stack(repeats(check.target, check.column) for check in declared.SOURCE_CHECKS if check.name == "unique")
@@ -99,7 +101,9 @@ def values_out_of_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def outliers(table: str, entity: str, column: str, low: float, high: float | None) -> DataFrame:
         found = checks.accepted_range(raw[table], column, low, high).selectExpr(
-            f"{entity} AS entity_id", f"double({column}) AS bad_value", f"IF({column} < {low}, 'below', 'above') AS side"
+            f"{entity} AS entity_id",
+            f"double({column}) AS bad_value",
+            f"IF({column} < {low}, 'below', 'above') AS side",
         )
         return labelled(found, target=table, column_name=column)
 
@@ -114,10 +118,8 @@ def repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that more than one row holds in the raw daily feeds and the weather table."""
     raw = RawTables(spark, data_dir)
     names = {"listing_id": "entity_id", "outlet_id": "entity_id", "dt": "key_day", "ts": "key_time"}
-    repeated = stack(
-        labelled(checks.unique_combination(with_parsed_times(raw[table]), key).withColumnsRenamed(names), target=table)
-        for table, key in RAW_KEYS.items()
-    )
+    found = {table: checks.unique_combination(with_parsed_times(raw[table]), key) for table, key in RAW_KEYS.items()}
+    repeated = stack(labelled(keys.withColumnsRenamed(names), target=table) for table, keys in found.items())
     return repeated.select("target", "entity_id", "key_day", "key_time", "n_records")
 
 
@@ -139,7 +141,8 @@ def time_text_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables(spark, data_dir)
 
     def profile(table: str, columns: tuple[str, ...]) -> DataFrame:
-        parsed = raw[table].withColumns({f"_{name}": (parse_day if name == "dt" else parse_time)(name) for name in columns})
+        values = {f"_{name}": parse_day(name) if name == "dt" else parse_time(name) for name in columns}
+        parsed = raw[table].withColumns(values)
         figures = [
             f"""struct(
                 '{name}' AS column_name,

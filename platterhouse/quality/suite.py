@@ -80,7 +80,10 @@ def accepted_values(target: str, column: str, values: Sequence[str]) -> Check:
 
 
 def valid_coordinates(target: str) -> Check:
-    return Check(target, "valid_coordinates", "outlet_id", find=lambda models: checks.valid_coordinates(models[target]))
+    def find(models: Models) -> DataFrame:
+        return checks.valid_coordinates(models[target])
+
+    return Check(target, "valid_coordinates", "outlet_id", find=find)
 
 
 def no_future_dates(as_of: date) -> Check:
@@ -102,8 +105,10 @@ def failing_rows(models: Models, suite: Sequence[Check]) -> DataFrame:
         return rows.selectExpr(f"{number} AS number", f"{as_json} AS failing_row", f"bigint({weight}) AS failures")
 
     def scan(target: str) -> DataFrame:
-        conditions = {number: check.fails() for number, check in enumerate(suite) if check.fails and check.target == target}
-        return described(checks.failing_conditions(models[target], conditions, "_number"), "_number", models[target].columns)
+        on_rows = {number: check for number, check in enumerate(suite) if check.fails and check.target == target}
+        conditions = {number: check.fails() for number, check in on_rows.items()}
+        failing = checks.failing_conditions(models[target], conditions, "_number")
+        return described(failing, "_number", models[target].columns)
 
     def search(number: int) -> DataFrame:
         found = suite[number].find(models)
@@ -112,6 +117,7 @@ def failing_rows(models: Models, suite: Sequence[Check]) -> DataFrame:
     scans = [partial(scan, target) for target in dict.fromkeys(check.target for check in suite if check.fails)]
     searches = [partial(search, number) for number, check in enumerate(suite) if check.find]
     failing = stack(run_concurrently(models.spark, *scans, *searches))
+    # The list has one row per declared check, whatever the size of the data.
     return failing.join(F.broadcast(_listed(models, suite)), "number").select(*CHECK_KEY, "failing_row", "failures")
 
 

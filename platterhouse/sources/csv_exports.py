@@ -23,22 +23,20 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 _DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 # Most lines have no quotes, and a plain split is much cheaper than a CSV parser.
-_FIELDS = f"""
-    IF(
-        contains(line, '"'),
-        transform(
-            regexp_extract_all(line || ',', r'({_QUOTED}|[^,]*),'),
-            text -> IF(text LIKE '"%"', replace(substr(text, 2, length(text) - 2), '""', '"'), text)
-        ),
-        split(line, ',')
-    )"""
+_FIELDS = f"""IF(contains(line, '"'), regexp_extract_all(line || ',', r'({_QUOTED}|[^,]*),'), split(line, ','))"""
+_UNQUOTED = """
+    CASE
+        WHEN {0} IN ('', '""') THEN NULL
+        WHEN {0} LIKE '"%"' THEN replace(substr({0}, 2, length({0}) - 2), '""', '"')
+        ELSE {0}
+    END"""
 
 # SQL that reads a field as each type, and gives null if it is not one. Spark's casts alone would
 # also take NaN, hexadecimal numbers and words such as "yes".
 _READERS = {
     TEXT: "{0}",
     LONG: "try_cast({0} AS bigint)",
-    DOUBLE: "IF({0} RLIKE r'{decimal}' AND abs(try_cast({0} AS double)) < double('inf'), try_cast({0} AS double), NULL)",
+    DOUBLE: "try_cast(IF({0} RLIKE r'{decimal}' AND abs(try_cast({0} AS double)) < 'inf', {0}, NULL) AS double)",
     BOOLEAN: "CASE lower({0}) WHEN 'true' THEN true WHEN 'false' THEN false END",
 }
 
@@ -66,9 +64,9 @@ class Delivery:
 
 def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Add the typed columns of the feed, and `problem`, to each `line`."""
-    texts = [f"IF(get(_fields, {place}) = '', NULL, get(_fields, {place}))" for place in range(len(feed.header))]
-    records = lines.withColumn("_fields", F.expr(_FIELDS))
-    return _typed(records, feed, texts, f"size(_fields) != {len(texts)}").drop("_fields")
+    texts = {f"_text{place}": F.expr(_UNQUOTED.format(f"get(_fields, {place})")) for place in range(len(feed.header))}
+    records = lines.withColumn("_fields", F.expr(_FIELDS)).withColumns(texts)
+    return _typed(records, feed, list(texts), f"size(_fields) != {len(texts)}").drop("_fields", *texts)
 
 
 def parse_feed(csv_lines: DataFrame, feed: Feed) -> DataFrame:
@@ -104,7 +102,8 @@ def delivery_in_folder(spark: SparkSession, folder: str, multiline: bool = False
     # No header parses as a record, so the first line of each file is among the rejected ones.
     rejected = _numbered_rejects(records)
     headers = rejected.where("line_no = 1").withColumn("line", F.replace("line", F.lit('"')))
-    found = {feed: {low, high} for feed, low, high in headers.groupBy("feed").agg(F.min("line"), F.max("line")).collect()}
+    extremes = headers.groupBy("feed").agg(F.min("line"), F.max("line"))
+    found = {feed: {lowest, highest} for feed, lowest, highest in extremes.collect()}
     for feed in FEEDS.values():
         if found.get(feed.name) != {",".join(feed.header)}:
             raise BadDelivery(f"The files of feed {feed.name} must start with the header {','.join(feed.header)}")
@@ -149,16 +148,17 @@ def _numbered_rejects(records: dict[Feed, DataFrame]) -> DataFrame:
     """
     reject = "IF(problem IS NOT NULL AND line != '', struct(position, line, problem), NULL) AS reject"
     lines = stack(
-        labelled(parsed.selectExpr("file", "block", "position", reject), feed=feed.name) for feed, parsed in records.items()
-    )
-    tally = materialize(
-        lines.groupBy("feed", "file", "block", "reject").agg(F.min("position").alias("first"), F.count("*").alias("lines"))
+        labelled(parsed.selectExpr("file", "block", "position", reject), feed=feed.name)
+        for feed, parsed in records.items()
     )
+    groups = lines.groupBy("feed", "file", "block", "reject")
+    tally = materialize(groups.agg(F.min("position").alias("first"), F.count("*").alias("lines")))
     blocks = tally.groupBy("file", "block").agg(F.min("first").alias("first"), F.sum("lines").alias("lines"))
     lines_so_far = F.sum("lines").over(Window.partitionBy("file").orderBy("block"))
     shifts = blocks.select("file", "block", (lines_so_far - F.expr("lines + first - 1")).alias("shift"))
-    numbered = tally.where("reject IS NOT NULL").join(shifts, ["file", "block"])
-    return materialize(numbered.selectExpr("feed", "file", "reject.position + shift AS line_no", "reject.line", "reject.problem"))
+    rejects = tally.where("reject IS NOT NULL").select("feed", "file", "block", "reject.*")
+    numbered = rejects.join(shifts, ["file", "block"]).withColumn("line_no", F.expr("position + shift"))
+    return materialize(numbered.select("feed", "file", "line_no", "line", "problem"))
 
 
 def _typed(records: DataFrame, feed: Feed, texts: list[str], miscounted: str) -> DataFrame:

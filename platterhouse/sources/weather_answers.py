@@ -33,7 +33,8 @@ def parse_answers(responses: DataFrame) -> DataFrame:
 
     too_short = " OR ".join(f"coalesce(array_size({name}), 0) < array_size(ts)" for name in WEATHER_MEASURES)
     not_numeric = " OR ".join(
-        f"substring_index(to_json({hourly}.{name}), ',', array_size(ts)) RLIKE r'{_NO_NUMBER}'" for name in WEATHER_MEASURES
+        f"substring_index(to_json({hourly}.{name}), ',', array_size(ts)) RLIKE r'{_NO_NUMBER}'"
+        for name in WEATHER_MEASURES
     )
     outcome = f"""
         CASE

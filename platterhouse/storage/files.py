@@ -11,6 +11,12 @@ def locate(spark: SparkSession, path: str) -> tuple:
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system, so that the catalog cannot take it for another."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = locate(spark, path)
     return file_system.exists(location)

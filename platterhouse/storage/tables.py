@@ -7,6 +7,7 @@ module keeps, the schema and the list of partitions awaiting publication, are hi
 from __future__ import annotations
 
 import json
+import secrets
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
@@ -21,6 +22,10 @@ from platterhouse.storage.scratch import materialize, new_folder
 
 LOADED_AT = "loaded_at"
 
+# Hadoop commits all finished files of a write attempt. A number of its own keeps an append from also
+# committing those that a killed write left behind.
+_ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
+
 
 def with_load_time(rows: DataFrame) -> DataFrame:
     """Stamp rows with the time of the query that stores or reads them."""
@@ -56,11 +61,11 @@ class Table:
             return None
         return {row[0] for row in rows.select(self.partition_by).distinct().collect()}
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole content, and return it as stored. They must not be derived from this table."""
+    def replace(self, rows: DataFrame) -> Table:
+        """Make `rows` the whole content. They must not be derived from this table."""
         self._withdraw_staged()
         self._overwrite(rows)
-        return self._scan()
+        return self
 
     def start_with(self, rows: DataFrame) -> None:
         """Store `rows` as the first content, unless the table exists already."""
@@ -68,9 +73,12 @@ class Table:
             self._overwrite(rows)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows to an existing table. To be safe to repeat, the caller leaves out those stored already."""
-        self._writer(rows).mode("append").parquet(self.path)
-        self._refresh_catalog()
+        """Add rows. Repeating this adds them again, unless the caller leaves out those stored already."""
+        if self.exists():
+            self._writer(rows).mode("append").option(_ATTEMPT_OPTION, secrets.randbits(30)).parquet(self.path)
+            self._refresh_catalog()
+        else:
+            self._overwrite(rows)
 
     def put_partition(self, value: str | int, rows: DataFrame) -> None:
         """Make `rows` the content of one partition, so that a load repeated under its name adds nothing."""
@@ -181,9 +189,9 @@ class Warehouse:
     def at(cls, spark: SparkSession, root: str | None) -> Warehouse:
         """The warehouse at `root`; without one, a new warehouse in scratch space that lasts for the application."""
         if root is None:
-            return cls(spark, new_folder(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:12]}")
-        file_system, location = files.locate(spark, str(root))
-        return cls(spark, file_system.makeQualified(location).toString())
+            root = files.qualified(spark, new_folder(spark, "warehouse"))
+            return cls(spark, root, f"scratch_{uuid.uuid4().hex[:12]}")
+        return cls(spark, files.qualified(spark, str(root)))
 
     def folder(self, layer: str) -> str:
         return f"{self.root}/{layer}"

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from platterhouse.functions.times import day_of, hour_start
 from platterhouse.operators.rows import with_keys
 from platterhouse.operators.skew import hot_keys
-from platterhouse.operators.timeline import with_run_start
-from platterhouse.plans.staging import stage_orders, without_fallback_day
+from platterhouse.operators.timeline import summarise_runs
 from platterhouse.storage.scratch import materialize
-from platterhouse.storage.tables import Table
-from platterhouse.streaming.ledger import absorb, recompute
+from platterhouse.streaming.ledger import LedgerView
+from platterhouse.streaming.orders import timed_order_stream
 from platterhouse.streaming.runner import CATCH_UP, Pace, StreamJob
 
 WINDOW_HOURS = 6
@@ -21,6 +20,8 @@ MIN_ALERT_ORDERS = 5
 RUSH_GAP_MINUTES = 15
 MIN_RUSH_ORDERS = 3
 
+_LISTING_DAY = ("listing_id", "day")
+
 
 def cancellation_alerts(orders: DataFrame) -> DataFrame:
     """The sliding windows in which a listing had enough distinct orders and at least half were cancelled.
@@ -29,9 +30,12 @@ def cancellation_alerts(orders: DataFrame) -> DataFrame:
     copied into each of its windows, a row adds one at the first window start that does not count its
     order yet, and takes it back after the last. Running sums of those steps are the counts.
     """
+    hours = orders.groupBy("order_id", "listing_id", "hour").agg(F.bool_or("cancelled").alias("cancelled"))
     earlier = Window.partitionBy("order_id", "listing_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    seen = orders.withColumns(
-        {"last_seen": F.max("hour").over(earlier), "last_cancelled": F.expr("max(IF(cancelled, hour, NULL))").over(earlier)}
+    seen = hours.select(
+        "*",
+        F.max("hour").over(earlier).alias("last_seen"),
+        F.expr("max(IF(cancelled, hour, NULL))").over(earlier).alias("last_cancelled"),
     )
     steps = seen.selectExpr(
         "listing_id",
@@ -41,25 +45,25 @@ def cancellation_alerts(orders: DataFrame) -> DataFrame:
             greatest(hour - {WINDOW_HOURS}, last_cancelled) + 1, 0, int(cancelled),
             hour + 1, -1, -int(cancelled)
         ) AS (start, orders, cancellations)""",
-    )
+    ).where("orders != 0 OR cancellations != 0")
     # One row per listing and hour is left, so the window below is bounded by the calendar.
-    changes = steps.where("orders != 0 OR cancellations != 0").groupBy("listing_id", "start").sum("orders", "cancellations")
+    changes = steps.groupBy("listing_id", "start").sum("orders", "cancellations")
     timeline = Window.partitionBy("listing_id").orderBy("start")
-    counts = changes.withColumns(
-        {
-            "order_count": F.sum("sum(orders)").over(timeline),
-            "cancelled_orders": F.sum("sum(cancellations)").over(timeline),
-            "next_change": F.lead("start").over(timeline),
-        }
+    counts = changes.select(
+        "*",
+        F.sum("sum(orders)").over(timeline).alias("order_count"),
+        F.sum("sum(cancellations)").over(timeline).alias("cancelled_orders"),
+        F.lead("start").over(timeline).alias("next_change"),
     )
     alerting = counts.where(f"order_count >= {MIN_ALERT_ORDERS} AND 2 * cancelled_orders >= order_count")
-    return alerting.withColumn("start", F.expr("explode(sequence(start, next_change - 1))")).select(
+    windows = alerting.withColumn("start", F.expr("explode(sequence(start, next_change - 1))")).select(
         "listing_id",
         hour_start("start").alias("window_start"),
         hour_start(f"start + {WINDOW_HOURS}").alias("window_end"),
         "order_count",
         "cancelled_orders",
     )
+    return windows.withColumn("day", day_of("window_start"))
 
 
 def stream_cancellation_alerts(
@@ -67,75 +71,59 @@ def stream_cancellation_alerts(
 ) -> DataFrame:
     """The current `cancellation_alerts`. An alert that late orders undo is withdrawn."""
     job = StreamJob(spark, "cancellation_alerts", data_dir, warehouse_dir, pace)
-    alerts, orders = job.table("alerts", "day"), job.table("orders", "day")
-
-    def find(placed: DataFrame) -> DataFrame:
-        return cancellation_alerts(placed).withColumn("day", day_of("window_start"))
-
-    def with_next_day(keys: DataFrame) -> DataFrame:
-        return keys.selectExpr("listing_id", "explode(array(day, day + 1)) AS day").distinct()
-
-    def handle(batch: DataFrame, _: int) -> None:
-        placed = without_fallback_day(stage_orders(batch)).selectExpr(
-            "listing_id",
-            "order_id",
-            "order_date AS day",
-            "unix_date(order_date) * 24 + hour(placed_at) AS hour",
-            "status <=> 'cancelled' AS cancelled",
-        )
-        # The windows of an early order start on the day before.
-        start_days = f"explode(array(day, day - int(pmod(hour, 24) < {WINDOW_HOURS - 1}))) AS day"
-        recompute(alerts, absorb(orders, placed).selectExpr("listing_id", start_days), find, [orders], with_next_day)
-
-    job.run(job.source("listing_orders"), handle)
-    return alerts.read().drop("day")
+    orders = timed_order_stream(job).selectExpr(
+        "listing_id", "order_id", "order_date AS day", "hour", "status <=> 'cancelled' AS cancelled"
+    )
+    view = _Alerts(job, cancellation_alerts, _LISTING_DAY, day="day")
+    return job.run(orders, lambda batch, _: view.enter(batch), view.result).drop("day")
 
 
 def order_runs(orders: DataFrame) -> DataFrame:
-    """Each listing's unbroken runs of closely spaced orders, with their first and last time and distinct orders."""
+    """Each listing's unbroken runs of closely spaced orders that are rushes or cross midnight.
+
+    The latter are kept, however small, because they tell a later batch what days to read.
+    """
+    totals = [F.max("placed_at").alias("ended_at"), F.count_distinct("order_id").alias("order_count")]
     placed = orders.select("listing_id", "order_id", "placed_at")
-    assigned = with_run_start(placed, "listing_id", "placed_at", RUSH_GAP_MINUTES, hot_keys("listing_id", orders))
-    return assigned.groupBy("listing_id", "started_at").agg(
-        F.max("placed_at").alias("ended_at"), F.count_distinct("order_id").alias("order_count")
-    )
+    runs = summarise_runs(placed, "listing_id", "placed_at", RUSH_GAP_MINUTES, hot_keys("listing_id", placed), totals)
+    dated = runs.withColumn("day", day_of("started_at"))
+    return dated.where(f"order_count >= {MIN_RUSH_ORDERS} OR day != date(ended_at)")
 
 
-def stream_order_rushes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_order_rushes(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """The `order_runs` with enough orders to be a rush. A late order may extend a run or join two."""
     job = StreamJob(spark, "order_rushes", data_dir, warehouse_dir, pace)
-    runs, orders = job.table("runs", "day"), job.table("orders", "day")
+    orders = timed_order_stream(job).selectExpr("listing_id", "order_id", "placed_at", "order_date AS day")
+    view = _Runs(job, order_runs, _LISTING_DAY, day="day")
+    runs = job.run(orders, lambda batch, _: view.enter(batch), view.result)
+    return runs.where(f"order_count >= {MIN_RUSH_ORDERS}").drop("day")
 
-    def handle(batch: DataFrame, _: int) -> None:
-        placed = without_fallback_day(stage_orders(batch)).selectExpr("listing_id", "order_id", "placed_at", "order_date AS day")
-        arrived = absorb(orders, placed)
-        if runs.exists():
-            _update_runs(runs, orders, arrived)
-        else:
-            runs.replace(_runs_to_keep(orders.read()))
 
-    job.run(job.source("listing_orders"), handle)
-    return runs.read().where(f"order_count >= {MIN_RUSH_ORDERS}").drop("day")
-
-
-def _runs_to_keep(orders: DataFrame) -> DataFrame:
-    """The rushes, and also the smaller runs that cross midnight, which tell a later batch what days to read."""
-    runs = order_runs(orders).withColumn("day", day_of("started_at"))
-    return runs.where(f"order_count >= {MIN_RUSH_ORDERS} OR day != date(ended_at)")
+class _Alerts(LedgerView):
+    def revise(self, arrived: DataFrame) -> None:
+        """The windows of an early order start on the day before, and a day's late windows reach into the next."""
+        start_days = f"explode(array(day, day - int(pmod(hour, 24) < {WINDOW_HOURS - 1}))) AS day"
+        keys = materialize(arrived.selectExpr("listing_id", start_days).distinct())
+        needed = keys.selectExpr("listing_id", "explode(array(day, day + 1)) AS day")
+        self.result.replace_keys(keys, with_keys(self.computed_from(needed), keys))
 
 
-def _update_runs(runs: Table, orders: Table, arrived: DataFrame) -> None:
-    """Redo the runs that reach into a listing day near an arrived order, from all the days that they cover."""
-    gap = f"INTERVAL {RUSH_GAP_MINUTES} MINUTES"
-    near = arrived.selectExpr("listing_id", f"explode(array(date(placed_at - {gap}), date(placed_at + {gap}))) AS covered")
-    touched = materialize(near.distinct())
+class _Runs(LedgerView):
+    def revise(self, arrived: DataFrame) -> None:
+        """Redo the runs that reach into a listing day near an arrived order, from all the days that they cover."""
+        gap = f"INTERVAL {RUSH_GAP_MINUTES} MINUTES"
+        near_days = f"explode(array(date(placed_at - {gap}), date(placed_at + {gap}))) AS covered"
+        touched = materialize(arrived.selectExpr("listing_id", near_days).distinct())
 
-    def by_covered_day(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("covered", F.expr("explode(sequence(day, date(ended_at)))"))
+        def by_covered_day(runs: DataFrame) -> DataFrame:
+            return runs.withColumn("covered", F.expr("explode(sequence(day, date(ended_at)))"))
 
-    def reaching_touched(rows: DataFrame) -> DataFrame:
-        return materialize(with_keys(by_covered_day(rows), touched).drop("covered").distinct())
+        def reaching_touched(runs: DataFrame) -> DataFrame:
+            return materialize(with_keys(by_covered_day(runs), touched).drop("covered").distinct())
 
-    stale = reaching_touched(runs.read())
-    needed = touched.union(by_covered_day(stale).select(touched.columns)).distinct().toDF("listing_id", "day")
-    fresh = reaching_touched(_runs_to_keep(materialize(with_keys(orders.read(orders.partitions_of(needed)), needed))))
-    runs.replace_keys(stale.union(fresh).select("listing_id", "started_at", "day"), fresh)
+        stale = reaching_touched(self.result.read())
+        needed = materialize(touched.union(by_covered_day(stale).select(touched.columns)).distinct())
+        fresh = reaching_touched(self.computed_from(needed.toDF(*self.key)))
+        self.result.replace_keys(stale.union(fresh).select("listing_id", "started_at", "day"), fresh)

@@ -8,9 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platterhouse.functions.times import day_of
 from platterhouse.operators.rows import with_keys
 from platterhouse.plans.daily import daily_ratings
-from platterhouse.plans.staging import RULES, stage_ratings, with_parsed_times
+from platterhouse.plans.staging import RULES, stage_ratings
 from platterhouse.session import run_concurrently
 from platterhouse.sources import weather_answers
 from platterhouse.storage.scratch import materialize
@@ -18,65 +19,72 @@ from platterhouse.streaming.runner import CATCH_UP, Pace, StreamJob
 from platterhouse.weather.readings import READING_KEY, READING_PREFERENCE, newest_readings
 
 
-def stream_listing_state(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_listing_state(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """A board of each listing's latest rank and online state, its best rank, and when it was last online.
 
     The state is one small row per listing, so it lives in Spark's state store.
     """
     job = StreamJob(spark, "listing_state", data_dir, warehouse_dir, pace)
-    board = job.table("board")
+    board = job.table("result")
     crawls = RULES["stg_rank"].candidates(job.source("rank_snapshots")).where("ts IS NOT NULL")
     states = crawls.groupBy("listing_id").agg(
         F.expr("max(struct(ts, -rank_pos AS merit, is_online)) AS latest"),
         F.min("rank_pos").alias("best_rank"),
         F.expr("max(ts) FILTER (WHERE is_online) AS last_online_at"),
     )
-    updates = states.selectExpr(
-        "listing_id", "latest.ts AS last_seen_at", "-latest.merit AS rank", "latest.is_online", "best_rank", "last_online_at"
-    )
-    job.run(updates, lambda changed, _: board.upsert(changed, ["listing_id"]), output_mode="update")
-    return board.read()
+    latest = ("latest.ts AS last_seen_at", "-latest.merit AS rank", "latest.is_online")
+    updates = states.selectExpr("listing_id", *latest, "best_rank", "last_online_at")
+    return job.run(updates, lambda changed, _: board.upsert(changed, ["listing_id"]), board, output_mode="update")
 
 
-def stream_daily_ratings(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_daily_ratings(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """`int_daily_ratings`, kept current. A late row corrects its own day and the changes on the listing's next day."""
     job = StreamJob(spark, "daily_ratings", data_dir, warehouse_dir, pace)
-    ratings = job.table("daily_ratings", "rating_date")
+    ratings = job.table("result", "rating_date")
 
     def handle(batch: DataFrame, _: int) -> None:
         if not ratings.exists():
             ratings.replace(daily_ratings(stage_ratings(batch)))
             return
-        arrived = materialize(with_parsed_times(batch))
+        arrived = materialize(batch)
         stored = with_keys(ratings.read(), arrived.select("listing_id").distinct())
         known = stored.selectExpr(
-            "rating_date AS dt", "listing_id", "cumulative_rating_count AS cnt_ratings", "cumulative_average_rating AS avg_rating"
+            "listing_id",
+            "rating_date AS dt",
+            "cumulative_rating_count AS cnt_ratings",
+            "cumulative_average_rating AS avg_rating",
         )
         current = daily_ratings(stage_ratings(known.unionByName(arrived)))
         ratings.upsert(current.subtract(stored), ["listing_id", "rating_date"])
 
-    job.run(job.source("ratings_agg"), handle)
-    return ratings.read()
+    return job.run(RULES["stg_ratings_agg"].candidates(job.source("ratings_agg")), handle, ratings)
 
 
-def stream_weather_ingest(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_weather_ingest(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """The most recently fetched reading of every outlet and hour. Unusable answers go to `quarantine`."""
     job = StreamJob(spark, "weather_ingest", data_dir, warehouse_dir, pace)
-    readings, quarantine = job.table("readings", "weather_date"), job.table("quarantine", "batch")
+    readings, quarantine = job.table("result", "weather_date"), job.table("quarantine", "batch")
 
     def store(fetched: DataFrame) -> None:
         if readings.exists():
-            readings.rewrite(readings.partitions_of(fetched), lambda stored: newest_readings(stored.unionByName(fetched)))
+            days = readings.partitions_of(fetched)
+            readings.rewrite(days, lambda stored: newest_readings(stored.unionByName(fetched)))
         else:
             readings.replace(newest_readings(fetched))
 
     def handle(batch: DataFrame, number: int) -> None:
-        answers = materialize(weather_answers.without_used_payloads(weather_answers.parse_answers(batch)))
+        answers = materialize(batch)
         run_concurrently(
             spark,
             lambda: quarantine.put_partition(number, weather_answers.unusable_answers(answers)),
-            lambda: store(weather_answers.hourly_readings(answers).withColumn("weather_date", F.expr("date(ts)"))),
+            lambda: store(weather_answers.hourly_readings(answers).withColumn("weather_date", day_of("ts"))),
         )
 
-    job.run(job.source("weather_responses"), handle)
-    return readings.read().select(*READING_KEY, *READING_PREFERENCE)
+    parsed = weather_answers.without_used_payloads(weather_answers.parse_answers(job.source("weather_responses")))
+    return job.run(parsed, handle, readings).select(*READING_KEY, *READING_PREFERENCE)

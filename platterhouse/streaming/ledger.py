@@ -1,8 +1,10 @@
 """Exact results over a stream in which a row may be late, or come again, at any time.
 
 No watermark can then release anything, and a state store would hold every order for good. So the
-memory of a job is a ledger instead: a table of its distinct input rows, split by day. A batch reads
+memory of a job is a ledger instead: a table of its cleaned input rows, split by day. A batch reads
 only the days that it touches, and executors keep nothing from one batch to the next.
+
+Repeated rows must not matter to a result, so a batch that is entered twice after a stop does no harm.
 """
 
 from __future__ import annotations
@@ -11,42 +13,37 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from platterhouse.operators.rows import with_keys, without_keys
+from platterhouse.operators.rows import with_keys
 from platterhouse.storage.scratch import materialize
-from platterhouse.storage.tables import Table
+from platterhouse.streaming.runner import StreamJob
 
 
-def absorb(ledger: Table, rows: DataFrame) -> DataFrame:
-    """Append the rows that the ledger lacks.
+class LedgerView:
+    """The table `result` of a job, kept equal to `compute` over its table `ledger`. Both are split by `day`.
 
-    Returns all distinct `rows`, known ones included, so that a repeated batch also repeats its later steps.
-    """
-    if not ledger.exists():
-        return ledger.replace(rows.distinct())
-    arrived = materialize(rows.distinct())
-    # Narrowing the ledger first lets Spark broadcast a small batch and leave the stored days unshuffled.
-    known = with_keys(ledger.read(ledger.partitions_of(arrived)), arrived)
-    ledger.append(without_keys(arrived, known))
-    return arrived
-
-
-def recompute(
-    result: Table,
-    touched: DataFrame,
-    compute: Callable[..., DataFrame],
-    ledgers: Sequence[Table],
-    needs: Callable[[DataFrame], DataFrame] | None = None,
-) -> None:
-    """Bring `result` to what `compute` gives over the ledgers, redoing only the `touched` keys.
-
-    The keys are columns of the result and of every ledger, and include the day by which all are
-    split. `needs` widens them if the result for a key also depends on the ledger rows of other keys.
+    `key` names the columns, in both tables, within which rows affect each other. It includes the day.
     """
-    if not result.exists():
-        result.replace(compute(*(ledger.read() for ledger in ledgers)))
-        return
-    keys = materialize(touched.distinct())
-    needed = needs(keys) if needs else keys
-    days = result.partitions_of(needed)
-    rows = compute(*(with_keys(ledger.read(days), needed) for ledger in ledgers))
-    result.replace_keys(keys, with_keys(rows, keys) if needs else rows)
+
+    def __init__(self, job: StreamJob, compute: Callable[[DataFrame], DataFrame], key: Sequence[str], day: str):
+        self.ledger, self.result = job.table("ledger", day), job.table("result", day)
+        self.compute = compute
+        self.key = list(key)
+
+    def enter(self, rows: DataFrame) -> None:
+        """Add a batch to the ledger and bring the result up to date."""
+        if self.result.exists():
+            arrived = materialize(rows)
+            self.ledger.append(arrived)
+            self.revise(arrived)
+        else:
+            self.ledger.append(rows)
+            self.result.replace(self.compute(self.ledger.read()))
+
+    def revise(self, arrived: DataFrame) -> None:
+        """Redo the part of the result that these rows affect. Views whose rows reach beyond their key override it."""
+        keys = materialize(arrived.select(self.key).distinct())
+        self.result.replace_keys(keys, self.computed_from(keys))
+
+    def computed_from(self, keys: DataFrame) -> DataFrame:
+        """What `compute` gives over the ledger rows of some keys."""
+        return self.compute(with_keys(self.ledger.read(self.ledger.partitions_of(keys)), keys))

@@ -6,52 +6,59 @@ Each job returns its table. Started again on the same warehouse, it goes on wher
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from platterhouse.functions.times import hour_start
-from platterhouse.operators.rows import labelled, stack
+from platterhouse.functions.times import hour_number, hour_start
+from platterhouse.operators.rows import stack, with_keys, without_keys
 from platterhouse.operators.skew import lookup
 from platterhouse.plans import daily, staging
 from platterhouse.plans.models import Models
 from platterhouse.plans.report import with_platform
 from platterhouse.session import run_concurrently
-from platterhouse.sources.schemas import SCHEMAS
-from platterhouse.storage.tables import LOADED_AT
-from platterhouse.streaming.ledger import absorb, recompute
+from platterhouse.storage.scratch import materialize
+from platterhouse.storage.tables import LOADED_AT, Table
+from platterhouse.streaming.ledger import LedgerView
 from platterhouse.streaming.runner import CATCH_UP, Pace, StreamJob
 
 
-def stream_orders_clean(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def timed_order_stream(job: StreamJob) -> DataFrame:
+    """The stream of cleaned orders whose time is known, with the number of their `hour`."""
+    orders = staging.without_fallback_day(staging.stage_orders(job.source("listing_orders")))
+    return orders.withColumn("hour", hour_number("placed_at"))
+
+
+def stream_orders_clean(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Every distinct cleaned order message, stored once. Messages that lack an id go to `quarantine`."""
     job = StreamJob(spark, "orders_clean", data_dir, warehouse_dir, pace)
-    orders, quarantine = job.table("orders", "order_date"), job.table("quarantine", "batch")
+    orders, quarantine = job.table("result", "order_date"), job.table("quarantine", "batch")
 
     def handle(batch: DataFrame, number: int) -> None:
-        incomplete = batch.where(staging.RULES["stg_orders"].fault().isNotNull())
-        cleaned = staging.stage_orders(batch).drop(LOADED_AT)
-        run_concurrently(spark, lambda: quarantine.put_partition(number, incomplete), lambda: absorb(orders, cleaned))
+        incomplete = batch.where(f"NOT ({staging.RULES['stg_orders'].complete})")
+        cleaned = staging.stage_orders(batch).drop(LOADED_AT).distinct()
+        run_concurrently(
+            spark, lambda: quarantine.put_partition(number, incomplete), lambda: _append_unseen(orders, cleaned)
+        )
 
-    job.run(job.source("listing_orders"), handle)
-    return orders.read()
+    return job.run(job.source("listing_orders"), handle, orders)
 
 
-def stream_daily_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_daily_orders(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """`int_daily_orders`, kept current from the streams of orders and of reported counts."""
     job = StreamJob(spark, "daily_orders", data_dir, warehouse_dir, pace)
-    result, orders, reports = (job.table(name, "order_date") for name in ("daily_orders", "orders", "reports"))
+    orders = staging.stage_orders(job.source("listing_orders")).select(*daily.LISTING_DAY, "order_id", "status")
+    reports = staging.RULES["stg_orders_daily"].candidates(job.source("orders_daily"))
 
-    def summarise(reported: DataFrame, placed: DataFrame) -> DataFrame:
-        raw = reported.selectExpr("order_date AS dt", "listing_id", "daily_orders AS cnt_orders", "snapshot_at AS ts")
-        return daily.daily_orders(staging.stage_reported_orders(raw), placed)
-
-    def handle(batch: DataFrame, _: int) -> None:
-        placed = staging.stage_orders(_rows_of(batch, "listing_orders")).select(*daily.LISTING_DAY, "order_id", "status")
-        reported = staging.stage_reported_orders(_rows_of(batch, "orders_daily")).drop(LOADED_AT)
-        arrived = run_concurrently(spark, lambda: absorb(orders, placed), lambda: absorb(reports, reported))
-        recompute(result, stack(arrived).select("listing_id", "order_date"), summarise, [reports, orders])
+    def summarise(rows: DataFrame) -> DataFrame:
+        reported = rows.where("order_id IS NULL").withColumnRenamed("order_date", "dt")
+        return daily.daily_orders(staging.stage_reported_orders(reported), rows.where("order_id IS NOT NULL"))
 
-    job.run(_interleaved(job, "listing_orders", "orders_daily"), handle)
-    return result.read()
+    # Both streams run as one, so that their common result has a single writer and a single checkpoint.
+    both = stack([orders, reports.withColumnRenamed("dt", "order_date")])
+    view = LedgerView(job, summarise, daily.LISTING_DAY, day="order_date")
+    return job.run(both, lambda batch, _: view.enter(batch), view.result)
 
 
 def stream_platform_hourly_orders(
@@ -59,53 +66,54 @@ def stream_platform_hourly_orders(
 ) -> DataFrame:
     """Distinct orders per platform and UTC hour. An order keeps the platform that its listing had on arrival."""
     job = StreamJob(spark, "platform_hourly_orders", data_dir, warehouse_dir, pace)
-    result, orders = job.table("hourly_orders", "order_date"), job.table("orders", "order_date")
     dimensions = Models(job.raw)
     key = ["order_date", "hour", "platform_id"]
 
     def summarise(placed: DataFrame) -> DataFrame:
         counts = with_platform(daily.count_orders(placed, key, "order_count"), dimensions.stg_platform)
-        return counts.withColumn("hour_start", hour_start("unix_date(order_date) * 24 + hour"))
+        return counts.withColumn("hour_start", hour_start("hour"))
 
     def handle(batch: DataFrame, _: int) -> None:
-        placed = _timed_orders(batch).select("listing_id", "order_date", "hour", "order_id", "status")
-        arrived = absorb(orders, dimensions.with_listing(placed, "platform_id").drop("listing_id"))
-        recompute(result, arrived.select(key), summarise, [orders])
+        view.enter(dimensions.with_listing(batch, "platform_id").drop("listing_id"))
 
-    job.run(job.source("listing_orders"), handle)
-    return result.read().select("platform_id", "hour_start", "platform_name", "order_count", "completed_orders", "cancelled_orders")
+    view = LedgerView(job, summarise, key, day="order_date")
+    orders = timed_order_stream(job).select("listing_id", "order_date", "hour", "order_id", "status")
+    counts = ("order_count", "completed_orders", "cancelled_orders")
+    return job.run(orders, handle, view.result).select("platform_id", "hour_start", "platform_name", *counts)
 
 
-def stream_orders_weather(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_orders_weather(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Each distinct order with every distinct reading of its outlet and hour, or with nulls until one arrives."""
     job = StreamJob(spark, "orders_weather", data_dir, warehouse_dir, pace)
-    result, orders, readings = (job.table(name, "day") for name in ("matches", "orders", "readings"))
     dimensions = Models(job.raw)
     key, order = ["outlet_id", "day", "hour"], ["order_id", "listing_id", "placed_at"]
-    measures = ["temperature_2m", "wind_speed_10m"]
+    reading = ["weather_ts", "temperature_2m", "wind_speed_10m"]
+    orders = timed_order_stream(job).selectExpr(*order, "order_date AS day", "hour")
+    readings = (
+        staging.stage_weather(job.source("weather"))
+        .withColumnsRenamed({"weather_date": "day", "weather_timestamp": "weather_ts", "outlet_id": "measured_at"})
+        .select("measured_at", "day", hour_number("weather_ts").alias("hour"), *reading)
+    )
+
+    def match(rows: DataFrame) -> DataFrame:
+        placed = rows.where("order_id IS NOT NULL").select(*key, *order)
+        measured = rows.where("order_id IS NULL").select(*key, *reading)
+        return lookup(placed.distinct(), measured.distinct(), key, hot_in=placed)
 
     def handle(batch: DataFrame, _: int) -> None:
-        placed = _timed_orders(_rows_of(batch, "listing_orders")).selectExpr(*order, "order_date AS day", "hour")
-        measured = staging.stage_weather(_rows_of(batch, "weather")).selectExpr(
-            "outlet_id", "weather_date AS day", "int(weather_hour) AS hour", "weather_timestamp AS weather_ts", *measures
-        )
-        arrived = run_concurrently(
-            spark, lambda: absorb(orders, dimensions.with_listing(placed, "outlet_id")), lambda: absorb(readings, measured)
-        )
-        recompute(result, stack(arrived).select(key), lambda left, right: lookup(left, right, key), [orders, readings])
-
-    job.run(_interleaved(job, "listing_orders", "weather"), handle)
-    return result.read().select(*order, "outlet_id", "weather_ts", *measures)
-
-
-def _timed_orders(raw: DataFrame) -> DataFrame:
-    return staging.without_fallback_day(staging.stage_orders(raw)).withColumn("hour", F.hour("placed_at"))
-
+        rows = dimensions.with_listing(batch, "outlet_id")
+        view.enter(rows.selectExpr("coalesce(outlet_id, measured_at) AS outlet_id", "day", "hour", *order, *reading))
 
-def _interleaved(job: StreamJob, *tables: str) -> DataFrame:
-    """Several streams as one, so that their common result has a single writer and a single checkpoint."""
-    return stack(labelled(job.source(table), source=table) for table in tables)
+    view = LedgerView(job, match, key, day="day")
+    return job.run(stack([orders, readings]), handle, view.result).select(*order, "outlet_id", *reading)
 
 
-def _rows_of(batch: DataFrame, table: str) -> DataFrame:
-    return batch.where(F.col("source") == table).select(SCHEMAS[table].names)
+def _append_unseen(table: Table, rows: DataFrame) -> None:
+    """Append those of some distinct rows that the table lacks."""
+    if table.exists():
+        arrived = materialize(rows)
+        # Narrowing the table first lets Spark broadcast a small batch and leave the stored days unshuffled.
+        rows = without_keys(arrived, with_keys(table.read(table.partitions_of(arrived)), arrived))
+    table.append(rows)

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platterhouse.operators.rows import small_frame
 from platterhouse.sources.raw import RawTables
 from platterhouse.storage.scratch import short_lived_scratch
 from platterhouse.storage.tables import Table, Warehouse
@@ -43,8 +44,10 @@ class StreamJob:
     def table(self, name: str, partition_by: str | None = None) -> Table:
         return self._warehouse.table(self._layer, name, partition_by)
 
-    def run(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], output_mode: str = "append") -> None:
-        """Call `handle` with the rows and the number of every batch that the checkpoint has not seen through."""
+    def run(
+        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], result: Table, output_mode: str = "append"
+    ) -> DataFrame:
+        """Call `handle` with the rows and the number of every unfinished batch, then read the `result`."""
 
         def handle_batch(rows: DataFrame, number: int) -> None:
             with short_lived_scratch(self.spark):
@@ -62,3 +65,7 @@ class StreamJob:
             query.awaitTermination()
         finally:
             query.stop()
+        if not result.exists():
+            # No file has arrived yet. An empty batch creates the tables.
+            handle_batch(small_frame(self.spark, [], stream.schema.toDDL()), 0)
+        return result.read()

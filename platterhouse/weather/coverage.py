@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from platterhouse.functions.times import hour_number, hour_start
 from platterhouse.plans.models import Models
+from platterhouse.sources.raw import RawTables
 from platterhouse.weather.planning import business_days, with_request_settings
 
 _BY_HOUR = "PARTITION BY outlet_id ORDER BY hour"
@@ -32,9 +33,9 @@ def missing_hours(models: Models) -> DataFrame:
         .where("bit_get(present & ~((present << 1) & (present >> 1)), bit) = 1")
         .selectExpr("outlet_id", "midnight + bit AS hour", "bit_get(present >> 1, bit) = 0 AS ends_run")
     )
-    margins = outlets.selectExpr("outlet_id", "explode(array(period.first - 1, period.last + 1)) AS hour", "true AS ends_run")
-    gaps = edges.union(margins).selectExpr("*", f"lead(hour) OVER ({_BY_HOUR}) AS next").where("ends_run AND next > hour + 1")
-    return gaps.select(
+    margins = outlets.selectExpr("outlet_id", "explode(array(period.first - 1, period.last + 1))", "true")
+    steps = edges.union(margins).selectExpr("*", f"lead(hour) OVER ({_BY_HOUR}) AS next")
+    return steps.where("ends_run AND next > hour + 1").select(
         "outlet_id",
         hour_start("hour + 1").alias("gap_start"),
         hour_start("next - 1").alias("gap_end"),
@@ -48,11 +49,13 @@ def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_retry_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fewest requests that close all gaps without asking for any complete day again.
+    """The fewest requests that close all gaps without asking for any complete day again."""
+    return retry_requests(RawTables(spark, data_dir))
 
-    The service answers in whole days, so gaps on the same or on consecutive days share a request.
-    """
-    models = Models.read(spark, data_dir)
+
+def retry_requests(raw: RawTables) -> DataFrame:
+    """The service answers in whole days, so an outlet's gaps on the same or on consecutive days share a request."""
+    models = Models(raw.replacing(weather=raw.or_empty("weather")))
     gaps = missing_hours(models).selectExpr("*", "date(gap_start) AS first_day", "date(gap_end) AS last_day")
     history = Window.partitionBy("outlet_id").orderBy("gap_start")
     apart = F.datediff("first_day", F.lag("last_day").over(history)) > 1

@@ -33,7 +33,8 @@ def with_request_settings(requests: DataFrame) -> DataFrame:
 
 def data_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last business day as `yyyy-MM-dd` text, both null if there is none."""
-    return business_days(RawTables(spark, data_dir)).selectExpr("string(min_date) AS min_date", "string(max_date) AS max_date")
+    days = business_days(RawTables(spark, data_dir))
+    return days.selectExpr("string(min_date) AS min_date", "string(max_date) AS max_date")
 
 
 def weather_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:

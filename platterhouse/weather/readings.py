@@ -29,4 +29,5 @@ def weather_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every stored answer and the number of its readings, to see what must be requested again."""
     answers = parse_answers(RawTables(spark, data_dir)["weather_responses"])
-    return answers.selectExpr("outlet_id", "fetched_at", "outcome", f"IF(outcome = '{USABLE}', size(ts), 0L) AS readings")
+    readings = f"IF(outcome = '{USABLE}', size(ts), 0L) AS readings"
+    return answers.selectExpr("outlet_id", "fetched_at", "outcome", readings)

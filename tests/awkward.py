@@ -11,9 +11,10 @@ from platterhouse.sources.schemas import FEEDS
 
 DAYS = [date(2024, 3, day) for day in (1, 2, 3, 4, 9, 10, 11, 12, 16, 17, 18, 24, 25, 26, 31)] + [date(2024, 4, 2)]
 CLOCKS = ["00:00:00", "00:10:00", "02:30:00", "02:45:00", "02:45:00.000001", "03:00:00.5", "07:59:59", "23:55:00"]
-MALFORMED = ["", "2024", "10:00", "2024-02-30", " 2024-03-01", "2024-3-1", "2024-03-01 24:00:00", "2024-03-01 10:00", "n/a"]
-STATUSES = ["completed"] * 4 + ["cancelled"] * 4 + ["\tCompleted\n", "CANCELLED ", "pending", "in  transit", "ANNULÉ", " "]
-NAMES = ["Noodle Bar", " noodle bär ", "NOODLE BAR 2", "Noodle", "Curry, \"Hot\"", "寿司 😀", "寿司", " "]
+MALFORMED = ["", "2024", "10:00", "2024-02-30", " 2024-03-01", "2024-3-1", "2024-03-01 24:00:00", "2024-03-01 10:00"]
+MEAN_RATINGS = [-0.1, 0.0, 3.49, 3.5, 4.19, 4.2, 5.0, 5.1]
+STATUSES = ["completed", "cancelled"] * 4 + ["\tCompleted\n", "CANCELLED\u00a0", "pending", "on  way", "ANNULÉ", " "]
+NAMES = ["Noodle Bar", " noodle bär\u3000", "NOODLE BAR 2", "Noodle", 'Curry, "Hot"', "寿司 😀", "寿司", " "]
 
 # Clusters across the date line, at a pole and in a town, then the placeholder and impossible places.
 PLACES = [
@@ -34,11 +35,14 @@ def tables(seed=1):
             (outlet, org, name, *(place or (None, 11.0)), time)
             for outlet, org, name, place, time in draw.rows(90, range(1, 41), range(1, 6), NAMES, PLACES, draw.creation)
         ],
-        "listings": [(1, 1, 1, "1969-12-31")] + draw.rows(50, range(2, 20), [1, 1, 2, 3, 4, 5, 77], [1, 1, 2, 9], draw.creation),
+        "listings": [
+            (1, 1, 1, "1969-12-31"),
+            *draw.rows(50, range(2, 20), [1, 1, 2, 3, 4, 5, 77], [1, 1, 2, 9], draw.creation),
+        ],
         "listing_orders": draw.rows(2500, range(1, 400), draw.listing, draw.time, STATUSES),
         "orders_daily": draw.rows(500, draw.day, draw.listing, range(-1, 5), draw.time),
         "rank_snapshots": draw.rows(1200, draw.listing, draw.day, draw.time, [True, False], [-1, 0, 1, 2, 3, 8, 9999]),
-        "ratings_agg": draw.rows(500, draw.day, draw.listing, range(-1, 6), [-0.1, 0.0, 3.49, 3.5, 4.19, 4.2, 5.0, 5.1]),
+        "ratings_agg": draw.rows(500, draw.day, draw.listing, range(-1, 6), MEAN_RATINGS),
         "weather": [draw.reading() for _ in range(900)],
         "weather_responses": [draw.response() for _ in range(90)],
     }
@@ -69,7 +73,8 @@ class _Draws(random.Random):
         return f"{self.choice(DAYS)}{self.choice(' T')}{self.choice(CLOCKS)}{zone}"
 
     def creation(self):
-        return self.time() if self.random() < 0.3 else self.choice(["2023-12-31", "2024-01-01T01:00:00+01:00", "2024-01-01"])
+        early = ["2023-12-31", "2024-01-01T01:00:00+01:00", "2024-01-01"]
+        return self.time() if self.random() < 0.3 else self.choice(early)
 
     def hour(self):
         return datetime.fromisoformat(str(self.choice(DAYS))) + timedelta(hours=self.choice([0, 1, 2, 3, 7, 23]))
@@ -97,9 +102,10 @@ class _Draws(random.Random):
             {"temperature_2m": [1, 2, True, 4]},
         ]
         payload = json.dumps({"elevation": 3, "hourly": hourly | self.choice([*faults, *[{}] * 14])})
-        broken = [payload[:-9], f"{payload} x", f"[{payload}]", payload.replace("hourly", "Hourly"), "<html>", "", "null", "{}"]
+        spoiled = [payload[:-9], f"{payload} x", f"[{payload}]", payload.replace("hourly", "Hourly")]
+        payload = self.value([*spoiled, "<html>", "", "null", "{}", *[payload] * 24])
         fetched_at = datetime(2024, 4, self.randint(3, 4))
-        return self.value([1, 1, 2, 3, 88]), fetched_at, self.value([200] * 8 + [399, 400]), self.value(broken + [payload] * 24)
+        return self.value([1, 1, 2, 3, 88]), fetched_at, self.value([200] * 8 + [399, 400]), payload
 
 
 def _csv_lines(draw, rows):
@@ -109,7 +115,8 @@ def _csv_lines(draw, rows):
     for file_id, feed in enumerate([*FEEDS.values()] * 2):
         records = [",".join(map(_field, row)) for row in draw.choices(delivered[feed.table], k=20)]
         broken = ["", "1", f"{records[0]},1", ",".join("x" * len(feed.header)), "," * (len(feed.header) - 1)]
-        lines += [(file_id, number, feed.name, line) for number, line in enumerate([",".join(feed.header), *records, *broken], 1)]
+        content = [",".join(feed.header), *records, *broken]
+        lines += [(file_id, number, feed.name, line) for number, line in enumerate(content, 1)]
     return [*lines, (99, 1, "unknown", "a,b"), (99, 2, "unknown", "1,2")]
 
 

@@ -1,13 +1,18 @@
-"""Writing small raw tables, and comparing results with their SQL definitions."""
+"""Writing small raw tables, stopping jobs halfway, and comparing results."""
+
+from contextlib import contextmanager
+from itertools import count
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from platterhouse.sources.schemas import SCHEMAS
+from platterhouse.operators.rows import small_frame
+from platterhouse.sources.schemas import FEEDS, SCHEMAS
 
 
 def write_tables(folder, **rows):
@@ -26,6 +31,15 @@ def add_file(folder, table, rows):
     pq.write_table(pa.Table.from_pylist(named, schema), path / f"part-{len(list(path.iterdir()))}.parquet")
 
 
+def write_exports(folder, **lines):
+    """Write the eight CSV exports with the given lines, leaving out feeds given as None, and return the folder."""
+    folder.mkdir(exist_ok=True)
+    for feed in FEEDS.values():
+        if (records := lines.get(feed.name, [])) is not None:
+            (folder / f"{feed.name}.csv").write_text("\n".join([",".join(feed.header), *records, ""]))
+    return str(folder)
+
+
 def run_sql(statement, data_dir):
     """The result of a DuckDB statement over the raw tables in a folder."""
     with duckdb.connect(config={"threads": 2}) as connection:
@@ -34,6 +48,32 @@ def run_sql(statement, data_dir):
         return connection.sql(statement).to_arrow_table()
 
 
+def evaluate(spark, expression, schema, values):
+    """The value of a column expression for each input, which is a single value or a tuple."""
+    rows = small_frame(spark, [value if isinstance(value, tuple) else (value,) for value in values], schema)
+    return [row[0] for row in rows.select(expression).collect()]
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stopping_after(owner, method, calls=1):
+    """Expect the `with` block to stop, by making a method raise once it has done its work for the given time."""
+    original, counter = getattr(owner, method), count(1)
+
+    def work_then_stop(*arguments, **options):
+        result = original(*arguments, **options)
+        if next(counter) == calls:
+            raise Stopped("stopped on purpose")
+        return result
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(owner, method, work_then_stop)
+        yield
+
+
 def rows_of(frame, *columns):
     """The rows of a DataFrame as sorted tuples, nulls first."""
     rows = (frame.select(*columns) if columns else frame).collect()
@@ -42,7 +82,8 @@ def rows_of(frame, *columns):
 
 def assert_same(actual, expected):
     """Two Arrow tables have the same columns, types and rows, in any row order. Doubles may differ by rounding."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     actual, expected = _sorted(actual), _sorted(expected)
     for name in actual.column_names:

@@ -76,9 +76,13 @@ QUERIES = [
     audits.staging_row_audit,
     audits.orders_missing_from_report,
     audits.order_count_reconciliation,
+    audits.order_conflicts,
+    audits.platform_feed_coverage,
     history.orders_daily_restatements,
+    history.outlet_history,
     history.listing_history,
     rollups.org_outlet_rollup,
+    rollups.outlet_daily_reporting,
     rollups.platform_weekly_kpis,
     rollups.report_tier_cube,
     rollups.listing_cohort_retention,
@@ -90,6 +94,7 @@ QUERIES = [
     ranks.rank_daily_movers,
     ranks.order_rank_asof,
     ranks.offline_episodes,
+    ranks.listing_uptime,
     ratings.ratings_forward_fill,
     ratings.rating_weekly_inflow,
     demand_factors.hourly_orders_weather,
