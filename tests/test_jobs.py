@@ -86,8 +86,8 @@ def test_strict_mode_leaves_the_report_alone_and_skips_dependent_models(spark, w
 def test_checks_store_their_failing_rows_and_a_verdict(spark, warehouse, tmp_path):
     check.warehouse_test(spark, write_tables(tmp_path, listing_orders=[ORDER, ORDER]), warehouse.root)
 
-    failing = warehouse.table("checks", "staging_failures").read()
-    assert [(name, json.loads(row), n) for name, row, n in rows_of(failing, "check_name", "failing_row", "failures")] == [
+    failing = rows_of(warehouse.table("checks", "staging_failures").read(), "check_name", "failing_row", "failures")
+    assert [(name, json.loads(row), failures) for name, row, failures in failing] == [
         ("relationships", {"listing_id": 1, "n_records": 2}, 2),
         ("unique", {"order_id": 1, "n_records": 2}, 1),
     ]
@@ -111,23 +111,22 @@ def test_an_upsert_that_is_stopped_and_repeated_changes_no_value(spark, awkward_
     assert_same(job(spark, awkward_dir, warehouse.root).drop("action").toArrow(), expected)
 
 
-def test_merging_late_rows_equals_a_full_rebuild(spark, awkward_dir, warehouse, tmp_path):
+def test_merging_late_rows_equals_a_full_rebuild(spark, warehouse, tmp_path):
     draw, known, late = random.Random(2), {}, {}
     for table, rows in awkward.tables().items():
         shuffled, delayed = draw.sample(rows, len(rows)), {"platforms": 1, "orgs": 6, "outlets": 40}.get(table, 2)
         late[table], known[table] = shuffled[:delayed], shuffled[delayed:]
-    listings = awkward.tables()["listings"]
-    late["listings"] = [row for row in listings if "2024-03-17" <= (row[-1] or "") <= "2024-04"]
-    known["listings"] = [row for row in listings if row not in late["listings"]]
+    late["listings"] = [(1, 2, 2, "2024-03-25"), (21, 1, 1, "2024-03-26")]
+    all_dir = write_tables(tmp_path / "all", **{table: known[table] + late[table] for table in known})
     build.daily_reporting(spark, write_tables(tmp_path / "known", **known), warehouse.root)
     table, delivery = build.report_table(warehouse), RawTables(spark, write_tables(tmp_path / "late", **late))
 
     def merged():
-        return merge.merge_late_rows(table, RawTables(spark, awkward_dir), {t: delivery[t] for t in MODEL_SOURCES})
+        return merge.merge_late_rows(table, RawTables(spark, all_dir), {name: delivery[name] for name in MODEL_SOURCES})
 
     kinds = merged().selectExpr("before IS NULL", "after IS NULL").distinct()
     assert kinds.count() == 3
-    assert_same(table.read().drop(LOADED_AT).toArrow(), run_sql(definition("daily_reporting"), awkward_dir))
+    assert_same(table.read().drop(LOADED_AT).toArrow(), run_sql(definition("daily_reporting"), all_dir))
     assert merged().isEmpty()
 
 

@@ -4,7 +4,6 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 
 import numpy as np
-import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -48,7 +47,8 @@ KNOWN_COLUMNS = {
     rank_uplift_estimate: """
         SELECT listing_id, count(*) AS observed_days, sum(actual_orders)::BIGINT AS actual_orders
         FROM daily_reporting JOIN int_daily_rank crawled (report_date) USING (report_date, listing_id)
-        WHERE min_daily_rank < 9999 AND online_snapshot_count + offline_snapshot_count > 0 AND report_date < '2024-04-01'
+        WHERE min_daily_rank < 9999 AND online_snapshot_count + offline_snapshot_count > 0
+            AND report_date < '2024-04-01'
         GROUP BY ALL""",
 }
 

@@ -18,6 +18,7 @@ from platterhouse.session import temporary_setting
 from tests.support import rows_of
 
 START = datetime(2024, 3, 1)
+RADIUS_KM = 0.3
 
 
 def connected(nodes, links):
@@ -87,48 +88,49 @@ def test_close_spellings_miss_no_match(spark):
     assert rows_of(close_spellings(texts, texts)) == rows_of(expected)
 
 
-class TestProximity:
+@pytest.fixture(scope="module")
+def places():
     """Crowds of different density, with shared spots, across the date line and at a pole."""
+    draw = random.Random(7)
+    crowds = [(10, 180, 0.004), (10, 179.995, 0.00002), (48, 11, 0.01), (48.001, 11, 0)]
+    spots = [
+        (latitude + draw.uniform(-1, 1) * width, (longitude + draw.uniform(-1, 1) * width + 180) % 360 - 180)
+        for latitude, longitude, width in crowds * 30
+    ]
+    return dict(enumerate(spots + [(90 - draw.random() / 200, draw.uniform(-180, 180)) for _ in range(20)]))
 
-    RADIUS_KM = 0.3
-
-    @pytest.fixture(scope="class")
-    def places(self):
-        draw = random.Random(7)
-        crowds = [(10, 180, 0.004), (10, 179.995, 0.00002), (48, 11, 0.01), (48.001, 11, 0)]
-        spots = [
-            (latitude + draw.uniform(-1, 1) * width, (longitude + draw.uniform(-1, 1) * width + 180) % 360 - 180)
-            for latitude, longitude, width in crowds * 30
-        ]
-        return dict(enumerate(spots + [(90 - draw.random() / 200, draw.uniform(-180, 180)) for _ in range(20)]))
-
-    @pytest.fixture(scope="class")
-    def points(self, strained_spark, places):
-        rows = [(number, *place, 0) for number, place in places.items()]
-        return small_frame(strained_spark, rows, "id bigint, latitude double, longitude double, layer int")
-
-    @pytest.fixture(scope="class")
-    def in_reach(self, places):
-        reached = defaultdict(dict)
-        for one, other in product(places, repeat=2):
-            (north, east), (to_north, to_east) = (map(math.radians, places[end]) for end in (one, other))
-            across = math.cos(north) * math.cos(to_north) * math.sin((east - to_east) / 2) ** 2
-            distance = 2 * 6371 * math.asin(math.sqrt(math.sin((north - to_north) / 2) ** 2 + across))
-            if distance <= self.RADIUS_KM and one != other:
-                reached[one][other] = distance
-        return dict(reached)
-
-    def test_counts(self, places, points, in_reach):
-        counts = rows_of(proximity.count_within(points, points, self.RADIUS_KM), "id", "sites")
-        assert counts == [(one, 1 + len(in_reach.get(one, ()))) for one in places]
-
-    def test_nearest(self, points, in_reach):
-        nearest = rows_of(proximity.nearest_within(points, points, self.RADIUS_KM), "id", "site")
-        ranked = {one: min((round(km * 1e6), other) for other, km in near.items()) for one, near in in_reach.items()}
-        assert nearest == [(one, other) for one, (_, other) in sorted(ranked.items())]
-
-    def test_few_links_give_the_same_groups_as_all(self, places, points, in_reach):
-        links = rows_of(proximity.links_within(points, points, self.RADIUS_KM))
-        every_link = [(one, other) for one, near in in_reach.items() for other in near]
-        assert connected(places, links) == connected(places, every_link)
-        assert len(links) < len(every_link) / 2
+
+@pytest.fixture(scope="module")
+def points(strained_spark, places):
+    rows = [(number, *place, 0) for number, place in places.items()]
+    return small_frame(strained_spark, rows, "id bigint, latitude double, longitude double, layer int")
+
+
+@pytest.fixture(scope="module")
+def in_reach(places):
+    reached = defaultdict(dict)
+    for one, other in product(places, repeat=2):
+        (north, east), (to_north, to_east) = (map(math.radians, places[end]) for end in (one, other))
+        across = math.cos(north) * math.cos(to_north) * math.sin((east - to_east) / 2) ** 2
+        distance = 2 * 6371 * math.asin(math.sqrt(math.sin((north - to_north) / 2) ** 2 + across))
+        if distance <= RADIUS_KM and one != other:
+            reached[one][other] = distance
+    return dict(reached)
+
+
+def test_neighbours_are_counted_exactly(places, points, in_reach):
+    counts = rows_of(proximity.count_within(points, points, RADIUS_KM), "id", "sites")
+    assert counts == [(one, 1 + len(in_reach.get(one, ()))) for one in places]
+
+
+def test_the_nearest_neighbour_is_exact(points, in_reach):
+    nearest = rows_of(proximity.nearest_within(points, points, RADIUS_KM), "id", "site")
+    ranked = {one: min((round(km * 1e6), other) for other, km in near.items()) for one, near in in_reach.items()}
+    assert nearest == [(one, other) for one, (_, other) in sorted(ranked.items())]
+
+
+def test_few_links_give_the_same_groups_as_all(places, points, in_reach):
+    links = rows_of(proximity.links_within(points, points, RADIUS_KM))
+    every_link = [(one, other) for one, near in in_reach.items() for other in near]
+    assert connected(places, links) == connected(places, every_link)
+    assert len(links) < len(every_link) / 2
