@@ -51,8 +51,8 @@ def lookup(
     A dimension within the broadcast threshold needs no help. Otherwise the facts of each hot value of
     the first key are salted across as many partitions as they would fill, and its dimension rows are
     repeated for every salt. Facts with a null key match nothing and are spread over all partitions.
-    The salt comes from a row's content, so a task that is run again sends it the same way. Exact copies
-    thus share a salt; adaptive execution splits their partition by size.
+    The salt comes from a row's content and its input partition. That parts even exact copies, and unlike
+    a random salt it sends each row the same way when a lost task is run again.
 
     `how` is an inner join or one of the left joins. `hot_in` is a cheaper frame in which to look for
     the hot values, if the facts are costly to compute.
@@ -66,6 +66,7 @@ def lookup(
     if hot := hot_keys(keys[0], facts if hot_in is None else hot_in):
         by_key = F.create_map(*(F.lit(part) for pair in hot.items() for part in pair))
         salts = F.when(key.isin(list(hot)), by_key[key]).otherwise(1)
-    salt = F.pmod(F.hash(*facts.columns), F.when(key.isNull(), shuffle_partitions(facts.sparkSession)).otherwise(salts))
+    spread = F.when(key.isNull(), shuffle_partitions(facts.sparkSession)).otherwise(salts)
+    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), spread)
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return facts.withColumn("_salt", salt).join(repeated, [*keys, "_salt"], how).drop("_salt")

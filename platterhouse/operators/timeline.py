@@ -84,8 +84,9 @@ def asof_join(
     # Many rows of a hot key may share one instant, which no slicing in time can split. So each
     # instant is matched once, and a salted join hands out the matches.
     is_hot = F.col(key).isin(list(hot))
-    probes, instant = left.where(is_hot).withColumn("_minute", minute_number(left_time)), ["_minute", key, left_time]
-    matches = materialize(match(probes.select(instant).distinct(), right.where(is_hot), hot))
+    probes = materialize(left.where(is_hot).withColumn("_minute", minute_number(left_time)))
+    instant = ["_minute", key, left_time]
+    matches = materialize(match(probes.select(instant).distinct(), materialize(right.where(is_hot)), hot))
     hot_rows = lookup(probes, matches, instant).drop("_minute")
     return match(left.where(~is_hot), right.where(~is_hot), ()).unionByName(hot_rows)
 

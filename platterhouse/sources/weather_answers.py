@@ -14,26 +14,32 @@ from platterhouse.sources.schemas import SCHEMAS, WEATHER_MEASURES
 USABLE = "ok"
 
 # Spark ignores whatever follows the first JSON value. In an envelope, `complete` is only reached if
-# the payload was exactly one value. The lists are read as variants, which keep 12 apart from "12".
+# the payload was exactly one value.
 _ENVELOPE = """concat('{"answer":', payload, ',"complete":true}')"""
-_LISTS = ", ".join(f"{name}: variant" for name in ("time", *WEATHER_MEASURES))
-_ENVELOPE_SCHEMA = f"answer struct<hourly: struct<{_LISTS}>>, complete boolean"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
 # In the JSON text of a list, past its opening bracket: the start of a text, true, false, an object or a list.
 _NO_NUMBER = r'.["tf{\[]'
 
 
 def parse_answers(responses: DataFrame) -> DataFrame:
-    """The responses with their `outcome`, and the arrays `ts` and one per measure."""
-    parsed = responses.withColumn("_json", F.from_json(F.expr(_ENVELOPE), _ENVELOPE_SCHEMA, _STRICT_JSON))
-    hourly = "_json.answer.hourly"
-    lists = {name: F.expr(f"try_cast({hourly}.{name} AS array<double>)") for name in WEATHER_MEASURES}
-    parsed = parsed.withColumns({"ts": parse_minutes(f"try_cast({hourly}.time AS array<string>)"), **lists})
+    """The responses with their `outcome`, and the arrays `ts` and one per measure.
+
+    The few payloads that do not fit the expected types are read a second time, as variants. That is
+    several times slower, but tells broken JSON from a bad value, and shows where in its list that value is.
+    """
+    typed, untyped = _envelope_schema("array<string>", "array<double>"), _envelope_schema("variant", "variant")
+    lists = {name: F.col(f"_json.answer.hourly.{name}") for name in WEATHER_MEASURES}
+    parsed = (
+        responses.withColumn("_json", F.from_json(F.expr(_ENVELOPE), typed, _JSON_OPTIONS))
+        .withColumn("_misfit", F.from_json("_json.misfit", untyped, _JSON_OPTIONS))
+        .withColumn("_json", F.expr(f"IF(_json.misfit IS NULL, _json, try_cast(_misfit AS {typed}))"))
+        .withColumns({"ts": parse_minutes("_json.answer.hourly.time"), **lists})
+    )
 
     too_short = " OR ".join(f"coalesce(array_size({name}), 0) < array_size(ts)" for name in WEATHER_MEASURES)
     not_numeric = " OR ".join(
-        f"substring_index(to_json({hourly}.{name}), ',', array_size(ts)) RLIKE r'{_NO_NUMBER}'"
+        f"substring_index(to_json(_misfit.answer.hourly.{name}), ',', array_size(ts)) RLIKE r'{_NO_NUMBER}'"
         for name in WEATHER_MEASURES
     )
     outcome = f"""
@@ -46,7 +52,7 @@ def parse_answers(responses: DataFrame) -> DataFrame:
             WHEN exists(ts, time -> time IS NULL) OR {not_numeric} THEN 'bad_value'
             ELSE '{USABLE}'
         END"""
-    return with_column_once(parsed, "outcome", F.expr(outcome)).drop("_json")
+    return with_column_once(parsed, "outcome", F.expr(outcome)).drop("_json", "_misfit")
 
 
 def hourly_readings(answers: DataFrame) -> DataFrame:
@@ -64,3 +70,8 @@ def unusable_answers(answers: DataFrame) -> DataFrame:
 def without_used_payloads(answers: DataFrame) -> DataFrame:
     """Parsed answers that keep their bulky text only if they are unusable, for storing."""
     return answers.withColumn("payload", F.expr(f"IF(outcome = '{USABLE}', NULL, payload)"))
+
+
+def _envelope_schema(times: str, measures: str) -> str:
+    lists = ", ".join([f"time: {times}", *(f"{name}: {measures}" for name in WEATHER_MEASURES)])
+    return f"struct<answer: struct<hourly: struct<{lists}>>, complete: boolean, misfit: string>"

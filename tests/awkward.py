@@ -44,7 +44,7 @@ def tables(seed=1):
         "rank_snapshots": draw.rows(1200, draw.listing, draw.day, draw.time, [True, False], [-1, 0, 1, 2, 3, 8, 9999]),
         "ratings_agg": draw.rows(500, draw.day, draw.listing, range(-1, 6), MEAN_RATINGS),
         "weather": [draw.reading() for _ in range(900)],
-        "weather_responses": [draw.response() for _ in range(90)],
+        "weather_responses": [draw.response() for _ in range(200)],
     }
     return {**rows, "csv_lines": _csv_lines(draw, rows)}
 
@@ -100,6 +100,9 @@ class _Draws(random.Random):
             {"wind_speed_10m": None},
             {"temperature_2m": [1, "2", 3, 4]},
             {"temperature_2m": [1, 2, True, 4]},
+            {"temperature_2m": ["NaN", {"a": [2]}, [3], 4]},
+            {"temperature_2m": [1, 2, 3, 4, "past the last time"]},
+            {"temperature_2m": [1, "", 3, 4], "wind_speed_10m": [1]},
         ]
         payload = json.dumps({"elevation": 3, "hourly": hourly | self.choice([*faults, *[{}] * 14])})
         spoiled = [payload[:-9], f"{payload} x", f"[{payload}]", payload.replace("hourly", "Hourly")]
