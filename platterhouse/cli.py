@@ -37,9 +37,9 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Ask the weather service for the hours that the weather table lacks, and store its answers."""
+    """Ask the weather service for the days that the weather table lacks, and store its answers in a new folder."""
     answers = fetch_answers(retry_requests(RawTables(spark, options.data)), options.service)
-    answers.write.mode("append").parquet(RawTables(spark, options.weather).path("weather_responses"))
+    answers.write.parquet(RawTables(spark, options.weather).path("weather_responses"))
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:

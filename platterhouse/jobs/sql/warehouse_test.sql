@@ -1,4 +1,4 @@
 SELECT target, count(*) AS checks_run, count(*) FILTER (failures > 0) AS checks_failed,
     sum(failures)::BIGINT AS failures, checks_failed = 0 AS passed
-FROM (SELECT * FROM source_checks UNION ALL SELECT * FROM staging_checks UNION ALL SELECT * FROM report_checks)
+FROM all_checks
 GROUP BY target

@@ -28,17 +28,17 @@ def merge_outlets(dimension: Table, delivered: DataFrame) -> DataFrame:
             WHEN created_at > stored_at OR (stored_at IS NULL AND created_at IS NOT NULL) THEN 'update'
             ELSE 'stale'
         END"""
-    judged = materialize(delivered.join(stored, "outlet_id", "left").withColumn("action", F.expr(action)))
-    changes = judged.where("action != 'stale'").select(delivered.columns)
+    compared = materialize(delivered.join(stored, "outlet_id", "left").withColumn("action", F.expr(action)))
+    changes = compared.where("action != 'stale'").select(delivered.columns)
     dimension.replace_keys(changes.select("outlet_id"), changes)
-    return judged.select("outlet_id", "action")
+    return compared.select("outlet_id", "action")
 
 
 def outlet_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge the delivered outlet lines into `dimensions/outlets`, and return it with the `action` for each row.
 
     The dimension starts as the staged outlets. Lines that cannot be parsed or staged are stored as
-    `quarantine/outlet_lines`.
+    `quarantine/unmerged_outlets`.
     """
     raw, warehouse = RawTables(spark, data_dir), Warehouse.at(spark, warehouse_dir)
     dimension = warehouse.table("dimensions", "outlets")
@@ -48,7 +48,7 @@ def outlet_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     run_concurrently(
         spark,
         lambda: dimension.start_with(stage_outlets(raw["outlets"])),
-        lambda: warehouse.table("quarantine", "outlet_lines").replace(unusable),
+        lambda: warehouse.table("quarantine", "unmerged_outlets").replace(unusable),
     )
     actions = merge_outlets(dimension, stage_outlets(records.where("problem IS NULL")))
     return dimension.read().drop(LOADED_AT).join(actions, "outlet_id", "left").fillna({"action": "untouched"})

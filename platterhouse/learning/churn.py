@@ -20,8 +20,8 @@ from platterhouse.storage.scratch import materialize
 
 WEEKS_AHEAD = 2
 
-# The last day whose week can still be judged within the reporting period.
-LAST_JUDGED_CUTOFF = CLOSING_DAY - timedelta(weeks=WEEKS_AHEAD)
+# The last cutoff whose outcome is known within the reporting period.
+LAST_TESTABLE_CUTOFF = CLOSING_DAY - timedelta(weeks=WEEKS_AHEAD)
 
 # The last days of a week, which show a fading listing first.
 CLOSING_DAYS = 3
@@ -42,7 +42,7 @@ FEATURES = {
 
 
 def listing_churn_risk(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: date = LAST_JUDGED_CUTOFF
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: date = LAST_TESTABLE_CUTOFF
 ) -> DataFrame:
     """For each listing with orders in the week up to `cutoff`, the risk that it has none in the week after next.
 

@@ -94,11 +94,11 @@ def _merged(sites: DataFrame) -> DataFrame:
     return _placed(sites).groupBy(*_PLACE).agg(F.min("id").alias("site"), F.count("*").alias("weight"))
 
 
-def _search(probes: DataFrame, sites: DataFrame, reach: float, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _search(probes: DataFrame, sites: DataFrame, reach: float, triage: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Pair each probe with the single sites and the whole boxes that it finds within `reach`.
 
     A pair has the smallest `site` id and the total `weight` of what was found, its least distance
-    `near`, and `outer_site`, the smallest id in the first box on the way there. `judge` gets the pairs
+    `near`, and `outer_site`, the smallest id in the first box on the way there. `triage` gets the pairs
     of probes and boxes in reach, may drop some, and marks as `whole` those that need no visit.
     """
     crowd = int(sites.sparkSession.conf.get(CROWD_SETTING, str(DEFAULT_CROWD)))
@@ -114,7 +114,7 @@ def _search(probes: DataFrame, sites: DataFrame, reach: float, judge: Callable[[
         found.append(_meet_sites(visits, lookup(sites, crowded, ["cube"], "left_anti"), reach))
         edge /= 4
         inner = materialize(lookup(sites, crowded, ["cube"], "left_semi").withColumn("box", F.expr(cube(edge))))
-        boxes = materialize(judge(_meet_boxes(visits, inner, reach)))
+        boxes = materialize(triage(_meet_boxes(visits, inner, reach)))
         found.append(boxes.where("whole"))
         visits = boxes.where("NOT whole").selectExpr(*_PROBE, "box AS cube", "outer_site")
         sites = inner.drop("cube").withColumnRenamed("box", "cube")

@@ -174,20 +174,23 @@ class Models:
         return stack(frame.toDF("report_date") for frame in days).distinct()
 
     def listing_profiles(self, *subjects: str) -> DataFrame:
-        """The listings, with the report's columns of the subjects 'owner' and 'platform' if they are named."""
+        """The listings, with the report's columns of the subjects 'platform', 'outlet' and 'owner' if named."""
         rows = self.stg_listing.select("listing_id", "outlet_id", "platform_id", "created_at")
         if "platform" in subjects:
             rows = report.with_platform(rows, self.stg_platform)
-        return report.with_owner(rows, self.stg_outlet, self.stg_org) if "owner" in subjects else rows
+        if "outlet" in subjects or "owner" in subjects:
+            rows = report.with_outlet(rows, self.stg_outlet)
+        return report.with_owner(rows, self.stg_org) if "owner" in subjects else rows
 
     def report(self, *subjects: str) -> DataFrame:
         """The rows of the daily report with the columns of only some subjects; without any, its bare grid.
 
-        The subjects are 'owner', 'platform', 'weather', 'orders', 'ratings' and 'rank'; 'recount' is
-        'orders' without the reported count. Their daily summaries are computed and stored by this call,
-        since they give both the report's days and its figures, and no raw table should be read twice.
+        The subjects are 'owner', 'platform', 'weather', 'orders', 'ratings' and 'rank'; 'outlet' is 'owner'
+        without the organisation, and 'recount' is 'orders' without the reported count. Their daily summaries
+        are computed and stored by this call, since they give both the report's days and its figures, and no
+        raw table should be read twice.
         """
-        if unknown := set(subjects) - {"owner", "platform", "weather", *_LISTING_SUBJECTS}:
+        if unknown := set(subjects) - {"owner", "outlet", "platform", "weather", *_LISTING_SUBJECTS}:
             raise ValueError(f"Unknown report subjects: {sorted(unknown)}")
         joins = dict(_LISTING_SUBJECTS[subject] for subject in subjects if subject in _LISTING_SUBJECTS)
         self.store(*joins, *(["int_daily_weather"] if "weather" in subjects else []))

@@ -67,13 +67,18 @@ def active(rows: DataFrame) -> DataFrame:
     return rows.where("report_date >= date(created_at)").drop("created_at")
 
 
-def with_owner(listings: DataFrame, outlets: DataFrame, orgs: DataFrame) -> DataFrame:
-    """Add the outlet and, through it, the organisation. `org_id` is null unless the organisation is known."""
+def with_outlet(listings: DataFrame, outlets: DataFrame) -> DataFrame:
+    """Add the outlet's name and place, and the id that it gives for its owner, `owner_id`."""
     places = outlets.selectExpr(
-        "outlet_id", "org_id AS _owner", "outlet_name", "latitude AS outlet_latitude", "longitude AS outlet_longitude"
+        "outlet_id", "org_id AS owner_id", "outlet_name", "latitude AS outlet_latitude", "longitude AS outlet_longitude"
     )
-    owners = orgs.selectExpr("org_id AS _owner", "org_id", "org_name")
-    return lookup(lookup(listings, places, ["outlet_id"]), owners, ["_owner"], hot_in=places).drop("_owner")
+    return lookup(listings, places, ["outlet_id"])
+
+
+def with_owner(listings: DataFrame, orgs: DataFrame) -> DataFrame:
+    """Exchange `owner_id` for the organisation. `org_id` is null unless the organisation is known."""
+    owners = orgs.selectExpr("org_id AS owner_id", "org_id", "org_name")
+    return lookup(listings, owners, ["owner_id"]).drop("owner_id")
 
 
 def with_platform(rows: DataFrame, platforms: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,9 @@ from platterhouse.periods import CLOSING_DAY
 from platterhouse.plans.models import Models
 from platterhouse.plans.staging import with_parsed_times
 from platterhouse.quality import checks, declared, suite
+from platterhouse.session import map_concurrently
 from platterhouse.sources.raw import RawTables
+from platterhouse.storage.scratch import materialize
 
 # Per raw table: the column that says whom a row is about, and the inclusive bounds of its measures.
 RAW_BOUNDS = {
@@ -61,6 +64,12 @@ def report_checks(spark: SparkSession, data_dir: str, as_of: date = CLOSING_DAY)
     return suite.count_failures(models, declared.report_checks(as_of))
 
 
+def all_checks(spark: SparkSession, data_dir: str, as_of: date = CLOSING_DAY) -> DataFrame:
+    """The failures of every declared check, without storing any failing rows."""
+    layers = (source_checks, staging_checks, partial(report_checks, as_of=as_of))
+    return stack(map_concurrently(spark, lambda count: materialize(count(spark, data_dir)), layers))
+
+
 def orders_without_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw orders that lack a required id, once per id that they lack."""
     return checks.not_null(RawTables(spark, data_dir)["listing_orders"], "order_id", "listing_id")
@@ -130,7 +139,7 @@ def future_dates(spark: SparkSession, data_dir: str, as_of: date = CLOSING_DAY)
 
 def unlocated_outlets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outlets that appear in the daily report without valid coordinates."""
-    return checks.valid_coordinates(Models.read(spark, data_dir).report("owner"))
+    return checks.valid_coordinates(Models.read(spark, data_dir).report("outlet"))
 
 
 def time_text_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -169,5 +169,5 @@ def _typed(records: DataFrame, feed: Feed, texts: list[str], miscounted: str) ->
         if field.dataType != TEXT:
             problem = "bad_boolean" if field.dataType == BOOLEAN else "bad_number"
             problems.append(f"WHEN {field.name} IS NULL AND {text} != '' THEN '{problem}'")
-    judged = with_column_once(records.withColumns(values), "problem", F.expr(f"CASE {' '.join(problems)} END"))
-    return judged.withColumns({name: F.expr(f"IF(problem IS NULL, {name}, NULL)") for name in values})
+    checked = with_column_once(records.withColumns(values), "problem", F.expr(f"CASE {' '.join(problems)} END"))
+    return checked.withColumns({name: F.expr(f"IF(problem IS NULL, {name}, NULL)") for name in values})

@@ -38,11 +38,9 @@ class RawTables:
         """The same tables, except that the named ones are the given DataFrames."""
         return RawTables(self.spark, self.folder, {**self._frames, **frames})
 
-    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream in which every new file delivers its rows."""
+    def stream(self, table: str, files_per_batch: int) -> DataFrame:
+        """The table as a stream in which every new file delivers its rows, however old its modification time."""
         schema = SCHEMAS[table]
-        reader = self.spark.readStream.schema(schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
         # Given as a pattern, the path may name a single file as well as a folder.
         return reader.parquet(f"{self.folder}/{{{table}}}.parquet").selectExpr(*schema.names)

@@ -49,17 +49,18 @@ class Table:
         self._publish()
         return self._schema() is not None
 
-    def read(self, partitions: Collection | None = None) -> DataFrame:
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or only those of the given partitions. Finishes a rewrite that was interrupted."""
         self._publish()
         rows = self._scan()
         return rows if partitions is None else rows.where(F.col(self.partition_by).isin(list(partitions)))
 
-    def partitions_of(self, rows: DataFrame) -> set | None:
-        """The partitions into which `rows` would fall; None for a table that has none."""
+    def partitions_of(self, rows: DataFrame) -> set[str] | None:
+        """The names of the partitions into which `rows` would fall; None for a table that has none."""
         if self.partition_by is None:
             return None
-        return {row[0] for row in rows.select(self.partition_by).distinct().collect()}
+        names = rows.select(self.partition_by).distinct().selectExpr(f"string({self.partition_by})")
+        return {name for (name,) in names.collect()}
 
     def replace(self, rows: DataFrame) -> Table:
         """Make `rows` the whole content. They must not be derived from this table."""
@@ -87,7 +88,7 @@ class Table:
             self._note_schema(rows.withColumn(self.partition_by, F.lit(value)))
         self._refresh_catalog()
 
-    def rewrite(self, partitions: Collection | None, change: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(self, partitions: Collection[str] | None, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the given partitions, or the whole table, by `change` applied to their rows.
 
         The new rows are first staged beside the table, and only then copied in. If the job stops
@@ -96,7 +97,7 @@ class Table:
         if partitions is not None and not partitions:
             return
         self._staged._overwrite(change(self.read(partitions)))
-        listed = None if partitions is None else sorted(map(str, partitions))
+        listed = None if partitions is None else sorted(partitions)
         files.write_note(self.spark, self._pending_note, json.dumps({"partitions": listed}))
         self._publish()
 
@@ -134,7 +135,7 @@ class Table:
             self._overwrite(rows)
         else:
             self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-            for emptied in set(partitions) - set(map(str, self.partitions_of(rows))):
+            for emptied in set(partitions) - self.partitions_of(rows):
                 self._overwrite_partition(emptied, rows.drop(self.partition_by).where("false"))
             self._refresh_catalog()
         self._withdraw_staged()

@@ -123,7 +123,9 @@ class _Runs(LedgerView):
         def reaching_touched(runs: DataFrame) -> DataFrame:
             return materialize(with_keys(by_covered_day(runs), touched).drop("covered").distinct())
 
-        stale = reaching_touched(self.result.read())
+        # Parquet's statistics let the scan skip the days whose runs all ended earlier.
+        earliest = arrived.selectExpr("string(min(day) - 1)").first()[0]
+        stale = reaching_touched(self.result.read().where(F.col("ended_at") >= F.lit(earliest).cast("timestamp_ntz")))
         needed = materialize(touched.union(by_covered_day(stale).select(touched.columns)).distinct())
         fresh = reaching_touched(self.computed_from(needed.toDF(*self.key)))
         self.result.replace_keys(stale.union(fresh).select("listing_id", "started_at", "day"), fresh)

@@ -28,6 +28,7 @@ def located_outlets(outlets: DataFrame) -> DataFrame:
 
 
 def with_request_settings(requests: DataFrame) -> DataFrame:
+    """Add the `REQUEST_SETTINGS` as columns."""
     return requests.withColumns({name: F.lit(value) for name, value in REQUEST_SETTINGS.items()})
 
 
@@ -37,8 +38,13 @@ def data_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.selectExpr("string(min_date) AS min_date", "string(max_date) AS max_date")
 
 
+def outlets_geocoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outlet rows for which weather can be requested."""
+    return located_outlets(RawTables(spark, data_dir)["outlets"])
+
+
 def weather_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One request per raw outlet row with coordinates, over the whole business date range."""
     period = data_date_range(spark, data_dir).selectExpr("struct(min_date AS start_date, max_date AS end_date)")
-    outlets = located_outlets(RawTables(spark, data_dir)["outlets"])
+    outlets = outlets_geocoded(spark, data_dir)
     return with_request_settings(outlets.withColumn("period", period.scalar()).select(*outlets.columns, "period.*"))

@@ -1,5 +1,4 @@
-SELECT id AS outlet_id, latitude, longitude,
+SELECT *,
     (SELECT min_date FROM data_date_range) AS start_date, (SELECT max_date FROM data_date_range) AS end_date,
     'temperature_2m,relative_humidity_2m,wind_speed_10m' AS hourly, 'UTC' AS timezone
-FROM outlets
-WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+FROM outlets_geocoded

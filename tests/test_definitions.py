@@ -55,6 +55,7 @@ QUERIES = [
     groups.outlet_trade_areas,
     groups.outlet_duplicate_groups,
     planning.data_date_range,
+    planning.outlets_geocoded,
     planning.weather_request_plan,
     readings.weather_flatten,
     readings.weather_response_audit,
@@ -64,6 +65,7 @@ QUERIES = [
     findings.source_checks,
     findings.staging_checks,
     findings.report_checks,
+    findings.all_checks,
     findings.orders_without_ids,
     findings.repeated_ids,
     findings.missing_parents,
