@@ -12,6 +12,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import SparkSession
 
 from platterhouse.jobs import backfill, build, check, load, merge, refresh
+from platterhouse.plans.models import Models
 from platterhouse.session import start_session
 from platterhouse.sources.raw import RawTables
 from platterhouse.storage.tables import Warehouse
@@ -21,6 +22,9 @@ from platterhouse.weather.service import fetch_answers
 
 SHOWN_ROWS = 100
 
+# How the value of a query's parameter is read, by the type of its default.
+_READERS = {int: int, float: float, date: date.fromisoformat, bool: lambda text: text.lower() == "true"}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status, which is 1 if a data check failed."""
@@ -54,9 +58,11 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Run the declared data checks."""
-    check.warehouse_test(spark, options.data, options.warehouse, options.as_of).show(SHOWN_ROWS, truncate=False)
-    return _exit_status(Warehouse.at(spark, options.warehouse))
+    """Run the declared data checks, on the stored models where the warehouse has them."""
+    warehouse = Warehouse.at(spark, options.warehouse)
+    models = build.use_built(Models.read(spark, options.data), warehouse)
+    check.run_checks(models, warehouse, options.as_of).where("failures > 0").show(SHOWN_ROWS, truncate=False)
+    return _exit_status(warehouse)
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -80,8 +86,14 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     module, _, function = options.name.rpartition(".")
     query = getattr(importlib.import_module(f"platterhouse.{module}"), function)
     offered = {"warehouse_dir": options.warehouse, "as_of": options.as_of, "pace": Pace(interval=options.every)}
-    taken = {name: value for name, value in offered.items() if name in inspect.signature(query).parameters}
-    result = query(spark, options.data, **taken)
+    parameters = inspect.signature(query).parameters
+    arguments = {name: value for name, value in offered.items() if name in parameters}
+    for name, _, text in (assignment.partition("=") for assignment in options.set):
+        read = _READERS.get(type(parameters[name].default)) if name in parameters else None
+        if read is None:
+            raise SystemExit(f"{options.name} has no parameter {name} to set")
+        arguments[name] = read(text)
+    result = query(spark, options.data, **arguments)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -107,6 +119,7 @@ def _parser() -> argparse.ArgumentParser:
         "--run-id": {"required": True, "help": "name of the run; repeat it to resume"},
         "--since": {"required": True, "type": datetime.fromisoformat, "help": "UTC time of the first unseen row"},
         "--every": {"help": "keep a stream running at this interval, such as '5 minutes'"},
+        "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter of the query"},
         "--output": {"help": "new Parquet folder for the result"},
     }
     commands: dict[Callable, tuple[str, ...]] = {
@@ -117,7 +130,7 @@ def _parser() -> argparse.ArgumentParser:
         _check: ("--data", "--as-of"),
         _refresh: ("--exports", "--weather", "--run-id", "--multiline", "--strict", "--as-of"),
         _merge: ("--data", "--since"),
-        _query: ("name", "--data", "--as-of", "--every", "--output"),
+        _query: ("name", "--data", "--as-of", "--every", "--set", "--output"),
     }
     parser = argparse.ArgumentParser("platterhouse", description=__doc__)
     parser.add_argument("--master", help="Spark master (default: that of spark-submit)")

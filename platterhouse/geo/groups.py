@@ -44,17 +44,18 @@ def outlet_duplicate_groups(spark: SparkSession, data_dir: str, radius_km: float
 
 
 def _with_spellings_nearby(outlets: DataFrame, radius_km: float) -> DataFrame:
-    """Each outlet once per `layer`: its own name and every close spelling of it in the surrounding cubes.
+    """Each outlet once per `layer`: its own name and the close spellings of it in the surrounding cubes.
 
-    Only different names are compared, so the many outlets of one chain count as one.
+    Of two spellings, the shorter looks for the longer. Only different names are compared, so the many
+    outlets of one chain count as one.
     """
     edge = 2.001 * radius_km
     placed = outlets.withColumns({**position("latitude", "longitude"), "layer": F.lit(0)})
     names = placed.selectExpr(f"{cube(edge)} AS block", "text").distinct()
     visits = placed.withColumn("block", F.explode(cubes_around(edge)))
-    spellings = materialize(close_spellings(visits.select("block", "text").distinct(), names))
-    matched = lookup(visits, spellings, ["block", "text"], "inner")
-    return matched.selectExpr("id", "latitude", "longitude", "match AS layer").distinct()
+    spellings = close_spellings(names, visits.select("block", "text").distinct()).toDF("block", "longer", "text")
+    matched = lookup(visits, materialize(spellings), ["block", "text"], "inner")
+    return matched.selectExpr("id", "latitude", "longitude", "longer AS layer").distinct()
 
 
 def _with_group_totals(outlets: DataFrame, links: DataFrame, *totals: Column) -> DataFrame:

@@ -74,10 +74,11 @@ def describe_models(models: Models) -> DataFrame:
 
 
 def use_built(models: Models, warehouse: Warehouse) -> Models:
-    """Let the tables that `build` stored stand for their models."""
-    for model in DAILY_MODELS:
-        models.use(model, warehouse.table("intermediate", model).read())
-    models.use("daily_reporting", report_table(warehouse).read().drop(LOADED_AT))
+    """Let the stored tables, as far as the warehouse has them, stand for their models."""
+    tables = {model: warehouse.table("intermediate", model) for model in DAILY_MODELS}
+    for model, table in {**tables, "daily_reporting": report_table(warehouse)}.items():
+        if table.exists():
+            models.use(model, table.read().drop(LOADED_AT))
     return models
 
 

@@ -113,7 +113,7 @@ def _affected_days(models: Models, late: Models) -> DayFilter:
         followed.join(late_ratings, ["listing_id", "dt"], "left_semi").selectExpr("next AS day"),
         late.candidates("stg_listing").selectExpr("date(ts) AS created"),
     ]
-    days, first_creation = stack(touched).selectExpr("collect_set(day)", "min(created)").first()
+    days, first_creation = stack(touched).selectExpr("collect_set(string(day))", "string(min(created))").first()
     return lambda name: F.col(name).isin(days) | (F.col(name) >= F.lit(first_creation)).eqNullSafe(True)
 
 

@@ -6,10 +6,13 @@ a signature are compared. More pieces mean more signatures but fewer chance matc
 grows with the size of the block.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platterhouse.operators.skew import lookup
+from platterhouse.session import shuffle_partitions
 
 MAX_EDITS = 2
 MAX_PIECES = 16
@@ -24,16 +27,25 @@ def close_spellings(probes: DataFrame, texts: DataFrame) -> DataFrame:
     Both frames hold distinct pairs of a `block` and a `text`. An edit inserts, deletes or replaces one
     code point.
     """
-    pieces = f"int(least(greatest(ceil(cbrt(count(*)) / 2), 2), {MAX_PIECES})) AS pieces"
+    pieces = f"int(least(greatest(ceil(sqrt(count(*)) / 5), 2), {MAX_PIECES})) AS pieces"
     blocks = texts.groupBy("block").agg(F.expr(pieces))
-    indexed = _signed(lookup(texts, blocks, ["block"], "inner"), [(0, 0)]).withColumnRenamed("text", "match")
-    asked = _signed(lookup(probes, blocks, ["block"], "inner"), _ALIGNMENTS)
+
+    def with_pieces(rows: DataFrame) -> DataFrame:
+        # Each text becomes many signatures, so the texts are spread wider than their own size calls for.
+        sized = lookup(rows, blocks, ["block"], "inner")
+        return sized.repartition(shuffle_partitions(rows.sparkSession), "text", "block", "pieces")
+
+    indexed = _signed(with_pieces(texts), [(0, 0)]).withColumnRenamed("text", "match")
+    asked = _signed(with_pieces(probes), _ALIGNMENTS)
     candidates = asked.join(indexed.hint("merge"), ["signature", "block"])
     return candidates.where(F.levenshtein("text", "match", MAX_EDITS) >= 0).select("block", "text", "match").distinct()
 
 
-def _signed(texts: DataFrame, alignments) -> DataFrame:
-    """The signatures that a match of each text would have, in each of the alignments."""
+def _signed(texts: DataFrame, alignments: Sequence[tuple[int, int]]) -> DataFrame:
+    """The signatures that a match of each text would have, in each of the alignments.
+
+    Two neighbouring pieces have no middle that could shift, so one alignment per extra length covers them.
+    """
 
     def cut(piece: str) -> str:
         return f"int(({piece}) * size div pieces)"
@@ -46,5 +58,6 @@ def _signed(texts: DataFrame, alignments) -> DataFrame:
         texts.selectExpr("*", f"inline(array({cases}))")
         .selectExpr("*", "length(text) - extra AS size", "explode(sequence(0, pieces - 2)) AS one")
         .selectExpr("*", "explode(sequence(one + 1, pieces - 1)) AS other")
+        .where("other > one + 1 OR shift = extra div 2")
         .selectExpr("block", "text", f"xxhash64(size, one, other, {head}, {middle}, {tail}) AS signature")
     )

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from platterhouse.operators.rows import stack
 from platterhouse.operators.skew import lookup
 from platterhouse.plans import daily, report, staging
-from platterhouse.session import map_concurrently, shuffle_partitions
+from platterhouse.session import map_concurrently, run_concurrently
 from platterhouse.sources.raw import RawTables
 from platterhouse.sources.schemas import SCHEMAS
 from platterhouse.storage.scratch import materialize
@@ -35,12 +37,24 @@ LAYERS = {
     "marts": {"daily_reporting": ("stg_listing", "stg_outlet", "stg_org", "stg_platform", *DAILY_MODELS)},
 }
 
-# The subjects of the report that are joined by listing and day: the model behind each, and its join.
-_LISTING_SUBJECTS = {
-    "orders": ("int_daily_orders", report.with_orders),
-    "recount": ("recounted_orders", report.with_orders),
-    "ratings": ("int_daily_ratings", report.with_ratings),
-    "rank": ("int_daily_rank", report.with_rank),
+# The staging models whose days are the days of the report.
+REPORT_FEEDS = ("stg_orders", "stg_orders_daily", "stg_ratings_agg", "stg_rank")
+
+
+class _Summary(NamedTuple):
+    """A `model` with one row per listing and `day` of its `feeds`, and the function that joins it to the report."""
+
+    model: str
+    day: str
+    feeds: tuple[str, ...]
+    join: Callable[[DataFrame, DataFrame], DataFrame]
+
+
+_SUMMARIES = {
+    "orders": _Summary("int_daily_orders", "order_date", ("stg_orders", "stg_orders_daily"), report.with_orders),
+    "recount": _Summary("recounted_orders", "order_date", ("stg_orders",), report.with_orders),
+    "ratings": _Summary("int_daily_ratings", "rating_date", ("stg_ratings_agg",), report.with_ratings),
+    "rank": _Summary("int_daily_rank", "rank_date", ("stg_rank",), report.with_rank),
 }
 
 
@@ -156,22 +170,17 @@ class Models:
         """Add columns of `stg_listing` to facts, of which one listing may hold any share. See `lookup`."""
         return lookup(facts, self.stg_listing.selectExpr("listing_id", *columns), ["listing_id"], how, hot_in)
 
-    def report_days(self) -> DataFrame:
-        """Each `report_date` on which any listing has an order, a reported count, a rating or a rank.
+    def dated_rows(self, feed: str) -> DataFrame:
+        """The `report_date` and `listing_id` of the rows of one of the `REPORT_FEEDS`, with repeats.
 
-        De-duplication never removes a day, so a feed's days come straight from its filtered raw rows,
-        unless a daily summary of it is stored already.
+        De-duplication never removes a listing day, so they come straight from the filtered raw rows.
         """
-        days = []
-        if "int_daily_orders" in self._stored:
-            days.append(self.int_daily_orders.select("order_date"))
-        else:
-            orders = self.recounted_orders if "recounted_orders" in self._stored else self.stg_orders
-            days += [orders.select("order_date"), self.candidates("stg_orders_daily").select("dt")]
-        for model, staged in (("int_daily_ratings", "stg_ratings_agg"), ("int_daily_rank", "stg_rank")):
-            day, _ = DAILY_MODELS[model]
-            days.append(self[model].select(day) if model in self._stored else self.candidates(staged).select("dt"))
-        return stack(frame.toDF("report_date") for frame in days).distinct()
+        rows, day = (self.stg_orders, "order_date") if feed == "stg_orders" else (self.candidates(feed), "dt")
+        return rows.selectExpr(f"{day} AS report_date", "listing_id")
+
+    def report_days(self, feeds: Iterable[str] = REPORT_FEEDS) -> DataFrame:
+        """Each `report_date` on which any listing has a row in one of the feeds."""
+        return stack(self.dated_rows(feed).select("report_date") for feed in feeds).distinct()
 
     def listing_profiles(self, *subjects: str) -> DataFrame:
         """The listings, with the report's columns of the subjects 'platform', 'outlet' and 'owner' if named."""
@@ -190,16 +199,24 @@ class Models:
         are computed and stored by this call, since they give both the report's days and its figures, and no
         raw table should be read twice.
         """
-        if unknown := set(subjects) - {"owner", "outlet", "platform", "weather", *_LISTING_SUBJECTS}:
+        if unknown := set(subjects) - {"owner", "outlet", "platform", "weather", *_SUMMARIES}:
             raise ValueError(f"Unknown report subjects: {sorted(unknown)}")
-        joins = dict(_LISTING_SUBJECTS[subject] for subject in subjects if subject in _LISTING_SUBJECTS)
-        self.store(*joins, *(["int_daily_weather"] if "weather" in subjects else []))
-
-        # Each listing becomes many rows, so the listings are spread wider than their own size calls for.
-        listings = self.listing_profiles(*subjects).repartition(shuffle_partitions(self.spark), "listing_id")
-        rows = report.listing_days(listings, self.report_days())
+        summaries = [_SUMMARIES[subject] for subject in subjects if subject in _SUMMARIES]
+        stored = [summary.model for summary in summaries] + (["int_daily_weather"] if "weather" in subjects else [])
+        if not stored:
+            return report.listing_days(self.listing_profiles(*subjects), self.report_days())
+
+        other_feeds = [feed for feed in REPORT_FEEDS if all(feed not in summary.feeds for summary in summaries)]
+        _, listings, days = run_concurrently(
+            self.spark,
+            lambda: self.store(*stored),
+            lambda: materialize(self.listing_profiles(*subjects)),
+            lambda: [materialize(self.report_days(other_feeds))] if other_feeds else [],
+        )
+        days += [self[summary.model].selectExpr(f"{summary.day} AS report_date") for summary in summaries]
+        rows = report.listing_days(listings, stack(days).distinct())
         if "weather" in subjects:
-            rows = report.with_weather(rows, self.int_daily_weather, self.raw["listings"])
-        for model, join in joins.items():
-            rows = join(rows, self[model])
+            rows = report.with_weather(rows, self.int_daily_weather, listings)
+        for summary in summaries:
+            rows = summary.join(rows, self[summary.model])
         return rows

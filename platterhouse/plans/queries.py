@@ -87,14 +87,11 @@ def date_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report days, with the number of listings that each feed covers, to reveal missing deliveries."""
     models = Models.read(spark, data_dir)
     feeds = {
-        "with_orders": models.stg_orders.withColumnRenamed("order_date", "dt"),
-        "with_reported_count": models.candidates("stg_orders_daily"),
-        "with_ratings": models.candidates("stg_ratings_agg"),
-        "with_rank": models.candidates("stg_rank"),
+        "with_orders": models.dated_rows("stg_orders"),
+        "with_reported_count": models.dated_rows("stg_orders_daily"),
+        "with_ratings": models.dated_rows("stg_ratings_agg"),
+        "with_rank": models.dated_rows("stg_rank"),
     }
-    covered = stack(
-        rows.select(F.col("dt").alias("report_date"), "listing_id", F.lit(number).alias("feed"))
-        for number, rows in enumerate(feeds.values())
-    )
+    covered = stack(rows.withColumn("feed", F.lit(number)) for number, rows in enumerate(feeds.values()))
     counts = [F.count_if(F.col("feed") == number).alias(name) for number, name in enumerate(feeds)]
     return covered.distinct().groupBy("report_date").agg(*counts)

@@ -45,3 +45,11 @@ def test_the_stages_also_run_one_by_one(folders, tmp_path):
     assert cli.main(["query", "weather.coverage.weather_gaps", folders["warehouse"], folders["output"]]) == 0
     assert sorted(pq.read_table(tmp_path / "output")["missing_hours"].to_pylist()) == [10, 13]
     assert cli.main(["check", folders["warehouse"], "--as-of=2024-02-29"]) == 1
+
+
+def test_parameters_of_a_query_can_be_set(folders, awkward_dir, tmp_path):
+    command = ["query", "analytics.ranks.rank_daily_movers", folders["warehouse"], f"--data={awkward_dir}"]
+    assert cli.main([*command, "--set=places=2", folders["output"]]) == 0
+    assert set(pq.read_table(tmp_path / "output")["place"].to_pylist()) == {1, 2}
+    with pytest.raises(SystemExit, match="no parameter radius_km"):
+        cli.main([*command, "--set=radius_km=2"])

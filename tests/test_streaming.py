@@ -1,6 +1,8 @@
 """Streams reach the batch result whatever the order of arrival, across restarts and a stop in mid-batch."""
 
+import os
 import random
+import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
@@ -9,6 +11,7 @@ import pytest
 from platterhouse.definitions import definition
 from platterhouse.storage.tables import Warehouse
 from platterhouse.streaming import alerts, feeds, orders
+from platterhouse.streaming.runner import Pace
 from tests import awkward
 from tests.support import add_file, assert_same, rows_of, run_sql, write_tables
 
@@ -78,9 +81,31 @@ def test_a_repeated_batch_quarantines_an_order_once(spark, tmp_path):
     assert warehouse.table("streams/orders_clean", "quarantine", "batch").read().count() == 1
 
 
+def test_a_running_stream_picks_up_new_files_however_old(spark, tmp_path):
+    def deliver(order_id):
+        add_file(tmp_path / "incoming", "listing_orders", [(order_id, 1, "9999-12-31", None)])
+        [file] = (tmp_path / "incoming").rglob("part-*")
+        os.utime(file, (0, 1e9 / order_id))
+        file.rename(tmp_path / "listing_orders.parquet" / f"{order_id}.parquet")
+
+    (tmp_path / "listing_orders.parquet").mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(orders.stream_orders_clean, spark, str(tmp_path), pace=Pace(interval="1 second"))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            for order_id in (1, 2):
+                deliver(order_id)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows_of(running.result(), "order_id") == [(1,), (2,)]
+
+
 def test_a_late_order_joins_two_runs_across_midnight(spark, tmp_path):
     def rushes_after(*times):
-        add_file(tmp_path, "listing_orders", [(int(time[-5:-3]), 1, time, "pending") for time in times])
+        add_file(tmp_path, "listing_orders", [(int(text[-5:-3]), 1, text, "pending") for text in times])
         return rows_of(alerts.stream_order_rushes(spark, str(tmp_path), str(tmp_path / "warehouse")))
 
     assert rushes_after("2024-03-01 23:39:00", "2024-03-01 23:40:00", "2024-03-02 00:10:00") == []
