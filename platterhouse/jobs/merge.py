@@ -7,8 +7,9 @@ days the stored figures are kept and only joined to the listing's new profile.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from datetime import datetime
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,29 +26,38 @@ from platterhouse.sources.schemas import MODEL_SOURCES
 from platterhouse.storage.scratch import materialize
 from platterhouse.storage.tables import Table, with_load_time
 
-# Given the name of a date column, the condition that it holds one of some days.
-DayFilter = Callable[[str], Column]
-
 _VALUES = f"struct({', '.join(name for name in REPORT_COLUMNS if name not in REPORT_KEY)})"
 
 # The snapshot table behind each id of a listing's profile.
 _SNAPSHOTS = {"listing_id": "listings", "outlet_id": "outlets", "org_id": "orgs", "platform_id": "platforms"}
 
 
+@dataclass(frozen=True)
+class _Days:
+    """The `listed` days and, if it is given, every day from `onwards`; all as day text."""
+
+    listed: list[str]
+    onwards: str | None
+
+    @property
+    def first(self) -> str:
+        return min([*self.listed, self.onwards or "9999-12-31"])
+
+    def hold(self, column: str) -> Column:
+        return F.col(column).isin(self.listed) | (F.col(column) >= F.lit(self.onwards)).eqNullSafe(True)
+
+
 def dated_from(table: str, cutoff: datetime) -> Column:
     """Whether a row of a raw table carries a readable time at or after `cutoff`. Platforms carry none."""
-    match table:
-        case "platforms":
-            return F.lit(False)
-        case "weather":
-            time = F.col("ts")
-        case "ratings_agg":
-            time = parse_day("dt").cast("timestamp_ntz")
-        case "listing_orders":
-            time = parse_time("placed_at")
-        case _:
-            time = parse_time("ts")
-    return F.coalesce(time >= F.expr(f"TIMESTAMP_NTZ '{cutoff}'"), F.lit(False))
+    start = F.expr(f"TIMESTAMP_NTZ '{cutoff}'")
+    if table == "platforms":
+        return F.lit(False)
+    if table == "weather":
+        return F.col("ts") >= start
+    text = {"listing_orders": "placed_at", "ratings_agg": "dt"}.get(table, "ts")
+    time = parse_day(text).cast("timestamp_ntz") if text == "dt" else parse_time(text)
+    # Comparing the text first spares parsing old rows, and reaches Parquet.
+    return (F.col(text) >= str(cutoff.date() - timedelta(days=1))) & F.coalesce(time >= start, F.lit(False))
 
 
 def rows_since(raw: RawTables, cutoff: datetime) -> dict[str, DataFrame]:
@@ -63,17 +73,17 @@ def merge_late_rows(table: Table, raw: RawTables, late_rows: Mapping[str, DataFr
     """
     late = Models(raw.replacing(**{name: late_rows.get(name, raw[name].where("false")) for name in MODEL_SOURCES}))
 
-    def redo_days() -> tuple[DayFilter, DataFrame]:
+    def redo_days() -> tuple[Column, DataFrame]:
         days = _affected_days(Models(raw), late)
-        return days, _report_on(days, Models(raw))
+        return days.hold("report_date"), _report_on(days, raw)
 
     (is_redone, redone), profiles = run_concurrently(
         raw.spark, redo_days, lambda: materialize(_affected_profiles(Models(raw), late))
     )
     stored = table.read()
-    kept = stored.where(~is_redone("report_date"))
+    kept = stored.where(~is_redone)
     figures = [name for name in REPORT_COLUMNS if name == "listing_id" or name not in profiles.columns]
-    before = stored.where(is_redone("report_date")).unionByName(kept.join(profiles, "listing_id", "left_semi"))
+    before = stored.where(is_redone).unionByName(kept.join(profiles, "listing_id", "left_semi"))
     after = redone.unionByName(report.active(kept.select(figures).join(profiles, "listing_id")))
 
     compared = before.selectExpr(*REPORT_KEY, f"{_VALUES} AS before").join(
@@ -102,7 +112,7 @@ def describe_merge(table: Table, changes: DataFrame, columns: Sequence[str]) ->
     return merged.selectExpr(*REPORT_KEY, "coalesce(action, 'same') AS action", *columns)
 
 
-def _affected_days(models: Models, late: Models) -> DayFilter:
+def _affected_days(models: Models, late: Models) -> _Days:
     """The days of late facts, the days whose rating change they alter, and the days on which a listing may be new."""
     late_ratings = late.candidates("stg_ratings_agg").select("listing_id", "dt").distinct()
     rated_days = models.candidates("stg_ratings_agg").select("listing_id", "dt").distinct()
@@ -113,8 +123,7 @@ def _affected_days(models: Models, late: Models) -> DayFilter:
         followed.join(late_ratings, ["listing_id", "dt"], "left_semi").selectExpr("next AS day"),
         late.candidates("stg_listing").selectExpr("date(ts) AS created"),
     ]
-    days, first_creation = stack(touched).selectExpr("collect_set(string(day))", "string(min(created))").first()
-    return lambda name: F.col(name).isin(days) | (F.col(name) >= F.lit(first_creation)).eqNullSafe(True)
+    return _Days(*stack(touched).selectExpr("collect_set(string(day))", "string(min(created))").first())
 
 
 def _affected_profiles(models: Models, late: Models) -> DataFrame:
@@ -124,12 +133,13 @@ def _affected_profiles(models: Models, late: Models) -> DataFrame:
     return stack(lookup(profiles, ids, [key], "left_semi") for key, ids in late_ids.items()).distinct()
 
 
-def _report_on(days: DayFilter, models: Models) -> DataFrame:
+def _report_on(days: _Days, raw: RawTables) -> DataFrame:
     """The report for some days only. Spark pushes that filter below the shuffles of the daily summaries."""
+    models = Models(raw.from_day(days.first))
 
     def restrict(model: str) -> None:
         day, _ = DAILY_MODELS[model]
-        models.use(model, materialize(models[model].where(days(day))))
+        models.use(model, materialize(models[model].where(days.hold(day))))
 
     map_concurrently(models.spark, restrict, DAILY_MODELS)
     return models.daily_reporting

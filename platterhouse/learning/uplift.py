@@ -8,6 +8,7 @@ The estimate is observational: if orders also improve rank on the same day, it o
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 import numpy as np
@@ -34,6 +35,9 @@ PLACEHOLDER_RANK = 9999
 # A listing's target is the rank that it already reaches on this share of its days.
 TARGET_SHARE = 0.25
 
+# Up to about this many orders a day, a busier listing tells more. Beyond it, other noise than chance prevails.
+SATURATING_ORDERS = 25
+
 
 def rank_uplift_estimate(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, through: date = CLOSING_DAY
@@ -41,13 +45,15 @@ def rank_uplift_estimate(
     """Per listing, the extra orders that its crawled days would have brought under two improvements.
 
     `extra_from_rank` assumes that no day's best rank had been worse than `target_rank`, and
-    `extra_from_uptime` that the listing had never been offline. The fitted `effects` are stored under
+    `extra_from_uptime` that the listing had never been offline. `standard_error` is the uncertainty that
+    their sum, `extra_orders`, inherits from the fitted `effects`, which are stored under
     `models/rank_uplift_estimate`.
     """
     listings = materialize(_per_listing(_crawled_days(Models.read(spark, data_dir), through)))
     effects = _pooled_effects(listings)
     SavedModel(spark, warehouse_dir, "rank_uplift_estimate").save_figures("effects", effects)
-    gains = listings.selectExpr(
+    errors = f"rank_shortfall * {effects['log_rank_error']}D, offline_share * {effects['offline_error']}D"
+    return listings.selectExpr(
         "listing_id",
         "observed_days",
         "actual_orders",
@@ -56,8 +62,9 @@ def rank_uplift_estimate(
         "offline_share",
         f"actual_orders * rank_shortfall * {max(0.0, -effects['log_rank'])}D AS extra_from_rank",
         f"actual_orders * offline_share * {max(0.0, -effects['offline'])}D AS extra_from_uptime",
+        "extra_from_rank + extra_from_uptime AS extra_orders",
+        f"actual_orders * hypot({errors}) AS standard_error",
     )
-    return gains.withColumn("extra_orders", F.expr("extra_from_rank + extra_from_uptime"))
 
 
 def _crawled_days(models: Models, through: date) -> DataFrame:
@@ -76,20 +83,20 @@ def _crawled_days(models: Models, through: date) -> DataFrame:
 
 
 def _per_listing(days: DataFrame) -> DataFrame:
-    """One row per listing, with its part of the normal equations, row after row, as `equations`.
+    """One row per listing, with its part of the normal `equations`: per cause, the factors and then the right side."""
+
+    def equation(cause: str) -> str:
+        weight = f"count(*) / (1 + avg(actual_orders) / {SATURATING_ORDERS})"
+        terms = [f"avg(actual_orders) * covar_pop({', '.join(sorted([cause, other]))})" for other in CAUSES]
+        terms.append(f"covar_pop({cause}, actual_orders)")
+        return f"array({', '.join(f'{weight} * {term}' for term in terms)})"
 
-    The noise of a count shrinks relative to its size, so a listing weighs as much as it has orders.
-    """
-    terms = []
-    for cause in CAUSES:
-        terms += [f"sum(actual_orders) * covar_pop({', '.join(sorted([cause, other]))})" for other in CAUSES]
-        terms.append(f"count(*) * covar_pop({cause}, actual_orders)")
     listings = days.groupBy("listing_id").agg(
         F.count("*").alias("observed_days"),
         F.sum("actual_orders").alias("actual_orders"),
         F.avg("offline").alias("offline_share"),
         F.sort_array(F.collect_list("min_daily_rank")).alias("ranks"),
-        F.expr(f"array({', '.join(terms)}) AS equations"),
+        F.expr(f"array({', '.join(map(equation, CAUSES))}) AS equations"),
     )
     ranked = listings.selectExpr(
         "*",
@@ -101,9 +108,24 @@ def _per_listing(days: DataFrame) -> DataFrame:
 
 
 def _pooled_effects(listings: DataFrame) -> dict[str, float]:
-    """The relative change in orders per unit of each cause; 0 for one that never varies."""
+    """The relative change in orders per unit of each cause, 0 for one that never varies, and its `<cause>_error`.
+
+    The standard errors come from how far whole listings miss their equations, since a listing's days are related.
+    """
     size = len(CAUSES)
-    sums = listings.selectExpr(*(f"coalesce(sum(equations[{place}]), 0)" for place in range(size * (size + 1))))
-    equations = np.reshape(sums.first(), (size, size + 1))
-    solution = np.linalg.lstsq(equations[:, :size], equations[:, size], rcond=1e-12)[0]
-    return {name: round(float(value), 6) for name, value in zip(CAUSES, solution, strict=True)}
+
+    def summed(entry: Callable[[int, int], str], columns: int) -> np.ndarray:
+        sums = (f"coalesce(sum({entry(row, column)}), 0)" for row in range(size) for column in range(columns))
+        return np.reshape(listings.selectExpr(*sums).first(), (size, columns))
+
+    equations = summed("equations[{}][{}]".format, size + 1)
+    inverse = np.linalg.pinv(equations[:, :size], rcond=1e-12)
+    effects = inverse @ equations[:, size]
+
+    def miss(row: int) -> str:
+        return " + ".join(f"equations[{row}][{column}] * {factor}D" for column, factor in enumerate([*effects, -1]))
+
+    scatter = summed(lambda row, column: f"({miss(row)}) * ({miss(column)})", size)
+    errors = np.sqrt(np.abs(np.diag(inverse @ scatter @ inverse)))
+    names = [*CAUSES, *(f"{cause}_error" for cause in CAUSES)]
+    return {name: round(float(value), 6) for name, value in zip(names, [*effects, *errors], strict=True)}

@@ -39,6 +39,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Share out rows that are about to multiply, and which Spark, going by their size, would give to few tasks."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    if fits_broadcast(rows):
+        partitions = min(partitions, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(partitions, F.xxhash64(*columns))
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
@@ -66,7 +74,7 @@ def lookup(
     if hot := hot_keys(keys[0], facts if hot_in is None else hot_in):
         by_key = F.create_map(*(F.lit(part) for pair in hot.items() for part in pair))
         salts = F.when(key.isin(list(hot)), by_key[key]).otherwise(1)
-    spread = F.when(key.isNull(), shuffle_partitions(facts.sparkSession)).otherwise(salts)
-    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), spread)
+    choices = F.when(key.isNull(), shuffle_partitions(facts.sparkSession)).otherwise(salts)
+    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), choices)
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return facts.withColumn("_salt", salt).join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platterhouse.operators.skew import lookup
-from platterhouse.session import shuffle_partitions
+from platterhouse.operators.skew import lookup, spread
+from platterhouse.storage.scratch import materialize
 
 MAX_EDITS = 2
 MAX_PIECES = 16
@@ -31,9 +31,7 @@ def close_spellings(probes: DataFrame, texts: DataFrame) -> DataFrame:
     blocks = texts.groupBy("block").agg(F.expr(pieces))
 
     def with_pieces(rows: DataFrame) -> DataFrame:
-        # Each text becomes many signatures, so the texts are spread wider than their own size calls for.
-        sized = lookup(rows, blocks, ["block"], "inner")
-        return sized.repartition(shuffle_partitions(rows.sparkSession), "text", "block", "pieces")
+        return spread(materialize(lookup(rows, blocks, ["block"], "inner")), "block", "text")
 
     indexed = _signed(with_pieces(texts), [(0, 0)]).withColumnRenamed("text", "match")
     asked = _signed(with_pieces(probes), _ALIGNMENTS)

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platterhouse.functions import measures
-from platterhouse.operators.skew import lookup
-from platterhouse.session import shuffle_partitions
+from platterhouse.operators.skew import lookup, spread
 
 REPORT_KEY = ("report_date", "listing_id")
 ORDER_COUNTS = ("aggregated_orders", "actual_orders", "completed_orders", "cancelled_orders")
@@ -56,12 +55,10 @@ REPORT_COLUMNS = (
 def listing_days(listings: DataFrame, days: DataFrame) -> DataFrame:
     """One row per listing and `report_date` of `days`, from the day of the listing's `created_at` on.
 
-    The days are bounded by the calendar, so they travel as a single array and no join is needed. Each
-    listing becomes many rows, so the listings are first spread wider than their own size calls for.
+    The days are bounded by the calendar, so they travel as a single array and no join is needed.
     """
-    spread = listings.repartition(shuffle_partitions(listings.sparkSession), "listing_id", "created_at")
     calendar = days.agg(F.sort_array(F.collect_set("report_date"))).scalar()
-    return active(spread.select(F.explode(calendar).alias("report_date"), "*"))
+    return active(spread(listings, "listing_id").select(F.explode(calendar).alias("report_date"), "*"))
 
 
 def active(rows: DataFrame) -> DataFrame:

@@ -134,7 +134,7 @@ def repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def future_dates(spark: SparkSession, data_dir: str, as_of: date = CLOSING_DAY) -> DataFrame:
     """The day and source of each row of the four daily models that is dated after `as_of`."""
-    return suite.no_future_dates(as_of).find(Models.read(spark, data_dir))
+    return suite.no_future_dates(as_of).find(Models(RawTables(spark, data_dir).from_day(as_of)))
 
 
 def unlocated_outlets(spark: SparkSession, data_dir: str) -> DataFrame:

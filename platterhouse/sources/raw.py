@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platterhouse.functions.times import EPOCH_DAY
 from platterhouse.operators.rows import small_frame
 from platterhouse.sources.schemas import SCHEMAS
 from platterhouse.storage import files
@@ -38,6 +40,21 @@ class RawTables:
         """The same tables, except that the named ones are the given DataFrames."""
         return RawTables(self.spark, self.folder, {**self._frames, **frames})
 
+    def from_day(self, day: date | str) -> RawTables:
+        """Tables that give the same models for `day` and later, but lack most earlier facts.
+
+        Comparing the texts is much cheaper than parsing them, and lets Parquet skip whole row groups. An
+        offset moves an order by less than a day, and ratings stay because their changes look back.
+        """
+        first = f"DATE '{day}'"
+        conditions = {
+            "listing_orders": f"placed_at >= string({first} - 1) OR {first} <= {EPOCH_DAY}",
+            "orders_daily": f"dt >= string({first})",
+            "rank_snapshots": f"dt >= string({first})",
+            "weather": f"ts >= cast({first} AS timestamp_ntz)",
+        }
+        return self.replacing(**{table: self[table].where(condition) for table, condition in conditions.items()})
+
     def stream(self, table: str, files_per_batch: int) -> DataFrame:
         """The table as a stream in which every new file delivers its rows, however old its modification time."""
         schema = SCHEMAS[table]

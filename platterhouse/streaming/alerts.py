@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platterhouse.functions.times import day_of, hour_start
@@ -23,47 +23,38 @@ MIN_RUSH_ORDERS = 3
 _LISTING_DAY = ("listing_id", "day")
 
 
+def with_windows(orders: DataFrame) -> DataFrame:
+    """Each timed order once per `day` on which windows that hold it start, with those `windows` as a bit mask.
+
+    Bit n stands for the window from hour n of that day. This spares copying an order into each of its windows.
+    """
+    reach = WINDOW_HOURS - 1
+    days = orders.selectExpr("*", f"explode(sequence(0, int(pmod(hour, 24) < {reach}))) AS days_back")
+    windows = f"shiftright(shiftleft({2**WINDOW_HOURS - 1}L, pmod(hour, 24) + 24 * days_back), {reach}) AS windows"
+    return days.selectExpr("listing_id", "order_date - days_back AS day", "order_id", "status", windows)
+
+
 def cancellation_alerts(orders: DataFrame) -> DataFrame:
     """The sliding windows in which a listing had enough distinct orders and at least half were cancelled.
 
-    `orders` has `listing_id`, `order_id`, `cancelled` and the number of the `hour`. Rather than being
-    copied into each of its windows, a row adds one at the first window start that does not count its
-    order yet, and takes it back after the last. Running sums of those steps are the counts.
+    `orders` comes from `with_windows`.
     """
-    hours = orders.groupBy("order_id", "listing_id", "hour").agg(F.bool_or("cancelled").alias("cancelled"))
-    earlier = Window.partitionBy("order_id", "listing_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    seen = hours.select(
-        "*",
-        F.max("hour").over(earlier).alias("last_seen"),
-        F.expr("max(IF(cancelled, hour, NULL))").over(earlier).alias("last_cancelled"),
-    )
-    steps = seen.selectExpr(
-        "listing_id",
-        f"""stack(
-            3,
-            greatest(hour - {WINDOW_HOURS}, last_seen) + 1, 1, 0,
-            greatest(hour - {WINDOW_HOURS}, last_cancelled) + 1, 0, int(cancelled),
-            hour + 1, -1, -int(cancelled)
-        ) AS (start, orders, cancellations)""",
-    ).where("orders != 0 OR cancellations != 0")
-    # One row per listing and hour is left, so the window below is bounded by the calendar.
-    changes = steps.groupBy("listing_id", "start").sum("orders", "cancellations")
-    timeline = Window.partitionBy("listing_id").orderBy("start")
-    counts = changes.select(
-        "*",
-        F.sum("sum(orders)").over(timeline).alias("order_count"),
-        F.sum("sum(cancellations)").over(timeline).alias("cancelled_orders"),
-        F.lead("start").over(timeline).alias("next_change"),
+    distinct = orders.groupBy(*_LISTING_DAY, "order_id").agg(
+        F.expr("bit_or(windows) AS placed_in"), F.expr("bit_or(IF(status = 'cancelled', windows, 0)) AS cancelled_in")
     )
-    alerting = counts.where(f"order_count >= {MIN_ALERT_ORDERS} AND 2 * cancelled_orders >= order_count")
-    windows = alerting.withColumn("start", F.expr("explode(sequence(start, next_change - 1))")).select(
-        "listing_id",
-        hour_start("start").alias("window_start"),
-        hour_start(f"start + {WINDOW_HOURS}").alias("window_end"),
-        "order_count",
-        "cancelled_orders",
+
+    def counts_from(hour: int) -> Column:
+        placed, cancelled = (f"sum(bit_get({mask}, {hour}))" for mask in ("placed_in", "cancelled_in"))
+        return F.expr(f"struct({placed} AS order_count, {cancelled} AS cancelled_orders)")
+
+    days = distinct.groupBy(*_LISTING_DAY).agg(F.array(*map(counts_from, range(24))).alias("counts"))
+    windows = days.select(*_LISTING_DAY, F.posexplode("counts").alias("hour", "count")).select(
+        *_LISTING_DAY,
+        hour_start("unix_date(day) * 24 + hour").alias("window_start"),
+        hour_start(f"unix_date(day) * 24 + hour + {WINDOW_HOURS}").alias("window_end"),
+        "count.*",
     )
-    return windows.withColumn("day", day_of("window_start"))
+    return windows.where(f"order_count >= {MIN_ALERT_ORDERS} AND 2 * cancelled_orders >= order_count")
 
 
 def stream_cancellation_alerts(
@@ -71,11 +62,8 @@ def stream_cancellation_alerts(
 ) -> DataFrame:
     """The current `cancellation_alerts`. An alert that late orders undo is withdrawn."""
     job = StreamJob(spark, "cancellation_alerts", data_dir, warehouse_dir, pace)
-    orders = timed_order_stream(job).selectExpr(
-        "listing_id", "order_id", "order_date AS day", "hour", "status <=> 'cancelled' AS cancelled"
-    )
-    view = _Alerts(job, cancellation_alerts, _LISTING_DAY, day="day")
-    return job.run(orders, lambda batch, _: view.enter(batch), view.result).drop("day")
+    view = LedgerView(job, cancellation_alerts, _LISTING_DAY, day="day")
+    return job.run(with_windows(timed_order_stream(job)), lambda batch, _: view.enter(batch), view.result).drop("day")
 
 
 def order_runs(orders: DataFrame) -> DataFrame:
@@ -101,15 +89,6 @@ def stream_order_rushes(
     return runs.where(f"order_count >= {MIN_RUSH_ORDERS}").drop("day")
 
 
-class _Alerts(LedgerView):
-    def revise(self, arrived: DataFrame) -> None:
-        """The windows of an early order start on the day before, and a day's late windows reach into the next."""
-        start_days = f"explode(array(day, day - int(pmod(hour, 24) < {WINDOW_HOURS - 1}))) AS day"
-        keys = materialize(arrived.selectExpr("listing_id", start_days).distinct())
-        needed = keys.selectExpr("listing_id", "explode(array(day, day + 1)) AS day")
-        self.result.replace_keys(keys, with_keys(self.computed_from(needed), keys))
-
-
 class _Runs(LedgerView):
     def revise(self, arrived: DataFrame) -> None:
         """Redo the runs that reach into a listing day near an arrived order, from all the days that they cover."""

@@ -3,36 +3,22 @@
 import pytest
 
 from platterhouse.analytics import estimates
-from platterhouse.definitions import standalone
+from platterhouse.definitions import definition
 from tests.support import rows_of, run_sql
 
-TRUE_COUNTS = """
-    SELECT platform_id, grain, period_start, count(*), count(DISTINCT order_id), count(DISTINCT listing_id)
-    FROM (
-        SELECT *, unnest(['day', 'week', 'all']) AS grain,
-            unnest([order_date, date_trunc('week', order_date)::DATE, NULL]) AS period_start
-        FROM timed_orders LEFT JOIN stg_listing USING (listing_id)
-    )
-    GROUP BY ALL"""
-ALL_RANKS = """
-    SELECT platform_id, rank_date, list(rank) FROM stg_rank LEFT JOIN stg_listing USING (listing_id) GROUP BY ALL"""
-LISTING_ROWS = """
-    SELECT order_date, listing_id, (sum(count(*)) OVER (PARTITION BY order_date))::BIGINT, count(*)
-    FROM timed_orders GROUP BY order_date, listing_id"""
-
 
 @pytest.fixture(params=["large", "awkward", "empty"])
 def data_dir(request, sample_root):
     return str(sample_root / "sf0.1") if request.param == "large" else request.getfixturevalue(f"{request.param}_dir")
 
 
-def exact(query, data_dir, key_length):
-    rows = [tuple(row.values()) for row in run_sql(standalone(query), data_dir).to_pylist()]
+def exact(name, data_dir, key_length):
+    rows = [tuple(row.values()) for row in run_sql(definition(name), data_dir).to_pylist()]
     return {row[:key_length]: row[key_length:] for row in rows}
 
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
-    truth = exact(TRUE_COUNTS, data_dir, 3)
+    truth = exact("exact_distinct_orders", data_dir, 3)
     for *key, n_rows, orders, listings in rows_of(estimates.approx_distinct_orders(spark, data_dir)):
         true_rows, *true_counts = truth.pop(tuple(key))
         assert n_rows == true_rows
@@ -41,7 +27,7 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
 
 
 def test_quantiles_are_within_one_percent_of_the_rows(spark, data_dir):
-    truth = exact(ALL_RANKS, data_dir, 2)
+    truth = exact("ranks_per_platform_day", data_dir, 2)
     for platform, day, snapshots, *quantiles in rows_of(estimates.approx_rank_quantiles(spark, data_dir)):
         [ranks] = truth.pop((platform, day))
         assert snapshots == len(ranks)
@@ -54,7 +40,7 @@ def test_quantiles_are_within_one_percent_of_the_rows(spark, data_dir):
 
 
 def test_heavy_listings_are_all_found_and_no_light_one(spark, data_dir):
-    truth = exact(LISTING_ROWS, data_dir, 2)
+    truth = exact("messages_per_listing_day", data_dir, 2)
     for day, listing, day_rows, approx_rows in rows_of(estimates.approx_heavy_listings(spark, data_dir)):
         true_day_rows, true_rows = truth.pop((day, listing))
         assert day_rows == true_day_rows

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from platterhouse.definitions import standalone
+from platterhouse.definitions import definition, standalone
 from platterhouse.learning.baseline import demand_baseline_fit, solve_strengths
 from platterhouse.learning.cancellations import order_cancellation_risk
 from platterhouse.learning.churn import listing_churn_risk
@@ -19,37 +19,14 @@ from platterhouse.operators.rows import small_frame
 from platterhouse.sources.schemas import SCHEMAS
 from tests.support import assert_same, rows_of, run_sql, write_tables
 
-# For each model, SQL for the columns of its result that are not estimates.
+# For each model, the definition of the columns of its result that are not estimates.
 KNOWN_COLUMNS = {
-    demand_baseline_fit: """
-        SELECT order_date, listing_id, count(DISTINCT order_id) AS actual_orders FROM timed_orders GROUP BY ALL""",
-    order_forecast: """
-        SELECT listing_id, forecast_date,
-            count(DISTINCT order_id) FILTER (order_date = forecast_date) AS actual_orders,
-            count(DISTINCT order_id) FILTER (order_date = forecast_date - 7) AS naive_orders
-        FROM (SELECT *, DATE '2024-03-25' + unnest(range(7))::INT AS forecast_date FROM timed_orders)
-        GROUP BY ALL HAVING min(order_date) < '2024-03-25'""",
-    order_cancellation_risk: """
-        SELECT order_id, listing_id, placed_at, bool_or(status = 'cancelled') AS cancelled
-        FROM timed_orders WHERE status IN ('completed', 'cancelled') AND order_date >= '2024-03-25' GROUP BY ALL""",
-    listing_churn_risk: """
-        SELECT listing_id,
-            count(DISTINCT order_id) FILTER (order_date BETWEEN '2024-03-11' AND '2024-03-17') AS recent_orders,
-            NOT bool_or(order_date BETWEEN '2024-03-25' AND '2024-03-31') AS churned
-        FROM stg_orders GROUP BY ALL HAVING recent_orders > 0""",
-    listing_segments: """
-        SELECT * FROM (
-            SELECT listing_id, ln(1 + avg(actual_orders)) AS log_orders,
-                sum(cancelled_orders) / nullif(sum(actual_orders), 0) AS cancel_share,
-                ln(1 + avg(avg_daily_rank)) AS log_rank, arg_max(cumulative_average_rating, report_date) AS rating
-            FROM daily_reporting GROUP BY ALL
-        ) WHERE COLUMNS(*) IS NOT NULL""",
-    rank_uplift_estimate: """
-        SELECT listing_id, count(*) AS observed_days, sum(actual_orders)::BIGINT AS actual_orders
-        FROM daily_reporting JOIN int_daily_rank crawled (report_date) USING (report_date, listing_id)
-        WHERE min_daily_rank < 9999 AND online_snapshot_count + offline_snapshot_count > 0
-            AND report_date < '2024-04-01'
-        GROUP BY ALL""",
+    demand_baseline_fit: "order_cells",
+    order_forecast: "forecast_days",
+    order_cancellation_risk: "held_out_orders",
+    listing_churn_risk: "churn_outcomes",
+    listing_segments: "listing_traits",
+    rank_uplift_estimate: "crawled_listings",
 }
 
 
@@ -93,7 +70,7 @@ def results(spark, strained_spark, large_dir, awkward_dir, empty_dir, warehouse_
 @pytest.mark.parametrize("tables", ["large", "awkward", "empty"])
 @pytest.mark.parametrize("query", KNOWN_COLUMNS)
 def test_every_row_gets_a_finite_estimate(request, results, query, tables):
-    expected = run_sql(standalone(KNOWN_COLUMNS[query]), request.getfixturevalue(f"{tables}_dir"))
+    expected = run_sql(definition(KNOWN_COLUMNS[query]), request.getfixturevalue(f"{tables}_dir"))
     assert_same(results(query, tables).select(expected.column_names), expected)
     estimates = results(query, tables).drop_columns(expected.column_names).to_pandas().to_numpy(float)
     assert np.all(np.isfinite(estimates) & (estimates >= 0))
@@ -214,5 +191,6 @@ def test_uplift_recovers_known_effects_although_large_listings_rank_worse(spark,
     gains = rank_uplift_estimate(spark, data_dir, str(tmp_path)).toPandas()
     effects = SavedModel(spark, str(tmp_path), "rank_uplift_estimate").load_figures("effects")
     assert effects["log_rank"] == pytest.approx(-0.4, abs=0.06)
+    assert abs(effects["log_rank"] + 0.4) < 3 * effects["log_rank_error"] < 0.1
     assert gains.extra_from_uptime.sum() == pytest.approx(lost, rel=0.1)
     assert (gains.extra_from_rank > 0).all()

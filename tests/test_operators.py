@@ -14,7 +14,7 @@ from platterhouse.operators.components import with_groups
 from platterhouse.operators.rows import small_frame
 from platterhouse.operators.skew import hot_keys, lookup
 from platterhouse.operators.spelling import close_spellings
-from platterhouse.session import temporary_setting
+from platterhouse.session import map_concurrently, temporary_setting
 from tests.support import rows_of
 
 START = datetime(2024, 3, 1)
@@ -101,9 +101,16 @@ def places():
 
 
 @pytest.fixture(scope="module")
-def points(strained_spark, places):
+def found(strained_spark, places):
+    """The result of each search among the places."""
     rows = [(number, *place, 0) for number, place in places.items()]
-    return small_frame(strained_spark, rows, "id bigint, latitude double, longitude double, layer int")
+    points = small_frame(strained_spark, rows, "id bigint, latitude double, longitude double, layer int")
+    searches = [proximity.count_within, proximity.nearest_within, proximity.links_within]
+
+    def run(search):
+        return search, rows_of(search(points, points, RADIUS_KM).drop("layer", "distance_km"))
+
+    return dict(map_concurrently(strained_spark, run, searches))
 
 
 @pytest.fixture(scope="module")
@@ -118,19 +125,17 @@ def in_reach(places):
     return dict(reached)
 
 
-def test_neighbours_are_counted_exactly(places, points, in_reach):
-    counts = rows_of(proximity.count_within(points, points, RADIUS_KM), "id", "sites")
-    assert counts == [(one, 1 + len(in_reach.get(one, ()))) for one in places]
+def test_neighbours_are_counted_exactly(places, found, in_reach):
+    assert found[proximity.count_within] == [(one, 1 + len(in_reach.get(one, ()))) for one in places]
 
 
-def test_the_nearest_neighbour_is_exact(points, in_reach):
-    nearest = rows_of(proximity.nearest_within(points, points, RADIUS_KM), "id", "site")
+def test_the_nearest_neighbour_is_exact(found, in_reach):
     ranked = {one: min((round(km * 1e6), other) for other, km in near.items()) for one, near in in_reach.items()}
-    assert nearest == [(one, other) for one, (_, other) in sorted(ranked.items())]
+    assert found[proximity.nearest_within] == [(one, other) for one, (_, other) in sorted(ranked.items())]
 
 
-def test_few_links_give_the_same_groups_as_all(places, points, in_reach):
-    links = rows_of(proximity.links_within(points, points, RADIUS_KM))
+def test_few_links_give_the_same_groups_as_all(places, found, in_reach):
+    links = found[proximity.links_within]
     every_link = [(one, other) for one, near in in_reach.items() for other in near]
     assert connected(places, links) == connected(places, every_link)
     assert len(links) < len(every_link) / 2

@@ -43,5 +43,11 @@ def test_a_check_reads_only_its_columns(spark, awkward_dir, plan_of):
     assert "placed_at" not in plan_of(findings.unknown_statuses(spark, awkward_dir))
 
 
+def test_the_search_for_future_days_skips_old_row_groups(spark, awkward_dir, plan_of):
+    plan = plan_of(findings.future_dates(spark, awkward_dir))
+    assert "GreaterThanOrEqual(placed_at,2024-03-30)" in plan
+    assert "GreaterThanOrEqual(dt,2024-03-31)" in plan
+
+
 def test_leaving_out_the_fallback_day_parses_each_time_once(spark, awkward_dir, plan_of):
     assert plan_of(Models.read(spark, awkward_dir).timed_orders).count("RLIKE") == 1
