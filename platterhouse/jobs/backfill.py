@@ -14,7 +14,7 @@ from platterhouse.sources import weather_answers
 from platterhouse.sources.raw import RawTables
 from platterhouse.sources.schemas import SCHEMAS
 from platterhouse.storage import files
-from platterhouse.storage.scratch import materialize
+from platterhouse.storage.scratch import materialize, short_lived_scratch
 from platterhouse.storage.tables import Table, Warehouse
 from platterhouse.weather.planning import business_days, located_outlets
 
@@ -90,5 +90,6 @@ def backfill(raw: RawTables, warehouse: Warehouse) -> int:
 def weather_backfill(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The whole weather table after a backfill. An hour that was stored or answered twice appears twice."""
     warehouse = Warehouse.at(spark, warehouse_dir)
-    backfill(RawTables(spark, data_dir), warehouse)
+    with short_lived_scratch(spark):
+        backfill(RawTables(spark, data_dir), warehouse)
     return weather_table(warehouse).read().drop("load")

@@ -12,6 +12,7 @@ from platterhouse.plans.models import DAILY_MODELS, LAYERS, Models
 from platterhouse.quality.declared import REPORT_KEY_CHECKS
 from platterhouse.quality.suite import failing_rows
 from platterhouse.session import map_concurrently
+from platterhouse.storage.scratch import short_lived_scratch
 from platterhouse.storage.tables import LOADED_AT, Table, Warehouse, with_load_time
 
 log = logging.getLogger(__name__)
@@ -89,10 +90,9 @@ def daily_reporting(
 
     With `strict`, malformed day or time text stops the job before the stored report is touched.
     """
-    models = Models.read(spark, data_dir, strict)
-    if strict:
-        models.store(*LAYERS["marts"]["daily_reporting"])
-    return build_report(models, Warehouse.at(spark, warehouse_dir))
+    models, warehouse = Models.read(spark, data_dir, strict), Warehouse.at(spark, warehouse_dir)
+    with short_lived_scratch(spark):
+        return build_report(models, warehouse)
 
 
 def warehouse_build(

@@ -13,6 +13,7 @@ from platterhouse.plans.models import Models
 from platterhouse.quality import suite
 from platterhouse.quality.declared import checks_by_layer
 from platterhouse.session import map_concurrently
+from platterhouse.storage.scratch import short_lived_scratch
 from platterhouse.storage.tables import Table, Warehouse, with_load_time
 
 log = logging.getLogger(__name__)
@@ -48,5 +49,6 @@ def warehouse_test(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = CLOSING_DAY
 ) -> DataFrame:
     """Apply all declared checks to the raw tables and the models over them, and give a verdict per table."""
-    results = run_checks(Models.read(spark, data_dir), Warehouse.at(spark, warehouse_dir), as_of)
-    return suite.verdicts(results, "target")
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    with short_lived_scratch(spark):
+        return suite.verdicts(run_checks(Models.read(spark, data_dir), warehouse, as_of), "target")

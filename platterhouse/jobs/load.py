@@ -13,6 +13,7 @@ from platterhouse.sources.csv_exports import Delivery, delivery_in_folder, deliv
 from platterhouse.sources.raw import RawTables
 from platterhouse.sources.schemas import FEEDS, Feed
 from platterhouse.storage import files
+from platterhouse.storage.scratch import short_lived_scratch
 from platterhouse.storage.tables import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -52,9 +53,10 @@ def raw_csv_load(
 
     Nothing is replaced unless all eight feeds are there.
     """
-    delivery = read_delivery(spark, data_dir, multiline)
     warehouse = Warehouse.at(spark, warehouse_dir)
-    profiles = stack(_column_profile(feed, rows) for feed, rows in load_delivery(delivery, warehouse).items())
+    with short_lived_scratch(spark):
+        tables = load_delivery(read_delivery(spark, data_dir, multiline), warehouse)
+    profiles = stack(_column_profile(feed, rows) for feed, rows in tables.items())
     rejected = rejected_lines(warehouse).read().groupBy("feed").count()
     return profiles.join(rejected, "feed", "left").selectExpr(
         "feed", "column_name", "loaded_rows", "coalesce(count, 0) AS rejected_lines", "null_values", "distinct_values"

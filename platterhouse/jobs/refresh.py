@@ -14,6 +14,7 @@ from platterhouse.jobs.check import run_checks
 from platterhouse.jobs.load import load_delivery, read_delivery
 from platterhouse.plans.models import Models
 from platterhouse.storage import files
+from platterhouse.storage.scratch import short_lived_scratch
 from platterhouse.storage.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -53,7 +54,8 @@ def refresh(
         if files.read_note(spark, record):
             log.info("Run %s finished stage %s earlier", run_id, stage)
             continue
-        actions[stage]()
+        with short_lived_scratch(spark):
+            actions[stage]()
         files.write_note(spark, record, "finished")
         done.append(stage)
     return done

@@ -29,7 +29,7 @@ def tables(seed=1):
     """The rows of every raw table, by name."""
     draw = _Draws(seed)
     rows = {
-        "platforms": [(1, " Delivery\t", "Alpha ", " de\n"), (2, None, "", "ıs"), (3, "Pickup", "Alpha", None)],
+        "platforms": [(1, " Delivery\t", "Alpha\u00a0", " de\n"), (2, None, "", "ıs"), (3, "Pickup", "Alpha", None)],
         "orgs": draw.rows(14, lambda: draw.randint(1, 4), NAMES, draw.creation),
         "outlets": [
             (outlet, org, name, *(place or (None, 11.0)), time)
