@@ -16,7 +16,7 @@ from platterhouse.sources.schemas import SCHEMAS
 from platterhouse.storage import files
 from platterhouse.storage.scratch import materialize, short_lived_scratch
 from platterhouse.storage.tables import Table, Warehouse
-from platterhouse.weather.planning import business_days, located_outlets
+from platterhouse.weather.planning import business_days, plan_requests
 
 log = logging.getLogger(__name__)
 
@@ -60,8 +60,8 @@ def append_readings(path: str, table: Table) -> int:
 def backfill(raw: RawTables, warehouse: Warehouse) -> int:
     """Append the answered readings of all located outlets and business days, and return their number.
 
-    A warehouse without a weather table starts from the one in `raw`, if there is one. Unusable answers
-    are stored as `quarantine/weather_answers`, and the new readings also under `landing`.
+    A warehouse without a weather table starts from the one in `raw`, if there is one. Also stored are
+    `logs/weather_requests`, the unusable `quarantine/weather_answers`, and the new readings under `landing`.
     """
     table = weather_table(warehouse)
 
@@ -75,10 +75,12 @@ def backfill(raw: RawTables, warehouse: Warehouse) -> int:
         warehouse.table("quarantine", "weather_answers").replace(weather_answers.unusable_answers(answers))
         return answers
 
-    answers, (first_day, last_day), _ = run_concurrently(raw.spark, parse, business_days(raw).first, start_table)
+    period = business_days(raw).selectExpr("string(min_date)", "string(max_date)")
+    answers, (first_day, last_day), _ = run_concurrently(raw.spark, parse, period.first, start_table)
     appended = 0
     if first_day is not None:
-        requested = located_outlets(raw["outlets"]).select("outlet_id").distinct()
+        requests = plan_requests(raw["outlets"], F.lit(first_day), F.lit(last_day))
+        requested = warehouse.table("logs", "weather_requests").replace(requests).read().select("outlet_id").distinct()
         readings = weather_answers.hourly_readings(lookup(answers, requested, ["outlet_id"], "left_semi"))
         path = f"{warehouse.folder('landing')}/weather_{first_day}_{last_day}.parquet"
         write_readings(readings.where(f"date(ts) BETWEEN DATE '{first_day}' AND DATE '{last_day}'"), path)

@@ -43,12 +43,10 @@ def order_forecast(
     strengths = _weekday_strengths(known)
     half_life = _best_half_life(known, strengths)
     model.save_figures("parameters", {"half_life": half_life, **{f"strength_{day}": strengths[day] for day in WEEK}})
-    listings = days.groupBy("listing_id").agg(
-        _level(0, half_life, strengths).alias("level"), _week_from(0).alias("actual"), _week_from(-7).alias("naive")
-    )
-    levels = model.save("levels", listings.where("level IS NOT NULL"))
+    levels = model.save("levels", known.groupBy("listing_id").agg(_level(0, half_life, strengths).alias("level")))
 
-    forecast = _by_weekday(levels, strengths).selectExpr(
+    weeks = days.groupBy("listing_id").agg(_week_from(0).alias("actual"), _week_from(-7).alias("naive"))
+    forecast = _by_weekday(levels.join(weeks, "listing_id"), strengths).selectExpr(
         "listing_id",
         f"DATE '{first_day}' + day AS forecast_date",
         "actual[day] AS actual_orders",

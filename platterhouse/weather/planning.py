@@ -1,6 +1,6 @@
-"""What to ask the weather service for. Sending the requests is left to whatever stores the answers."""
+"""What to ask the weather service for: which places, and which days."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platterhouse.functions.times import parse_day, parse_time
@@ -32,6 +32,12 @@ def with_request_settings(requests: DataFrame) -> DataFrame:
     return requests.withColumns({name: F.lit(value) for name, value in REQUEST_SETTINGS.items()})
 
 
+def plan_requests(outlets: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
+    """One request over the given days for each of the `located_outlets`."""
+    days = {"start_date": first_day.cast("string"), "end_date": last_day.cast("string")}
+    return with_request_settings(located_outlets(outlets).withColumns(days))
+
+
 def data_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last business day as `yyyy-MM-dd` text, both null if there is none."""
     days = business_days(RawTables(spark, data_dir))
@@ -45,6 +51,6 @@ def outlets_geocoded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One request per raw outlet row with coordinates, over the whole business date range."""
-    period = data_date_range(spark, data_dir).selectExpr("struct(min_date AS start_date, max_date AS end_date)")
-    outlets = outlets_geocoded(spark, data_dir)
-    return with_request_settings(outlets.withColumn("period", period.scalar()).select(*outlets.columns, "period.*"))
+    raw = RawTables(spark, data_dir)
+    period = business_days(raw).selectExpr("struct(min_date, max_date)").scalar()
+    return plan_requests(raw["outlets"], period["min_date"], period["max_date"])

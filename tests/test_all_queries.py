@@ -121,8 +121,10 @@ def comparisons(request):
     """All selected cases, started side by side: on small tables, one query alone leaves most cores idle."""
 
     def compare(query, spark, data_dir):
+        """Returns the number of rows compared."""
         expected = run_sql(definition(SHARED_DEFINITIONS.get(query.__name__, query.__name__)), data_dir)
         assert_same(query(spark, data_dir).toArrow(), expected)
+        return expected.num_rows
 
     selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=6)
@@ -135,4 +137,5 @@ def comparisons(request):
 
 @pytest.mark.parametrize("case", CASES, ids=lambda case: f"{case[0].__name__}-{case[1]}")
 def test_query_equals_its_definition(comparisons, case):
-    comparisons[case].result()
+    rows_compared = comparisons[case].result()
+    assert rows_compared > 0 or case[1] != "sample"
