@@ -1,13 +1,14 @@
 """Segments of similar listings, by k-means on volume, cancellations, rank and rating.
 
-Starting centres come from a small sample that is chosen by hash, so unlike a random start they do not
-depend on how the rows are split or ordered. Passes over all listings then refine them.
+Several k-means++ runs share each pass over all listings. Their draws come from hashes of the points, so
+unlike random ones they do not depend on how the rows are split or ordered. Only centres are collected.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+import json
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from platterhouse.functions.measures import varies
@@ -24,13 +25,16 @@ TRAITS = {
     "rating": "max_by(cumulative_average_rating, report_date) FILTER (WHERE cumulative_average_rating IS NOT NULL)",
 }
 
-SEED_POINTS = 1_000
-SEED_TRIALS = 20
+RUNS = 8
 
-# Refining ends once a pass moves less than this share of the listings to another segment.
+# A run has settled once a pass moves at most this share of the listings to another segment. One that is
+# still moving after `MAX_PASSES` only counts if it moves at most the tolerated share.
 SETTLED_SHARE = 0.01
+TOLERATED_SHARE = 0.05
 MAX_PASSES = 100
 
+Centres = list[list[float]]
+
 
 def listing_segments(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, segments: int = 5
@@ -53,11 +57,10 @@ def with_segments(listings: DataFrame, model: SavedModel, segments: int) -> Data
     scaled = (F.round((F.col(trait) - mean) / spread, 6) for trait, mean, spread in scaling)
     points = listings.withColumn("point", F.array(*scaled))
 
-    sample = [row.point for row in points.select("point").distinct().orderBy(F.xxhash64("point")).take(SEED_POINTS)]
-    centres = _refined(points, _seeded(np.array(sample or [[0.0] * len(TRAITS)]), segments))
-    numbered = [(number, *centre) for number, centre in enumerate(centres.tolist())]
+    centres = _best_centres(points.select("point"), segments)
+    numbered = [(number, *centre) for number, centre in enumerate(centres)]
     model.save("centres", small_frame(spark, numbered, ", ".join(["segment bigint", *map("{} double".format, TRAITS)])))
-    return points.select(*listings.columns, _nearest(centres).alias("segment"))
+    return _in_runs(points, [centres]).select(*listings.columns, _nearest([centres])["segment"].alias("segment"))
 
 
 def _scaling(listings: DataFrame) -> list[tuple[str, float, float]]:
@@ -66,50 +69,61 @@ def _scaling(listings: DataFrame) -> list[tuple[str, float, float]]:
     return [(name, mean or 0.0, spread or 1.0) for name, (mean, spread) in zip(TRAITS, moments.first(), strict=True)]
 
 
-def _seeded(sample: np.ndarray, segments: int) -> np.ndarray:
-    """The best of several k-means++ runs on a sample of different points."""
-    random = np.random.default_rng(0)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None] - centres) ** 2).sum(axis=2)
-
-    def trial() -> np.ndarray:
-        centres = random.choice(sample, 1)
-        while len(centres) < min(segments, len(sample)):
-            remote = distances(centres).min(axis=1)
-            centres = np.vstack([centres, random.choice(sample, p=remote / remote.sum())])
-        nearest = distances(centres).argmin(axis=1)
-        for _ in range(MAX_PASSES):
-            means = np.array([sample[nearest == number].mean(axis=0) for number in range(len(centres))])
-            nearest = distances(means).argmin(axis=1)
-            if np.array_equal(means, centres) or len(np.unique(nearest)) < len(centres):
-                break
-            centres = means
-        return centres
-
-    return min((trial() for _ in range(SEED_TRIALS)), key=lambda centres: distances(centres).min(axis=1).sum())
-
-
-def _refined(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Move the centres to the means of their segments until few listings change sides, leaving no segment empty."""
-    mean = F.array(*(F.round(F.avg(F.col("point")[axis]), 9) for axis in range(len(TRAITS)))).alias("mean")
-    previous = centres
-    for passes_done in range(MAX_PASSES):
-        moved = F.count_if(_nearest(previous) != F.col("segment")).alias("moved")
-        assigned = points.withColumn("segment", _nearest(centres)).groupBy("segment")
-        found = sorted(assigned.agg(F.count("*").alias("size"), moved, mean).collect())
-        settled = passes_done and sum(row.moved for row in found) < SETTLED_SHARE * sum(row.size for row in found)
-        if settled or len(found) < len(centres):
+def _best_centres(points: DataFrame, segments: int) -> Centres:
+    """The centres that give the tightest segments among the runs that settle. None of the segments is empty."""
+    runs, settled = _seeded(points, segments), []
+    earlier: list[Centres] = [[] for _ in runs]
+    for passes_left in reversed(range(MAX_PASSES if runs else 0)):
+        going = []
+        for before, centres, found in zip(earlier, runs, _segments_of(points, runs, earlier), strict=True):
+            moved = sum(segment.moved for segment in found) / sum(segment.size for segment in found)
+            if moved <= (SETTLED_SHARE if passes_left else TOLERATED_SHARE):
+                settled.append((round(sum(segment.cost for segment in found), 3), before))
+            elif len(found) == len(centres):
+                going.append((centres, [segment.mean for segment in found]))
+            else:
+                going.append(([], _seeded(points, len(centres), [[segment.mean for segment in found]])[0]))
+        if not going:
+            break
+        earlier, runs = map(list, zip(*going, strict=True))
+    if runs and not settled:
+        raise RuntimeError(f"The segments did not settle within {MAX_PASSES} passes.")
+    return min(settled, default=(0, []))[1]
+
+
+def _seeded(points: DataFrame, segments: int, runs: list[Centres] | None = None) -> list[Centres]:
+    """Fill up each run's centres with points, drawn in proportion to their squared distance from those it has."""
+    runs = runs or [[] for _ in range(RUNS)]
+    for draw in range(len(runs[0]), segments):
+        remote = _in_runs(points, runs).withColumn("weight", F.coalesce(_nearest(runs)["distance"], F.lit(1.0)))
+        waiting_time = f"-ln((shiftrightunsigned(xxhash64(run, {draw}, point), 11) + 1) / pow(2, 53)) / weight"
+        drawn = remote.where("weight > 0").groupBy("run").agg(F.expr(f"min_by(point, {waiting_time})")).collect()
+        if not drawn:
             break
-        previous, centres = centres, np.array([row.mean for row in found])
-    return previous
+        runs = [[*runs[run], point] for run, point in sorted(drawn)]
+    return [centres for centres in runs if centres]
+
+
+def _segments_of(points: DataFrame, runs: list[Centres], earlier: list[Centres]) -> list[list[Row]]:
+    """Per run, each segment's `size`, `mean` and `cost`, and how many points have `moved` there since `earlier`."""
+    assigned = _in_runs(points, runs).withColumns({"now": _nearest(runs), "before": _nearest(earlier)})
+    found = assigned.groupBy("run", "now.segment").agg(
+        F.count("*").alias("size"),
+        F.expr("count_if(NOT now.segment <=> before.segment) AS moved"),
+        F.sum("now.distance").alias("cost"),
+        F.array(*(F.round(F.avg(F.col("point")[axis]), 9) for axis in range(len(TRAITS)))).alias("mean"),
+    )
+    rows = sorted(found.collect())
+    return [[row for row in rows if row.run == run] for run in range(len(runs))]
 
 
-def _nearest(centres: np.ndarray) -> Column:
-    """The number of the centre that is closest to `point`."""
+def _in_runs(points: DataFrame, runs: list[Centres]) -> DataFrame:
+    return points.withColumn("run", F.expr(f"explode(sequence(0, {len(runs) - 1}))"))
 
-    def choice(number: int) -> str:
-        squares = (f"pow(point[{axis}] - {value}D, 2)" for axis, value in enumerate(centres[number]))
-        return f"struct({' + '.join(squares)} AS distance, {number}L AS number)"
 
-    return F.expr(f"array_min(array({', '.join(map(choice, range(len(centres))))})).number")
+def _nearest(runs: list[Centres]) -> Column:
+    """The squared `distance` from `point` to the closest centre of its `run`, and that centre's `segment`."""
+    centres = f"from_json('{json.dumps(runs)}', 'array<array<array<double>>>')[run]"
+    squares = " + ".join(f"pow(point[{axis}] - centre[{axis}], 2)" for axis in range(len(TRAITS)))
+    choice = f"named_struct('distance', {squares}, 'segment', bigint(number))"
+    return F.expr(f"array_min(transform({centres}, (centre, number) -> {choice}))")
