@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from platterhouse.functions.measures import ratio
 from platterhouse.functions.times import EPOCH_DAY, week_start
 from platterhouse.operators.rows import top_per_group
-from platterhouse.periods import CLOSING_DAY
+from platterhouse.periods import up_to
 from platterhouse.plans import daily
 from platterhouse.plans.models import Models
 from platterhouse.storage.scratch import materialize
@@ -80,13 +80,13 @@ def order_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_anomalies(
-    spark: SparkSession, data_dir: str, through: date = CLOSING_DAY, tolerance: float = 3.0
+    spark: SparkSession, data_dir: str, through: date | None = None, tolerance: float = 3.0
 ) -> DataFrame:
     """The days on which a listing's orders are far from its median.
 
     Far means more than `tolerance` times its median absolute deviation `mad`, or times 1 if that is larger.
     """
-    report = Models.read(spark, data_dir).report("recount").where(F.col("report_date") <= through)
+    report = up_to(Models.read(spark, data_dir).report("recount"), through)
     # A listing has one row per day, so its window is bounded by the calendar.
     listing = Window.partitionBy("listing_id")
     days = (

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from platterhouse.operators.rows import stack
-from platterhouse.periods import CLOSING_DAY
+from platterhouse.periods import run_day
 from platterhouse.plans.models import Models
 from platterhouse.quality import suite
 from platterhouse.quality.declared import checks_by_layer
@@ -46,9 +46,9 @@ def run_checks(models: Models, warehouse: Warehouse, as_of: date) -> DataFrame:
 
 
 def warehouse_test(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = CLOSING_DAY
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Apply all declared checks to the raw tables and the models over them, and give a verdict per table."""
     warehouse = Warehouse.at(spark, warehouse_dir)
     with short_lived_scratch(spark):
-        return suite.verdicts(run_checks(Models.read(spark, data_dir), warehouse, as_of), "target")
+        return suite.verdicts(run_checks(Models.read(spark, data_dir), warehouse, as_of or run_day()), "target")

@@ -6,7 +6,7 @@ weather. Each platform, and then each listing, shifts those odds by as much as i
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from platterhouse.functions.times import hour_number
 from platterhouse.learning.classifier import base_rate, fit_logistic, log_odds, logit, probability, quality
 from platterhouse.learning.saved import SavedModel
 from platterhouse.operators.skew import lookup
-from platterhouse.periods import HOLDOUT_START
+from platterhouse.periods import run_day
 from platterhouse.plans.models import Models
 from platterhouse.storage.scratch import materialize
 
@@ -38,12 +38,14 @@ _ORDER = ("order_id", "listing_id", "placed_at")
 
 
 def order_cancellation_risk(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, holdout_start: date = HOLDOUT_START
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, holdout_start: date | None = None
 ) -> DataFrame:
     """The risk of cancellation of each settled order from `holdout_start` on, learned from the earlier ones.
 
-    The model and its `quality` on these orders are stored under `models/order_cancellation_risk`.
+    By default the last seven days are held out. The model and its `quality` on these orders are stored
+    under `models/order_cancellation_risk`.
     """
+    holdout_start = holdout_start or run_day() - timedelta(days=6)
     model = SavedModel(spark, warehouse_dir, "order_cancellation_risk")
     orders = materialize(settled_orders(Models.read(spark, data_dir)))
     is_earlier = F.expr(f"placed_at < TIMESTAMP_NTZ '{holdout_start}'")

@@ -14,15 +14,12 @@ from pyspark.sql import functions as F
 from platterhouse.learning.classifier import base_rate, fit_logistic, log_odds, probability, quality
 from platterhouse.learning.saved import SavedModel
 from platterhouse.operators.rows import stack
-from platterhouse.periods import CLOSING_DAY
+from platterhouse.periods import run_day
 from platterhouse.plans.models import Models
 from platterhouse.storage.scratch import materialize
 
 WEEKS_AHEAD = 2
 
-# The last cutoff whose outcome is known within the reporting period.
-LAST_TESTABLE_CUTOFF = CLOSING_DAY - timedelta(weeks=WEEKS_AHEAD)
-
 # The last days of a week, which show a fading listing first.
 CLOSING_DAYS = 3
 
@@ -42,13 +39,14 @@ FEATURES = {
 
 
 def listing_churn_risk(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: date = LAST_TESTABLE_CUTOFF
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: date | None = None
 ) -> DataFrame:
     """For each listing with orders in the week up to `cutoff`, the risk that it has none in the week after next.
 
     `churned` is what then happened. The `coefficients` and their `quality` on that week are stored under
-    `models/listing_churn_risk`.
+    `models/listing_churn_risk`. The default cutoff is the latest whose outcome is known today.
     """
+    cutoff = cutoff or run_day() - timedelta(weeks=WEEKS_AHEAD)
     model = SavedModel(spark, warehouse_dir, "listing_churn_risk")
     weeks = materialize(listing_weeks(Models.read(spark, data_dir), cutoff))
     examples = weeks.where(f"week <= -{WEEKS_AHEAD}").withColumn("weight", F.lit(1))

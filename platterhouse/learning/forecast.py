@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platterhouse.learning.saved import SavedModel
-from platterhouse.periods import HOLDOUT_START
+from platterhouse.periods import run_day
 from platterhouse.plans import daily
 from platterhouse.plans.models import Models
 from platterhouse.storage.scratch import materialize
@@ -28,13 +28,14 @@ MEDIAN_SHIFT = 1 / 6
 
 
 def order_forecast(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, first_day: date = HOLDOUT_START
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, first_day: date | None = None
 ) -> DataFrame:
-    """Each listing's forecast for the seven days from `first_day`, learned from the days before.
+    """Each listing's forecast for the seven days from `first_day`, by default today, learned from the days before.
 
     Beside it stand the `actual_orders` and, as a baseline, the `naive_orders` of a week earlier. The
     `parameters`, the `levels` and the mean absolute errors, `quality`, are stored under `models/order_forecast`.
     """
+    first_day = first_day or run_day()
     model = SavedModel(spark, warehouse_dir, "order_forecast")
     counts = daily.count_orders(Models.read(spark, data_dir).timed_orders, daily.LISTING_DAY, total="orders")
     days = materialize(counts.selectExpr("listing_id", f"datediff(order_date, DATE '{first_day}') AS day", "orders"))

@@ -1,5 +1,8 @@
--- The days and orders on which rank_uplift_estimate rests.
-SELECT listing_id, count(*) AS observed_days, sum(actual_orders)::BIGINT AS actual_orders
-FROM daily_reporting JOIN int_daily_rank crawled (report_date) USING (report_date, listing_id)
-WHERE min_daily_rank < 9999 AND online_snapshot_count + offline_snapshot_count > 0 AND report_date <= '2024-03-31'
+-- Every listing, with the days and orders on which rank_uplift_estimate rests.
+SELECT listing_id, count(report_date) AS observed_days, sum(actual_orders)::BIGINT AS actual_orders
+FROM stg_listing
+LEFT JOIN (
+    SELECT listing_id, report_date, actual_orders
+    FROM daily_reporting JOIN int_daily_rank crawled (report_date) USING (report_date, listing_id)
+) USING (listing_id)
 GROUP BY ALL

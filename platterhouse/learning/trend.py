@@ -10,18 +10,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platterhouse.periods import CLOSING_DAY
+from platterhouse.periods import up_to
 from platterhouse.plans.models import Models
 
 
 def listing_demand_trend(
-    spark: SparkSession, data_dir: str, through: date = CLOSING_DAY, level_gain: float = 0.3, trend_gain: float = 0.1
+    spark: SparkSession, data_dir: str, through: date | None = None, level_gain: float = 0.3, trend_gain: float = 0.1
 ) -> DataFrame:
     """The smoothed `demand_level` and `demand_trend` of each report row. No row depends on later days.
 
     The gains are the weights of the newest day in the level, and of the newest change of level in the trend.
     """
-    report = Models.read(spark, data_dir).report("recount").where(F.col("report_date") <= through)
+    report = up_to(Models.read(spark, data_dir).report("recount"), through)
     # A listing has one row per day, so its series is bounded by the calendar.
     series = report.repartition("listing_id").groupBy("listing_id").agg(
         F.sort_array(F.collect_list(F.struct("report_date", "actual_orders"))).alias("days")

@@ -16,22 +16,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platterhouse.learning.saved import SavedModel
-from platterhouse.periods import CLOSING_DAY
+from platterhouse.periods import up_to
+from platterhouse.plans import daily
 from platterhouse.plans.models import Models
 from platterhouse.storage.scratch import materialize
 
-# What moves a listing's orders from day to day. Missing weather counts as the listing's usual weather.
+# Exactly this rank is a placeholder, not a position.
+PLACEHOLDER_RANK = 9999
+
+# What moves a listing's orders from day to day. Where one is unknown, it counts as usual for the listing.
 CAUSES = {
     "log_rank": "log1p(min_daily_rank)",
-    "offline": "offline_snapshot_count / (online_snapshot_count + offline_snapshot_count)",
+    "offline": "try_divide(offline_snapshot_count, online_snapshot_count + offline_snapshot_count)",
     "demand": "demand",
-    "temperature": "coalesce(avg_temperature, avg(avg_temperature) OVER (PARTITION BY listing_id))",
-    "wind": "coalesce(avg_wind_speed, avg(avg_wind_speed) OVER (PARTITION BY listing_id))",
+    "temperature": "avg_temperature",
+    "wind": "avg_wind_speed",
 }
 
-# A rank this high is a placeholder, not a position.
-PLACEHOLDER_RANK = 9999
-
 # A listing's target is the rank that it already reaches on this share of its days.
 TARGET_SHARE = 0.25
 
@@ -40,46 +41,53 @@ SATURATING_ORDERS = 25
 
 
 def rank_uplift_estimate(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, through: date = CLOSING_DAY
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, through: date | None = None
 ) -> DataFrame:
     """Per listing, the extra orders that its crawled days would have brought under two improvements.
 
     `extra_from_rank` assumes that no day's best rank had been worse than `target_rank`, and
     `extra_from_uptime` that the listing had never been offline. `standard_error` is the uncertainty that
     their sum, `extra_orders`, inherits from the fitted `effects`, which are stored under
-    `models/rank_uplift_estimate`.
+    `models/rank_uplift_estimate`. All days count, unless `through` names the last.
+
+    Every listing is returned. An estimate is null if no crawl of the listing shows a rank, or an online state.
     """
-    listings = materialize(_per_listing(_crawled_days(Models.read(spark, data_dir), through)))
+    models = Models.read(spark, data_dir)
+    listings = materialize(_per_listing(_crawled_days(models, through)))
     effects = _pooled_effects(listings)
     SavedModel(spark, warehouse_dir, "rank_uplift_estimate").save_figures("effects", effects)
-    errors = f"rank_shortfall * {effects['log_rank_error']}D, offline_share * {effects['offline_error']}D"
-    return listings.selectExpr(
+    errors = (
+        f"coalesce(rank_shortfall, 0) * {effects['log_rank_error']}D, "
+        f"coalesce(offline_share, 0) * {effects['offline_error']}D"
+    )
+    everyone = models.stg_listing.select("listing_id").join(listings, "listing_id", "left")
+    return everyone.selectExpr(
         "listing_id",
-        "observed_days",
+        "coalesce(observed_days, 0) AS observed_days",
         "actual_orders",
         "median_rank",
         "target_rank",
         "offline_share",
         f"actual_orders * rank_shortfall * {max(0.0, -effects['log_rank'])}D AS extra_from_rank",
         f"actual_orders * offline_share * {max(0.0, -effects['offline'])}D AS extra_from_uptime",
-        "extra_from_rank + extra_from_uptime AS extra_orders",
-        f"actual_orders * hypot({errors}) AS standard_error",
+        "coalesce(extra_from_rank + extra_from_uptime, extra_from_rank, extra_from_uptime) AS extra_orders",
+        f"IF(extra_orders IS NULL, NULL, actual_orders * hypot({errors})) AS standard_error",
     )
 
 
-def _crawled_days(models: Models, through: date) -> DataFrame:
-    """The report rows with a rank and a known online state, with their `CAUSES`."""
-    models.store("recounted_orders", "int_daily_rank", "int_daily_weather")
-    telling = f"min_daily_rank < {PLACEHOLDER_RANK} AND online_snapshot_count + offline_snapshot_count > 0"
-    crawls = models.int_daily_rank.where(telling).withColumnRenamed("rank_date", "report_date")
+def _crawled_days(models: Models, through: date | None) -> DataFrame:
+    """The report rows with a crawl, with their `CAUSES`."""
+    models.store("recounted_orders", "int_daily_weather")
+    positions = models.stg_rank.withColumn("rank", F.expr(f"nullif(rank, {PLACEHOLDER_RANK})"))
+    crawls = daily.daily_rank(positions).withColumnRenamed("rank_date", "report_date")
     # One row per calendar day, so it is small enough to broadcast.
     demand = models.recounted_orders.groupBy(F.col("order_date").alias("report_date")).agg(
         F.expr("avg(ln(actual_orders)) AS demand")
     )
-    report = models.report("weather", "recount").where(F.col("report_date") <= through)
+    report = up_to(models.report("weather", "recount"), through)
     days = report.join(crawls, ["listing_id", "report_date"]).join(F.broadcast(demand), "report_date", "left")
-    causes = (f"coalesce({sql}, 0) AS {name}" for name, sql in CAUSES.items())
-    return days.selectExpr("listing_id", "actual_orders", "min_daily_rank", *causes)
+    causes = (f"coalesce({sql}, avg({sql}) OVER (PARTITION BY listing_id), 0) AS {name}" for name, sql in CAUSES.items())
+    return days.selectExpr("listing_id", "actual_orders", "min_daily_rank", f"{CAUSES['offline']} AS seen_offline", *causes)
 
 
 def _per_listing(days: DataFrame) -> DataFrame:
@@ -94,17 +102,17 @@ def _per_listing(days: DataFrame) -> DataFrame:
     listings = days.groupBy("listing_id").agg(
         F.count("*").alias("observed_days"),
         F.sum("actual_orders").alias("actual_orders"),
-        F.avg("offline").alias("offline_share"),
+        F.avg("seen_offline").alias("offline_share"),
         F.sort_array(F.collect_list("min_daily_rank")).alias("ranks"),
         F.expr(f"array({', '.join(map(equation, CAUSES))}) AS equations"),
     )
     ranked = listings.selectExpr(
         "*",
-        "ranks[int(0.5 * observed_days)] AS median_rank",
-        f"ranks[int({TARGET_SHARE} * observed_days)] AS target_rank",
+        "get(ranks, int(0.5 * size(ranks))) AS median_rank",
+        f"get(ranks, int({TARGET_SHARE} * size(ranks))) AS target_rank",
     )
     shortfall = "aggregate(ranks, 0D, (total, rank) -> total + greatest(log1p(rank) - log1p(target_rank), 0))"
-    return ranked.withColumn("rank_shortfall", F.expr(f"{shortfall} / observed_days")).drop("ranks")
+    return ranked.withColumn("rank_shortfall", F.expr(f"try_divide({shortfall}, size(ranks))")).drop("ranks")
 
 
 def _pooled_effects(listings: DataFrame) -> dict[str, float]:

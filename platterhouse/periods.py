@@ -1,9 +1,18 @@
-"""Default days of the reporting period. Every job that uses one also takes it as an argument."""
+"""Days that bound a job. Without one, a job uses all rows, or the day on which it runs."""
 
-from datetime import date
+from __future__ import annotations
 
-# The last business day of the period. Rows dated later are future rows.
-CLOSING_DAY = date(2024, 3, 31)
+from datetime import UTC, date, datetime
 
-# The Monday of the closing week, which fitted models hold out to measure their quality.
-HOLDOUT_START = date(2024, 3, 25)
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def run_day() -> date:
+    """Today, in UTC."""
+    return datetime.now(UTC).date()
+
+
+def up_to(report: DataFrame, through: date | None) -> DataFrame:
+    """The report rows up to and including a day, or all of them."""
+    return report if through is None else report.where(F.col("report_date") <= through)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from platterhouse.functions.text import ORDER_STATUSES
 from platterhouse.functions.times import parse_day, parse_time
 from platterhouse.operators.rows import labelled, stack
-from platterhouse.periods import CLOSING_DAY
+from platterhouse.periods import run_day
 from platterhouse.plans.models import Models
 from platterhouse.plans.staging import with_parsed_times
 from platterhouse.quality import checks, declared, suite
@@ -57,14 +57,14 @@ def staging_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return suite.count_failures(Models.read(spark, data_dir), declared.STAGING_CHECKS)
 
 
-def report_checks(spark: SparkSession, data_dir: str, as_of: date = CLOSING_DAY) -> DataFrame:
+def report_checks(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The failures of each check on the daily models and the report."""
     models = Models.read(spark, data_dir)
     models.store("daily_reporting")
-    return suite.count_failures(models, declared.report_checks(as_of))
+    return suite.count_failures(models, declared.report_checks(as_of or run_day()))
 
 
-def all_checks(spark: SparkSession, data_dir: str, as_of: date = CLOSING_DAY) -> DataFrame:
+def all_checks(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The failures of every declared check, without storing any failing rows."""
     layers = (source_checks, staging_checks, partial(report_checks, as_of=as_of))
     return stack(map_concurrently(spark, lambda count: materialize(count(spark, data_dir)), layers))
@@ -132,8 +132,9 @@ def repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated.select("target", "entity_id", "key_day", "key_time", "n_records")
 
 
-def future_dates(spark: SparkSession, data_dir: str, as_of: date = CLOSING_DAY) -> DataFrame:
-    """The day and source of each row of the four daily models that is dated after `as_of`."""
+def future_dates(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+    """The day and source of each row of the four daily models that is dated after `as_of`, by default today."""
+    as_of = as_of or run_day()
     return suite.no_future_dates(as_of).find(Models(RawTables(spark, data_dir).from_day(as_of)))
 
 

@@ -1,6 +1,9 @@
 """Writing small raw tables, stopping jobs halfway, and comparing results."""
 
+import inspect
 from contextlib import contextmanager
+from datetime import date
+from functools import partial
 from itertools import count
 
 import duckdb
@@ -14,6 +17,21 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from platterhouse.operators.rows import small_frame
 from platterhouse.sources.schemas import FEEDS, SCHEMAS
 
+# The days that fit the sample tables and the SQL definitions, by the name of the parameter that takes them.
+SAMPLE_DAYS = {
+    "as_of": date(2024, 3, 31),
+    "through": date(2024, 3, 31),
+    "first_day": date(2024, 3, 25),
+    "holdout_start": date(2024, 3, 25),
+    "cutoff": date(2024, 3, 17),
+}
+
+
+def on_sample_days(query):
+    """The query with those of its parameters set that name a day."""
+    parameters = inspect.signature(query).parameters
+    return partial(query, **{name: day for name, day in SAMPLE_DAYS.items() if name in parameters})
+
 
 def write_tables(folder, **rows):
     """Write every raw table into `folder`, with the given rows or with none, and return the folder."""

@@ -14,7 +14,7 @@ from platterhouse.quality import audits, findings
 from platterhouse.streaming import alerts, feeds
 from platterhouse.streaming import orders as order_streams
 from platterhouse.weather import coverage, planning, readings
-from tests.support import assert_same, run_sql
+from tests.support import assert_same, on_sample_days, run_sql
 
 QUERIES = [
     models.stg_listing,
@@ -123,7 +123,7 @@ def comparisons(request):
     def compare(query, spark, data_dir):
         """Returns the number of rows compared."""
         expected = run_sql(definition(SHARED_DEFINITIONS.get(query.__name__, query.__name__)), data_dir)
-        assert_same(query(spark, data_dir).toArrow(), expected)
+        assert_same(on_sample_days(query)(spark, data_dir).toArrow(), expected)
         return expected.num_rows
 
     selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]

@@ -17,7 +17,7 @@ from platterhouse.learning.segments import TRAITS, listing_segments, with_segmen
 from platterhouse.learning.uplift import rank_uplift_estimate
 from platterhouse.operators.rows import small_frame
 from platterhouse.sources.schemas import SCHEMAS
-from tests.support import assert_same, rows_of, run_sql, write_tables
+from tests.support import assert_same, on_sample_days, rows_of, run_sql, write_tables
 
 # For each model, the definition of the columns of its result that are not estimates.
 KNOWN_COLUMNS = {
@@ -59,7 +59,8 @@ def results(spark, strained_spark, large_dir, awkward_dir, empty_dir, warehouse_
 
     def fit(query, session, data_dir):
         stored = [warehouse_dir] if data_dir == large_dir and query is not demand_baseline_fit else []
-        return query(session, data_dir, *stored).toArrow()
+        dated = query if query is rank_uplift_estimate else on_sample_days(query)
+        return dated(session, data_dir, *stored).toArrow()
 
     inputs = {"large": (spark, large_dir), "awkward": (strained_spark, awkward_dir), "empty": (spark, empty_dir)}
     with ThreadPoolExecutor(6) as pool:
@@ -72,7 +73,10 @@ def results(spark, strained_spark, large_dir, awkward_dir, empty_dir, warehouse_
 def test_every_row_gets_a_finite_estimate(request, results, query, tables):
     expected = run_sql(definition(KNOWN_COLUMNS[query]), request.getfixturevalue(f"{tables}_dir"))
     assert_same(results(query, tables).select(expected.column_names), expected)
-    estimates = results(query, tables).drop_columns(expected.column_names).to_pandas().to_numpy(float)
+    estimates = results(query, tables).drop_columns(expected.column_names).to_pandas()
+    if query is rank_uplift_estimate:
+        estimates = estimates.dropna(subset=["median_rank", "offline_share"])
+    estimates = estimates.to_numpy(float)
     assert np.all(np.isfinite(estimates) & (estimates >= 0))
 
 
@@ -153,7 +157,7 @@ def test_churn_risk_ranks_the_listings_that_stop_first(results):
 def test_estimates_depend_neither_on_held_out_rows_nor_on_row_order(
     spark, awkward_dir, results, tmp_path, query, columns, changes
 ):
-    again = query(spark, altered_copy(awkward_dir, tmp_path, **changes)).select(columns)
+    again = on_sample_days(query)(spark, altered_copy(awkward_dir, tmp_path, **changes)).select(columns)
     assert_same(again.toArrow(), results(query, "awkward").select(columns))
 
 
@@ -194,3 +198,24 @@ def test_uplift_recovers_known_effects_although_large_listings_rank_worse(spark,
     assert abs(effects["log_rank"] + 0.4) < 3 * effects["log_rank_error"] < 0.1
     assert gains.extra_from_uptime.sum() == pytest.approx(lost, rel=0.1)
     assert (gains.extra_from_rank > 0).all()
+
+
+def test_uplift_keeps_every_listing_late_days_and_high_ranks(spark, tmp_path):
+    day = "2031-05-01"
+    crawls = [(1, day, day, True, 12_000), (2, day, day, False, 9999), (3, day, day, None, 5)]
+    listings = [(listing, 1, 1, "2031-01-01") for listing in (1, 2, 3, 4)]
+    gains = rank_uplift_estimate(spark, write_tables(tmp_path, listings=listings, rank_snapshots=crawls))
+    assert rows_of(gains, "listing_id", "observed_days", "median_rank", "offline_share", "extra_orders") == [
+        (1, 1, 12_000, 0, 0),
+        (2, 1, None, 1, 0),
+        (3, 1, 5, None, 0),
+        (4, 0, None, None, None),
+    ]
+
+
+def test_the_saved_scaling_and_centres_give_the_segments(spark, results, warehouse_dir):
+    rows, model = results(listing_segments).to_pandas(), SavedModel(spark, warehouse_dir, "listing_segments")
+    scaling = model.load("scaling").toPandas().set_index("trait")
+    points = ((rows[list(TRAITS)] - scaling["mean"]) / scaling["spread"])[list(TRAITS)].to_numpy()
+    centres = np.array(rows_of(model.load("centres")))[:, 1:]
+    assert (((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1) == rows.segment).all()

@@ -1,6 +1,7 @@
 """Properties of the physical plans that large tables depend on."""
 
 import re
+from datetime import date
 
 import pytest
 
@@ -44,7 +45,7 @@ def test_a_check_reads_only_its_columns(spark, awkward_dir, plan_of):
 
 
 def test_the_search_for_future_days_skips_old_row_groups(spark, awkward_dir, plan_of):
-    plan = plan_of(findings.future_dates(spark, awkward_dir))
+    plan = plan_of(findings.future_dates(spark, awkward_dir, date(2024, 3, 31)))
     assert "GreaterThanOrEqual(placed_at,2024-03-30)" in plan
     assert "GreaterThanOrEqual(dt,2024-03-31)" in plan
 
