@@ -7,23 +7,24 @@ import importlib
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
 from platterhouse.jobs import backfill, build, check, load, merge, refresh
+from platterhouse.periods import run_day
 from platterhouse.plans.models import Models
 from platterhouse.session import start_session
 from platterhouse.sources.raw import RawTables
-from platterhouse.storage.tables import Warehouse
+from platterhouse.storage.tables import NAME_SETTING, Warehouse
 from platterhouse.streaming.runner import Pace
 from platterhouse.weather.coverage import retry_requests
 from platterhouse.weather.service import fetch_answers
 
 SHOWN_ROWS = 100
 
-# How the value of a query's parameter is read, by the type of its default.
-_READERS = {int: int, float: float, date: date.fromisoformat, bool: lambda text: text.lower() == "true"}
+# How the value of a query's parameter is read, by its declared type.
+_READERS = {int: int, float: float, date | None: date.fromisoformat, bool: lambda text: text.lower() == "true"}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -32,7 +33,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("platterhouse").setLevel(logging.INFO)
     options.data = options.data or f"{options.warehouse}/raw"
-    return options.command(start_session(options.master), options) or 0
+    settings = {NAME_SETTING: options.catalog_name} if options.catalog_name else {}
+    return options.command(start_session(options.master, settings), options) or 0
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -86,10 +88,10 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     module, _, function = options.name.rpartition(".")
     query = getattr(importlib.import_module(f"platterhouse.{module}"), function)
     offered = {"warehouse_dir": options.warehouse, "as_of": options.as_of, "pace": Pace(interval=options.every)}
-    parameters = inspect.signature(query).parameters
+    parameters = inspect.signature(query, eval_str=True).parameters
     arguments = {name: value for name, value in offered.items() if name in parameters}
     for name, _, text in (assignment.partition("=") for assignment in options.set):
-        read = _READERS.get(type(parameters[name].default)) if name in parameters else None
+        read = _READERS.get(parameters[name].annotation) if name in parameters else None
         if read is None:
             raise SystemExit(f"{options.name} has no parameter {name} to set")
         arguments[name] = read(text)
@@ -105,7 +107,7 @@ def _exit_status(warehouse: Warehouse) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    today = datetime.now(UTC).date()
+    today = run_day()
     arguments = {
         "name": {"help": "module and function, such as analytics.orders.order_anomalies"},
         "--warehouse": {"required": True, "help": "folder of the stored tables"},
@@ -134,6 +136,7 @@ def _parser() -> argparse.ArgumentParser:
     }
     parser = argparse.ArgumentParser("platterhouse", description=__doc__)
     parser.add_argument("--master", help="Spark master (default: that of spark-submit)")
+    parser.add_argument("--catalog-name", help="prefix of the warehouse's databases (default: from its folder)")
     choices = parser.add_subparsers(required=True, metavar="command")
     for command, names in commands.items():
         choice = choices.add_parser(command.__name__.lstrip("_"), help=command.__doc__, description=command.__doc__)

@@ -28,11 +28,15 @@ def report_table(warehouse: Warehouse) -> Table:
 
 
 def build_report(models: Models, warehouse: Warehouse) -> DataFrame:
-    """Replace the stored report, check its key, and let it stand for the model from now on."""
-    stored = report_table(warehouse).replace(with_load_time(models.daily_reporting)).read()
+    """Replace the stored report, if the new one's key is sound, and let it stand for the model from now on."""
+
+    def check_key(written: DataFrame) -> None:
+        models.use("daily_reporting", written.drop(LOADED_AT))
+        if broken := failing_rows(models, REPORT_KEY_CHECKS).selectExpr("min(failing_row)").first()[0]:
+            raise BuildFailed(f"The key of daily_reporting is not filled and unique: {broken}")
+
+    stored = report_table(warehouse).replace(with_load_time(models.daily_reporting), check_key).read()
     models.use("daily_reporting", stored.drop(LOADED_AT))
-    if broken := failing_rows(models, REPORT_KEY_CHECKS).selectExpr("min(failing_row)").first()[0]:
-        raise BuildFailed(f"The key of daily_reporting is not filled and unique: {broken}")
     return models.daily_reporting
 
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system that holds `path`, and the path as that file system takes it."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+    path_class, settings = _hadoop(spark)
+    location = path_class(path)
+    return location.getFileSystem(settings), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -22,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def data_files(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The names and sizes of the Parquet files in one partition's folder, which need not exist."""
+    file_system, pattern = locate(spark, f"{folder}/*.parquet")
+    return {status.getPath().getName(): status.getLen() for status in file_system.globStatus(pattern) or ()}
+
+
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The text of a small file, or None if it is missing or was never completed."""
     file_system, location = locate(spark, path)
@@ -43,3 +52,8 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(f"{text}\n".encode()))
     finally:
         stream.close()
+
+
+@lru_cache(maxsize=16)
+def _hadoop(spark: SparkSession) -> tuple:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path"), spark._jsparkSession.sessionState().newHadoopConf()

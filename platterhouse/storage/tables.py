@@ -1,27 +1,43 @@
 """Plain Parquet tables, with writes that can be repeated safely after a stop.
 
-A table has one writer at a time. Any Spark job can read its folder; the two small notes that this
-module keeps, the schema and the list of partitions awaiting publication, are hidden from readers.
+A table has one writer at a time, and only that writer changes files. New content for a table that exists
+is first staged beside it and copied in once it is complete, so a failed write leaves the old rows. Any
+Spark job can read the folder; the two small notes that this module keeps, the layout and the list of
+partitions awaiting publication, are hidden from readers.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import secrets
-import uuid
+import zlib
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from platterhouse.operators.rows import without_keys
+from platterhouse.operators.rows import small_frame, without_keys
+from platterhouse.session import shuffle_partitions
 from platterhouse.storage import files
 from platterhouse.storage.scratch import materialize, new_folder
 
 LOADED_AT = "loaded_at"
 
+# The name of the warehouse in the catalog. Without it, the name is made from the warehouse's folder.
+NAME_SETTING = "spark.platterhouse.warehouseName"
+
+# Into how many buckets a new table's keys are hashed, within each day if it has days.
+BUCKETS_SETTING = "spark.platterhouse.tableBuckets"
+_BUCKET = "bucket"
+
+# A partition is compacted when it has this many more files than its size calls for.
+SPARE_FILES = 8
+_FILE_BYTES = 32 << 20
+
 # Hadoop commits all finished files of a write attempt. A number of its own keeps an append from also
 # committing those that a killed write left behind.
 _ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
@@ -34,128 +50,174 @@ def with_load_time(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet folder, optionally split by one non-null column and listed in the catalog.
+    """A Parquet folder, optionally split by one non-null column and by a hash of another, and listed in the catalog.
 
-    The partition column must have few values, such as days, since lists of them are collected.
+    The partition column must have few values, such as days, since lists of them are collected. With
+    `bucket_by`, a change to some keys reads and writes only their buckets. A new table has as many of
+    them as the table `buckets_like`, if that is given. Partitions are named by their folders.
     """
 
     spark: SparkSession
     path: str
     partition_by: str | None = None
     catalog_name: str | None = None
+    bucket_by: str | None = None
+    buckets_like: Table | None = None
 
     def exists(self) -> bool:
-        """Whether a first write has completed. Finishes a rewrite that was interrupted."""
-        self._publish()
-        return self._schema() is not None
+        """Whether a first write has completed."""
+        return self._layout() is not None
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """All rows, or only those of the given partitions. Finishes a rewrite that was interrupted."""
-        self._publish()
-        rows = self._scan()
-        return rows if partitions is None else rows.where(F.col(self.partition_by).isin(list(partitions)))
+        """All rows, or only those of the given partitions. Staged rows stand in for a copy that is unfinished."""
+        pending = self._pending()
+        if pending is None:
+            return self._scan(partitions)
+        staged = self._staged._scan(partitions)
+        if pending["partitions"] is None:
+            return staged
+        return self._scan(partitions).where(~self._partition_name().isin(pending["partitions"])).unionByName(staged)
 
     def partitions_of(self, rows: DataFrame) -> set[str] | None:
-        """The names of the partitions into which `rows` would fall; None for a table that has none."""
-        if self.partition_by is None:
+        """The partitions into which `rows` would fall; None for a table that has none."""
+        if not self._folders:
             return None
-        names = rows.select(self.partition_by).distinct().selectExpr(f"string({self.partition_by})")
-        return {name for (name,) in names.collect()}
+        return {name for (name,) in rows.select(self._partition_name()).distinct().collect()}
 
-    def replace(self, rows: DataFrame) -> Table:
-        """Make `rows` the whole content. They must not be derived from this table."""
-        self._withdraw_staged()
-        self._overwrite(rows)
+    def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> Table:
+        """Make `rows` the whole content, unless writing them fails or `check` raises on the written rows."""
+        self._publish()
+        if self.exists():
+            self._staged._overwrite(rows, self._buckets(), check)
+            self._announce(None)
+        else:
+            self._overwrite(rows, self._buckets(), check)
         return self
 
     def start_with(self, rows: DataFrame) -> None:
         """Store `rows` as the first content, unless the table exists already."""
         if not self.exists():
-            self._overwrite(rows)
+            self.replace(rows)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Repeating this adds them again, unless the caller leaves out those stored already."""
+        self._publish()
         if self.exists():
-            self._writer(rows).mode("append").option(_ATTEMPT_OPTION, secrets.randbits(30)).parquet(self.path)
+            writer = self._writer(rows, self._buckets()).mode("append")
+            writer.option(_ATTEMPT_OPTION, secrets.randbits(30)).parquet(self.path)
             self._refresh_catalog()
         else:
-            self._overwrite(rows)
+            self.replace(rows)
 
     def put_partition(self, value: str | int, rows: DataFrame) -> None:
         """Make `rows` the content of one partition, so that a load repeated under its name adds nothing."""
-        self._overwrite_partition(value, rows)
+        rows.write.mode("overwrite").parquet(f"{self.path}/{self.partition_by}={value}")
         if not self.exists():
-            self._note_schema(rows.withColumn(self.partition_by, F.lit(value)))
+            self._note_layout(rows.withColumn(self.partition_by, F.lit(value)).schema, 1)
+        self._refresh_catalog()
+
+    def put_partitions(self, partitions: Collection[str], rows: DataFrame) -> None:
+        """Make `rows` the content of some partitions, in one write and without staging.
+
+        A stop may leave those partitions incomplete, so this is for rows that a retry can compute again.
+        """
+        started = {name: files.data_files(self.spark, f"{self.path}/{name}") for name in partitions}
+        writer = self._writer(rows, self._buckets()).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        for name, before in started.items():
+            if before and before == files.data_files(self.spark, f"{self.path}/{name}"):
+                rows.drop(*self._folders).limit(0).write.mode("overwrite").parquet(f"{self.path}/{name}")
         self._refresh_catalog()
 
     def rewrite(self, partitions: Collection[str] | None, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the given partitions, or the whole table, by `change` applied to their rows.
 
-        The new rows are first staged beside the table, and only then copied in. If the job stops
-        in between, the next access finishes the copy, so stored rows are never lost.
+        If the job stops between staging and copying, the next write finishes the copy.
         """
-        if partitions is not None and not partitions:
-            return
-        self._staged._overwrite(change(self.read(partitions)))
-        listed = None if partitions is None else sorted(partitions)
-        files.write_note(self.spark, self._pending_note, json.dumps({"partitions": listed}))
         self._publish()
+        if partitions is None or partitions:
+            self._staged._overwrite(change(self.read(partitions)), self._buckets())
+            self._announce(partitions)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Put `rows` in the place of all stored rows that match `keys`, which must cover their partitions."""
         self.rewrite(self.partitions_of(keys), lambda stored: without_keys(stored, keys).unionByName(rows))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert `rows`, replacing stored rows with equal keys. The keys include the partition column."""
+        """Insert `rows`, replacing stored rows with equal keys. The keys include the columns that split the table."""
         if self.exists():
             rows = materialize(rows)
             self.replace_keys(rows.select(*keys), rows)
         else:
-            self._overwrite(rows)
+            self.replace(rows)
+
+    def compact(self, partitions: Collection[str]) -> None:
+        """Rewrite, without repeated rows, those of the partitions that appends have left with many small files."""
+        sizes = {name: files.data_files(self.spark, f"{self.path}/{name}").values() for name in partitions}
+        scattered = {name for name, found in sizes.items() if len(found) > SPARE_FILES + sum(found) // _FILE_BYTES}
+        self.rewrite(scattered, lambda stored: stored.distinct())
+
+    @property
+    def _folders(self) -> list[str]:
+        return [name for name in (self.partition_by, self.bucket_by and _BUCKET) if name]
 
     @property
     def _staged(self) -> Table:
         folder, name = self.path.rsplit("/", 1)
-        return Table(self.spark, f"{folder}/_staged/{name}")
+        return replace(self, path=f"{folder}/_staged/{name}", catalog_name=None)
 
     @property
     def _pending_note(self) -> str:
         return f"{self._staged.path}/_pending"
 
-    def _withdraw_staged(self) -> None:
-        if files.read_note(self.spark, self._pending_note):
-            files.write_note(self.spark, self._pending_note, "")
+    def _pending(self) -> dict | None:
+        return json.loads(files.read_note(self.spark, self._pending_note) or "null")
+
+    def _announce(self, partitions: Collection[str] | None) -> None:
+        """From this note on, the staged rows count as the table's."""
+        listed = None if partitions is None else sorted(partitions)
+        files.write_note(self.spark, self._pending_note, json.dumps({"partitions": listed}))
+        self._publish()
 
     def _publish(self) -> None:
-        pending = files.read_note(self.spark, self._pending_note)
-        if not pending:
-            return
-        rows, partitions = self._staged._scan(), json.loads(pending)["partitions"]
-        if partitions is None:
-            self._overwrite(rows)
-        else:
-            self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-            for emptied in set(partitions) - self.partitions_of(rows):
-                self._overwrite_partition(emptied, rows.drop(self.partition_by).where("false"))
-            self._refresh_catalog()
-        self._withdraw_staged()
+        if pending := self._pending():
+            if pending["partitions"] is None:
+                self._overwrite(self._staged._scan(), self._buckets())
+            else:
+                self.put_partitions(pending["partitions"], self._staged._scan())
+            files.write_note(self.spark, self._pending_note, "")
 
-    def _overwrite(self, rows: DataFrame) -> None:
-        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static")
+    def _overwrite(self, rows: DataFrame, buckets: int, check: Callable[[DataFrame], None] | None = None) -> None:
+        self._writer(rows, buckets).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        if check:
+            check(self.spark.read.schema(rows.schema).parquet(self.path))
+        self._note_layout(rows.schema, buckets)
         if self.catalog_name:
-            writer.format("parquet").option("path", self.path).saveAsTable(self.catalog_name)
-        else:
-            writer.parquet(self.path)
-        self._note_schema(rows)
-
-    def _overwrite_partition(self, value: str | int, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.path}/{self.partition_by}={value}")
+            list_in_catalog(self.spark, self.catalog_name, self.path, rows.schema, self.partition_by)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        if self.partition_by is None:
+    def _writer(self, rows: DataFrame, buckets: int) -> DataFrameWriter:
+        if not self._folders:
             return rows.write
+        placed = rows.withColumn(_BUCKET, self._bucket(buckets)) if self.bucket_by else rows
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        return rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
+        return placed.hint("rebalance", *self._folders).write.partitionBy(*self._folders)
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.expr(f"pmod(xxhash64({self.bucket_by}), {buckets})")
+
+    def _buckets(self) -> int:
+        """The number that the table was made with. For a new one it grows with the session's parallelism."""
+        if not self.bucket_by:
+            return 1
+        if layout := self._layout() or (self.buckets_like and self.buckets_like._layout()):
+            return layout["buckets"]
+        usual = max(4, shuffle_partitions(self.spark) // 64) * (1 if self.partition_by else 8)
+        return int(self.spark.conf.get(BUCKETS_SETTING, str(usual)))
+
+    def _partition_name(self) -> Column:
+        values = [self._bucket(self._buckets()) if name == _BUCKET else F.col(name) for name in self._folders]
+        template = "/".join(f"{name}=%s" for name in self._folders)
+        return F.format_string(template, *(value.cast("string") for value in values))
 
     def _refresh_catalog(self) -> None:
         if self.catalog_name and self.spark.catalog.tableExists(self.catalog_name):
@@ -163,19 +225,38 @@ class Table:
                 self.spark.catalog.recoverPartitions(self.catalog_name)
             self.spark.catalog.refreshTable(self.catalog_name)
 
-    def _note_schema(self, rows: DataFrame) -> None:
-        files.write_note(self.spark, f"{self.path}/_schema", rows.schema.json())
+    def _note_layout(self, schema: StructType, buckets: int) -> None:
+        files.write_note(self.spark, f"{self.path}/_schema", json.dumps({**schema.jsonValue(), "buckets": buckets}))
 
-    def _schema(self) -> StructType | None:
+    def _layout(self) -> dict | None:
         stored = files.read_note(self.spark, f"{self.path}/_schema")
-        return StructType.fromJson(json.loads(stored)) if stored else None
-
-    def _scan(self) -> DataFrame:
-        schema = self._schema()
-        if schema is None:
+        if stored is None and self._pending():
+            return self._staged._layout()
+        return json.loads(stored or "null")
+
+    def _scan(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """Named partitions are opened directly, so that the others are not even listed."""
+        layout = self._layout()
+        if layout is None:
             raise FileNotFoundError(f"No table at {self.path}")
-        rows = self.spark.read.schema(schema).parquet(self.path)
-        return rows.selectExpr(*schema.names) if self.partition_by else rows
+        schema = StructType.fromJson(layout)
+        wanted = [self.path] if partitions is None else [f"{self.path}/{name}" for name in partitions]
+        if not (paths := [path for path in wanted if files.exists(self.spark, path)]):
+            return small_frame(self.spark, [], schema.toDDL())
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        return rows.selectExpr(*schema.names) if self._folders else rows
+
+
+def list_in_catalog(
+    spark: SparkSession, name: str, path: str, schema: StructType, partition_by: str | None = None
+) -> None:
+    """Point a catalog name at Parquet files. The entry is external, so dropping it never touches them."""
+    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+    split = f"PARTITIONED BY ({partition_by})" if partition_by else ""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {split} LOCATION :path", {"path": path})
+    if partition_by:
+        spark.catalog.recoverPartitions(name)
 
 
 @dataclass(frozen=True)
@@ -184,25 +265,35 @@ class Warehouse:
 
     spark: SparkSession
     root: str
-    name: str = "platterhouse"
+    name: str
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str | None) -> Warehouse:
-        """The warehouse at `root`; without one, a new warehouse in scratch space that lasts for the application."""
-        if root is None:
-            root = files.qualified(spark, new_folder(spark, "warehouse"))
-            return cls(spark, root, f"scratch_{uuid.uuid4().hex[:12]}")
-        return cls(spark, files.qualified(spark, str(root)))
+    def at(cls, spark: SparkSession, root: str | None, name: str | None = None) -> Warehouse:
+        """The warehouse at `root`; without one, a new warehouse in scratch space that lasts for the application.
+
+        Unless it is given a `name`, here or in the session, it is named after its folder and a hash of its path.
+        """
+        folder = files.qualified(spark, new_folder(spark, "warehouse") if root is None else str(root))
+        name = name or (root and spark.conf.get(NAME_SETTING, None))
+        label = re.sub("[^a-z0-9]+", "_", folder.rsplit("/", 1)[1].lower())
+        return cls(spark, folder, name or f"{label}_{zlib.crc32(folder.encode()):08x}")
 
     def folder(self, layer: str) -> str:
         return f"{self.root}/{layer}"
 
-    def table(self, layer: str, name: str, partition_by: str | None = None) -> Table:
+    def table(self, layer: str, name: str, partition_by: str | None = None, bucket_by: str | None = None) -> Table:
         """A table that is reached by its path."""
-        return Table(self.spark, f"{self.folder(layer)}/{name}.parquet", partition_by)
+        return Table(self.spark, f"{self.folder(layer)}/{name}.parquet", partition_by, bucket_by=bucket_by)
 
     def listed_table(self, layer: str, name: str, partition_by: str | None = None) -> Table:
-        """A table that SQL users can also reach by name. Creates the layer's database if it is missing."""
-        database = f"{self.name}_{layer}"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION :folder", {"folder": self.folder(layer)})
-        return Table(self.spark, self.table(layer, name).path, partition_by, f"{database}.{name}")
+        """A table that SQL users can also reach by name."""
+        return replace(self.table(layer, name, partition_by), catalog_name=f"{self.database(layer)}.{name}")
+
+    def database(self, layer: str) -> str:
+        """The layer's database, which is created if it is missing. One that lies elsewhere is refused."""
+        database, folder = f"`{self.name}_{layer}`", self.folder(layer)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :folder", {"folder": folder})
+        found = unquote(self.spark.catalog.getDatabase(database).locationUri)
+        if files.qualified(self.spark, found) != unquote(folder):
+            raise ValueError(f"The database {database} belongs to another warehouse, at {found}")
+        return database

@@ -42,6 +42,38 @@ def test_a_stopped_rewrite_takes_effect_wholly_or_not_at_all(spark, table, notes
     assert rows_of(table.read()) == [STORED[0], (MONDAY, 1, value), (TUESDAY, 1, value)]
 
 
+def test_reading_during_a_stopped_rewrite_changes_no_file(spark, table, tmp_path):
+    with stopping_after(files, "write_note", 2):
+        table.upsert(frame(spark, [(MONDAY, 1, "new")]), ["day", "id"])
+    before = set(tmp_path.rglob("*"))
+    assert table.exists() and table.read().count() == 3
+    assert set(tmp_path.rglob("*")) == before
+    table.append(frame(spark, []))
+    assert (MONDAY, 1, "new") in rows_of(spark.read.parquet(table.path), "day", "id", "value")
+
+
+def test_a_failed_or_refused_replacement_leaves_the_old_rows(spark, table):
+    def refuse(written):
+        raise ValueError(f"refused {written.count()} row")
+
+    with pytest.raises(Exception, match="broken"):
+        table.replace(frame(spark, STORED).selectExpr("day", "id", "string(raise_error('broken')) AS value"))
+    with pytest.raises(ValueError, match="refused 1 row"):
+        table.replace(frame(spark, STORED[:1]), refuse)
+    assert rows_of(table.read()) == rows_of(spark.read.parquet(table.path), "day", "id", "value") == STORED
+
+
+def test_two_warehouses_keep_apart_in_the_catalog(spark, tmp_path):
+    tables = [Warehouse.at(spark, f"{tmp_path}/{side}/my store").listed_table("marts", "facts") for side in "ab"]
+    for count, table in enumerate(tables, 1):
+        table.replace(frame(spark, STORED[:count]))
+    assert [spark.table(table.catalog_name).count() for table in tables] == [1, 2]
+
+    Warehouse.at(spark, str(tmp_path / "a"), "taken").database("marts")
+    with pytest.raises(ValueError, match="another warehouse"):
+        Warehouse.at(spark, str(tmp_path / "b"), "taken").database("marts")
+
+
 def test_other_days_are_not_rewritten(spark, tmp_path):
     table = Table(spark, str(tmp_path / "facts"), "day").replace(frame(spark, STORED))
     untouched = set(Path(table.path, f"day={TUESDAY}").iterdir())
