@@ -62,7 +62,7 @@ def stream_cancellation_alerts(
 ) -> DataFrame:
     """The current `cancellation_alerts`. An alert that late orders undo is withdrawn."""
     job = StreamJob(spark, "cancellation_alerts", data_dir, warehouse_dir, pace)
-    view = LedgerView(job, cancellation_alerts, _LISTING_DAY, day="day")
+    view = LedgerView(job, cancellation_alerts, day="day", bucket_by="listing_id")
     return job.run(with_windows(timed_order_stream(job)), lambda batch, _: view.enter(batch), view.result).drop("day")
 
 
@@ -84,27 +84,27 @@ def stream_order_rushes(
     """The `order_runs` with enough orders to be a rush. A late order may extend a run or join two."""
     job = StreamJob(spark, "order_rushes", data_dir, warehouse_dir, pace)
     orders = timed_order_stream(job).selectExpr("listing_id", "order_id", "placed_at", "order_date AS day")
-    view = _Runs(job, order_runs, _LISTING_DAY, day="day")
+    view = _Runs(job, order_runs, day="day", bucket_by="listing_id")
     runs = job.run(orders, lambda batch, _: view.enter(batch), view.result)
     return runs.where(f"order_count >= {MIN_RUSH_ORDERS}").drop("day")
 
 
 class _Runs(LedgerView):
-    def revise(self, arrived: DataFrame) -> None:
+    def revise(self, arrived: DataFrame, touched: set[str]) -> None:
         """Redo the runs that reach into a listing day near an arrived order, from all the days that they cover."""
         gap = f"INTERVAL {RUSH_GAP_MINUTES} MINUTES"
         near_days = f"explode(array(date(placed_at - {gap}), date(placed_at + {gap}))) AS covered"
-        touched = materialize(arrived.selectExpr("listing_id", near_days).distinct())
+        near = materialize(arrived.selectExpr("listing_id", near_days).distinct())
 
         def by_covered_day(runs: DataFrame) -> DataFrame:
             return runs.withColumn("covered", F.expr("explode(sequence(day, date(ended_at)))"))
 
-        def reaching_touched(runs: DataFrame) -> DataFrame:
-            return materialize(with_keys(by_covered_day(runs), touched).drop("covered").distinct())
+        def reaching_near(runs: DataFrame) -> DataFrame:
+            return materialize(with_keys(by_covered_day(runs), near).drop("covered").distinct())
 
         # Parquet's statistics let the scan skip the days whose runs all ended earlier.
         earliest = arrived.selectExpr("string(min(day) - 1)").first()[0]
-        stale = reaching_touched(self.result.read().where(F.col("ended_at") >= F.lit(earliest).cast("timestamp_ntz")))
-        needed = materialize(touched.union(by_covered_day(stale).select(touched.columns)).distinct())
-        fresh = reaching_touched(self.computed_from(needed.toDF(*self.key)))
+        stale = reaching_near(self.result.read().where(F.col("ended_at") >= F.lit(earliest).cast("timestamp_ntz")))
+        needed = near.union(by_covered_day(stale).select(near.columns)).toDF(*_LISTING_DAY)
+        fresh = reaching_near(self.compute(self.ledger.read(self.ledger.partitions_of(needed))))
         self.result.replace_keys(stale.union(fresh).select("listing_id", "started_at", "day"), fresh)

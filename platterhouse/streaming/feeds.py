@@ -24,10 +24,11 @@ def stream_listing_state(
 ) -> DataFrame:
     """A board of each listing's latest rank and online state, its best rank, and when it was last online.
 
-    The state is one small row per listing, so it lives in Spark's state store.
+    The state is one small row per listing, so it lives in Spark's state store. A batch rewrites only the
+    buckets of the board that hold its listings.
     """
     job = StreamJob(spark, "listing_state", data_dir, warehouse_dir, pace)
-    board = job.table("result")
+    board = job.table("result", bucket_by="listing_id")
     crawls = RULES["stg_rank"].candidates(job.source("rank_snapshots")).where("ts IS NOT NULL")
     states = crawls.groupBy("listing_id").agg(
         F.expr("max(struct(ts, -rank_pos AS merit, is_online)) AS latest"),
@@ -42,16 +43,30 @@ def stream_listing_state(
 def stream_daily_ratings(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """`int_daily_ratings`, kept current. A late row corrects its own day and the changes on the listing's next day."""
+    """`int_daily_ratings`, kept current. A late row corrects its own day and the changes on the listing's next day.
+
+    The table `rated_days` lists each listing's days, so a batch opens only its own days and their neighbours.
+    """
     job = StreamJob(spark, "daily_ratings", data_dir, warehouse_dir, pace)
-    ratings = job.table("result", "rating_date")
+    ratings, index = job.table("result", "rating_date", "listing_id"), job.table("rated_days", bucket_by="listing_id")
+    key = ["listing_id", "rating_date"]
+
+    def days_of(rows: DataFrame, day: str) -> DataFrame:
+        return rows.groupBy("listing_id").agg(F.sort_array(F.collect_set(day)).alias("days"))
 
     def handle(batch: DataFrame, _: int) -> None:
-        if not ratings.exists():
-            ratings.replace(daily_ratings(stage_ratings(batch)))
+        if not index.exists():
+            index.replace(days_of(ratings.replace(daily_ratings(stage_ratings(batch))).read(), "rating_date"))
             return
         arrived = materialize(batch)
-        stored = with_keys(ratings.read(), arrived.select("listing_id").distinct())
+        listings = days_of(arrived, "dt").toDF("listing_id", "new")
+        listings = listings.join(index.read(index.partitions_of(arrived)), "listing_id", "left")
+        listings = materialize(listings.withColumn("days", F.expr("sort_array(array_union(ifnull(days, new), new))")))
+        dated = listings.selectExpr("*", "posexplode(days) AS (at, rating_date)")
+        is_changed = "arrays_overlap(new, array(rating_date, get(days, at - 1)))"
+        needed = dated.where(f"{is_changed} OR array_contains(new, get(days, at + 1))").select(key)
+
+        stored = with_keys(ratings.read(ratings.partitions_of(needed)), needed)
         known = stored.selectExpr(
             "listing_id",
             "rating_date AS dt",
@@ -59,7 +74,8 @@ def stream_daily_ratings(
             "cumulative_average_rating AS avg_rating",
         )
         current = daily_ratings(stage_ratings(known.unionByName(arrived)))
-        ratings.upsert(current.subtract(stored), ["listing_id", "rating_date"])
+        ratings.upsert(with_keys(current, dated.where(is_changed).select(key)).subtract(stored), key)
+        index.upsert(listings.select("listing_id", "days"), ["listing_id"])
 
     return job.run(RULES["stg_ratings_agg"].candidates(job.source("ratings_agg")), handle, ratings)
 

@@ -1,49 +1,47 @@
 """Exact results over a stream in which a row may be late, or come again, at any time.
 
 No watermark can then release anything, and a state store would hold every order for good. So the
-memory of a job is a ledger instead: a table of its cleaned input rows, split by day. A batch reads
-only the days that it touches, and executors keep nothing from one batch to the next.
+memory of a job is a ledger instead: a table of its cleaned input rows, split by day and by a hash
+bucket. A batch reads only the buckets that it touches and writes their results once. Executors keep
+nothing from one batch to the next, and a bucket that has gathered many files is compacted.
 
 Repeated rows must not matter to a result, so a batch that is entered twice after a stop does no harm.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from platterhouse.operators.rows import with_keys
 from platterhouse.storage.scratch import materialize
 from platterhouse.streaming.runner import StreamJob
 
 
 class LedgerView:
-    """The table `result` of a job, kept equal to `compute` over its table `ledger`. Both are split by `day`.
+    """The table `result` of a job, kept equal to `compute` over its table `ledger`.
 
-    `key` names the columns, in both tables, within which rows affect each other. It includes the day.
+    Both tables have the columns `day` and `bucket_by`. Rows that differ in one of them do not affect each other.
     """
 
-    def __init__(self, job: StreamJob, compute: Callable[[DataFrame], DataFrame], key: Sequence[str], day: str):
-        self.ledger, self.result = job.table("ledger", day), job.table("result", day)
+    def __init__(self, job: StreamJob, compute: Callable[[DataFrame], DataFrame], day: str, bucket_by: str):
+        self.ledger = job.table("ledger", day, bucket_by)
+        self.result = replace(job.table("result", day, bucket_by), buckets_like=self.ledger)
         self.compute = compute
-        self.key = list(key)
 
     def enter(self, rows: DataFrame) -> None:
         """Add a batch to the ledger and bring the result up to date."""
-        if self.result.exists():
-            arrived = materialize(rows)
-            self.ledger.append(arrived)
-            self.revise(arrived)
-        else:
+        if not self.result.exists():
             self.ledger.append(rows)
             self.result.replace(self.compute(self.ledger.read()))
+            return
+        arrived = materialize(rows.distinct())
+        if touched := self.ledger.partitions_of(arrived):
+            self.ledger.append(arrived)
+            self.ledger.compact(touched)
+            self.revise(arrived, touched)
 
-    def revise(self, arrived: DataFrame) -> None:
-        """Redo the part of the result that these rows affect. Views whose rows reach beyond their key override it."""
-        keys = materialize(arrived.select(self.key).distinct())
-        self.result.replace_keys(keys, self.computed_from(keys))
-
-    def computed_from(self, keys: DataFrame) -> DataFrame:
-        """What `compute` gives over the ledger rows of some keys."""
-        return self.compute(with_keys(self.ledger.read(self.ledger.partitions_of(keys)), keys))
+    def revise(self, arrived: DataFrame, touched: set[str]) -> None:
+        """Redo the result in the partitions of the arrived rows. Views whose rows reach further override this."""
+        self.result.put_partitions(touched, self.compute(self.ledger.read(touched)))

@@ -57,7 +57,7 @@ def stream_daily_orders(
 
     # Both streams run as one, so that their common result has a single writer and a single checkpoint.
     both = stack([orders, reports.withColumnRenamed("dt", "order_date")])
-    view = LedgerView(job, summarise, daily.LISTING_DAY, day="order_date")
+    view = LedgerView(job, summarise, day="order_date", bucket_by="listing_id")
     return job.run(both, lambda batch, _: view.enter(batch), view.result)
 
 
@@ -76,7 +76,7 @@ def stream_platform_hourly_orders(
     def handle(batch: DataFrame, _: int) -> None:
         view.enter(dimensions.with_listing(batch, "platform_id").drop("listing_id"))
 
-    view = LedgerView(job, summarise, key, day="order_date")
+    view = LedgerView(job, summarise, day="order_date", bucket_by="hour")
     orders = timed_order_stream(job).select("listing_id", "order_date", "hour", "order_id", "status")
     counts = ("order_count", "completed_orders", "cancelled_orders")
     return job.run(orders, handle, view.result).select("platform_id", "hour_start", "platform_name", *counts)
@@ -106,7 +106,7 @@ def stream_orders_weather(
         rows = dimensions.with_listing(batch, "outlet_id")
         view.enter(rows.selectExpr("coalesce(outlet_id, measured_at) AS outlet_id", "day", "hour", *order, *reading))
 
-    view = LedgerView(job, match, key, day="day")
+    view = LedgerView(job, match, day="day", bucket_by="hour")
     return job.run(stack([orders, readings]), handle, view.result).select(*order, "outlet_id", *reading)
 
 
@@ -114,6 +114,8 @@ def _append_unseen(table: Table, rows: DataFrame) -> None:
     """Append those of some distinct rows that the table lacks."""
     if table.exists():
         arrived = materialize(rows)
+        days = table.partitions_of(arrived)
+        table.compact(days)
         # Narrowing the table first lets Spark broadcast a small batch and leave the stored days unshuffled.
-        rows = without_keys(arrived, with_keys(table.read(table.partitions_of(arrived)), arrived))
+        rows = without_keys(arrived, with_keys(table.read(days), arrived))
     table.append(rows)

@@ -41,8 +41,8 @@ class StreamJob:
     def source(self, table: str) -> DataFrame:
         return self.raw.stream(table, self._pace.files_per_batch)
 
-    def table(self, name: str, partition_by: str | None = None) -> Table:
-        return self._warehouse.table(self._layer, name, partition_by)
+    def table(self, name: str, partition_by: str | None = None, bucket_by: str | None = None) -> Table:
+        return self._warehouse.table(self._layer, name, partition_by, bucket_by)
 
     def run(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None], result: Table, output_mode: str = "append"

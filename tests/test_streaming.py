@@ -6,10 +6,12 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from platterhouse.definitions import definition
-from platterhouse.storage.tables import Warehouse
+from platterhouse.storage import tables
+from platterhouse.storage.tables import Table, Warehouse
 from platterhouse.streaming import alerts, feeds, orders
 from platterhouse.streaming.runner import Pace
 from tests import awkward
@@ -53,8 +55,9 @@ def forget_commit(folder, batch):
     (commits / f".{batch}.crc").unlink(missing_ok=True)
 
 
-@pytest.fixture(scope="module")
-def runs(spark, tmp_path_factory):
+@pytest.fixture(scope="module", params=["spark", "strained_spark"])
+def runs(request, tmp_path_factory):
+    spark = request.getfixturevalue(request.param)
     with ThreadPoolExecutor(len(STREAMS)) as pool:
         folders = {stream: tmp_path_factory.mktemp(stream.__name__) for stream in STREAMS}
         return {stream: pool.submit(run_in_deliveries, stream, spark, folder) for stream, folder in folders.items()}
@@ -119,3 +122,44 @@ def test_late_orders_withdraw_an_alert_of_the_day_before(spark, tmp_path):
 
     assert alerts_after(range(5), "cancelled") == 6
     assert alerts_after(range(5, 11), "completed") == 0
+
+
+# Streams with a table that they read, and a row of it for a listing and day.
+ONE_ROW_CASES = {
+    feeds.stream_listing_state: ("rank_snapshots", lambda listing, day, n: (listing, day, f"{day} 0{n}:00:00", True, n)),
+    feeds.stream_daily_ratings: ("ratings_agg", lambda listing, day, n: (day, listing, n, 4.0)),
+    orders.stream_daily_orders: ("listing_orders", lambda listing, day, n: (n, listing, day, "completed")),
+}
+
+
+@pytest.mark.parametrize("stream", ONE_ROW_CASES)
+def test_a_batch_of_one_row_reads_and_writes_a_small_part_of_the_tables(spark, tmp_path, monkeypatch, stream):
+    def stored():
+        found = (path for path in (tmp_path / "warehouse").rglob("part-*.parquet"))
+        return {path.name + str(path.parent): pq.read_metadata(path).num_rows for path in found}
+
+    table, row = ONE_ROW_CASES[stream]
+    rows = [row(listing, f"2024-03-{day}", 1) for listing in range(1_000) for day in range(10, 30)]
+    data_dir = write_tables(tmp_path, **{table: rows})
+    stream(spark, data_dir, str(tmp_path / "warehouse"))
+    before, reads, read = stored(), [], Table.read
+
+    def counting(self, partitions=None):
+        reads.append(read(self, partitions).count())
+        return read(self, partitions)
+
+    monkeypatch.setattr(Table, "read", counting)
+    add_file(tmp_path, table, [row(7, "2024-03-29", 2)])
+    stream(spark, data_dir, str(tmp_path / "warehouse"))
+    written = sum(count for name, count in stored().items() if name not in before)
+    assert 0 < written < 0.1 * sum(before.values())
+    assert 0 < sum(reads[:-1]) < 0.1 * sum(before.values())
+
+
+def test_a_ledger_is_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "SPARE_FILES", 2)
+    for _ in range(3):
+        add_file(tmp_path, "listing_orders", [(1, 1, "2024-03-02 12:30:00", "cancelled")])
+    alerts.stream_cancellation_alerts(spark, str(tmp_path), str(tmp_path / "warehouse"), Pace(files_per_batch=1))
+    [file] = tmp_path.glob("warehouse/streams/*/ledger.parquet/*/*/part-*")
+    assert pq.read_metadata(file).num_rows == 1
