@@ -7,7 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platterhouse.functions.times import EPOCH
+from platterhouse.functions.times import EPOCH, day_of
+from platterhouse.operators.rows import keep_first
 from platterhouse.operators.skew import lookup
 from platterhouse.session import run_concurrently, temporary_setting
 from platterhouse.sources import weather_answers
@@ -17,6 +18,7 @@ from platterhouse.storage import files
 from platterhouse.storage.scratch import materialize, short_lived_scratch
 from platterhouse.storage.tables import Table, Warehouse
 from platterhouse.weather.planning import business_days, plan_requests
+from platterhouse.weather.readings import sift_answers
 
 log = logging.getLogger(__name__)
 
@@ -39,41 +41,44 @@ def write_readings(readings: DataFrame, path: str) -> None:
         instants.select(SCHEMAS["weather"].names).write.mode("overwrite").parquet(path)
 
 
-def append_readings(path: str, table: Table) -> int:
+def append_readings(path: str, table: Table, load: str) -> int:
     """Append a Parquet folder of readings to the weather table, and return how many it holds.
 
-    The load is named after its content, so repeating it after a stop leaves each reading in the table once.
+    They take the place of whatever an earlier attempt stored under the same name of a `load`.
     """
     if not files.exists(table.spark, path):
         return 0
     readings = table.spark.read.schema(SCHEMAS["weather"]).parquet(path)
-    count, incomplete, checksum = readings.selectExpr(
-        "count(*)", "count_if(outlet_id IS NULL OR ts IS NULL)", "sum(cast(xxhash64(*) AS decimal(38, 0)))"
-    ).first()
+    count, incomplete = readings.selectExpr("count(*)", "count_if(outlet_id IS NULL OR ts IS NULL)").first()
     if incomplete:
         raise ValueError(f"{incomplete} readings in {path} lack outlet_id or ts")
-    if count:
-        table.put_partition(f"rows_{count}_{int(checksum) % 2**64:016x}", readings)
+    if count or files.exists(table.spark, f"{table.path}/{table.partition_by}={load}"):
+        table.put_partition(load, readings)
     return count
 
 
 def backfill(raw: RawTables, warehouse: Warehouse) -> int:
     """Append the answered readings of all located outlets and business days, and return their number.
 
+    `logs/weather_loads` records which days of which answers each load covered, and in how many copies.
+    Only the rest is appended, so a run may be repeated, also with more answers or a longer period. A load
+    counts once its receipt is written, and the next run replaces one that stopped before that.
+
     A warehouse without a weather table starts from the one in `raw`, if there is one. Also stored are
     `logs/weather_requests`, the unusable `quarantine/weather_answers`, and the new readings under `landing`.
     """
-    table = weather_table(warehouse)
+    table, loads = weather_table(warehouse), warehouse.table("logs", "weather_loads", partition_by="load")
+    finished = 0
+    while files.read_note(raw.spark, receipt := f"{loads.path}/load={finished + 1}/_finished"):
+        finished += 1
 
     def start_table() -> None:
         if not table.exists():
             table.put_partition("initial", raw.or_empty("weather"))
 
     def parse() -> DataFrame:
-        answers = weather_answers.parse_answers(raw["weather_responses"])
-        answers = materialize(weather_answers.without_used_payloads(answers))
-        warehouse.table("quarantine", "weather_answers").replace(weather_answers.unusable_answers(answers))
-        return answers
+        identity = F.expr("md5(concat_ws('|', string(outlet_id), string(fetched_at), payload))")
+        return sift_answers(raw["weather_responses"].withColumn("answer", identity), warehouse)
 
     period = business_days(raw).selectExpr("string(min_date)", "string(max_date)")
     answers, (first_day, last_day), _ = run_concurrently(raw.spark, parse, period.first, start_table)
@@ -81,10 +86,15 @@ def backfill(raw: RawTables, warehouse: Warehouse) -> int:
     if first_day is not None:
         requests = plan_requests(raw["outlets"], F.lit(first_day), F.lit(last_day))
         requested = warehouse.table("logs", "weather_requests").replace(requests).read().select("outlet_id").distinct()
-        readings = weather_answers.hourly_readings(lookup(answers, requested, ["outlet_id"], "left_semi"))
+        answers = lookup(answers, requested, ["outlet_id"], "left_semi")
+        loaded = loads.read().where(f"load <= {finished}") if finished else None
+        readings, covered = _still_to_load(answers, f"day BETWEEN DATE '{first_day}' AND DATE '{last_day}'", loaded)
         path = f"{warehouse.folder('landing')}/weather_{first_day}_{last_day}.parquet"
-        write_readings(readings.where(f"date(ts) BETWEEN DATE '{first_day}' AND DATE '{last_day}'"), path)
-        appended = append_readings(path, table)
+        run_concurrently(
+            raw.spark, lambda: write_readings(readings, path), lambda: loads.put_partition(finished + 1, covered)
+        )
+        if appended := append_readings(path, table, f"backfill_{finished + 1}"):
+            files.write_note(raw.spark, receipt, f"{appended} readings")
     log.info("Appended %d weather readings for %s to %s", appended, first_day, last_day)
     return appended
 
@@ -95,3 +105,22 @@ def weather_backfill(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     with short_lived_scratch(spark):
         backfill(RawTables(spark, data_dir), warehouse)
     return weather_table(warehouse).read().drop("load")
+
+
+def _still_to_load(answers: DataFrame, in_period: str, loaded: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The readings that are not `loaded` yet, and the `copies` of each `answer` and `day` that they amount to."""
+    usable = answers.where(f"outcome = '{weather_answers.USABLE}'")
+    days = usable.selectExpr("answer", "explode(array_distinct(cast(ts AS array<date>))) AS day").where(in_period)
+    copies = days.withColumn("copies", F.lit(1))
+    if loaded is not None:
+        copies = copies.union(loaded.selectExpr("answer", "day", "-copies"))
+    covered = copies.groupBy("answer", "day").agg(F.sum("copies").alias("copies")).where("copies > 0")
+
+    def readings_of(rows: DataFrame) -> DataFrame:
+        return weather_answers.hourly_readings(rows, "answer").withColumn("day", day_of("ts"))
+
+    if loaded is None:
+        return readings_of(usable).where(in_period), covered
+    covered = materialize(covered)
+    readings = readings_of(keep_first(usable, ["answer"], ["fetched_at"])).join(covered, ["answer", "day"])
+    return readings.withColumn("copy", F.expr("explode(sequence(1, copies))")), covered

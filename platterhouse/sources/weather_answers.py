@@ -13,9 +13,10 @@ from platterhouse.sources.schemas import SCHEMAS, WEATHER_MEASURES
 
 USABLE = "ok"
 
-# Spark ignores whatever follows the first JSON value. In an envelope, `complete` is only reached if
-# the payload was exactly one value.
-_ENVELOPE = """concat('{"answer":', payload, ',"complete":true}')"""
+# Spark ignores whatever follows the first JSON value. So the payload goes into a list, followed by a seal
+# that it cannot imitate. The seal comes second only if the payload was exactly one value.
+_SEAL = "xxhash64(payload)"
+_ENVELOPE = f"""concat('{{"sealed":[', payload, ',{{"seal":', {_SEAL}, '}}]}}')"""
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
 # In the JSON text of a list, past its opening bracket: the start of a text, true, false, an object or a list.
@@ -29,24 +30,24 @@ def parse_answers(responses: DataFrame) -> DataFrame:
     several times slower, but tells broken JSON from a bad value, and shows where in its list that value is.
     """
     typed, untyped = _envelope_schema("array<string>", "array<double>"), _envelope_schema("variant", "variant")
-    lists = {name: F.col(f"_json.answer.hourly.{name}") for name in WEATHER_MEASURES}
+    lists = {name: F.expr(f"get(_json.sealed, 0).hourly.{name}") for name in WEATHER_MEASURES}
     parsed = (
         responses.withColumn("_json", F.from_json(F.expr(_ENVELOPE), typed, _JSON_OPTIONS))
         .withColumn("_misfit", F.from_json("_json.misfit", untyped, _JSON_OPTIONS))
         .withColumn("_json", F.expr(f"IF(_json.misfit IS NULL, _json, try_cast(_misfit AS {typed}))"))
-        .withColumns({"ts": parse_minutes("_json.answer.hourly.time"), **lists})
+        .withColumns({"ts": parse_minutes("get(_json.sealed, 0).hourly.time"), **lists})
     )
 
     too_short = " OR ".join(f"coalesce(array_size({name}), 0) < array_size(ts)" for name in WEATHER_MEASURES)
     not_numeric = " OR ".join(
-        f"substring_index(to_json(_misfit.answer.hourly.{name}), ',', array_size(ts)) RLIKE r'{_NO_NUMBER}'"
+        f"substring_index(to_json(get(_misfit.sealed, 0).hourly.{name}), ',', array_size(ts)) RLIKE r'{_NO_NUMBER}'"
         for name in WEATHER_MEASURES
     )
     outcome = f"""
         CASE
             WHEN outlet_id IS NULL THEN 'no_outlet'
             WHEN http_status IS NULL OR http_status >= 400 THEN 'request_failed'
-            WHEN _json.answer IS NULL OR _json.complete IS NULL THEN 'bad_json'
+            WHEN get(_json.sealed, 0) IS NULL OR NOT get(_json.sealed, 1).seal <=> {_SEAL} THEN 'bad_json'
             WHEN coalesce(array_size(ts), 0) = 0 THEN 'no_hours'
             WHEN {too_short} THEN 'short_list'
             WHEN exists(ts, time -> time IS NULL) OR {not_numeric} THEN 'bad_value'
@@ -55,11 +56,12 @@ def parse_answers(responses: DataFrame) -> DataFrame:
     return with_column_once(parsed, "outcome", F.expr(outcome)).drop("_json", "_misfit")
 
 
-def hourly_readings(answers: DataFrame) -> DataFrame:
+def hourly_readings(answers: DataFrame, *carried: str) -> DataFrame:
     """One row per usable parsed answer and time in it, with `fetched_at`. Values past the last time are ignored."""
     columns = ", ".join(("ts", *WEATHER_MEASURES))
     usable = answers.where(f"outcome = '{USABLE}'")
-    return usable.selectExpr("outlet_id", "fetched_at", f"inline(arrays_zip({columns}))").where("ts IS NOT NULL")
+    readings = usable.selectExpr("outlet_id", "fetched_at", f"inline(arrays_zip({columns}))", *carried)
+    return readings.where("ts IS NOT NULL")
 
 
 def unusable_answers(answers: DataFrame) -> DataFrame:
@@ -74,4 +76,4 @@ def without_used_payloads(answers: DataFrame) -> DataFrame:
 
 def _envelope_schema(times: str, measures: str) -> str:
     lists = ", ".join([f"time: {times}", *(f"{name}: {measures}" for name in WEATHER_MEASURES)])
-    return f"struct<answer: struct<hourly: struct<{lists}>>, complete: boolean, misfit: string>"
+    return f"struct<sealed: array<struct<hourly: struct<{lists}>, seal: bigint>>, misfit: string>"

@@ -7,7 +7,15 @@ from platterhouse.functions.times import day_of
 from platterhouse.operators.rows import keep_first
 from platterhouse.sources.raw import RawTables
 from platterhouse.sources.schemas import WEATHER_MEASURES
-from platterhouse.sources.weather_answers import USABLE, hourly_readings, parse_answers
+from platterhouse.sources.weather_answers import (
+    USABLE,
+    hourly_readings,
+    parse_answers,
+    unusable_answers,
+    without_used_payloads,
+)
+from platterhouse.storage.scratch import materialize
+from platterhouse.storage.tables import Warehouse
 
 READING_KEY = ("outlet_id", "ts")
 
@@ -21,9 +29,17 @@ def newest_readings(readings: DataFrame) -> DataFrame:
     return newest.withColumn("weather_date", day_of("ts"))
 
 
-def weather_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings of all usable answers, repeats included. `weather_response_audit` explains the others."""
-    return hourly_readings(parse_answers(RawTables(spark, data_dir)["weather_responses"])).drop("fetched_at")
+def sift_answers(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The answers, parsed once. The unusable ones are also set aside as `quarantine/weather_answers`."""
+    answers = materialize(without_used_payloads(parse_answers(responses)))
+    warehouse.table("quarantine", "weather_answers").replace(unusable_answers(answers))
+    return answers
+
+
+def weather_flatten(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The readings of all usable answers, repeats included. The other answers go to the quarantine."""
+    answers = sift_answers(RawTables(spark, data_dir)["weather_responses"], Warehouse.at(spark, warehouse_dir))
+    return hourly_readings(answers).drop("fetched_at")
 
 
 def weather_response_audit(spark: SparkSession, data_dir: str) -> DataFrame:

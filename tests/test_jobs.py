@@ -13,8 +13,9 @@ from platterhouse.operators.rows import small_frame
 from platterhouse.plans.models import LAYERS
 from platterhouse.quality.audits import staging_row_audit
 from platterhouse.sources.raw import RawTables
-from platterhouse.sources.schemas import MODEL_SOURCES, SCHEMAS
+from platterhouse.sources.schemas import MODEL_SOURCES, SCHEMAS, WEATHER_MEASURES
 from platterhouse.storage.tables import LOADED_AT, Table, Warehouse
+from platterhouse.weather.readings import weather_flatten
 from tests import awkward
 from tests.support import assert_same, rows_of, run_sql, stopping_after, write_tables
 
@@ -28,7 +29,7 @@ def warehouse(spark, tmp_path):
 
 
 def test_a_backfill_that_is_retried_appends_nothing_twice(spark, awkward_dir, warehouse, tmp_path):
-    with stopping_after(Table, "put_partition", calls=2):
+    with stopping_after(backfill, "append_readings"):
         backfill.weather_backfill(spark, awkward_dir, warehouse.root)
     appended = backfill.backfill(RawTables(spark, awkward_dir), warehouse)
 
@@ -40,6 +41,34 @@ def test_a_backfill_that_is_retried_appends_nothing_twice(spark, awkward_dir, wa
     assert warehouse.table("quarantine", "weather_answers").read().select("outcome").distinct().count() == 6
 
 
+def answer(*times):
+    measures = dict.fromkeys(WEATHER_MEASURES, [1] * len(times))
+    return 1, datetime(2024, 4, 1), 200, json.dumps({"hourly": {"time": times, **measures}})
+
+
+def test_a_later_backfill_appends_only_new_answers_copies_and_days(spark, warehouse, tmp_path):
+    def hours_after(**rows):
+        stored = backfill.weather_backfill(spark, write_tables(tmp_path, **rows), warehouse.root)
+        return [time.hour for (time,) in rows_of(stored, "ts")]
+
+    first, outlet = answer("2024-03-01T01:00", "2024-03-02T03:00"), (1, 1, "Corner", 1.0, 2.0, None)
+    assert hours_after(outlets=[outlet], listing_orders=[ORDER], weather_responses=[first]) == [1]
+    assert hours_after(weather_responses=[answer("2024-03-01T02:00")]) == [1, 2]
+    assert hours_after() == [1, 2]
+    assert hours_after(weather_responses=[first], listing_orders=[(2, 1, "2024-03-02", None)]) == [1, 1, 2, 3, 3]
+
+
+def test_text_behind_a_json_object_sets_the_answer_aside(spark, warehouse, tmp_path):
+    *head, good = answer("2024-03-01T01:00")
+    # These payloads are corrupted on purpose.
+    broken = [good + tail for tail in (',"elevation":3', ',"complete":true} junk', ",{}", ',{"seal":1}]}', "]}")]
+    payloads = [f" {good}\n", *broken, '{},"x":1', f"[{good}]", "null"]
+    data_dir = write_tables(tmp_path, weather_responses=[(*head, payload) for payload in payloads])
+    assert weather_flatten(spark, data_dir, warehouse.root).count() == 1
+    aside = rows_of(warehouse.table("quarantine", "weather_answers").read(), "payload", "outcome")
+    assert aside == sorted((payload, "bad_json") for payload in payloads[1:])
+
+
 def test_a_backfill_without_readings_loads_nothing(spark, warehouse, tmp_path):
     assert backfill.backfill(RawTables(spark, write_tables(tmp_path, listing_orders=[ORDER])), warehouse) == 0
     assert [path.name for path in (tmp_path / "warehouse/raw/weather.parquet").glob("load=*")] == ["load=initial"]
@@ -49,7 +78,7 @@ def test_readings_without_an_outlet_are_refused(spark, warehouse, tmp_path):
     readings = small_frame(spark, [(None, datetime(2024, 3, 1), 1.0, 2.0, 3.0)], SCHEMAS["weather"].toDDL())
     backfill.write_readings(readings, str(tmp_path / "landed"))
     with pytest.raises(ValueError, match="lack outlet_id or ts"):
-        backfill.append_readings(str(tmp_path / "landed"), backfill.weather_table(warehouse))
+        backfill.append_readings(str(tmp_path / "landed"), backfill.weather_table(warehouse), "first")
     assert not backfill.weather_table(warehouse).exists()
 
 
@@ -61,7 +90,7 @@ def test_a_build_names_every_model_and_replaces_the_report(spark, warehouse, tmp
 
     assert all(spark.catalog.tableExists(model) for models in LAYERS.values() for model in models)
     [(day, orders, loaded_at)] = rows_of(
-        spark.table("platterhouse_marts.daily_reporting"), "report_date", "actual_orders", LOADED_AT
+        spark.table(f"{warehouse.name}_marts.daily_reporting"), "report_date", "actual_orders", LOADED_AT
     )
     assert (day, orders) == (date(2024, 3, 1), 1)
     assert loaded_at is not None
@@ -134,4 +163,4 @@ def test_a_first_listing_gets_days_that_the_stored_report_lacks(spark, warehouse
     build.daily_reporting(spark, write_tables(tmp_path / "known", listing_orders=[ORDER]), warehouse.root)
     raw = RawTables(spark, write_tables(tmp_path / "all", listing_orders=[ORDER], listings=[LISTING]))
     merge.merge_late_rows(build.report_table(warehouse), raw, {"listings": raw["listings"]})
-    assert rows_of(spark.table("platterhouse_marts.daily_reporting"), "listing_id", "actual_orders") == [(1, 1)]
+    assert rows_of(spark.table(f"{warehouse.name}_marts.daily_reporting"), "listing_id", "actual_orders") == [(1, 1)]
