@@ -64,7 +64,8 @@ def settled_orders(models: Models) -> DataFrame:
         *(F.max(name).alias(name) for name in ("wind_speed_10m", "temperature_2m"))
     )
     hourly = placed.withColumn("hour", hour_number("placed_at"))
-    described = lookup(hourly, weather, ["outlet_id", "hour"], hot_in=models["listings"])
+    outlet_of_order = models.with_listing(models["listing_orders"].select("listing_id"), "outlet_id")
+    described = lookup(hourly, weather, ["outlet_id", "hour"], hot_in=outlet_of_order)
     features = (f"{sql} AS {name}" for name, sql in CIRCUMSTANCES.items())
     return described.selectExpr(*_ORDER, "cancelled", "platform_id", *features)
 

@@ -4,6 +4,9 @@ Cut a text into pieces. Two edits spoil at most two of them, so a match agrees w
 outside some two pieces. Each choice of two pieces thus gives a signature, and only texts that share
 a signature are compared. More pieces mean more signatures but fewer chance matches, so their number
 grows with the size of the block.
+
+Texts with a long common part crowd into one signature. They differ only in its two pieces, so the search
+goes on with these alone: by pieces again while they are long, and then by leaving out up to two characters.
 """
 
 from collections.abc import Sequence
@@ -11,12 +14,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platterhouse.operators.rows import stack
 from platterhouse.operators.skew import lookup, spread
 from platterhouse.storage.scratch import materialize
 
 MAX_EDITS = 2
 MAX_PIECES = 16
 
+# A signature of more texts than this is crowded.
+CROWD_SETTING = "spark.platterhouse.crowdedSignatureTexts"
+DEFAULT_CROWD = 64
+
+# A rest of a text up to this length is signed by its deletions.
+SHORT_REST = 16
+
 # How a text can relate to a match that is no longer: (its extra length, its extra length in the first spoiled piece).
 _ALIGNMENTS = ((0, -1), (0, 0), (0, 1), (1, 0), (1, 1), (2, 1))
 
@@ -27,20 +38,49 @@ def close_spellings(probes: DataFrame, texts: DataFrame) -> DataFrame:
     Both frames hold distinct pairs of a `block` and a `text`. An edit inserts, deletes or replaces one
     code point.
     """
+    close = candidate_pairs(probes, texts).where(F.levenshtein("text", "match", MAX_EDITS) >= 0)
+    return close.distinct()
+
+
+def candidate_pairs(probes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The (`block`, `text`, `match`) that have to be compared, once for each signature that they share."""
+    crowd = int(texts.sparkSession.conf.get(CROWD_SETTING, str(DEFAULT_CROWD)))
     pieces = f"int(least(greatest(ceil(sqrt(count(*)) / 5), 2), {MAX_PIECES})) AS pieces"
     blocks = texts.groupBy("block").agg(F.expr(pieces))
 
-    def with_pieces(rows: DataFrame) -> DataFrame:
-        return spread(materialize(lookup(rows, blocks, ["block"], "inner")), "block", "text")
-
-    indexed = _signed(with_pieces(texts), [(0, 0)]).withColumnRenamed("text", "match")
-    asked = _signed(with_pieces(probes), _ALIGNMENTS)
-    candidates = asked.join(indexed.hint("merge"), ["signature", "block"])
-    return candidates.where(F.levenshtein("text", "match", MAX_EDITS) >= 0).select("block", "text", "match").distinct()
+    def signed(rows: DataFrame, alignments: Sequence[tuple[int, int]]) -> DataFrame:
+        return _signed(spread(materialize(rows), "block", "text"), alignments)
+
+    def paired(asked: DataFrame, indexed: DataFrame) -> DataFrame:
+        matches = indexed.selectExpr("signature", "block", "text AS match").hint("merge")
+        return asked.join(matches, ["signature", "block"]).select("block", "text", "match")
+
+    whole = {"rest": F.col("text"), "signature": F.xxhash64("block")}
+    sides = [lookup(rows, blocks, ["block"], "inner").withColumns(whole) for rows in (probes, texts)]
+    found = []
+    while True:
+        sides = [signed(sides[0], _ALIGNMENTS), signed(sides[1], [(0, 0)])]
+        sizes = sides[1].groupBy("signature").agg(F.count("*").alias("texts"), F.expr("max(length(rest)) AS longest"))
+        crowded = materialize(sizes.where(f"texts > {crowd}").drop("texts"))
+        if crowded.isEmpty():
+            return stack([*found, paired(*sides)])
+        found.append(paired(*(lookup(side, crowded, ["signature"], "left_anti") for side in sides)))
+        sides = [materialize(lookup(side, crowded, ["signature"], "inner")) for side in sides]
+        found.append(paired(*(_by_deletions(side.where(f"longest <= {SHORT_REST}")) for side in sides)))
+        sides = [side.where(f"longest > {SHORT_REST}").withColumn("pieces", F.lit(8)) for side in sides]
+
+
+def _by_deletions(texts: DataFrame) -> DataFrame:
+    """Rests within two edits of each other become equal when each loses at most two characters."""
+    places = "sequence({}, length(rest) + 1)"
+    kept = "concat(left(rest, one - 1), substr(rest, one + 1, other - one - 1), substr(rest, other + 1))"
+    variants = f"flatten(transform({places.format(1)}, one -> transform({places.format('one')}, other -> {kept})))"
+    rows = spread(texts, "block", "text").selectExpr("*", f"explode(array_distinct({variants})) AS variant")
+    return rows.selectExpr("block", "text", "xxhash64(signature, variant) AS signature")
 
 
 def _signed(texts: DataFrame, alignments: Sequence[tuple[int, int]]) -> DataFrame:
-    """The signatures that a match of each text would have, in each of the alignments.
+    """The signatures that a match of each `rest` would have, in each of the alignments, with what is left of it.
 
     Two neighbouring pieces have no middle that could shift, so one alignment per extra length covers them.
     """
@@ -49,13 +89,16 @@ def _signed(texts: DataFrame, alignments: Sequence[tuple[int, int]]) -> DataFram
         return f"int(({piece}) * size div pieces)"
 
     cases = ", ".join(f"struct({extra} AS extra, {shift} AS shift)" for extra, shift in alignments)
-    head = f"left(text, {cut('one')})"
-    middle = f"substr(text, {cut('one + 1')} + shift + 1, {cut('other')} - {cut('one + 1')})"
-    tail = f"right(text, size - {cut('other + 1')})"
+    head = f"left(rest, {cut('one')})"
+    middle = f"substr(rest, {cut('one + 1')} + shift + 1, {cut('other')} - {cut('one + 1')})"
+    tail = f"right(rest, size - {cut('other + 1')})"
+    first = f"substr(rest, {cut('one')} + 1, {cut('one + 1')} - {cut('one')} + shift)"
+    second = f"substr(rest, {cut('other')} + shift + 1, {cut('other + 1')} - {cut('other')} + extra - shift)"
+    signature = f"xxhash64(signature, size, one, other, {head}, {middle}, {tail})"
     return (
         texts.selectExpr("*", f"inline(array({cases}))")
-        .selectExpr("*", "length(text) - extra AS size", "explode(sequence(0, pieces - 2)) AS one")
+        .selectExpr("*", "length(rest) - extra AS size", "explode(sequence(0, pieces - 2)) AS one")
         .selectExpr("*", "explode(sequence(one + 1, pieces - 1)) AS other")
         .where("other > one + 1 OR shift = extra div 2")
-        .selectExpr("block", "text", f"xxhash64(size, one, other, {head}, {middle}, {tail}) AS signature")
+        .selectExpr("block", "text", f"{signature} AS signature", f"concat({first}, {second}) AS rest")
     )

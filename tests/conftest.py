@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from platterhouse.operators import components, proximity, skew
+from platterhouse.operators import components, proximity, skew, spelling
 from platterhouse.session import start_session
 from platterhouse.storage.scratch import SHARED_FOLDER_SETTING
 from tests import awkward
@@ -40,6 +40,7 @@ def strained_spark(spark):
         "spark.sql.session.timeZone": "America/St_Johns",
         skew.HOT_KEY_ROWS_SETTING: 2,
         proximity.CROWD_SETTING: 3,
+        spelling.CROWD_SETTING: 3,
         components.BATCHES_SETTING: 1,
         "spark.sql.execution.arrow.maxRecordsPerBatch": 16,
     }
@@ -50,6 +51,8 @@ def strained_spark(spark):
 
 @pytest.fixture(scope="session")
 def sample_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

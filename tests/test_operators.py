@@ -13,7 +13,7 @@ from platterhouse.operators import proximity, timeline
 from platterhouse.operators.components import with_groups
 from platterhouse.operators.rows import small_frame
 from platterhouse.operators.skew import hot_keys, lookup
-from platterhouse.operators.spelling import close_spellings
+from platterhouse.operators.spelling import candidate_pairs, close_spellings
 from platterhouse.session import map_concurrently, temporary_setting
 from tests.support import rows_of
 
@@ -79,15 +79,29 @@ def test_groups_follow_long_chains_and_stars(strained_spark):
     assert groups_in(members) == connected(chain, links)
 
 
-def test_close_spellings_miss_no_match(spark):
-    draw = random.Random(6)
-    words = {"".join(draw.choices("ab😀", k=draw.randint(1, 9))) for _ in range(900)}
+LONG_NAME = "the one and only golden dragon {} of the old harbour road"
+
+
+@pytest.mark.parametrize(("session", "frame"), [("spark", "{}"), ("strained_spark", "{}"), ("strained_spark", LONG_NAME)])
+def test_close_spellings_miss_no_match(request, session, frame):
+    spark, draw = request.getfixturevalue(session), random.Random(6)
+    words = {frame.format("".join(draw.choices("ab😀", k=draw.randint(1, 9)))) for _ in range(900)}
     texts = small_frame(spark, [(len(word) % 5 == 0, word) for word in words], "block boolean, text string")
     pairs = texts.join(texts.toDF("block", "match"), "block")
     expected = pairs.where("levenshtein(text, match) <= 2 AND length(match) <= length(text)")
     assert rows_of(close_spellings(texts, texts)) == rows_of(expected)
 
 
+def test_names_with_a_long_common_part_give_candidates_in_proportion(spark):
+    def candidates(count):
+        draw = random.Random(8)
+        names = {f"the golden dragon noodle house {draw.getrandbits(32):08x}" for _ in range(count)}
+        texts = small_frame(spark, [(0, name) for name in names], "block int, text string")
+        return candidate_pairs(texts, texts).where("text != match").count()
+
+    assert all(candidates(count) < 50 * count for count in (2_000, 8_000))
+
+
 @pytest.fixture(scope="module")
 def places():
     """Crowds of different density, with shared spots, across the date line and at a pole."""

@@ -5,10 +5,16 @@ from datetime import date
 
 import pytest
 
-from platterhouse.plans import queries
+from platterhouse.geo.neighbours import days_with_sites_nearby
+from platterhouse.learning.cancellations import settled_orders
+from platterhouse.operators.rows import small_frame
+from platterhouse.plans import models, queries
 from platterhouse.plans.models import Models
-from platterhouse.quality import findings
+from platterhouse.quality import declared, findings, suite
+from platterhouse.session import temporary_setting
+from platterhouse.storage.scratch import materialize
 from platterhouse.weather import coverage, planning
+from tests.support import rows_of, write_tables
 
 
 @pytest.fixture
@@ -52,3 +58,18 @@ def test_the_search_for_future_days_skips_old_row_groups(spark, awkward_dir, pla
 
 def test_leaving_out_the_fallback_day_parses_each_time_once(spark, awkward_dir, plan_of):
     assert plan_of(Models.read(spark, awkward_dir).timed_orders).count("RLIKE") == 1
+
+
+def test_a_remote_outlet_with_a_long_history_adds_no_days_to_others(spark):
+    outlets = small_frame(spark, [(1, 48.0, 11.0), (2, 48.01, 11.0)], "id bigint, latitude double, longitude double")
+    remote = spark.range(3_650).selectExpr("3L AS id", "-30D", "150D", "date_from_unix_date(int(id))")
+    sites = outlets.where("id = 2").selectExpr("*", "DATE '2024-03-01' AS layer").union(remote)
+    assert rows_of(days_with_sites_nearby(outlets, sites, 10), "id") == [(1,), (2,)]
+
+
+def test_one_hour_of_a_hot_outlet_meets_its_weather_in_several_tasks(strained_spark, tmp_path):
+    orders = [(order, 1, "2024-03-01 10:00:00", "completed") for order in range(300)]
+    listings = [(listing, listing, 1, "2024-01-01") for listing in range(1, 30)]
+    tables = Models.read(strained_spark, write_tables(tmp_path, listings=listings, listing_orders=orders))
+    with temporary_setting(strained_spark, "spark.sql.adaptive.enabled", "false"):
+        assert settled_orders(tables).selectExpr("spark_partition_id()", "wind").distinct().count() > 1
