@@ -11,7 +11,7 @@ from platterhouse.operators.rows import stack
 from platterhouse.periods import run_day
 from platterhouse.plans.models import Models
 from platterhouse.quality import suite
-from platterhouse.quality.declared import checks_by_layer
+from platterhouse.quality.declared import CHECKED_REPORT_COLUMNS, checks_by_layer
 from platterhouse.session import map_concurrently
 from platterhouse.storage.scratch import short_lived_scratch
 from platterhouse.storage.tables import Table, Warehouse, with_load_time
@@ -31,14 +31,16 @@ def run_checks(models: Models, warehouse: Warehouse, as_of: date) -> DataFrame:
     `report_failures`), these `results`, and the overall `verdict`.
     """
     layers = checks_by_layer(as_of)
+    declared = [check for checks in layers.values() for check in checks]
+    models.store(*suite.shared_models(declared), "int_daily_rank", "int_daily_weather")
 
     def find_failures(layer: str) -> DataFrame:
         if layer == "report":
+            models.narrow("daily_reporting", CHECKED_REPORT_COLUMNS)
             models.store("daily_reporting")
         return warehouse.table("checks", f"{layer}_failures").replace(suite.failing_rows(models, layers[layer])).read()
 
     failing = stack(map_concurrently(models.spark, find_failures, layers))
-    declared = [check for checks in layers.values() for check in checks]
     results = warehouse.table("checks", "results").replace(suite.count_failures(models, declared, failing)).read()
     verdict = verdict_table(warehouse).replace(with_load_time(suite.verdicts(results))).read().first()
     log.info("%d of %d checks failed", verdict.checks_failed, verdict.checks_run)

@@ -7,6 +7,7 @@ from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from platterhouse.operators.rows import stack
 from platterhouse.operators.skew import lookup
@@ -88,6 +89,10 @@ class Models:
         pending = [model for model in models if model not in self._stored]
         map_concurrently(self.spark, lambda model: self.use(model, materialize(self[model])), pending)
 
+    def narrow(self, model: str, columns: Iterable[str]) -> None:
+        """Keep only some columns of a model, for a job that needs no others and is about to store it."""
+        setattr(self, model, self[model].select(*columns))
+
     def candidates(self, model: str) -> DataFrame:
         """The typed raw rows that compete for a place in a staging model. Reading them needs no shuffle."""
         rules = staging.RULES[model]
@@ -159,6 +164,20 @@ class Models:
         """The recount of `int_daily_orders` alone, for work that has no use for the reported counts."""
         return daily.count_orders(self.stg_orders, daily.LISTING_DAY)
 
+    @cached_property
+    def repeated_order_ids(self) -> DataFrame:
+        """Each `order_id` of several raw orders, with its number of rows in `listing_orders` and in `stg_orders`."""
+        staged = F.expr(f"count_if({staging.RULES['stg_orders'].complete}) AS stg_orders")
+        by_id = self.raw["listing_orders"].dropna(subset=["order_id"]).groupBy("order_id")
+        return by_id.agg(F.count("*").alias("listing_orders"), staged).where("listing_orders > 1")
+
+    @cached_property
+    def order_tallies(self) -> DataFrame:
+        """The `n_records` of each listing and raw status. Orders that staging drops stay whole, as `dropped`."""
+        orders = self.raw["listing_orders"]
+        dropped = f"IF({staging.RULES['stg_orders'].complete}, NULL, struct({', '.join(orders.columns)})) AS dropped"
+        return orders.groupBy("listing_id", "status", F.expr(dropped)).agg(F.count("*").alias("n_records"))
+
     @cached_property
     def daily_reporting(self) -> DataFrame:
         rows = self.report("owner", "platform", "orders", "ratings", "rank", "weather")

@@ -7,11 +7,11 @@ from datetime import date
 from platterhouse.functions.text import ORDER_STATUSES
 from platterhouse.plans.models import DAILY_MODELS
 from platterhouse.plans.report import REPORT_KEY
+from platterhouse.quality import order_checks
 from platterhouse.quality.checks import LATITUDES, LONGITUDES
 from platterhouse.quality.suite import (
     Check,
     accepted_range,
-    accepted_values,
     no_future_dates,
     not_null,
     relationships,
@@ -30,8 +30,8 @@ SOURCE_CHECKS = [
     unique("outlets", "id"),
     *not_null("listings", "id"),
     unique("listings", "id"),
-    *not_null("listing_orders", "order_id", "listing_id"),
-    unique("listing_orders", "order_id"),
+    *order_checks.ids_not_null("listing_orders"),
+    order_checks.unique_ids("listing_orders"),
     *not_null("orders_daily", "dt", "listing_id"),
     *not_null("rank_snapshots", "dt", "listing_id"),
     *not_null("ratings_agg", "dt", "listing_id"),
@@ -52,10 +52,10 @@ STAGING_CHECKS = [
     unique("stg_listing", "listing_id"),
     relationships("stg_listing", "outlet_id", parent="stg_outlet"),
     relationships("stg_listing", "platform_id", parent="stg_platform"),
-    *not_null("stg_orders", "order_id", "listing_id"),
-    unique("stg_orders", "order_id"),
-    relationships("stg_orders", "listing_id", parent="stg_listing"),
-    accepted_values("stg_orders", "status", ORDER_STATUSES),
+    *order_checks.ids_not_null("stg_orders"),
+    order_checks.unique_ids("stg_orders"),
+    order_checks.known_listings(),
+    order_checks.accepted_statuses(ORDER_STATUSES),
     *not_null("stg_orders_daily", "order_date", "listing_id"),
     relationships("stg_orders_daily", "listing_id", parent="stg_listing"),
     accepted_range("stg_orders_daily", "daily_orders", 0),
@@ -65,6 +65,17 @@ STAGING_CHECKS = [
 
 REPORT_KEY_CHECKS = [*not_null("daily_reporting", *REPORT_KEY), unique_combination("daily_reporting", *REPORT_KEY)]
 
+# All that the checks read of the report.
+CHECKED_REPORT_COLUMNS = (
+    *REPORT_KEY,
+    "outlet_id",
+    "platform_id",
+    "completion_rate",
+    "cumulative_average_rating",
+    "outlet_latitude",
+    "outlet_longitude",
+)
+
 
 def report_checks(as_of: date) -> list[Check]:
     """The checks on the daily models and the report. Days after `as_of` lie in the future."""

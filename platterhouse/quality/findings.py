@@ -59,15 +59,19 @@ def staging_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_checks(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The failures of each check on the daily models and the report."""
-    models = Models.read(spark, data_dir)
-    models.store("daily_reporting")
-    return suite.count_failures(models, declared.report_checks(as_of or run_day()))
+    return _with_report_checks(Models.read(spark, data_dir), [], as_of)
 
 
 def all_checks(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The failures of every declared check, without storing any failing rows."""
-    layers = (source_checks, staging_checks, partial(report_checks, as_of=as_of))
-    return stack(map_concurrently(spark, lambda count: materialize(count(spark, data_dir)), layers))
+    return _with_report_checks(Models.read(spark, data_dir), [*declared.SOURCE_CHECKS, *declared.STAGING_CHECKS], as_of)
+
+
+def _with_report_checks(models: Models, others: list[suite.Check], as_of: date | None) -> DataFrame:
+    models.store(*suite.shared_models(others))
+    models.narrow("daily_reporting", declared.CHECKED_REPORT_COLUMNS)
+    models.store("daily_reporting")
+    return suite.count_failures(models, [*others, *declared.report_checks(as_of or run_day())])
 
 
 def orders_without_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from platterhouse.operators.rows import small_frame, stack
 from platterhouse.plans.models import DAILY_MODELS, Models
+from platterhouse.plans.staging import RULES
 from platterhouse.quality import checks
 from platterhouse.session import run_concurrently
 
@@ -31,7 +32,9 @@ class Check:
     """A check on a raw table or a model, the `target`.
 
     It has either `fails`, a condition on single rows, or `find`, a query for whatever fails.
-    `weight` is SQL for the number of failures for which one found row stands.
+    `weight` is SQL for the number of failures for which one found row stands. `suspects` gives the only
+    rows that can meet the condition, if those are fewer than the target's. `shares` names the models that
+    this check reads together with others, and which are therefore computed once beforehand.
     """
 
     target: str
@@ -40,6 +43,8 @@ class Check:
     fails: Callable[[], Column] | None = None
     find: Callable[[Models], DataFrame] | None = None
     weight: str = "1"
+    suspects: Callable[[Models], DataFrame] | None = None
+    shares: tuple[str, ...] = ()
 
     @property
     def key(self) -> tuple[str, str, str]:
@@ -94,11 +99,18 @@ def no_future_dates(as_of: date) -> Check:
     return Check("daily_models", "no_future_dates", "date_value", find=find)
 
 
+def shared_models(suite: Sequence[Check]) -> list[str]:
+    """The models to compute before the checks: those that they share, and the targets that are de-duplicated."""
+    ranked = [check.target for check in suite if check.target in RULES and RULES[check.target].key]
+    return list(dict.fromkeys([*ranked, *(model for check in suite for model in check.shares)]))
+
+
 def failing_rows(models: Models, suite: Sequence[Check]) -> DataFrame:
     """Everything that fails: the check's key, the `failing_row` as JSON, and the `failures` it stands for.
 
-    The checks on single rows of one target share a scan.
+    The checks on single rows of one target share a scan, and no model is computed twice.
     """
+    models.store(*shared_models(suite))
 
     def described(rows: DataFrame, number: str, columns: Sequence[str], weight: str = "1") -> DataFrame:
         as_json = f"to_json(struct({', '.join(columns)}), map('ignoreNullFields', 'false'))"
@@ -107,8 +119,9 @@ def failing_rows(models: Models, suite: Sequence[Check]) -> DataFrame:
     def scan(target: str) -> DataFrame:
         on_rows = {number: check for number, check in enumerate(suite) if check.fails and check.target == target}
         conditions = {number: check.fails() for number, check in on_rows.items()}
-        failing = checks.failing_conditions(models[target], conditions, "_number")
-        return described(failing, "_number", models[target].columns)
+        [suspects, *others] = {check.suspects for check in on_rows.values()}
+        rows = suspects(models) if suspects and not others else models[target]
+        return described(checks.failing_conditions(rows, conditions, "_number"), "_number", rows.columns)
 
     def search(number: int) -> DataFrame:
         found = suite[number].find(models)

@@ -73,3 +73,13 @@ def test_one_hour_of_a_hot_outlet_meets_its_weather_in_several_tasks(strained_sp
     tables = Models.read(strained_spark, write_tables(tmp_path, listings=listings, listing_orders=orders))
     with temporary_setting(strained_spark, "spark.sql.adaptive.enabled", "false"):
         assert settled_orders(tables).selectExpr("spark_partition_id()", "wind").distinct().count() > 1
+
+
+def test_the_checks_scan_the_orders_twice_and_deduplicate_each_model_once(spark, awkward_dir, plan_of, monkeypatch):
+    stored = []
+    monkeypatch.setattr(models, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    failures = suite.count_failures(Models.read(spark, awkward_dir), declared.SOURCE_CHECKS + declared.STAGING_CHECKS)
+    with temporary_setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
+        plans = "".join(map(plan_of, [*stored, failures]))
+    assert plans.count("/listing_orders.parquet") == 2
+    assert plans.count("row_number(), 1, Final") == 5
