@@ -7,7 +7,7 @@ import importlib
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +16,7 @@ from platterhouse.periods import run_day
 from platterhouse.plans.models import Models
 from platterhouse.session import start_session
 from platterhouse.sources.raw import RawTables
+from platterhouse.sources.schemas import MODEL_SOURCES
 from platterhouse.storage.tables import NAME_SETTING, Warehouse
 from platterhouse.streaming.runner import Pace
 from platterhouse.weather.coverage import retry_requests
@@ -78,9 +79,10 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge the raw rows from some time on into the stored report."""
+    """Merge a delivery of rows, however old their own times, into the stored report."""
     raw, table = RawTables(spark, options.data), build.report_table(Warehouse.at(spark, options.warehouse))
-    print(f"{merge.merge_late_rows(table, raw, merge.rows_since(raw, options.since)).count()} report rows changed")
+    late_rows = {name: RawTables(spark, options.delivery).or_empty(name) for name in MODEL_SOURCES}
+    print(f"{merge.merge_late_rows(table, raw, late_rows).count()} report rows changed")
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -119,7 +121,7 @@ def _parser() -> argparse.ArgumentParser:
         "--strict": {"action": "store_true", "help": "stop on malformed day or time text"},
         "--as-of": {"type": date.fromisoformat, "default": today, "help": "later days fail a check (default: today)"},
         "--run-id": {"required": True, "help": "name of the run; repeat it to resume"},
-        "--since": {"required": True, "type": datetime.fromisoformat, "help": "UTC time of the first unseen row"},
+        "--delivery": {"required": True, "help": "folder with the rows that the raw tables have gained, by table"},
         "--every": {"help": "keep a stream running at this interval, such as '5 minutes'"},
         "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter of the query"},
         "--output": {"help": "new Parquet folder for the result"},
@@ -131,7 +133,7 @@ def _parser() -> argparse.ArgumentParser:
         _build: ("--data", "--strict"),
         _check: ("--data", "--as-of"),
         _refresh: ("--exports", "--weather", "--run-id", "--multiline", "--strict", "--as-of"),
-        _merge: ("--data", "--since"),
+        _merge: ("--data", "--delivery"),
         _query: ("name", "--data", "--as-of", "--every", "--set", "--output"),
     }
     parser = argparse.ArgumentParser("platterhouse", description=__doc__)

@@ -1,25 +1,23 @@
 """Bringing a stored daily report up to date without rebuilding all of it.
 
-Late rows reach the report in two ways. Facts change the figures of particular days, and only those
-days are summarised again. Snapshots change who a listing is on all of its days; on the remaining
-days the stored figures are kept and only joined to the listing's new profile.
+Late rows reach the report in two ways. Facts change the figures of particular listing days, and only
+those are summarised again, from the raw rows of their listings. Snapshots change who a listing is on all
+of its days; there the stored figures are kept and only joined to the listing's new profile.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platterhouse.functions.times import parse_day, parse_time
 from platterhouse.operators.rows import stack
 from platterhouse.operators.skew import lookup
 from platterhouse.plans import report
-from platterhouse.plans.models import DAILY_MODELS, Models
+from platterhouse.plans.models import DAILY_MODELS, LAYERS, REPORT_FEEDS, Models
 from platterhouse.plans.report import REPORT_COLUMNS, REPORT_KEY
+from platterhouse.plans.staging import RULES
 from platterhouse.session import map_concurrently, run_concurrently
 from platterhouse.sources.raw import RawTables
 from platterhouse.sources.schemas import MODEL_SOURCES
@@ -32,39 +30,6 @@ _VALUES = f"struct({', '.join(name for name in REPORT_COLUMNS if name not in REP
 _SNAPSHOTS = {"listing_id": "listings", "outlet_id": "outlets", "org_id": "orgs", "platform_id": "platforms"}
 
 
-@dataclass(frozen=True)
-class _Days:
-    """The `listed` days and, if it is given, every day from `onwards`; all as day text."""
-
-    listed: list[str]
-    onwards: str | None
-
-    @property
-    def first(self) -> str:
-        return min([*self.listed, self.onwards or "9999-12-31"])
-
-    def hold(self, column: str) -> Column:
-        return F.col(column).isin(self.listed) | (F.col(column) >= F.lit(self.onwards)).eqNullSafe(True)
-
-
-def dated_from(table: str, cutoff: datetime) -> Column:
-    """Whether a row of a raw table carries a readable time at or after `cutoff`. Platforms carry none."""
-    start = F.expr(f"TIMESTAMP_NTZ '{cutoff}'")
-    if table == "platforms":
-        return F.lit(False)
-    if table == "weather":
-        return F.col("ts") >= start
-    text = {"listing_orders": "placed_at", "ratings_agg": "dt"}.get(table, "ts")
-    time = parse_day(text).cast("timestamp_ntz") if text == "dt" else parse_time(text)
-    # Comparing the text first spares parsing old rows, and reaches Parquet.
-    return (F.col(text) >= str(cutoff.date() - timedelta(days=1))) & F.coalesce(time >= start, F.lit(False))
-
-
-def rows_since(raw: RawTables, cutoff: datetime) -> dict[str, DataFrame]:
-    """The rows of each raw table that a report built at `cutoff` (UTC) has not seen, going by their own times."""
-    return {table: raw[table].where(dated_from(table, cutoff)) for table in MODEL_SOURCES}
-
-
 def merge_late_rows(table: Table, raw: RawTables, late_rows: Mapping[str, DataFrame]) -> DataFrame:
     """Make the stored report equal to a full rebuild from `raw`, given the raw rows that it has not seen.
 
@@ -72,19 +37,22 @@ def merge_late_rows(table: Table, raw: RawTables, late_rows: Mapping[str, DataFr
     the changed keys with their values `before` and `after`, null for an insert and a delete.
     """
     late = Models(raw.replacing(**{name: late_rows.get(name, raw[name].where("false")) for name in MODEL_SOURCES}))
-
-    def redo_days() -> tuple[Column, DataFrame]:
-        days = _affected_days(Models(raw), late)
-        return days.hold("report_date"), _report_on(days, raw)
-
-    (is_redone, redone), profiles = run_concurrently(
-        raw.spark, redo_days, lambda: materialize(_affected_profiles(Models(raw), late))
+    models, stored = Models(raw), table.read()
+    models.store("stg_listing")
+    profiles = materialize(models.listing_profiles("owner", "platform"))
+    keys, changed = run_concurrently(
+        raw.spark,
+        lambda: materialize(affected_keys(models, late, stored)),
+        lambda: materialize(_with_late_snapshot(profiles, late)),
     )
-    stored = table.read()
-    kept = stored.where(~is_redone)
-    figures = [name for name in REPORT_COLUMNS if name == "listing_id" or name not in profiles.columns]
-    before = stored.where(is_redone).unionByName(kept.join(profiles, "listing_id", "left_semi"))
-    after = redone.unionByName(report.active(kept.select(figures).join(profiles, "listing_id")))
+    days = sorted(day for (day,) in keys.selectExpr("string(report_date)").distinct().collect())
+    before = stored.where(F.col("report_date").isin(days)).join(keys, keys.columns, "left_semi")
+    after = _report_on(keys.join(profiles.drop("created_at"), "listing_id"), days, raw) if days else before
+    if not changed.isEmpty():
+        kept = stored.join(changed, "listing_id", "left_semi").join(keys, keys.columns, "left_anti")
+        figures = [name for name in REPORT_COLUMNS if name == "listing_id" or name not in changed.columns]
+        before = before.unionByName(kept)
+        after = stack([after, report.active(kept.select(figures).join(changed, "listing_id"))])
 
     compared = before.selectExpr(*REPORT_KEY, f"{_VALUES} AS before").join(
         after.selectExpr(*REPORT_KEY, f"{_VALUES} AS after"), ["listing_id", "report_date"], "full"
@@ -112,34 +80,52 @@ def describe_merge(table: Table, changes: DataFrame, columns: Sequence[str]) ->
     return merged.selectExpr(*REPORT_KEY, "coalesce(action, 'same') AS action", *columns)
 
 
-def _affected_days(models: Models, late: Models) -> _Days:
-    """The days of late facts, the days whose rating change they alter, and the days on which a listing may be new."""
-    late_ratings = late.candidates("stg_ratings_agg").select("listing_id", "dt").distinct()
-    rated_days = models.candidates("stg_ratings_agg").select("listing_id", "dt").distinct()
-    followed = rated_days.withColumn("next", F.lead("dt").over(Window.partitionBy("listing_id").orderBy("dt")))
-    touched = [
-        late.report_days().toDF("day"),
-        late.stg_weather.selectExpr("weather_date AS day").distinct(),
-        followed.join(late_ratings, ["listing_id", "dt"], "left_semi").selectExpr("next AS day"),
-        late.candidates("stg_listing").selectExpr("date(ts) AS created"),
+def affected_keys(models: Models, late: Models, stored: DataFrame) -> DataFrame:
+    """The report rows whose figures have to be summarised again.
+
+    They are those of late facts and weather, those whose rating change a late rating alters, all rows of a
+    day that is new to the report, and all rows of a listing whose current snapshot is late. Days before a
+    listing's start, such as the fallback day of unreadable times, are in no report and so cost nothing.
+    """
+    listings = models.stg_listing.select("listing_id", "outlet_id", "created_at")
+    facts = materialize(stack(map(late.dated_rows, REPORT_FEEDS)).distinct())
+    weather = late.stg_weather.selectExpr("outlet_id", "weather_date AS report_date").distinct()
+
+    late_ratings = late.dated_rows("stg_ratings_agg").distinct()
+    rated = models.dated_rows("stg_ratings_agg").join(late_ratings, "listing_id", "left_semi").distinct()
+    followed = rated.withColumn("next", F.lead("report_date").over(Window.partitionBy("listing_id").orderBy("report_date")))
+    next_rated = followed.join(late_ratings, list(REPORT_KEY), "left_semi").selectExpr("listing_id", "next AS report_date")
+
+    new_days = facts.select("report_date").distinct().join(stored.select("report_date").distinct(), "report_date", "anti")
+    keys = [
+        report.active(stack([facts, next_rated]).join(listings, "listing_id")),
+        report.active(lookup(listings, weather, ["outlet_id"], "inner")),
+        report.listing_days(listings, new_days),
     ]
-    return _Days(*stack(touched).selectExpr("collect_set(string(day))", "string(min(created))").first())
+    snapshots = late.candidates("stg_listing").selectExpr("id AS listing_id", "ts AS created_at")
+    renewed = listings.join(snapshots, snapshots.columns, "left_semi")
+    if first_day := renewed.selectExpr("string(date(min(created_at)))").first()[0]:
+        keys.append(report.listing_days(renewed, Models(models.raw.from_day(first_day)).report_days()))
+    return stack(keys).select("listing_id", "report_date").distinct()
 
 
-def _affected_profiles(models: Models, late: Models) -> DataFrame:
-    """The current profiles of the listings that have a late snapshot, or whose outlet, owner or platform has."""
-    profiles = materialize(models.listing_profiles("owner", "platform"))
+def _with_late_snapshot(profiles: DataFrame, late: Models) -> DataFrame:
+    """The profiles of the listings that have a late snapshot, or whose outlet, owner or platform has."""
     late_ids = {key: late[table].selectExpr(f"id AS {key}").distinct() for key, table in _SNAPSHOTS.items()}
     return stack(lookup(profiles, ids, [key], "left_semi") for key, ids in late_ids.items()).distinct()
 
 
-def _report_on(days: _Days, raw: RawTables) -> DataFrame:
-    """The report for some days only. Spark pushes that filter below the shuffles of the daily summaries."""
-    models = Models(raw.from_day(days.first))
+def _report_on(grid: DataFrame, days: Sequence[str], raw: RawTables) -> DataFrame:
+    """The report for some listing days with their profiles. Other listings and earlier days are cut before any shuffle."""
+    grid, recent = materialize(grid), raw.from_day(days[0])
 
-    def restrict(model: str) -> None:
-        day, _ = DAILY_MODELS[model]
-        models.use(model, materialize(models[model].where(days.hold(day))))
+    def summary(model: str) -> DataFrame:
+        day, key = DAILY_MODELS[model]
+        wanted = grid.select(key).distinct()
+        tables = [RULES[source].table for source in LAYERS["intermediate"][model]]
+        narrowed = recent.replacing(**{table: lookup(recent[table], wanted, [key], "left_semi") for table in tables})
+        return materialize(Models(narrowed)[model].where(F.col(day).isin(days)))
 
-    map_concurrently(models.spark, restrict, DAILY_MODELS)
-    return models.daily_reporting
+    orders, ratings, rank, weather = map_concurrently(raw.spark, summary, DAILY_MODELS)
+    rows = report.with_orders(report.with_weather(grid, weather, grid), orders)
+    return report.with_rank(report.with_ratings(rows, ratings), rank).select(*REPORT_COLUMNS)

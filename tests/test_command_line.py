@@ -9,7 +9,7 @@ import pytest
 from platterhouse import cli
 from platterhouse.jobs import refresh
 from platterhouse.storage.tables import Warehouse
-from tests.support import add_file, rows_of, stopping_after, write_exports
+from tests.support import add_file, rows_of, stopping_after, write_exports, write_tables
 
 EXPORTS = {
     "platform": ["1,Delivery,Alpha,de"],
@@ -53,3 +53,12 @@ def test_parameters_of_a_query_can_be_set(folders, awkward_dir, tmp_path):
     assert set(pq.read_table(tmp_path / "output")["place"].to_pylist()) == {1, 2}
     with pytest.raises(SystemExit, match="no parameter radius_km"):
         cli.main([*command, "--set=radius_km=2"])
+
+
+def test_a_merge_picks_up_a_late_order_for_an_old_day(spark, folders, tmp_path):
+    data = write_tables(tmp_path / "raw", listings=[(1, 1, 1, "2024-01-01")], listing_orders=[(1, 1, "2024-02-01", None)])
+    assert cli.main(["query", "jobs.build.daily_reporting", folders["warehouse"], f"--data={data}"]) == 0
+    for folder in ("raw", "delivery"):
+        add_file(tmp_path / folder, "listing_orders", [(2, 1, "2024-02-01", None)])
+    assert cli.main(["merge", folders["warehouse"], f"--data={data}", f"--delivery={tmp_path / 'delivery'}"]) == 0
+    assert rows_of(refresh.report_totals(Warehouse.at(spark, str(tmp_path / "warehouse"))), "actual_orders") == [(2,)]

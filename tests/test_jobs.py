@@ -10,7 +10,7 @@ import pytest
 from platterhouse.definitions import definition
 from platterhouse.jobs import backfill, build, check, merge, upsert
 from platterhouse.operators.rows import small_frame
-from platterhouse.plans.models import LAYERS
+from platterhouse.plans.models import LAYERS, Models
 from platterhouse.quality.audits import staging_row_audit
 from platterhouse.sources.raw import RawTables
 from platterhouse.sources.schemas import MODEL_SOURCES, SCHEMAS, WEATHER_MEASURES
@@ -164,3 +164,19 @@ def test_a_first_listing_gets_days_that_the_stored_report_lacks(spark, warehouse
     raw = RawTables(spark, write_tables(tmp_path / "all", listing_orders=[ORDER], listings=[LISTING]))
     merge.merge_late_rows(build.report_table(warehouse), raw, {"listings": raw["listings"]})
     assert rows_of(spark.table(f"{warehouse.name}_marts.daily_reporting"), "listing_id", "actual_orders") == [(1, 1)]
+
+
+def test_a_late_snapshot_redoes_one_listing_and_an_unreadable_time_nothing(spark, warehouse, tmp_path):
+    known = {"listings": [LISTING, (2, 1, 1, "2024-01-01")], "listing_orders": [ORDER, (2, 2, "2024-03-02", None)]}
+    stored = build.daily_reporting(spark, write_tables(tmp_path / "all", **known), warehouse.root)
+    late = {"listings": [(2, 5, 1, "2024-03-02")], "listing_orders": [(3, 1, "noon", None)]}
+    tables = [Models.read(spark, write_tables(tmp_path / folder, **late)) for folder in ("all", "late")]
+    assert rows_of(merge.affected_keys(*tables, stored)) == [(2, date(2024, 3, 2))]
+
+
+def test_outlet_lines_that_cannot_be_merged_are_quarantined(spark, warehouse, tmp_path):
+    lines = ["header", "1,1,Corner,48,11,2024-01-01", "2,1,Pole,91,0,2024-01-01", "x,1,Text,0,0,", "3,1"]
+    data_dir = write_tables(tmp_path, csv_lines=[(1, number, "outlet", line) for number, line in enumerate(lines, 1)])
+    assert rows_of(upsert.outlet_upsert(spark, data_dir, warehouse.root), "outlet_id", "action") == [(1, "insert")]
+    unmerged = rows_of(warehouse.table("quarantine", "unmerged_outlets").read(), "line_no", "problem")
+    assert unmerged == [(3, "invalid_value"), (4, "bad_number"), (5, "field_count")]
