@@ -52,7 +52,8 @@ def approx_distinct_orders(spark: SparkSession, data_dir: str, warehouse_dir: st
     Everything derives from the daily sketches, which are stored as `summaries/order_sketches`.
     """
     models = Models.read(spark, data_dir)
-    orders = models.with_listing(models.timed_orders.select("listing_id", "order_id", "order_date"), "platform_id")
+    timed = models.timed_orders.select("listing_id", "order_id", "order_date")
+    orders = models.with_listing(timed, "platform_id", hot_in=models["listing_orders"])
     table = Warehouse.at(spark, warehouse_dir).table("summaries", "order_sketches")
     return estimate_by_period(table.replace(daily_order_sketches(orders)).read())
 

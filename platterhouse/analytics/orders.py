@@ -74,7 +74,8 @@ def order_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "listing_id", "order_id", "status", "weekday(order_date) + 1L AS weekday", "bigint(hour(placed_at)) AS hour_utc"
     )
     slot = ["platform_id", "weekday", "hour_utc"]
-    slots = daily.count_orders(models.with_listing(orders, "platform_id"), slot, total="order_count")
+    placed = models.with_listing(orders, "platform_id", hot_in=models["listing_orders"])
+    slots = daily.count_orders(placed, slot, total="order_count")
     share = F.col("order_count") / F.sum("order_count").over(Window.partitionBy("platform_id"))
     return slots.drop("completed_orders").withColumn("share", share)
 

@@ -70,12 +70,12 @@ def listing_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
     hot = hot_keys("listing_id", models["rank_snapshots"])
     previous = {"previous": (F.max, "struct(snapshot_at, online)")}
     steps = with_running_totals(_online_states(models), ["listing_id"], ["snapshot_at"], hot, previous)
-    timed = steps.withColumn("seconds", whole_seconds("previous.snapshot_at", "snapshot_at"))
+    timed = steps.withColumn("micros", F.expr("(snapshot_at - previous.snapshot_at) div INTERVAL '0.000001' SECOND"))
     listings = timed.groupBy("listing_id").agg(
         F.count("*").alias("crawls"),
         F.expr("count_if(NOT online AND previous.online IS NOT FALSE) AS outages"),
-        F.expr("sum(IF(previous.online, seconds, 0)) AS seconds_online"),
-        F.expr("sum(IF(NOT previous.online, seconds, 0)) AS seconds_offline"),
+        F.expr("sum(IF(previous.online, micros, 0)) / 1e6 AS seconds_online"),
+        F.expr("sum(IF(NOT previous.online, micros, 0)) / 1e6 AS seconds_offline"),
     )
     return listings.withColumn("uptime", ratio("seconds_online", "seconds_online + seconds_offline"))
 

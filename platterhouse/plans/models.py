@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platterhouse.operators.rows import stack
-from platterhouse.operators.skew import lookup
+from platterhouse.operators.skew import fits_broadcast, lookup
 from platterhouse.plans import daily, report, staging
 from platterhouse.session import map_concurrently, run_concurrently
 from platterhouse.sources.raw import RawTables
@@ -203,6 +203,9 @@ class Models:
 
     def listing_profiles(self, *subjects: str) -> DataFrame:
         """The listings, with the report's columns of the subjects 'platform', 'outlet' and 'owner' if named."""
+        if subjects and not fits_broadcast(self.raw["listings"]):
+            # Each join to a large dimension first looks for hot keys among the listings.
+            self.store("stg_listing")
         rows = self.stg_listing.select("listing_id", "outlet_id", "platform_id", "created_at")
         if "platform" in subjects:
             rows = report.with_platform(rows, self.stg_platform)

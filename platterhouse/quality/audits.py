@@ -19,6 +19,7 @@ DROP_REASONS = ("missing_key", "invalid_value", "superseded")
 # For each feed, the condition that it reached a row of the daily report.
 COVERED = {
     "orders": "actual_orders > 0",
+    "orders_daily": "reported IS NOT NULL",
     "ratings": "cumulative_rating_count IS NOT NULL",
     "ranks": "avg_daily_rank IS NOT NULL",
     "weather": "weather_reading_count IS NOT NULL",
@@ -129,7 +130,9 @@ def platform_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `dropped` marks the days on which it is below half of the `usual_coverage`, the median over all days.
     """
-    report = Models.read(spark, data_dir).report("weather", "recount", "ratings", "rank")
+    models = Models.read(spark, data_dir)
+    reported = models.dated_rows("stg_orders_daily").distinct().withColumn("reported", F.lit(True))
+    report = models.report("weather", "recount", "ratings", "rank").join(reported, ["listing_id", "report_date"], "left")
     tallies = report.groupBy("platform_id", "report_date").agg(
         F.count("*").alias("listings"), *(F.expr(f"count_if({sql}) AS {feed}") for feed, sql in COVERED.items())
     )
