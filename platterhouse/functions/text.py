@@ -16,27 +16,38 @@ WHITE_SPACE = (
 ORDER_STATUSES = ("completed", "cancelled", "pending", "processing")
 
 
-def strip(text: Column | str) -> Column:
+def strip(text: str) -> Column:
     """Remove leading and trailing Unicode white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.expr(strip_sql(text))
 
 
-def lower_case(text: Column | str) -> Column:
+def lower_case(text: str) -> Column:
     """Lower-case by the Unicode root rules, whatever the locale of the machine."""
-    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
-
-
-def upper_case(text: Column | str) -> Column:
-    """Upper-case by the Unicode root rules, whatever the locale of the machine."""
-    return F.collate(F.upper(F.collate(text, "UNICODE")), "UTF8_BINARY")
+    return F.expr(_recased("lower", text))
 
 
 def normalize_status(status: str) -> Column:
     """Strip and lower-case a column of order statuses. Most are clean already and skip that work."""
-    is_clean = F.expr(f"{status} IN {ORDER_STATUSES}")
-    return F.when(is_clean, F.col(status)).otherwise(lower_case(strip(status)))
+    return F.expr(status_sql(status))
 
 
 def normalize_country(country: str) -> Column:
     """Strip and upper-case a column of country codes."""
-    return upper_case(strip(country))
+    return F.expr(country_sql(country))
+
+
+def strip_sql(text: str) -> str:
+    escaped = "".join(rf"\u{ord(space):04x}" for space in WHITE_SPACE)
+    return f"btrim({text}, '{escaped}')"
+
+
+def status_sql(status: str) -> str:
+    return f"IF({status} IN {ORDER_STATUSES}, {status}, {_recased('lower', strip_sql(status))})"
+
+
+def country_sql(country: str) -> str:
+    return _recased("upper", strip_sql(country))
+
+
+def _recased(function: str, text: str) -> str:
+    return f"collate({function}(collate({text}, 'UNICODE')), 'UTF8_BINARY')"

@@ -24,12 +24,22 @@ _TIME_TEXT = r"^(?!0000)\d{4}-\d\d-\d\d([ T]\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]([0
 
 def parse_day(text: str, strict: bool = False) -> Column:
     """The date of day text. Malformed text gives null, or an error if `strict`."""
-    parsed = f"IF({_has_layout(text, '9999-99-99')}, try_cast({text} AS date), NULL)"
-    return F.expr(_or_fail(parsed, text, "day") if strict else parsed)
+    return F.expr(day_sql(text, strict))
 
 
 def parse_time(text: str, strict: bool = False) -> Column:
     """The UTC time of time text. Malformed text gives null, or an error if `strict`."""
+    return F.expr(time_sql(text, strict))
+
+
+def day_sql(text: str, strict: bool = False) -> str:
+    """`parse_day` as SQL."""
+    parsed = f"IF({_has_layout(text, '9999-99-99')}, try_cast({text} AS date), NULL)"
+    return _or_fail(parsed, text, "day") if strict else parsed
+
+
+def time_sql(text: str, strict: bool = False) -> str:
+    """`parse_time` as SQL."""
     parsed = f"""
         CASE
             WHEN {_has_layout(text, "9999-99-99 99:99:99")} THEN try_cast({text} AS timestamp_ntz)
@@ -39,7 +49,7 @@ def parse_time(text: str, strict: bool = False) -> Column:
                     - cast(substr({text}, -6) AS INTERVAL HOUR TO MINUTE)
             ELSE try_cast(substring_index({text}, 'Z', 1) AS timestamp_ntz)
         END"""
-    return F.expr(_or_fail(parsed, text, "time") if strict else parsed)
+    return _or_fail(parsed, text, "time") if strict else parsed
 
 
 def parse_minutes(texts: str) -> Column:

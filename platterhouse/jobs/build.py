@@ -1,4 +1,4 @@
-"""Building the models. Each becomes a named view; the report and the daily summaries behind it are also stored."""
+"""Building the models. The report and the daily summaries behind it become tables, all others views in the catalog."""
 
 from __future__ import annotations
 
@@ -8,12 +8,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from platterhouse.operators.rows import labelled, small_frame, stack
+from platterhouse.plans.daily import hourly_weather_sql
 from platterhouse.plans.models import DAILY_MODELS, LAYERS, Models
+from platterhouse.plans.staging import RULES, staging_sql
 from platterhouse.quality.declared import REPORT_KEY_CHECKS
 from platterhouse.quality.suite import failing_rows
 from platterhouse.session import map_concurrently
+from platterhouse.storage import files
 from platterhouse.storage.scratch import short_lived_scratch
-from platterhouse.storage.tables import LOADED_AT, Table, Warehouse, with_load_time
+from platterhouse.storage.tables import LOADED_AT, Table, Warehouse, list_in_catalog, with_load_time
 
 log = logging.getLogger(__name__)
 
@@ -112,8 +115,19 @@ def _create(model: str, models: Models, warehouse: Warehouse) -> None:
     if model == "daily_reporting":
         build_report(models, warehouse)
     elif model in DAILY_MODELS:
-        models.use(model, warehouse.table("intermediate", model).replace(models[model]).read())
-    elif models.strict and model in LAYERS["staging"]:
-        # A view reads nothing, so malformed text would otherwise be blamed on a later model.
-        models.candidates(model).write.format("noop").mode("append").save()
+        models.use(model, warehouse.listed_table("intermediate", model).replace(models[model]).read())
+    elif model in LAYERS["staging"]:
+        if models.strict:
+            # A view reads nothing, so malformed text would otherwise be blamed on a later model.
+            models.candidates(model).write.format("noop").mode("append").save()
+        table = RULES[model].table
+        source = f"{warehouse.database('sources')}.{table}"
+        list_in_catalog(models.spark, source, files.qualified(models.spark, models.raw.path(table)), models[table].schema)
+        _create_view(warehouse, "staging", model, staging_sql(model, source))
+    else:
+        _create_view(warehouse, "intermediate", model, hourly_weather_sql(f"{warehouse.database('staging')}.stg_weather"))
     models[model].createOrReplaceTempView(model)
+
+
+def _create_view(warehouse: Warehouse, layer: str, name: str, query: str) -> None:
+    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {warehouse.database(layer)}.{name} AS {query}")

@@ -11,6 +11,14 @@ from platterhouse.operators.rows import stack
 
 LISTING_DAY = ("order_date", "listing_id")
 
+_OUTLET_HOUR = ("weather_date", "weather_hour", "outlet_id")
+_HOURLY_FIGURES = (
+    "avg(wind_speed_10m) AS avg_wind_speed",
+    "avg(temperature_2m) AS avg_temperature",
+    "avg(relative_humidity_2m) AS avg_humidity",
+    "count(*) AS reading_count",
+)
+
 
 def count_orders(orders: DataFrame, keys: Sequence[str], total: str = "actual_orders") -> DataFrame:
     """Distinct orders per key, as `total`, `completed_orders` and `cancelled_orders`.
@@ -81,12 +89,12 @@ def daily_weather(weather: DataFrame) -> DataFrame:
 
 def hourly_weather(weather: DataFrame) -> DataFrame:
     """Weather per outlet and hour. A repeated reading weighs as often as it occurs."""
-    return weather.groupBy("weather_date", "weather_hour", "outlet_id").agg(
-        F.avg("wind_speed_10m").alias("avg_wind_speed"),
-        F.avg("temperature_2m").alias("avg_temperature"),
-        F.avg("relative_humidity_2m").alias("avg_humidity"),
-        F.count("*").alias("reading_count"),
-    )
+    return weather.groupBy(*_OUTLET_HOUR).agg(*map(F.expr, _HOURLY_FIGURES))
+
+
+def hourly_weather_sql(source: str) -> str:
+    """`hourly_weather` as one statement over the staged weather with the catalog name `source`, for a view."""
+    return f"SELECT {', '.join(_OUTLET_HOUR + _HOURLY_FIGURES)} FROM {source} GROUP BY {', '.join(_OUTLET_HOUR)}"
 
 
 def _one_row_per_order(orders: DataFrame, keys: Sequence[str]) -> DataFrame:

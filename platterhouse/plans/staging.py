@@ -11,11 +11,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
-from platterhouse.functions.text import normalize_country, normalize_status, strip
-from platterhouse.functions.times import EPOCH, EPOCH_DAY, day_of, parse_day, parse_time
+from platterhouse.functions.text import country_sql, status_sql, strip_sql
+from platterhouse.functions.times import EPOCH, EPOCH_DAY, day_of, day_sql, time_sql
 from platterhouse.operators.rows import keep_first, with_column_once
-from platterhouse.storage.tables import with_load_time
+from platterhouse.sources.schemas import SCHEMAS
+from platterhouse.storage.tables import LOADED_AT, with_load_time
 
 
 @dataclass(frozen=True)
@@ -90,47 +92,98 @@ RULES = {
     "stg_weather": Rules("weather", ("outlet_id", "ts")),
 }
 
+_PLACED_AT = f"coalesce({time_sql('placed_at')}, {EPOCH})"
+
+# The columns of each model, as SQL over the typed raw rows that it keeps.
+COLUMNS = {
+    "stg_listing": ("id AS listing_id", "outlet_id", "platform_id", "ts AS created_at"),
+    "stg_outlet": (
+        "id AS outlet_id",
+        "org_id",
+        f"{strip_sql('name')} AS outlet_name",
+        "latitude",
+        "longitude",
+        "ts AS created_at",
+    ),
+    "stg_org": ("id AS org_id", f"{strip_sql('name')} AS org_name", "ts AS created_at"),
+    "stg_platform": (
+        "id AS platform_id",
+        f"{strip_sql('grp')} AS platform_group",
+        f"{strip_sql('name')} AS platform_name",
+        f"{country_sql('country')} AS country_code",
+    ),
+    "stg_orders": (
+        "order_id",
+        "listing_id",
+        "placed_at",
+        "date(placed_at) AS order_date",
+        f"{status_sql('status')} AS status",
+    ),
+    "stg_orders_daily": ("dt AS order_date", "listing_id", "cnt_orders AS daily_orders", "ts AS snapshot_at"),
+    "stg_rank": ("listing_id", "dt AS rank_date", "ts AS snapshot_at", "is_online", "rank_pos AS rank"),
+    "stg_ratings_agg": (
+        "dt AS rating_date",
+        "listing_id",
+        "cnt_ratings AS rating_count",
+        "avg_rating AS average_rating",
+    ),
+    "stg_weather": (
+        "outlet_id",
+        "ts AS weather_timestamp",
+        "date(ts) AS weather_date",
+        "bigint(hour(ts)) AS weather_hour",
+        "wind_speed_10m",
+        "temperature_2m",
+        "relative_humidity_2m",
+    ),
+}
+
 
 def with_parsed_times(raw: DataFrame, strict: bool = False) -> DataFrame:
     """A raw table with the day text `dt` and the time text `ts` parsed in place, where it has them."""
-    parsers = {"dt": parse_day, "ts": parse_time}
-    texts = [name for name, kind in raw.dtypes if name in parsers and kind == "string"]
-    return raw.withColumns({name: parsers[name](name, strict) for name in texts}) if texts else raw
+    parsers = {name: F.expr(sql) for name, sql in _parsers(raw.schema, strict).items()}
+    if not parsers:
+        return raw
+    # No filter moves below a generator, so malformed text is also noticed in rows that are dropped later.
+    return raw.withColumns(parsers).selectExpr("inline(array(struct(*)))") if strict else raw.withColumns(parsers)
+
+
+def staging_sql(model: str, source: str) -> str:
+    """The model as one statement over the raw table with the catalog name `source`, for a view."""
+    rules = RULES[model]
+    parsers = {"placed_at": _PLACED_AT, **_parsers(SCHEMAS[rules.table], strict=False)}
+    typed = ", ".join(f"{parsers.get(name, name)} AS {name}" for name in SCHEMAS[rules.table].names)
+    rows = f"(SELECT {typed} FROM {source}) WHERE {rules.complete} AND {rules.valid}"
+    if rules.key:
+        order = ", ".join(f"{name[1:]} DESC" if name.startswith("-") else name for name in rules.preference)
+        place = f"row_number() OVER (PARTITION BY {', '.join(rules.key)} ORDER BY {order})"
+        rows = f"(SELECT *, {place} AS place FROM {rows}) WHERE place = 1"
+    return f"SELECT {', '.join(COLUMNS[model])}, current_timestamp() AS {LOADED_AT} FROM {rows}"
 
 
 def stage_listings(raw: DataFrame, strict: bool = False) -> DataFrame:
     """The latest snapshot of each listing. `created_at` is the time of that snapshot, not of the first."""
-    rows = RULES["stg_listing"].winners(raw, strict)
-    return _stamped(rows, "id AS listing_id", "outlet_id", "platform_id", "ts AS created_at")
+    return _staged("stg_listing", raw, strict)
 
 
 def stage_outlets(raw: DataFrame, strict: bool = False) -> DataFrame:
     """The latest snapshot of each outlet among those with coordinates in range. (0, 0) is in range."""
-    rows = RULES["stg_outlet"].winners(raw, strict).withColumn("outlet_name", strip("name"))
-    return _stamped(rows, "id AS outlet_id", "org_id", "outlet_name", "latitude", "longitude", "ts AS created_at")
+    return _staged("stg_outlet", raw, strict)
 
 
 def stage_orgs(raw: DataFrame, strict: bool = False) -> DataFrame:
     """The latest snapshot of each organisation, with its name stripped."""
-    rows = RULES["stg_org"].winners(raw, strict).withColumn("org_name", strip("name"))
-    return _stamped(rows, "id AS org_id", "org_name", "ts AS created_at")
+    return _staged("stg_org", raw, strict)
 
 
 def stage_platforms(raw: DataFrame) -> DataFrame:
     """The platform list with its texts stripped and its country codes in upper case."""
-    texts = {
-        "platform_group": strip("grp"),
-        "platform_name": strip("name"),
-        "country_code": normalize_country("country"),
-    }
-    return _stamped(RULES["stg_platform"].winners(raw).withColumns(texts), "id AS platform_id", *texts)
+    return _staged("stg_platform", raw)
 
 
 def stage_orders(raw: DataFrame) -> DataFrame:
     """Every order message that has both ids, repeats included. An unreadable time becomes 1970-01-01."""
-    cleaned = {"placed_at": F.coalesce(parse_time("placed_at"), F.expr(EPOCH)), "status": normalize_status("status")}
-    rows = RULES["stg_orders"].winners(raw).withColumns(cleaned)
-    return _stamped(rows, "order_id", "listing_id", "placed_at", "date(placed_at) AS order_date", "status")
+    return _staged("stg_orders", raw.withColumn("placed_at", F.expr(_PLACED_AT)))
 
 
 def without_fallback_day(orders: DataFrame) -> DataFrame:
@@ -140,28 +193,29 @@ def without_fallback_day(orders: DataFrame) -> DataFrame:
 
 def stage_reported_orders(raw: DataFrame, strict: bool = False) -> DataFrame:
     """The order count that a platform reported last for each listing and day."""
-    rows = RULES["stg_orders_daily"].winners(raw, strict)
-    return _stamped(rows, "dt AS order_date", "listing_id", "cnt_orders AS daily_orders", "ts AS snapshot_at")
+    return _staged("stg_orders_daily", raw, strict)
 
 
 def stage_ranks(raw: DataFrame, strict: bool = False) -> DataFrame:
     """The best non-negative search rank of each listing, booking day and instant."""
-    rows = RULES["stg_rank"].winners(raw, strict)
-    return _stamped(rows, "listing_id", "dt AS rank_date", "ts AS snapshot_at", "is_online", "rank_pos AS rank")
+    return _staged("stg_rank", raw, strict)
 
 
 def stage_ratings(raw: DataFrame, strict: bool = False) -> DataFrame:
     """The valid cumulative rating row with the largest count for each listing and day."""
-    figures = ("cnt_ratings AS rating_count", "avg_rating AS average_rating")
-    return _stamped(RULES["stg_ratings_agg"].winners(raw, strict), "dt AS rating_date", "listing_id", *figures)
+    return _staged("stg_ratings_agg", raw, strict)
 
 
 def stage_weather(raw: DataFrame) -> DataFrame:
     """Every weather reading, repeats included, with its UTC day and hour."""
-    times = ("ts AS weather_timestamp", "date(ts) AS weather_date", "bigint(hour(ts)) AS weather_hour")
-    rows = RULES["stg_weather"].winners(raw)
-    return _stamped(rows, "outlet_id", *times, "wind_speed_10m", "temperature_2m", "relative_humidity_2m")
+    return _staged("stg_weather", raw)
+
+
+def _staged(model: str, raw: DataFrame, strict: bool = False) -> DataFrame:
+    return with_load_time(RULES[model].winners(raw, strict).selectExpr(*COLUMNS[model]))
 
 
-def _stamped(rows: DataFrame, *columns: str) -> DataFrame:
-    return with_load_time(rows.selectExpr(*columns))
+def _parsers(schema: StructType, strict: bool) -> dict[str, str]:
+    parsers = {"dt": day_sql, "ts": time_sql}
+    texts = [field.name for field in schema if field.name in parsers and isinstance(field.dataType, StringType)]
+    return {name: parsers[name](name, strict) for name in texts}

@@ -252,7 +252,7 @@ def list_in_catalog(
 ) -> None:
     """Point a catalog name at Parquet files. The entry is external, so dropping it never touches them."""
     columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
-    split = f"PARTITIONED BY ({partition_by})" if partition_by else ""
+    split = f"PARTITIONED BY ({partition_by})" if partition_by else "OPTIONS (recursiveFileLookup true)"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {split} LOCATION :path", {"path": path})
     if partition_by:

@@ -180,3 +180,18 @@ def test_outlet_lines_that_cannot_be_merged_are_quarantined(spark, warehouse, tm
     assert rows_of(upsert.outlet_upsert(spark, data_dir, warehouse.root), "outlet_id", "action") == [(1, "insert")]
     unmerged = rows_of(warehouse.table("quarantine", "unmerged_outlets").read(), "line_no", "problem")
     assert unmerged == [(3, "invalid_value"), (4, "bad_number"), (5, "field_count")]
+
+
+def test_another_session_finds_every_model_in_the_catalog(spark, awkward_dir, warehouse):
+    build.warehouse_build(spark, awkward_dir, warehouse.root)
+    other = spark.newSession()
+    for layer, models in LAYERS.items():
+        for model in models:
+            rows = other.table(f"{warehouse.name}_{layer}.{model}").drop(LOADED_AT)
+            assert_same(rows.toArrow(), run_sql(definition(model), awkward_dir))
+
+
+def test_strict_mode_also_sees_malformed_text_in_rows_that_are_dropped(spark, tmp_path):
+    data_dir = write_tables(tmp_path, rank_snapshots=[(1, "2024-03-01", "noon", True, -1)])
+    with pytest.raises(Exception, match="Malformed time text: noon"):
+        Models.read(spark, data_dir, strict=True).int_daily_rank.collect()
