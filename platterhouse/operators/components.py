@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import count, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platterhouse.operators.skew import lookup
+from platterhouse.operators.side_tables import SideTable
 from platterhouse.storage.scratch import materialize
 
 # How many Arrow batches of links a task holds in memory at once.
@@ -19,30 +19,34 @@ DEFAULT_BATCHES = 200
 
 
 def with_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add `group` to rows with an `id`: the id of some member, the same for all that `links` connect.
+    """Add `group` to rows with an `id`: the id of some member, the same for all that `links` connect."""
+    grouped = leaders_of(links).joined_to(nodes, ["id"], "left")
+    return grouped.withColumn("group", F.coalesce("leader", "id")).drop("leader")
 
-    `links` has two columns of ids. In each pass, every task merges the links that it sees into local
-    groups. A node that several tasks saw ties their groups together, and those ties are the links of
-    the next, much smaller pass. Groups are led by the member that comes first in a new pseudo-random
-    order each time, so even a long chain takes a logarithmic number of passes.
+
+def leaders_of(links: DataFrame) -> SideTable:
+    """Each linked `id` with the `leader` of its connected group.
+
+    `links` has two columns of ids, and those with the same second id mostly go to one task, which settles
+    a star at once. In each pass, every task merges the links that it sees into local groups. A node that
+    several tasks saw ties their groups together, and those ties are the links of the next, much smaller
+    pass. Groups are led by the member that comes first in a new pseudo-random order each time, so even a
+    long chain takes a logarithmic number of passes.
     """
     batches = int(nodes.sparkSession.conf.get(BATCHES_SETTING, str(DEFAULT_BATCHES)))
-    links = links.toDF("a", "b")
-    passes = []
-    for seed in count():
-        ordered = links.hint("rebalance", "a").selectExpr("a", "b", f"xxhash64({seed}, a)", f"xxhash64({seed}, b)")
+    pending, passes = SideTable(links.toDF("a", "b")), []
+    while pending.count:
+        seed = len(passes)
+        ordered = pending.rows.hint("rebalance", "b").selectExpr("*", f"xxhash64({seed}, a)", f"xxhash64({seed}, b)")
         roots = materialize(ordered.mapInArrow(_local_merger(batches), "id bigint, root bigint"))
-        leaders = roots.groupBy("id").agg(F.expr(f"min_by(root, xxhash64({seed}, root)) AS leader"))
-        passes.append(leaders)
-        links = lookup(roots, leaders, ["id"]).where("root != leader").selectExpr("root AS a", "leader AS b").distinct()
-        if links.isEmpty():
-            break
+        passes.append(SideTable(roots.groupBy("id").agg(F.expr(f"min_by(root, xxhash64({seed}, root)) AS leader"))))
+        pending = SideTable(passes[-1].joined_to(roots, ["id"]).selectExpr("root AS a", "leader AS b").where("a != b"))
 
-    leaders = passes.pop()
+    leaders = passes.pop() if passes else SideTable(pending.rows.toDF("id", "leader"))
     while passes:
-        followed = lookup(passes.pop(), leaders.toDF("leader", "final"), ["leader"])
-        leaders = materialize(followed.selectExpr("id", "coalesce(final, leader) AS leader"))
-    return nodes.join(leaders, "id", "left").withColumn("group", F.coalesce("leader", "id")).drop("leader")
+        followed = leaders.joined_to(passes.pop().rows.toDF("member", "id"), ["id"], "left")
+        leaders = SideTable(followed.selectExpr("member AS id", "coalesce(leader, id) AS leader"))
+    return leaders
 
 
 def _local_merger(batches_at_once: int) -> Callable:

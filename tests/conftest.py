@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from platterhouse.operators import components, proximity, skew, spelling
+from platterhouse.operators import components, proximity, side_tables, skew, spelling
 from platterhouse.session import start_session
 from platterhouse.storage.scratch import SHARED_FOLDER_SETTING
 from tests import awkward
@@ -40,6 +40,7 @@ def strained_spark(spark):
         "spark.sql.session.timeZone": "America/St_Johns",
         skew.HOT_KEY_ROWS_SETTING: 2,
         proximity.CROWD_SETTING: 3,
+        side_tables.SIDE_TABLE_BYTES_SETTING: -1,
         spelling.CROWD_SETTING: 3,
         components.BATCHES_SETTING: 1,
         "spark.sql.execution.arrow.maxRecordsPerBatch": 16,
