@@ -1,21 +1,9 @@
-"""Carrying a caller's columns through an operator, and joining side tables to large ones."""
+"""Carrying a caller's columns through an operator, whatever their names."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, BooleanType, NumericType, StringType, StructField
-
-from platterhouse.operators.skew import lookup
-from platterhouse.storage.scratch import materialize
-
-# A side table is broadcast if its rows, as measured, take no more bytes than this.
-SIDE_TABLE_BYTES_SETTING = "spark.platterhouse.sideTableBytes"
-DEFAULT_SIDE_TABLE_BYTES = 16 << 20
-
-_ROW_OVERHEAD = 32
 
 
 def packed(rows: DataFrame, /, **columns: Column) -> DataFrame:
@@ -27,28 +15,3 @@ def unpacked(work: DataFrame, *results: str) -> DataFrame:
     """The caller's columns again, followed by the `results`, which replace columns of the same name."""
     own = [name for name in work.schema["row"].dataType.names if name.lower() not in results]
     return work.select(*(F.col("row")[name].alias(name) for name in own), *results)
-
-
-class SideTable:
-    """Rows that are computed once into the shared folder, and measured on the way."""
-
-    def __init__(self, rows: DataFrame) -> None:
-        seen = Observation()
-        row_bytes = sum((_bytes_of(field) for field in rows.schema), F.lit(_ROW_OVERHEAD))
-        self.rows = materialize(rows.observe(seen, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes")))
-        self.count, self.bytes = seen.get["rows"], seen.get["bytes"] or 0
-
-    def joined_to(self, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-        """Broadcast the table to the facts if it is small. Otherwise shuffle both, and split hot keys."""
-        limit = int(facts.sparkSession.conf.get(SIDE_TABLE_BYTES_SETTING, str(DEFAULT_SIDE_TABLE_BYTES)))
-        if self.bytes <= limit:
-            return facts.join(F.broadcast(self.rows), list(keys), how)
-        return lookup(facts, self.rows, keys, how)
-
-
-def _bytes_of(field: StructField) -> Column:
-    if isinstance(field.dataType, NumericType | BooleanType):
-        return F.lit(8)
-    value = F.col(field.name)
-    content = value if isinstance(field.dataType, StringType | BinaryType) else value.cast("string")
-    return F.coalesce(F.octet_length(content), F.lit(0)) + 16
