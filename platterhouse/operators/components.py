@@ -33,7 +33,7 @@ def leaders_of(links: DataFrame) -> SideTable:
     pass. Groups are led by the member that comes first in a new pseudo-random order each time, so even a
     long chain takes a logarithmic number of passes.
     """
-    batches = int(nodes.sparkSession.conf.get(BATCHES_SETTING, str(DEFAULT_BATCHES)))
+    batches = int(links.sparkSession.conf.get(BATCHES_SETTING, str(DEFAULT_BATCHES)))
     pending, passes = SideTable(links.toDF("a", "b")), []
     while pending.count:
         seed = len(passes)

@@ -23,7 +23,7 @@ MAX_PIECES = 16
 
 # A signature of more texts than this is crowded.
 CROWD_SETTING = "spark.platterhouse.crowdedSignatureTexts"
-DEFAULT_CROWD = 64
+DEFAULT_CROWD = 16
 
 # A rest of a text up to this length is signed by its deletions.
 SHORT_REST = 16

@@ -187,8 +187,9 @@ def test_another_session_finds_every_model_in_the_catalog(spark, awkward_dir, wa
     other = spark.newSession()
     for layer, models in LAYERS.items():
         for model in models:
-            rows = other.table(f"{warehouse.name}_{layer}.{model}").drop(LOADED_AT)
-            assert_same(rows.toArrow(), run_sql(definition(model), awkward_dir))
+            expected = run_sql(definition(model), awkward_dir)
+            rows = other.table(f"{warehouse.name}_{layer}.{model}")
+            assert_same(rows.select(expected.column_names).toArrow(), expected)
 
 
 def test_strict_mode_also_sees_malformed_text_in_rows_that_are_dropped(spark, tmp_path):
