@@ -76,9 +76,8 @@ def parse_feed(csv_lines: DataFrame, feed: Feed) -> DataFrame:
 
 def delivery_in_table(csv_lines: DataFrame) -> Delivery:
     """All eight exports, from a table with one row per `feed`, `file_id` and `line_no`."""
-    by_feed = materialize(csv_lines.where(F.col("feed").isin(*FEEDS)), partition_by="feed")
-    _require_all({row.feed for row in by_feed.select("feed").distinct().collect()})
-    records = _per_feed(csv_lines.sparkSession, lambda feed: parse_feed(by_feed, feed))
+    _require_all({row.feed for row in csv_lines.where(F.col("feed").isin(*FEEDS)).select("feed").distinct().collect()})
+    records = _per_feed(csv_lines.sparkSession, lambda feed: parse_feed(csv_lines, feed))
     rejected = stack(
         parsed.where("problem IS NOT NULL").selectExpr("feed", "string(file_id) AS file", "line_no", "line", "problem")
         for parsed in records.values()
@@ -116,7 +115,13 @@ def _require_all(found: set[str]) -> None:
 
 
 def _per_feed(spark: SparkSession, read: Callable[[Feed], DataFrame]) -> dict[Feed, DataFrame]:
-    return dict(zip(FEEDS.values(), map_concurrently(spark, read, FEEDS.values()), strict=True))
+    """Each feed's records, parsed once and stored. Only rejected ones keep their line."""
+
+    def parsed(feed: Feed) -> DataFrame:
+        records = read(feed).withColumn("line", F.expr("IF(problem IS NULL, NULL, line)"))
+        return materialize(records.select(*(name for name in records.columns if not name.startswith("_"))))
+
+    return dict(zip(FEEDS.values(), map_concurrently(spark, parsed, FEEDS.values()), strict=True))
 
 
 def _accepted(records: dict[Feed, DataFrame]) -> dict[Feed, DataFrame]:

@@ -45,7 +45,7 @@ def test_loading_replaces_the_tables_and_keeps_rejected_lines(spark, tmp_path):
     profile = raw_csv_load(spark, exports, warehouse)
 
     assert rows_of(profile.where("feed = 'org' AND column_name = 'name'")) == [("org", "name", 3, 1, 1, 1)]
-    assert rows_of(spark.table("platterhouse_raw.orgs"), "id") == [(1,), (1,), (2,)]
+    assert rows_of(spark.table(f"{Warehouse.at(spark, warehouse).name}_raw.orgs"), "id") == [(1,), (1,), (2,)]
     [(feed, file, *reject)] = rows_of(rejected_lines(Warehouse.at(spark, warehouse)).read())
     assert (feed, file.rsplit("/", 1)[1], *reject) == ("org", "org.csv", 4, "x,B,2024-01-01", "bad_number")
 
