@@ -122,10 +122,12 @@ def _create(model: str, models: Models, warehouse: Warehouse) -> None:
             models.candidates(model).write.format("noop").mode("append").save()
         table = RULES[model].table
         source = f"{warehouse.database('sources')}.{table}"
-        list_in_catalog(models.spark, source, files.qualified(models.spark, models.raw.path(table)), models[table].schema)
+        path = files.qualified(models.spark, models.raw.path(table))
+        list_in_catalog(models.spark, source, path, models[table].schema)
         _create_view(warehouse, "staging", model, staging_sql(model, source))
     else:
-        _create_view(warehouse, "intermediate", model, hourly_weather_sql(f"{warehouse.database('staging')}.stg_weather"))
+        source = f"{warehouse.database('staging')}.stg_weather"
+        _create_view(warehouse, "intermediate", model, hourly_weather_sql(source))
     models[model].createOrReplaceTempView(model)
 
 

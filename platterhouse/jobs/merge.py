@@ -93,10 +93,11 @@ def affected_keys(models: Models, late: Models, stored: DataFrame) -> DataFrame:
 
     late_ratings = late.dated_rows("stg_ratings_agg").distinct()
     rated = models.dated_rows("stg_ratings_agg").join(late_ratings, "listing_id", "left_semi").distinct()
-    followed = rated.withColumn("next", F.lead("report_date").over(Window.partitionBy("listing_id").orderBy("report_date")))
-    next_rated = followed.join(late_ratings, list(REPORT_KEY), "left_semi").selectExpr("listing_id", "next AS report_date")
+    history = Window.partitionBy("listing_id").orderBy("report_date")
+    followed = rated.withColumn("next", F.lead("report_date").over(history)).join(late_ratings, list(REPORT_KEY))
+    next_rated = followed.selectExpr("listing_id", "next AS report_date")
 
-    new_days = facts.select("report_date").distinct().join(stored.select("report_date").distinct(), "report_date", "anti")
+    new_days = facts.select("report_date").distinct().subtract(stored.select("report_date").distinct())
     keys = [
         report.active(stack([facts, next_rated]).join(listings, "listing_id")),
         report.active(lookup(listings, weather, ["outlet_id"], "inner")),
@@ -116,7 +117,7 @@ def _with_late_snapshot(profiles: DataFrame, late: Models) -> DataFrame:
 
 
 def _report_on(grid: DataFrame, days: Sequence[str], raw: RawTables) -> DataFrame:
-    """The report for some listing days with their profiles. Other listings and earlier days are cut before any shuffle."""
+    """The report for some listing days with their profiles. Other listings and earlier days are cut off first."""
     grid, recent = materialize(grid), raw.from_day(days[0])
 
     def summary(model: str) -> DataFrame:

@@ -86,8 +86,10 @@ def _crawled_days(models: Models, through: date | None) -> DataFrame:
     )
     report = up_to(models.report("weather", "recount"), through)
     days = report.join(crawls, ["listing_id", "report_date"]).join(F.broadcast(demand), "report_date", "left")
-    causes = (f"coalesce({sql}, avg({sql}) OVER (PARTITION BY listing_id), 0) AS {name}" for name, sql in CAUSES.items())
-    return days.selectExpr("listing_id", "actual_orders", "min_daily_rank", f"{CAUSES['offline']} AS seen_offline", *causes)
+    usual = "avg({}) OVER (PARTITION BY listing_id)".format
+    causes = (f"coalesce({sql}, {usual(sql)}, 0) AS {name}" for name, sql in CAUSES.items())
+    seen = ("actual_orders", "min_daily_rank", f"{CAUSES['offline']} AS seen_offline")
+    return days.selectExpr("listing_id", *seen, *causes)
 
 
 def _per_listing(days: DataFrame) -> DataFrame:

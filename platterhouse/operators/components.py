@@ -27,19 +27,27 @@ def with_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
 def leaders_of(links: DataFrame) -> SideTable:
     """Each linked `id` with the `leader` of its connected group.
 
-    `links` has two columns of ids, and those with the same second id mostly go to one task, which settles
-    a star at once. In each pass, every task merges the links that it sees into local groups. A node that
-    several tasks saw ties their groups together, and those ties are the links of the next, much smaller
-    pass. Groups are led by the member that comes first in a new pseudo-random order each time, so even a
-    long chain takes a logarithmic number of passes.
+    `links` has two columns of ids. In each pass, every task merges the links that it sees into local
+    groups. A node that several tasks saw ties their groups together, and those ties are the links of
+    the next, much smaller pass, dealt out by their leader. Groups are led by the member that comes first
+    in a new pseudo-random order each time, so even a long chain takes a logarithmic number of passes.
+    The last ties, once they fit a single Arrow batch, are merged together.
     """
-    batches = int(links.sparkSession.conf.get(BATCHES_SETTING, str(DEFAULT_BATCHES)))
+    settings = links.sparkSession.conf
+    merge = _local_merger(int(settings.get(BATCHES_SETTING, str(DEFAULT_BATCHES))))
     pending, passes = SideTable(links.toDF("a", "b")), []
+
+    def merged(rows: DataFrame) -> DataFrame:
+        ordered = rows.selectExpr("a", "b", f"xxhash64({len(passes)}, a)", f"xxhash64({len(passes)}, b)")
+        return ordered.mapInArrow(merge, "id bigint, root bigint")
+
     while pending.count:
-        seed = len(passes)
-        ordered = pending.rows.hint("rebalance", "b").selectExpr("*", f"xxhash64({seed}, a)", f"xxhash64({seed}, b)")
-        roots = materialize(ordered.mapInArrow(_local_merger(batches), "id bigint, root bigint"))
-        passes.append(SideTable(roots.groupBy("id").agg(F.expr(f"min_by(root, xxhash64({seed}, root)) AS leader"))))
+        if passes and pending.count <= int(settings.get("spark.sql.execution.arrow.maxRecordsPerBatch")):
+            passes.append(SideTable(merged(pending.rows.coalesce(1)).toDF("id", "leader")))
+            break
+        roots = materialize(merged(pending.rows.hint("rebalance", "b") if passes else pending.rows))
+        first = F.expr(f"min_by(root, xxhash64({len(passes)}, root)) AS leader")
+        passes.append(SideTable(roots.groupBy("id").agg(first)))
         pending = SideTable(passes[-1].joined_to(roots, ["id"]).selectExpr("root AS a", "leader AS b").where("a != b"))
 
     leaders = passes.pop() if passes else SideTable(pending.rows.toDF("id", "leader"))

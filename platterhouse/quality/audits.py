@@ -132,7 +132,8 @@ def platform_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     models = Models.read(spark, data_dir)
     reported = models.dated_rows("stg_orders_daily").distinct().withColumn("reported", F.lit(True))
-    report = models.report("weather", "recount", "ratings", "rank").join(reported, ["listing_id", "report_date"], "left")
+    report = models.report("weather", "recount", "ratings", "rank")
+    report = report.join(reported, ["listing_id", "report_date"], "left")
     tallies = report.groupBy("platform_id", "report_date").agg(
         F.count("*").alias("listings"), *(F.expr(f"count_if({sql}) AS {feed}") for feed, sql in COVERED.items())
     )

@@ -56,7 +56,8 @@ def test_parameters_of_a_query_can_be_set(folders, awkward_dir, tmp_path):
 
 
 def test_a_merge_picks_up_a_late_order_for_an_old_day(spark, folders, tmp_path):
-    data = write_tables(tmp_path / "raw", listings=[(1, 1, 1, "2024-01-01")], listing_orders=[(1, 1, "2024-02-01", None)])
+    known = {"listings": [(1, 1, 1, "2024-01-01")], "listing_orders": [(1, 1, "2024-02-01", None)]}
+    data = write_tables(tmp_path / "raw", **known)
     assert cli.main(["query", "jobs.build.daily_reporting", folders["warehouse"], f"--data={data}"]) == 0
     for folder in ("raw", "delivery"):
         add_file(tmp_path / folder, "listing_orders", [(2, 1, "2024-02-01", None)])

@@ -82,7 +82,9 @@ def test_groups_follow_long_chains_and_stars(strained_spark):
 LONG_NAME = "the one and only golden dragon {} of the old harbour road"
 
 
-@pytest.mark.parametrize(("session", "frame"), [("spark", "{}"), ("strained_spark", "{}"), ("strained_spark", LONG_NAME)])
+@pytest.mark.parametrize(
+    ("session", "frame"), [("spark", "{}"), ("strained_spark", "{}"), ("strained_spark", LONG_NAME)]
+)
 def test_close_spellings_miss_no_match(request, session, frame):
     spark, draw = request.getfixturevalue(session), random.Random(6)
     words = {frame.format("".join(draw.choices("ab😀", k=draw.randint(1, 9)))) for _ in range(900)}

@@ -126,7 +126,7 @@ def test_late_orders_withdraw_an_alert_of_the_day_before(spark, tmp_path):
 
 # Streams with a table that they read, and a row of it for a listing and day.
 ONE_ROW_CASES = {
-    feeds.stream_listing_state: ("rank_snapshots", lambda listing, day, n: (listing, day, f"{day} 0{n}:00:00", True, n)),
+    feeds.stream_listing_state: ("rank_snapshots", lambda listing, day, n: (listing, day, day, True, 9 - n)),
     feeds.stream_daily_ratings: ("ratings_agg", lambda listing, day, n: (day, listing, n, 4.0)),
     orders.stream_daily_orders: ("listing_orders", lambda listing, day, n: (n, listing, day, "completed")),
 }

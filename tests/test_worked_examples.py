@@ -181,7 +181,7 @@ def test_query_gives_the_rows_worked_out_by_hand(results, query):
 
 def test_weather_sensitivity_recovers_an_exact_plane_from_ten_days(spark, tmp_path):
     days = [(day, day % 3, day % 4) for day in range(10, 20)]
-    placed = [(order, 1, f"2024-03-{day}", None) for day, warmth, wind in days for order in range(1 + 2 * warmth + wind)]
+    placed = [(n, 1, f"2024-03-{day}", None) for day, warmth, wind in days for n in range(1 + 2 * warmth + wind)]
     weather = [(1, datetime(2024, 3, day), float(warmth), None, float(wind)) for day, warmth, wind in days]
     data_dir = write_tables(tmp_path, listings=TABLES["listings"], listing_orders=placed, weather=weather)
     assert rounded(rows_of(demand_factors.outlet_weather_sensitivity(spark, data_dir))) == [(1, 10, 1, 2, 1, 1)]
