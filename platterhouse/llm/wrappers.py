@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from itertools import chain, groupby
+from itertools import chain, groupby, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,6 +23,9 @@ LINK_SHARE = 0.6
 # The article is sought within a child that has this share of its parent's varying text.
 DOMINANT_SHARE = 0.7
 
+# Pages under one headline are versions of one article if they differ in less than this share of their text.
+VERSION_SHARE = 0.05
+
 # More runs of children than this make a list, which has one slot for each label instead of each place.
 MAX_RUNS = 48
 
@@ -71,7 +74,7 @@ def article_texts(sources: Sequence[str]) -> list[str]:
     vary too, so slots that their markup or their links give away are left out, as are those outside the
     part of the tree that holds the article. A single page has no constant slots and relies on that alone.
     """
-    wrapper, trees, words_by_headline = _Slot(()), [], {}
+    wrapper, trees, first_by_headline = _Slot(()), [], {}
     for page in map(parse, sources):
         tree = _Run([page.root])
         tree.mark_furniture(tree.chars)
@@ -80,10 +83,10 @@ def article_texts(sources: Sequence[str]) -> list[str]:
 
         # Two versions of one article agree in more than the template, so only the first is evidence.
         leaves = list(tree.leaves())
-        words = " ".join(leaf.text for leaf in leaves if not leaf.furniture)
+        blocks = {node.text for leaf in leaves if not leaf.furniture for node in leaf.nodes}
         headline = (page.title, *(leaf.text for leaf in leaves if leaf.in_headline))
-        if headline not in words_by_headline or not _alike(words, words_by_headline[headline]):
-            words_by_headline.setdefault(headline, words)
+        if headline not in first_by_headline or not _are_versions(blocks, first_by_headline[headline]):
+            first_by_headline.setdefault(headline, blocks)
             for leaf in leaves:
                 leaf.slot.values[leaf.text] += 1
 
@@ -185,9 +188,11 @@ def _match(slot: _Slot, run: _Run) -> tuple[int, list]:
     return 1 + size + (run.text in slot.values), pairs
 
 
-def _alike(text: str, other: str) -> bool:
-    ours, theirs = set(text.split()), set(other.split())
-    return len(ours & theirs) >= DOMINANT_SHARE * len(ours | theirs)
+def _are_versions(blocks: set[str], others: set[str]) -> bool:
+    """Whether the blocks in which two pages differ are a trifle, or edits of each other."""
+    own = blocks - others
+    ours, theirs = ({pair for block in part for pair in pairwise(block.split())} for part in (own, others - blocks))
+    return sum(map(len, own)) <= VERSION_SHARE * sum(map(len, blocks)) or 2 * len(ours & theirs) > len(ours)
 
 
 def _article(tree: _Run, constant: set[_Slot]) -> str:
@@ -196,8 +201,8 @@ def _article(tree: _Run, constant: set[_Slot]) -> str:
 
     content = {leaf for leaf in tree.leaves() if not (leaf.furniture or leaf.slot in constant or is_menu(leaf))}
     region = _region(tree, content)
-    enclosed = region is not tree
-    kept = [leaf for leaf in region.leaves() if leaf in content or (enclosed and leaf.in_headline and not leaf.furniture)]
+    headline = {leaf for leaf in region.leaves() if leaf.in_headline and not leaf.furniture and region is not tree}
+    kept = [leaf for leaf in region.leaves() if leaf in content or leaf in headline]
     if not any(leaf.in_headline for leaf in kept):
         kept += [leaf for leaf in content if leaf.in_headline and len(leaf.slot.values) > 1]
     blocks = {node for leaf in kept for node in leaf.nodes}
