@@ -52,6 +52,8 @@ def count_below(bounds: Sequence, value: Column, value_type: str) -> Column:
     """How many of the sorted `bounds` are less than `value`, by binary search. Null is below all of them."""
     table = constant_array(bounds, value_type)
     steps = constant_array([1 << power for power in reversed(range(len(bounds).bit_length()))], "int")
-    return F.aggregate(
-        steps, F.lit(0), lambda found, step: F.when(F.get(table, found + step - 1) < value, found + step).otherwise(found)
-    )
+
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(F.get(table, found + step - 1) < value, found + step).otherwise(found)
+
+    return F.aggregate(steps, F.lit(0), advance)

@@ -43,7 +43,8 @@ def _free(digits: str) -> str:
 
 def _refilled(digits: str) -> str:
     """The value with its spaces and signs, but other digits."""
-    return f"concat_ws('', zip_with(split(value, '[0-9]'), {digits}, (gap, digit) -> concat_ws('', gap, string(digit))))"
+    parts = f"zip_with(split(value, '[0-9]'), {digits}, (gap, digit) -> concat_ws('', gap, string(digit)))"
+    return f"concat_ws('', {parts})"
 
 
 def _luhn_digit(body: str) -> str:
@@ -215,7 +216,8 @@ def _feistel(key: str) -> str:
     """
     other_half = "concat_ws(',', transform(state, (numeral, at) -> if(at % 2 = step % 2, '', string(numeral))))"
     shift = "bigint(conv(left(sha2(concat(seed, string(at)), 256), 15), 16, 10))"
-    added = f"transform(state, (numeral, at) -> if(at % 2 = step % 2, int((numeral + {shift}) % places[at].radix), numeral))"
+    shifted = f"int((numeral + {shift}) % places[at].radix)"
+    added = f"transform(state, (numeral, at) -> if(at % 2 = step % 2, {shifted}, numeral))"
     step = let("seed", f"sha2(concat_ws('|', '{key}', kind, string(step), {other_half}), 256)", added)
     return f"""aggregate(
         sequence(1, {FEISTEL_STEPS}),

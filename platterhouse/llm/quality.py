@@ -62,7 +62,8 @@ def judge_quality(
 
     estimator = RobustCovariance(list(FEATURES.values()), support)
     models = estimator.fit(materialize(needed.joined_to(points, ["cohort"])))
-    scored = estimator.with_distance(models.joined_to(cohorts.joined_to(measured, ["origin"], "left"), ["cohort"], "left"))
+    assigned = cohorts.joined_to(measured, ["origin"], "left")
+    scored = estimator.with_distance(models.joined_to(assigned, ["cohort"], "left"))
     inside = f"squared_distance <= {chi_square_quantile(confidence, len(FEATURES))}D"
     return scored.selectExpr(
         "doc_id",

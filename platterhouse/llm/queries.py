@@ -105,7 +105,8 @@ def load_codec(tokenizer_dir: str | None = None) -> BytePairCodec:
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text with pseudonyms for its personal values, and how many of which kinds it has."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return pseudonymize(docs, pseudonym_secret(spark)).withColumn("pseudonym_kinds", F.array_join("pseudonym_kinds", ","))
+    hidden = pseudonymize(docs, pseudonym_secret(spark))
+    return hidden.withColumn("pseudonym_kinds", F.array_join("pseudonym_kinds", ","))
 
 
 def pseudonym_secret(spark: SparkSession) -> str:

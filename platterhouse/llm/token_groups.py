@@ -128,7 +128,7 @@ class Group:
 
 
 def form_groups(members: Iterable[Member], percent: int, max_members: int) -> Iterator[Group]:
-    """Deal documents that come sorted by anchor into groups. One joins a group whose first member has half its tokens."""
+    """Deal documents, sorted by anchor, into groups. Each joins one whose first member has half its tokens."""
     for _, alike in groupby(members, lambda member: member.anchor):
         waiting: list[list[Member]] = []
         for member in alike:
@@ -148,7 +148,9 @@ def _resembles(tokens: np.ndarray, others: np.ndarray) -> bool:
     return 2 * len(np.intersect1d(tokens, others, assume_unique=True)) >= max(len(tokens), len(others))
 
 
-def _linked(rows: np.ndarray, sizes: np.ndarray, others: np.ndarray, other_sizes: np.ndarray, percent: int) -> np.ndarray:
+def _linked(
+    rows: np.ndarray, sizes: np.ndarray, others: np.ndarray, other_sizes: np.ndarray, percent: int
+) -> np.ndarray:
     exact = np.float32 if rows.shape[1] < 1 << 24 else np.float64
     overlap = (rows.astype(exact) @ others.astype(exact).T).astype(np.int64)
     return 100 * overlap >= percent * (sizes[:, None] + other_sizes - overlap)

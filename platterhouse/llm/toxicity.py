@@ -190,7 +190,8 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
     flagged = sample.selectExpr("text", "toxic >= 0.5 AS toxic")
     usual = flagged.selectExpr("(count_if(toxic) + 0.5D) / (count(*) + 1)").first()[0]
     counts = flagged.mapInArrow(tally, "term string, texts bigint, toxic bigint").groupBy("term").sum()
-    leaning = counts.toDF("term", "texts", "toxic").where(f"toxic >= 2 AND toxic / texts >= {3 * usual / (1 + 2 * usual)}D")
+    triple_odds = 3 * usual / (1 + 2 * usual)
+    leaning = counts.toDF("term", "texts", "toxic").where(f"toxic >= 2 AND toxic / texts >= {triple_odds}D")
     surest = leaning.orderBy(F.expr(f"({usual}D * texts - toxic) / sqrt(texts)"), "term").limit(max_terms)
     return [row.term for row in surest.collect()]
 

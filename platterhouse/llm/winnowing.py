@@ -71,4 +71,5 @@ def shared_positions(one: str, other: str) -> Column:
 
 def as_text(fingerprint: str) -> Column:
     """A fingerprint column written out as `HASH@position`, with hexadecimal hashes, parted by spaces."""
-    return F.expr(f"concat_ws(' ', transform({fingerprint}, mark -> concat(hex(mark.hash), '@', string(mark.position))))")
+    marks = f"transform({fingerprint}, mark -> concat(hex(mark.hash), '@', string(mark.position)))"
+    return F.expr(f"concat_ws(' ', {marks})")
