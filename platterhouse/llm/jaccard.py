@@ -4,8 +4,7 @@ The matrix follows Li, Yu and Koudas, "LES3: Learning-based Exact Set Similarity
 the 64-bit hash of a shingle.
 
 1. Documents with too many tokens that no other has can link with nothing, and are set aside.
-2. The others are reduced to one per set of tokens, and similar ones are dealt into groups of bounded size.
-   Each group stores the union of its tokens.
+2. Of the others, similar ones are dealt into groups of bounded size. Each group stores the union of its tokens.
 3. The matrix says which groups have which token. Read rarest token first, it shows which groups could
    overlap enough, so passages that many documents share bring no pairs with them.
 4. For those, each query's overlap with the union decides whether the group is opened.
@@ -21,7 +20,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -29,9 +27,10 @@ from pyspark.sql.types import StructType
 
 from platterhouse.llm.frames import packed, unpacked
 from platterhouse.llm.token_groups import GROUP_FIELDS, GROUP_MEMBERS, Group, Member, anchors, form_groups, shingle_set
-from platterhouse.operators.components import with_groups
+from platterhouse.operators.components import leaders_of
 from platterhouse.operators.rows import keep_first
 from platterhouse.operators.side_tables import SideTable
+from platterhouse.operators.skew import lookup
 from platterhouse.storage.scratch import materialize
 
 # A task hands its rows over whenever they hold about this many values.
@@ -70,24 +69,21 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     suspect_texts = suspects.joined_to(texts, ["doc_id"], "left").where("suspect OR doc_id IS NULL")
     sets = materialize(_token_sets(suspect_texts, similarity))
 
-    filled = sets.where("doc_id IS NOT NULL AND n_shingles > 0")
-    firsts = SideTable(filled.groupBy("digest").agg(F.min("doc_id").alias("first_id")))
-    filled = firsts.joined_to(filled, ["digest"])
-    groups = materialize(_groups(filled.where("doc_id = first_id"), similarity))
-    postings = materialize(_postings(groups, similarity))
-
-    nodes = suspects.rows.selectExpr("doc_id AS id")
-    links = filled.selectExpr("doc_id AS id", "first_id AS other")
-    links = links.union(groups.selectExpr("inline(arrays_zip(ids, leaders))")).where("id != other")
-    classes = materialize(with_groups(nodes, links.union(_opened(_hub_meetings(postings), groups, similarity))))
-    further = SideTable(_opened(_class_meetings(postings, classes), groups, similarity))
-    if further.count:
-        classes = materialize(with_groups(nodes, classes.where("id != `group`").union(further.rows)))
-
-    least = SideTable(classes.groupBy("group").agg(F.min("id").alias("component_id")))
-    named = least.joined_to(classes, ["group"]).selectExpr("id AS doc_id", "component_id")
+    groups = materialize(_groups(sets.where("doc_id IS NOT NULL AND n_shingles > 0"), similarity))
+    members = groups.selectExpr("inline(arrays_zip(ids, leaders))").toDF("id", "other").where("id != other")
+
+    cells = _with_hubs(materialize(_postings(groups, similarity)))
+    first_pairs = _pairs(cells.where(_FITS))
+    classes = leaders_of(members.union(_opened(first_pairs, groups, similarity)))
+    other_pairs = _pairs(first_pairs.joined_to(_class_meetings(cells, classes), ["group_id", "other_id"], "left_anti"))
+    if other_pairs.count and (further := SideTable(_opened(other_pairs, groups, similarity))).count:
+        classes = leaders_of(classes.rows.union(further.rows))
+
+    least = SideTable(classes.rows.groupBy("leader").agg(F.min("id").alias("component_id")))
+    sizes = sets.selectExpr("doc_id AS id", "n_shingles")
+    named = least.joined_to(classes.joined_to(sizes, ["id"], "left"), ["leader"], "left")
     loners = screened.where("n_shingles IS NOT NULL").withColumn("component_id", F.col("doc_id"))
-    return loners.unionByName(sets.select("doc_id", "n_shingles").join(named, "doc_id", "left"))
+    return loners.union(named.selectExpr("id", "n_shingles", "coalesce(component_id, id)"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -96,8 +92,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Of rows with the same id and text, one stays. Rows without an id all stay.
     """
     classes = jaccard_classes(docs, similarity).dropna().groupBy("doc_id", "component_id").count()
-    affected = classes.where("doc_id != component_id OR count > 1").selectExpr("doc_id", "doc_id = component_id AS first")
-    affected = SideTable(affected)
+    affected = classes.where("doc_id != component_id OR count > 1")
+    affected = SideTable(affected.selectExpr("doc_id", "doc_id = component_id AS first"))
     work = packed(docs, doc_id=F.col("doc_id").cast("bigint"), digest=F.md5("text"))
     marked = affected.joined_to(work, ["doc_id"], "left")
     kept = marked.where("first IS NULL")
@@ -121,21 +117,21 @@ def _with_loner_sizes(texts: DataFrame, similarity: Similarity) -> DataFrame:
             yield doc_id, len(tokens), tokens[tokens & 0xFFFF < slice_end] >> 16
 
     tokens = _mapped(texts, _by_batch(sliced), "doc_id bigint, size bigint, tokens array<bigint>")
-    owners = tokens.selectExpr("explode(tokens) AS token", "doc_id", "size")
-    owners = owners.groupBy("token").agg(*map(F.expr, ["count(*) AS n", "min(doc_id) AS doc_id", "min(size) AS size"]))
-    own = owners.where("n = 1").groupBy("doc_id").agg(F.count("*").alias("own"), F.min("size").alias("size"))
-    proven = f"count = 1 AND 100 * own > {100 - similarity.percent} * size"
-    ids = texts.groupBy("doc_id").count().join(own, "doc_id", "left")
-    return ids.selectExpr("doc_id", f"if({proven}, size, NULL) AS n_shingles")
+    owners = tokens.selectExpr("explode(tokens) AS token", "doc_id", "size").groupBy("token")
+    owners = owners.agg(F.min("doc_id").alias("doc_id"), F.min("size").alias("size"), F.count("*").alias("n"))
+    # A row with a size stands for a token of the document's own, and a row without one for the document.
+    evidence = owners.where("n = 1").select("doc_id", "size").union(texts.select("doc_id", F.lit(None)))
+    proven = f"count_if(size IS NULL) = 1 AND 100 * count(size) > {100 - similarity.percent} * min(size)"
+    return evidence.groupBy("doc_id").agg(F.expr(f"if({proven}, min(size), NULL) AS n_shingles"))
 
 
 def _token_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def described(batch: pa.RecordBatch) -> Iterator[tuple]:
         sets = [shingle_set(text.as_py(), similarity.n) for text in batch["text"]]
         for doc_id, tokens, anchor in zip(batch["doc_id"].to_pylist(), sets, anchors(sets)):
-            yield doc_id, len(tokens), xxhash.xxh3_128_hexdigest(tokens), anchor, tokens.tobytes()
+            yield doc_id, len(tokens), anchor, tokens.tobytes()
 
-    schema = "doc_id bigint, n_shingles bigint, digest string, anchor bigint, tokens binary"
+    schema = "doc_id bigint, n_shingles bigint, anchor bigint, tokens binary"
     return _mapped(texts.select("doc_id", "text"), _by_batch(described), schema)
 
 
@@ -159,9 +155,9 @@ def _groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
 def _postings(groups: DataFrame, similarity: Similarity) -> DataFrame:
     """The cells of the token-group matrix at which two groups can first meet; see `Group.postings`."""
     matrix = groups.selectExpr("explode(tokens) AS token", "group_id")
-    shared = SideTable(matrix.groupBy("token").count().where("count > 1"))
+    shared = materialize(matrix.groupBy("token").count().where("count > 1"))
     rarest_first = F.expr("sort_array(collect_list(struct(count, token))).token AS shared")
-    by_group = shared.joined_to(matrix, ["token"]).groupBy("group_id").agg(rarest_first)
+    by_group = lookup(matrix, shared, ["token"], "inner").groupBy("group_id").agg(rarest_first)
 
     def posted(batch: pa.RecordBatch) -> Iterator[tuple]:
         for group_id, tokens, group in zip(*batch.columns):
@@ -174,40 +170,38 @@ def _postings(groups: DataFrame, similarity: Similarity) -> DataFrame:
     return cells.select("group_id", F.inline(F.arrays_zip(*names)))
 
 
-def _hub_meetings(postings: DataFrame) -> DataFrame:
-    """At each token, every group meets the one that has the most to spare there."""
+def _with_hubs(postings: DataFrame) -> DataFrame:
+    """The postings that another at their token may fit, each with the one that has the most to spare there."""
     hub = F.expr("max(struct(reach / size, group_id AS other_id, size AS other_size, reach AS other_reach)) AS hub")
-    hubs = postings.groupBy("token").agg(hub, F.count("*").alias("n")).where("n > 1")
-    hubs = SideTable(hubs.select("token", "hub.other_id", "hub.other_size", "hub.other_reach"))
-    return hubs.joined_to(postings, ["token"]).where(_FITS)
+    bounds = [F.min("size").alias("least"), F.max("reach").alias("furthest"), F.count("*").alias("n")]
+    hubs = postings.groupBy("token").agg(hub, *bounds).where("n > 1 AND least <= furthest")
+    hubs = SideTable(hubs.select("token", "least", "furthest", "hub.other_id", "hub.other_size", "hub.other_reach"))
+    return materialize(hubs.joined_to(postings, ["token"]).where("size <= furthest AND least <= reach"))
 
 
-def _class_meetings(postings: DataFrame, classes: DataFrame) -> DataFrame:
+def _class_meetings(cells: DataFrame, classes: SideTable) -> DataFrame:
     """All meetings between different classes. A posting meets a class as a whole before it meets its groups."""
-    cells = materialize(postings.join(classes.toDF("leader", "class"), "leader").drop("leader"))
-    summaries = cells.groupBy("token", F.col("class").alias("other_class")).agg(
-        F.min("size").alias("other_size"), F.max("reach").alias("other_reach")
-    )
-    summaries = materialize(summaries)
-    contested = summaries.groupBy("token").agg(F.count("*").alias("n"), F.min("other_size"), F.max("other_reach"))
-    contested = SideTable(contested.where("n > 1").drop("n").toDF("token", "least", "furthest"))
-    hopeful = contested.joined_to(cells, ["token"]).where("size <= furthest AND least <= reach")
-
+    cells = classes.joined_to(cells.selectExpr("token", "group_id", "leader AS id", "size", "reach"), ["id"], "left")
+    cells = cells.withColumn("class", F.coalesce("leader", "id"))
     # Of two documents that link, the smaller reaches its own size at least. Only such cells need be met.
-    targets = SideTable(summaries.where("other_size <= other_reach").join(contested.rows, "token", "left_semi"))
-    met = targets.joined_to(hopeful, ["token"]).where(f"class != other_class AND {_FITS}")
-    others = hopeful.where("size <= reach").selectExpr(
+    others = cells.where("size <= reach").selectExpr(
         "token", "class AS other_class", "group_id AS other_id", "size AS other_size", "reach AS other_reach"
     )
-    return SideTable(others).joined_to(met.drop("other_size", "other_reach"), ["token", "other_class"]).where(_FITS)
+    bounds = [F.min("other_size").alias("other_size"), F.max("other_reach").alias("other_reach")]
+    met = SideTable(others.groupBy("token", "other_class").agg(*bounds)).joined_to(cells, ["token"])
+    met = met.where(f"class != other_class AND {_FITS}").drop("other_size", "other_reach")
+    return SideTable(others).joined_to(met, ["token", "other_class"]).where(_FITS)
+
+
+def _pairs(meetings: DataFrame) -> SideTable:
+    return SideTable(meetings.where("group_id != other_id").select("group_id", "other_id").distinct())
 
 
-def _opened(meetings: DataFrame, groups: DataFrame, similarity: Similarity) -> DataFrame:
+def _opened(pairs: SideTable, groups: DataFrame, similarity: Similarity) -> DataFrame:
     """The links that the members of `group_id`, as queries, find in the group `other_id`."""
-    pairs = materialize(meetings.where("group_id != other_id").select("group_id", "other_id").distinct())
-    involved = SideTable(pairs.selectExpr("explode(array(group_id, other_id)) AS group_id").distinct())
-    bodies = _bodies(involved.joined_to(groups, ["group_id"]))
-    both = pairs.join(bodies, "group_id").join(bodies.toDF("other_id", "other_body"), "other_id")
+    involved = SideTable(pairs.rows.selectExpr("explode(array(group_id, other_id)) AS group_id"))
+    bodies = _bodies(involved.joined_to(groups, ["group_id"], "left_semi"))
+    both = pairs.rows.join(bodies, "group_id").join(bodies.toDF("other_id", "other_body"), "other_id")
 
     def linked(batch: pa.RecordBatch) -> Iterator[tuple]:
         for queries, group in zip(*batch.columns):
