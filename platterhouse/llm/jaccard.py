@@ -36,6 +36,7 @@ from platterhouse.storage.scratch import materialize
 # A task hands its rows over whenever they hold about this many values.
 _BATCH_VALUES = 1 << 20
 
+_LINKABLE = "doc_id IS NOT NULL AND n_shingles > 0"
 _FITS = "size <= other_reach AND other_size <= reach"
 
 
@@ -63,27 +64,50 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     Rows that share an id each come back, and are one node with the links of all their texts. A row without
     an id links with nothing and has a null class. No rows give no rows, and other columns are ignored.
     """
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "binary(text) AS text")
-    screened = materialize(_with_loner_sizes(texts.where("doc_id IS NOT NULL"), similarity))
-    suspects = SideTable(screened.where("n_shingles IS NULL").selectExpr("doc_id", "true AS suspect"))
-    suspect_texts = suspects.joined_to(texts, ["doc_id"], "left").where("suspect OR doc_id IS NULL")
-    sets = materialize(_token_sets(suspect_texts, similarity))
-
-    groups = materialize(_groups(sets.where("doc_id IS NOT NULL AND n_shingles > 0"), similarity))
+    loners, sets = _screened(docs, similarity)
+    groups = materialize(_groups(sets.where(_LINKABLE), similarity))
     members = groups.selectExpr("inline(arrays_zip(ids, leaders))").toDF("id", "other").where("id != other")
 
     cells = _with_hubs(materialize(_postings(groups, similarity)))
     first_pairs = _pairs(cells.where(_FITS))
     classes = leaders_of(members.union(_opened(first_pairs, groups, similarity)))
-    other_pairs = _pairs(first_pairs.joined_to(_class_meetings(cells, classes), ["group_id", "other_id"], "left_anti"))
+    cells = classes.joined_to(cells.withColumnRenamed("leader", "id"), ["id"], "left")
+    meetings = _class_meetings(cells.withColumn("class", F.coalesce("leader", "id")))
+    other_pairs = _pairs(first_pairs.joined_to(meetings, ["group_id", "other_id"], "left_anti"))
     if other_pairs.count and (further := SideTable(_opened(other_pairs, groups, similarity))).count:
         classes = leaders_of(classes.rows.union(further.rows))
 
     least = SideTable(classes.rows.groupBy("leader").agg(F.min("id").alias("component_id")))
     sizes = sets.selectExpr("doc_id AS id", "n_shingles")
     named = least.joined_to(classes.joined_to(sizes, ["id"], "left"), ["leader"], "left")
-    loners = screened.where("n_shingles IS NOT NULL").withColumn("component_id", F.col("doc_id"))
-    return loners.union(named.selectExpr("id", "n_shingles", "coalesce(component_id, id)"))
+    alone = loners.withColumn("component_id", F.col("doc_id"))
+    return alone.union(named.selectExpr("id", "n_shingles", "coalesce(component_id, id)"))
+
+
+def jaccard_links(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The links themselves, as `doc_id`, a greater `other_id` and their `jaccard` similarity.
+
+    Documents with equal sets are linked to the least id among them, which stands for them all. Between
+    different sets every link is listed, so n near copies of one text give n * (n - 1) / 2 rows; where
+    such families are large, use `jaccard_classes`. Odd rows are treated as they are there.
+    """
+    sets = _screened(docs, similarity)[1].where(_LINKABLE).withColumn("digest", F.sha2("tokens", 256))
+    sets = SideTable(sets.groupBy("digest").agg(F.min("doc_id").alias("first_id"))).joined_to(sets, ["digest"])
+    groups = materialize(_groups(sets.where("doc_id = first_id"), similarity))
+    cells = _with_hubs(materialize(_postings(groups, similarity))).withColumn("class", F.col("group_id"))
+    pairs = _pairs(_class_meetings(cells)).rows.union(groups.where("size(ids) > 1").select("group_id", "group_id"))
+
+    def listed(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for bodies in zip(*batch.columns):
+            queries, group = map(Group.from_row, bodies)
+            query, member, jaccard = group.search(queries, similarity.percent)
+            yield queries.ids[query], group.ids[member], jaccard
+
+    schema = "a array<bigint>, b array<bigint>, jaccard array<double>"
+    found = _mapped(_with_bodies(SideTable(pairs), groups), _by_batch(listed), schema)
+    links = found.selectExpr("inline(arrays_zip(a, b, jaccard))").union(sets.selectExpr("first_id", "doc_id", "1D"))
+    ends = links.where("a != b").groupBy(F.least("a", "b").alias("doc_id"), F.greatest("a", "b").alias("other_id"))
+    return ends.agg(F.max("jaccard").alias("jaccard"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -102,6 +126,15 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return unpacked(kept)
 
 
+def _screened(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The sizes of the documents that are proven to link with nothing, and the stored sets of all others."""
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "binary(text) AS text")
+    screened = materialize(_with_loner_sizes(texts.where("doc_id IS NOT NULL"), similarity))
+    suspects = SideTable(screened.where("n_shingles IS NULL").selectExpr("doc_id", "true AS suspect"))
+    suspect_texts = suspects.joined_to(texts, ["doc_id"], "left").where("suspect OR doc_id IS NULL")
+    return screened.where("n_shingles IS NOT NULL"), materialize(_token_sets(suspect_texts, similarity))
+
+
 def _with_loner_sizes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Every id, with `n_shingles` if it is proven to link with nothing, and otherwise with null.
 
@@ -179,10 +212,9 @@ def _with_hubs(postings: DataFrame) -> DataFrame:
     return materialize(hubs.joined_to(postings, ["token"]).where("size <= furthest AND least <= reach"))
 
 
-def _class_meetings(cells: DataFrame, classes: SideTable) -> DataFrame:
-    """All meetings between different classes. A posting meets a class as a whole before it meets its groups."""
-    cells = classes.joined_to(cells.selectExpr("token", "group_id", "leader AS id", "size", "reach"), ["id"], "left")
-    cells = cells.withColumn("class", F.coalesce("leader", "id"))
+def _class_meetings(cells: DataFrame) -> DataFrame:
+    """All meetings of cells with a different `class`. A cell meets a class as a whole before it meets its groups."""
+    cells = cells.select("token", "group_id", "class", "size", "reach")
     # Of two documents that link, the smaller reaches its own size at least. Only such cells need be met.
     others = cells.where("size <= reach").selectExpr(
         "token", "class AS other_class", "group_id AS other_id", "size AS other_size", "reach AS other_reach"
@@ -198,16 +230,22 @@ def _pairs(meetings: DataFrame) -> SideTable:
 
 
 def _opened(pairs: SideTable, groups: DataFrame, similarity: Similarity) -> DataFrame:
-    """The links that the members of `group_id`, as queries, find in the group `other_id`."""
-    involved = SideTable(pairs.rows.selectExpr("explode(array(group_id, other_id)) AS group_id"))
-    bodies = _bodies(involved.joined_to(groups, ["group_id"], "left_semi"))
-    both = pairs.rows.join(bodies, "group_id").join(bodies.toDF("other_id", "other_body"), "other_id")
+    """The leaders that get linked when the members of `group_id` search the group `other_id`."""
 
     def linked(batch: pa.RecordBatch) -> Iterator[tuple]:
         for queries, group in zip(*batch.columns):
             yield from Group.from_row(group).links_from(Group.from_row(queries), similarity.percent)
 
-    return _mapped(both.select("body", "other_body"), _by_batch(linked), "id bigint, other bigint")
+    return _mapped(_with_bodies(pairs, groups), _by_batch(linked), "id bigint, other bigint")
+
+
+def _with_bodies(pairs: SideTable, groups: DataFrame) -> DataFrame:
+    """Both groups of each pair. Groups in no pair are not shuffled, and the pairs of a busy hub are spread."""
+    involved = SideTable(pairs.rows.selectExpr("explode(array(group_id, other_id)) AS group_id"))
+    bodies = _bodies(involved.joined_to(groups, ["group_id"], "left_semi"))
+    others = bodies.toDF("other_id", "other_body")
+    both = lookup(pairs.rows.join(bodies, "group_id"), others, ["other_id"], "inner", hot_in=pairs.rows)
+    return both.select("body", "other_body")
 
 
 def _bodies(groups: DataFrame) -> DataFrame:

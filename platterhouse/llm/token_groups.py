@@ -77,8 +77,8 @@ class Group:
         for row, member in zip(matrix, members):
             row[union.searchsorted(member.tokens)] = True
         sizes = matrix.sum(axis=1)
-        linked = _linked(matrix, sizes, matrix, sizes, percent)
-        leaders = ids
+        overlap, either = _compared(matrix, sizes, matrix, sizes)
+        linked, leaders = 100 * overlap >= percent * either, ids
         while not np.array_equal(leaders, reached := np.where(linked, leaders, leaders.max()).min(axis=1)):
             leaders = reached
         return cls(ids, leaders, union, matrix)
@@ -110,8 +110,8 @@ class Group:
             furthest = np.where(usable[own], reach[own], 0).max(axis=0)
             yield np.column_stack([shared, np.full(len(shared), leader), least, furthest])[furthest > 0]
 
-    def links_from(self, queries: Group, percent: int) -> set[tuple[int, int]]:
-        """The pairs of leaders that some member of `queries` and some member of this group link.
+    def search(self, queries: Group, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All links from members of `queries` to members of this group: both their places, and their similarity.
 
         A query's overlap with the union bounds its overlap with every member. Only for the queries whose
         bound is high enough is the group opened, and its members compared exactly.
@@ -119,12 +119,17 @@ class Group:
         _, theirs, ours = np.intersect1d(queries.tokens, self.tokens, assume_unique=True, return_indices=True)
         query_sizes, sizes = queries.matrix.sum(axis=1), self.matrix.sum(axis=1)
         in_union = queries.matrix[:, theirs]
-        qualifies = 100 * in_union.sum(axis=1) >= percent * np.maximum(query_sizes, sizes.min())
-        if not qualifies.any():
-            return set()
-        linked = _linked(in_union[qualifies], query_sizes[qualifies], self.matrix[:, ours], sizes, percent)
-        query, member = linked.nonzero()
-        return set(zip(queries.leaders[qualifies][query].tolist(), self.leaders[member].tolist()))
+        hopeful = np.flatnonzero(100 * in_union.sum(axis=1) >= percent * np.maximum(query_sizes, sizes.min()))
+        if not len(hopeful):
+            return hopeful, hopeful, np.empty(0)
+        overlap, union = _compared(in_union[hopeful], query_sizes[hopeful], self.matrix[:, ours], sizes)
+        query, member = np.nonzero(100 * overlap >= percent * union)
+        return hopeful[query], member, overlap[query, member] / union[query, member]
+
+    def links_from(self, queries: Group, percent: int) -> set[tuple[int, int]]:
+        """The pairs of leaders whose members `search` links."""
+        query, member, _ = self.search(queries, percent)
+        return set(zip(queries.leaders[query].tolist(), self.leaders[member].tolist()))
 
 
 def form_groups(members: Iterable[Member], percent: int, max_members: int) -> Iterator[Group]:
@@ -148,12 +153,13 @@ def _resembles(tokens: np.ndarray, others: np.ndarray) -> bool:
     return 2 * len(np.intersect1d(tokens, others, assume_unique=True)) >= max(len(tokens), len(others))
 
 
-def _linked(
-    rows: np.ndarray, sizes: np.ndarray, others: np.ndarray, other_sizes: np.ndarray, percent: int
-) -> np.ndarray:
+def _compared(
+    rows: np.ndarray, sizes: np.ndarray, others: np.ndarray, other_sizes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sizes of the intersection and of the union of each of some sets with each of some others."""
     exact = np.float32 if rows.shape[1] < 1 << 24 else np.float64
     overlap = (rows.astype(exact) @ others.astype(exact).T).astype(np.int64)
-    return 100 * overlap >= percent * (sizes[:, None] + other_sizes - overlap)
+    return overlap, sizes[:, None] + other_sizes - overlap
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:

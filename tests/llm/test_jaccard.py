@@ -1,17 +1,21 @@
 """The Jaccard join finds the classes that comparing all pairs finds, without comparing all pairs."""
 
+import itertools
 import random
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from platterhouse.definitions import definition
 from platterhouse.llm import jaccard
-from platterhouse.llm.jaccard import Similarity, drop_near_duplicates, jaccard_classes
+from platterhouse.llm.jaccard import Similarity, drop_near_duplicates, jaccard_classes, jaccard_links
+from platterhouse.llm.queries import near_duplicate_classes
 from platterhouse.llm.token_groups import Group, Member
 from platterhouse.operators.rows import small_frame
 from tests.llm import plain
-from tests.support import rows_of
+from tests.support import assert_same, rows_of
 
 TEXTS = "doc_id bigint, text string"
 
@@ -48,6 +52,25 @@ def test_classes_equal_those_of_all_pairs(spark, similarity):
     assert rows_of(found) == plain.in_order(plain.jaccard_classes(rows, similarity.n, similarity.percent))
 
 
+def test_every_link_between_different_sets_is_listed(spark):
+    firsts, expected = {}, []
+    for doc_id, text in sorted(families()):
+        if (first := firsts.setdefault(frozenset(plain.shingles(text)), doc_id)) != doc_id:
+            expected.append((first, doc_id, 1.0))
+    for ours, theirs in itertools.combinations(firsts, 2):
+        if 100 * len(ours & theirs) >= 80 * len(ours | theirs):
+            expected.append((firsts[ours], firsts[theirs], len(ours & theirs) / len(ours | theirs)))
+    docs = small_frame(spark, [*families(), (None, "a"), (-100, None)], TEXTS)
+    assert rows_of(jaccard_links(docs, Similarity(group_members=5))) == sorted(expected)
+
+
+def test_the_sample_equals_its_definition(spark, sample_dir):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
+        expected = connection.sql(definition("near_duplicate_classes")).to_arrow_table()
+    assert_same(near_duplicate_classes(spark, sample_dir).toArrow(), expected)
+
+
 def test_odd_rows_and_clashing_columns(any_spark):
     docs = small_frame(any_spark, odd_rows(), TEXTS).withColumns(dict.fromkeys(["component_id", "tokens"], F.lit("x")))
     assert rows_of(jaccard_classes(docs)) == plain.in_order(plain.jaccard_classes(odd_rows()))
