@@ -13,7 +13,7 @@ from platterhouse.llm.bpe import decode_ids, encode_texts
 from platterhouse.llm.jaccard import drop_near_duplicates
 from platterhouse.llm.mixing import mix_sources
 from platterhouse.llm.pseudonyms import pseudonymize
-from platterhouse.storage.scratch import materialize
+from platterhouse.storage.scratch import new_folder, short_lived_scratch
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -61,6 +61,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written as Parquet to the shared folder and read again."""
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = new_folder(spark, name)
+        with short_lived_scratch(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
