@@ -28,7 +28,9 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if context.master.split("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="platterhouse-"))
+        file_system, own = locate(spark, f"file:{tempfile.mkdtemp(prefix='platterhouse-')}")
+        file_system.deleteOnExit(own)
+        context.setCheckpointDir(own.toString())
         folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
