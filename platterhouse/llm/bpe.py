@@ -5,19 +5,22 @@ from __future__ import annotations
 import heapq
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer, pre_tokenizers
 
+from platterhouse.llm.frames import packed, unpacked
+
 # A task works on about this many bytes of text, or tokens, at a time.
-_SLICE_SIZE = 8 << 20
+_SLICE_SIZE = 4 << 20
 
 # Fragments up to this length are merged side by side, a step at a time. Longer ones use a heap.
 _SHORT_FRAGMENT = 48
@@ -26,19 +29,22 @@ _SHORT_FRAGMENT = 48
 _PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,:;!?]?)")
 
 
-def encode_texts(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
+def encode_texts(docs: DataFrame, codec: BytePairCodec, decode: bool = False) -> DataFrame:
     """Add the token `ids` of each whole `text`, exactly as the tokenizer's own library gives them.
 
+    With `decode`, the same pass also adds the text that they decode to, `decoded`.
+
     No special tokens are added, though those written in a text are recognised. Nothing is truncated or
-    shuffled. A null or empty text has no tokens. Repeated rows stay repeated, no rows give no rows, and an
-    input column `ids` is replaced.
+    shuffled. A null or empty text has no tokens. Repeated rows stay repeated, no rows give no rows, and
+    input columns with the names of the results are replaced.
     """
 
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([codec.encode(part) for part in _slices(texts, pc.binary_length(texts))])
+    def encoded(texts: pa.Array) -> list[pa.Array]:
+        ids = codec.encode(texts)
+        return [ids, codec.decode(ids)] if decode else [ids]
 
-    return docs.withColumn("ids", encode(F.coalesce("text", F.lit(""))))
+    results = "ids array<int>, decoded string" if decode else "ids array<int>"
+    return _with_results(docs, F.coalesce("text", F.lit("")), pc.binary_length, encoded, results)
 
 
 def decode_ids(rows: DataFrame, codec: BytePairCodec) -> DataFrame:
@@ -46,12 +52,8 @@ def decode_ids(rows: DataFrame, codec: BytePairCodec) -> DataFrame:
 
     Null and unknown ids are skipped, and a null or empty list gives an empty text.
     """
-
-    @F.arrow_udf("string")
-    def decode(ids: pa.Array) -> pa.Array:
-        return pa.concat_arrays([codec.decode(part) for part in _slices(ids, ids.value_lengths())])
-
-    return rows.withColumn("decoded", decode(F.coalesce("ids", F.array().cast("array<int>"))))
+    ids = F.coalesce("ids", F.array().cast("array<int>"))
+    return _with_results(rows, ids, pc.list_value_length, lambda part: [codec.decode(part)], "decoded string")
 
 
 class BytePairCodec:
@@ -231,6 +233,16 @@ def _offsets(sizes: np.ndarray) -> np.ndarray:
     return offsets
 
 
-def _slices(values: pa.Array, sizes: pa.Array) -> Iterator[pa.Array]:
-    turns = np.flatnonzero(np.diff(np.cumsum(sizes.to_numpy()) // _SLICE_SIZE)) + 1
-    return (values[start:end] for start, end in pairwise([0, *turns.tolist(), len(values)]))
+def _with_results(rows: DataFrame, source: Column, size_of: Callable, compute: Callable, results: str) -> DataFrame:
+    """Add the columns `results`, which `compute` makes of each slice of `source` and which leave the task at once."""
+    fields = StructType.fromDDL(results)
+
+    @F.arrow_udf(fields)
+    def sliced(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            turns = np.flatnonzero(np.diff(np.cumsum(size_of(values).to_numpy()) // _SLICE_SIZE)) + 1
+            for start, end in pairwise([0, *turns.tolist(), len(values)]):
+                yield pa.StructArray.from_arrays(compute(values[start:end]), fields.names)
+                pa.default_memory_pool().release_unused()
+
+    return unpacked(packed(rows, made=sliced(source)).select("row", "made.*"), *fields.names)

@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platterhouse.llm.bpe import BytePairCodec, decode_ids, encode_texts
+from platterhouse.llm.bpe import BytePairCodec, encode_texts
 from platterhouse.llm.jaccard import jaccard_classes
 from platterhouse.llm.mixing import mix_sources
 from platterhouse.llm.pseudonyms import pseudonymize
@@ -88,8 +88,7 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of tokens, with digests of its token ids and of the text that they decode to."""
-    codec = load_codec(tokenizer_dir)
-    return decode_ids(encode_texts(read_table(spark, data_dir, "documents"), codec), codec).selectExpr(
+    return encode_texts(read_table(spark, data_dir, "documents"), load_codec(tokenizer_dir), decode=True).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(concat_ws(' ', cast(ids AS array<string>)), 256) AS ids_sha256",

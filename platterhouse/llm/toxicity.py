@@ -39,8 +39,9 @@ STEM_LENGTHS = (4, 5, 6, 7)
 
 _WORD = re.compile(r"\w+")
 _SENTENCE_END = re.compile(r"[.!?\n]")
-_CACHED_WORDS = 500_000
-_COUNTED_TEXTS = 1_000
+
+# A task remembers at most about so many words, or counts so many terms, before it starts afresh.
+_HELD_WORDS = 300_000
 
 
 @dataclass(frozen=True)
@@ -109,7 +110,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
         stand_ins = {term: [x for x in line if x != term] for line in training.identity_terms for term in line[:-1]}
         for batch in batches:
             passages, said, swapped = [], [], []
-            for text in batch["text"].to_pylist():
+            for text in (value.as_py() for value in batch["text"]):
                 found = sorted(set(lexicon.passages(_words(text))), key=lambda passage: (-len(passage), passage))
                 pairs = list(islice(counterfactuals(text, stand_ins), training.swaps_per_row))
                 passages.append(found[: training.passages_per_row] or [()])
@@ -142,7 +143,7 @@ class _Lexicon(dict):
         self.openings = {term.rstrip("-")[: STEM_LENGTHS[0]] for term in self.numbers}
 
     def __missing__(self, word: str) -> tuple[int, ...]:
-        if len(self) >= _CACHED_WORDS:
+        if len(self) >= _HELD_WORDS:
             self.clear()
         terms = _terms(word) if word[: STEM_LENGTHS[0]] in self.openings else ()
         self[word] = known = tuple(self.numbers[term] for term in terms if term in self.numbers)
@@ -176,14 +177,14 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = ((text.as_py(), toxic.as_py()) for batch in batches for text, toxic in zip(*batch.columns))
-        while part := list(islice(rows, _COUNTED_TEXTS)):
-            seen, toxic_in, terms_by_word = Counter(), Counter(), {}
-            for text, toxic in part:
-                words = set(_words(text))
-                terms_by_word.update((word, _terms(word)) for word in words.difference(terms_by_word))
-                terms = set(chain.from_iterable(map(terms_by_word.get, words)))
+        while first := list(islice(rows, 1)):
+            seen, toxic_in = Counter(), Counter()
+            for text, toxic in chain(first, rows):
+                terms = set(chain.from_iterable(map(_terms, set(_words(text)))))
                 seen.update(terms)
                 toxic_in.update(terms if toxic else ())
+                if len(seen) >= _HELD_WORDS:
+                    break
             counts = {"term": list(seen), "texts": list(seen.values()), "toxic": [toxic_in[term] for term in seen]}
             yield pa.record_batch(counts, pa.schema({"term": pa.string(), "texts": pa.int64(), "toxic": pa.int64()}))
 

@@ -66,7 +66,8 @@ def test_null_repeated_and_very_long_texts_on_spark(shuffling_spark, both):
     texts = [None, *TEXTS, *TEXTS, plain.prose(1, 200_000)]
     docs = small_frame(shuffling_spark, [(text,) for text in texts], "text string")
     docs = docs.withColumns(dict.fromkeys(["ids", "decoded"], F.lit("mine")))
-    assert decode_ids(encode_texts(docs, codec), codec).drop("text").collect() == expected(library, texts)
+    for result in (decode_ids(encode_texts(docs, codec), codec), encode_texts(docs, codec, decode=True)):
+        assert result.drop("text").collect() == expected(library, texts)
     assert decode_ids(encode_texts(docs.limit(0), codec), codec).collect() == []
 
 
