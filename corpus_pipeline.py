@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platterhouse.llm import queries
-from platterhouse.llm.bpe import decode_ids, encode_texts
+from platterhouse.llm.bpe import encode_texts
 from platterhouse.llm.jaccard import drop_near_duplicates
 from platterhouse.llm.mixing import mix_sources
 from platterhouse.llm.pseudonyms import pseudonymize
@@ -43,8 +43,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, their number, and a digest of what they decode to. A null text has no tokens."""
-    codec = queries.load_codec()
-    return decode_ids(encode_texts(docs, codec), codec).selectExpr(
+    return encode_texts(docs, queries.load_codec(), decode=True).selectExpr(
         "doc_id", "lang", "source", "bigint(size(ids)) AS n_tokens", "ids", "sha2(decoded, 256) AS decoded_sha256"
     )
 
