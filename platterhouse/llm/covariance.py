@@ -19,7 +19,7 @@ from platterhouse.operators.side_tables import SideTable
 # Points are summed in rings of distance, so many for each doubling, and never sorted.
 _RINGS_PER_DOUBLING = 16
 
-# The search ends when no log-determinant falls by more than this. The ridge bounds it below, so it does end.
+# The search ends when no log-determinant undercuts its record by this much. The ridge bounds it, so it does end.
 _SETTLED = 0.01
 
 
@@ -42,7 +42,7 @@ class RobustCovariance:
         models = SideTable(self._starts(points))
         while True:
             models = SideTable(self._concentrated(self.with_distance(models.joined_to(points, ["cohort"]))))
-            if models.rows.where(f"earlier_log_det - log_det > {_SETTLED}").isEmpty():
+            if models.rows.where(f"record - log_det > {_SETTLED}").isEmpty():
                 best = keep_first(models.rows, ["cohort"], ["log_det", "start"])
                 return SideTable(best.select("cohort", *self.parameters))
 
@@ -72,24 +72,25 @@ class RobustCovariance:
             *(f"if(start = 0, average_{i}, median_{i}) AS mean_{i}" for i in self.axes),
             *(f"{spread[i] if i == j else '0D'} AS root_{i}_{j}" for i, j in self.pairs),
             "double('inf') AS log_det",
+            "double('inf') AS record",
         )
 
     def _concentrated(self, scored: DataFrame) -> DataFrame:
         """Each model fitted anew to its nearest points. The ring in which the support ends counts in part."""
         products = {f"sum_{i}": f"x_{i}" for i in self.axes} | {f"sum_{i}_{j}": f"x_{i} * x_{j}" for i, j in self.pairs}
         ring = F.expr(f"floor({_RINGS_PER_DOUBLING} * log2(squared_distance + 0.01)) AS ring")
-        rings = scored.groupBy("cohort", "start", F.col("log_det").alias("earlier_log_det"), ring).agg(
+        rings = scored.groupBy("cohort", "start", F.least("log_det", "record").alias("record"), ring).agg(
             F.count("*").alias("n"), *(F.expr(f"sum({value}) AS {name}") for name, value in products.items())
         )
         model = Window.partitionBy("cohort", "start")
         wanted = self.support * F.sum("n").over(model) - F.sum("n").over(model.orderBy("ring")) + F.col("n")
         rings = rings.withColumn("part", F.least(wanted / F.col("n"), F.lit(1.0))).where("part > 0")
-        moments = rings.groupBy("cohort", "start", "earlier_log_det").agg(
+        moments = rings.groupBy("cohort", "start", "record").agg(
             *(F.expr(f"sum(part * {name}) / sum(part * n) AS {name.replace('sum', 'mean')}") for name in products)
         )
         log_det = " + ".join(f"2 * ln(root_{i}_{i})" for i in self.axes)
         return self._with_roots(moments).selectExpr(
-            "cohort", "start", *self.parameters, f"{log_det} AS log_det", "earlier_log_det"
+            "cohort", "start", "record", *self.parameters, f"{log_det} AS log_det"
         )
 
     def _with_roots(self, moments: DataFrame) -> DataFrame:

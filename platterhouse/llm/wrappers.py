@@ -32,6 +32,12 @@ MAX_RUNS = 48
 _HEADER_MARKS = frozenset({"header", "banner"})
 _LANDMARKS = frozenset({"article", "main"})
 
+# Behind one of these words, a name says what an element has rather than what it is, as in `has-sidebar`.
+_QUALIFIERS = frozenset({"has", "with", "without", "no"})
+
+# A container with content in one of these is the article itself. Table rows may just lay out the page.
+_PROSE = PARAGRAPHS - {"tr"} | {TEXT}
+
 
 def extract_articles(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
     """Replace the `html` of rows that have a `url` by `text`: the article's blocks, joined by line feeds.
@@ -112,10 +118,12 @@ class _Run:
         return iter([self]) if self.tag == TEXT else chain.from_iterable(child.leaves() for child in self.children)
 
     def mark_furniture(self, page_chars: int, inherited: bool = False, in_article: bool = False) -> None:
-        """An article's own header is no furniture, nor is a form or `has-sidebar` frame around the article."""
-        marks = FURNITURE_NAMES.intersection(self.names) | FURNITURE.intersection([self.tag])
+        """An article's own header is no furniture, nor is a form or other frame around the article."""
+        names = (name for before, name in pairwise(("", *self.names)) if before not in _QUALIFIERS)
+        marks = FURNITURE_NAMES.intersection(names) | FURNITURE.intersection([self.tag])
         own_header = in_article and "h1" in self.tags and marks <= _HEADER_MARKS
-        holds_article = "h1" in self.tags and ("article" in self.tags or 2 * self.chars > page_chars)
+        is_large = "article" in self.tags or 2 * self.chars > page_chars
+        holds_article = is_large if "h1" in self.tags else self.tag == "form" and self.chars == page_chars
         frame = "main" in self.tags or (holds_article and not marks & _HEADER_MARKS)
         self.furniture = inherited or (bool(marks) and not own_header and not frame)
         for child in self.children:
@@ -220,7 +228,7 @@ def _region(run: _Run, content: set[_Run]) -> _Run:
     marked = [child for child in filled if child.tags & _LANDMARKS]
     likely = [child for child in titled if child in marked]
     likely = likely or [child for child in titled or marked if weights[child] >= (1 - DOMINANT_SHARE) * total]
-    if not likely and not any(child.tag in PARAGRAPHS or child.tag == TEXT for child in filled):
+    if not likely and not any(child.tag in _PROSE for child in filled):
         likely = [child for child in filled if weights[child] >= DOMINANT_SHARE * total]
     return _region(max(likely, key=weights.get), content) if likely else run
 

@@ -45,6 +45,14 @@ def test_varying_furniture_is_left_out(count):
     assert texts == ["\n".join([f"Story {seed}", *article(seed)]) for seed in range(count)]
 
 
+def test_a_table_layout_without_a_main_heading():
+    def page(seed):
+        cells = f"<td>Weather: {seed} degrees<td><h2>Story {seed}</h2>{paragraphs(seed)}"
+        return f"<form><table class='with-sidebar'><tr><td>The Site<tr>{cells}</table></form>"
+
+    assert article_texts(list(map(page, range(4)))) == ["\n".join([f"Story {n}", *article(n)]) for n in range(4)]
+
+
 def test_copies_of_an_article_do_not_make_it_template():
     pages = [marked_page(0)] * 20 + [marked_page(0).replace("</p>", " more</p>", 1), marked_page(1)]
     texts = article_texts(pages)
