@@ -1,6 +1,8 @@
 """From raw documents to token ids: drop toxic texts and near copies, hide personal data, mix sources, tokenize.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
+All stages read whole texts of any length, accept nulls in every column, ignore columns that documents
+do not have, and turn no rows into no rows. Repeated rows are treated alike, until all but one go as copies.
 """
 
 from __future__ import annotations
