@@ -28,13 +28,15 @@ def fetch_answers(
 ) -> DataFrame:
     """One `weather_responses` row per distinct request of `weather_request_plan` or `weather_retry_plan`.
 
-    At most `connections` requests are under way at a time. A failed request becomes a row too, with the
-    status of the answer or none, and is left to the next retry plan. Each action on the result sends the
-    requests again, so write it once and read that.
+    At most `connections` requests are under way at a time. A failed or incomplete request becomes a row too,
+    with the status of the answer or none, and is left to the next retry plan. Each action on the result
+    sends the requests again, so write it once and read that.
     """
     schema = to_arrow_schema(SCHEMAS["weather_responses"])
 
     def ask(request: dict) -> tuple[int | None, bytes | None]:
+        if None in request.values():
+            return None, None
         url = f"{service_url}?{urlencode({name: request[name] for name in PARAMETERS})}"
         try:
             with open_url(url, timeout=timeout_seconds) as answer:
@@ -52,5 +54,5 @@ def fetch_answers(
                 now = datetime.now(UTC).replace(tzinfo=None)
                 yield pa.record_batch([[request["outlet_id"]], [now], [status], [payload]], schema)
 
-    wanted = requests.select("outlet_id", *PARAMETERS).dropna().distinct()
+    wanted = requests.select("outlet_id", *PARAMETERS).distinct()
     return wanted.repartition(connections, *wanted.columns).mapInArrow(send, SCHEMAS["weather_responses"])

@@ -23,9 +23,11 @@ def test_every_distinct_request_gives_one_row_even_if_it_fails(spark, tmp_path):
     outlets = [(outlet, 1, "Corner", float(outlet), 11.5, None) for outlet in (1, 1, 2, 3)]
     ratings = [("2024-03-01", 1, 1, 1.0), ("2024-03-04", 1, 1, 1.0)]
     requests = weather_request_plan(spark, write_tables(tmp_path, outlets=outlets, ratings_agg=ratings))
+    requests = requests.union(requests.where("outlet_id = 3").replace({3: 4}, subset="outlet_id").replace(11.5, None))
     answers = fetch_answers(requests, "https://weather.invalid/archive", connections=2, open_url=pretend_service)
     assert rows_of(answers, "outlet_id", "http_status", "payload") == [
         (1, 200, "11.5 2024-03-01 2024-03-04 temperature_2m,relative_humidity_2m,wind_speed_10m UTC"),
         (2, 429, None),
         (3, None, None),
+        (4, None, None),
     ]
