@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer, pre_tokenizers
 
-from platterhouse.llm.frames import packed, unpacked
+from platterhouse.llm.frames import packed, prefer_small_batches, unpacked
 
 # A task works on about this many bytes of text, or tokens, at a time.
 _SLICE_SIZE = 4 << 20
@@ -235,6 +235,7 @@ def _offsets(sizes: np.ndarray) -> np.ndarray:
 
 def _with_results(rows: DataFrame, source: Column, size_of: Callable, compute: Callable, results: str) -> DataFrame:
     """Add the columns `results`, which `compute` makes of each slice of `source` and which leave the task at once."""
+    prefer_small_batches(rows.sparkSession)
     fields = StructType.fromDDL(results)
 
     @F.arrow_udf(fields)

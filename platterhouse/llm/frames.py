@@ -1,10 +1,13 @@
-"""Carrying a caller's columns through an operator, whatever their names."""
+"""Carrying a caller's columns through an operator, and handing texts to Python."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 << 20
+
 
 def packed(rows: DataFrame, /, **columns: Column) -> DataFrame:
     """The working `columns` beside one struct `row`, which holds the caller's columns whatever their names."""
@@ -15,3 +18,12 @@ def unpacked(work: DataFrame, *results: str) -> DataFrame:
     """The caller's columns again, followed by the `results`, which replace columns of the same name."""
     own = [name for name in work.schema["row"].dataType.names if name.lower() not in results]
     return work.select(*(F.col("row")[name].alias(name) for name in own), *results)
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Bound the session's Arrow batches, unless it has a bound of its own.
+
+    Spark's default suits narrow rows. With texts, each task would hold several copies of 64 MB outside the heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)

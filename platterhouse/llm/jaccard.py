@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from platterhouse.llm.frames import packed, unpacked
+from platterhouse.llm.frames import packed, prefer_small_batches, unpacked
 from platterhouse.llm.token_groups import GROUP_FIELDS, GROUP_MEMBERS, Group, Member, anchors, form_groups, shingle_set
 from platterhouse.operators.components import leaders_of
 from platterhouse.operators.rows import keep_first
@@ -258,6 +258,7 @@ def _by_batch(rows_of: Callable[[pa.RecordBatch], Iterable[tuple]]) -> Callable:
 
 def _mapped(rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple]], schema: str) -> DataFrame:
     """The tuples that `task` makes of each partition, handed back to Spark in batches of bounded size."""
+    prefer_small_batches(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def batch_of(made: list[tuple]) -> pa.RecordBatch:

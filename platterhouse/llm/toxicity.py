@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platterhouse.llm.frames import prefer_small_batches
 from platterhouse.operators.side_tables import SideTable
 from platterhouse.storage.scratch import materialize
 
@@ -80,6 +81,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
     known term. Repeated rows score alike, no rows give no rows, and input columns with the names of the
     results are replaced.
     """
+    prefer_small_batches(docs.sparkSession)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
@@ -99,6 +101,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     Null ids and labels are ignored. Repeated ids and equal texts count once, with their mean label.
     Without any labelled text, every text scores 0.1.
     """
+    prefer_small_batches(docs.sparkSession)
     known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.expr("avg(int(toxic)) AS toxic"))
     chosen = SideTable(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_rows))
     texts = chosen.joined_to(docs.select("doc_id", "text"), ["doc_id"])

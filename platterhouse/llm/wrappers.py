@@ -14,6 +14,9 @@ from platterhouse.llm.frames import packed, unpacked
 from platterhouse.llm.html_tree import FURNITURE, FURNITURE_NAMES, PARAGRAPHS, TEXT, Node, parse
 from platterhouse.operators.side_tables import SideTable
 
+# A cohort with more html than this is compared in parts.
+COHORT_BYTES = 16 << 20
+
 # A slot is constant if this share of its values also occur on another page. Rotating notices do so too.
 CONSTANT_SHARE = 0.8
 
@@ -61,7 +64,7 @@ def extract_articles(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
     work = work.withColumn("cohort", F.expr("pmod(place, coalesce(n_cohorts, 1))")).drop("n_cohorts")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _gathered(batches):
             ordered = batch.sort_by("place")
             sources = ordered["html"].to_pylist()
             cohorts = [sources] if ordered["host"][0].as_py() else [[source] for source in sources]
@@ -101,6 +104,17 @@ def article_texts(sources: Sequence[str]) -> list[str]:
     return texts if any(texts) else [_article(tree, set()) for tree in trees]
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(part.nbytes for part in held) >= COHORT_BYTES:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 class _Run:
     """Neighbouring nodes of one page that repeat one pattern, such as paragraphs, and so fill one slot."""
 

@@ -75,14 +75,14 @@ def test_markup_is_read_tolerantly(source, text):
     assert article_texts([source]) == [text]
 
 
-def test_a_large_host_and_odd_rows(spark):
+def test_a_large_host_and_odd_rows(any_spark):
     rows = [(seed, f"http://big.example/{seed}", unmarked_page(seed)) for seed in range(200)]
     expected = [(seed, "\n".join(article(seed))) for seed in range(200)]
     lines = [plain.prose(line, 5) for line in range(20_000)]
     rows += [(None, None, None), (200, "", ""), (201, "http://long.example", f"<div>{'</div><div>'.join(lines)}")]
     rows += [(202, None, "<p>same<div>a</div>"), (203, None, "<p>same<div>b</div>"), rows[0]]
     expected += [(None, ""), (200, ""), (201, "\n".join(lines)), (202, "same\na"), (203, "same\nb"), expected[0]]
-    pages = small_frame(spark, rows, "page_id bigint, url string, html string")
+    pages = small_frame(any_spark, rows, "page_id bigint, url string, html string")
     pages = pages.withColumns(dict.fromkeys(["text", "host", "cohort"], F.lit("mine")))
     assert rows_of(extract_articles(pages), "page_id", "text") == plain.in_order(expected)
     assert extract_articles(pages.limit(0)).collect() == []
