@@ -17,8 +17,8 @@ from platterhouse.operators.rows import small_frame
 from tests.llm import plain
 
 TEXTS = [
-    *("", " ", "It's they'RE 'll !'s", "ΟΔΟΣ İstanbul ǅ é ß ÿÞ.", "語😀 12,5"),
-    "a\x1cb\x85c\xa0d　e​f\0",
+    *("", " ", "It's they'RE 'll !'s", "ΟΔΟΣ İstanbul ǅ e\u0301 ß ÿÞ.", "語😀 12,5"),
+    "a\x1cb\x85c\xa0d\u3000e\u200bf\0",
     *("a<|endoftext|>b <|startoftext|><|endoftext|> <|ENDOFTEXT|>", "</w> x</w>", "a" * 5_001, "ha" * 700, "=" * 333),
     plain.prose(0, 400).replace(" ", ""),
     " ".join(f"{chr(code)} a{chr(code)}B, {chr(code)}{chr(code)}!" for code in range(0x300)),
