@@ -31,21 +31,19 @@ def normalize_status(status: str) -> Column:
     return F.expr(status_sql(status))
 
 
-def normalize_country(country: str) -> Column:
-    """Strip and upper-case a column of country codes."""
-    return F.expr(country_sql(country))
-
-
 def strip_sql(text: str) -> str:
+    """`strip` as SQL."""
     escaped = "".join(rf"\u{ord(space):04x}" for space in WHITE_SPACE)
     return f"btrim({text}, '{escaped}')"
 
 
 def status_sql(status: str) -> str:
+    """`normalize_status` as SQL."""
     return f"IF({status} IN {ORDER_STATUSES}, {status}, {_recased('lower', strip_sql(status))})"
 
 
 def country_sql(country: str) -> str:
+    """SQL that strips and upper-cases a country code."""
     return _recased("upper", strip_sql(country))
 
 

@@ -34,18 +34,18 @@ def leaders_of(links: DataFrame) -> SideTable:
     The last ties, once they fit a single Arrow batch, are merged together.
     """
     settings = links.sparkSession.conf
-    merge = _local_merger(int(settings.get(BATCHES_SETTING, str(DEFAULT_BATCHES))))
+    batches = int(settings.get(BATCHES_SETTING, str(DEFAULT_BATCHES)))
     pending, passes = SideTable(links.toDF("a", "b")), []
 
-    def merged(rows: DataFrame) -> DataFrame:
+    def merged(rows: DataFrame, batches_at_once: int | None) -> DataFrame:
         ordered = rows.selectExpr("a", "b", f"xxhash64({len(passes)}, a)", f"xxhash64({len(passes)}, b)")
-        return ordered.mapInArrow(merge, "id bigint, root bigint")
+        return ordered.mapInArrow(_local_merger(batches_at_once), "id bigint, root bigint")
 
     while pending.count:
         if passes and pending.count <= int(settings.get("spark.sql.execution.arrow.maxRecordsPerBatch")):
-            passes.append(SideTable(merged(pending.rows.coalesce(1)).toDF("id", "leader")))
+            passes.append(SideTable(merged(pending.rows.coalesce(1), None).toDF("id", "leader")))
             break
-        roots = materialize(merged(pending.rows.hint("rebalance", "b") if passes else pending.rows))
+        roots = materialize(merged(pending.rows.hint("rebalance", "b") if passes else pending.rows, batches))
         first = F.expr(f"min_by(root, xxhash64({len(passes)}, root)) AS leader")
         passes.append(SideTable(roots.groupBy("id").agg(first)))
         pending = SideTable(passes[-1].joined_to(roots, ["id"]).selectExpr("root AS a", "leader AS b").where("a != b"))
@@ -57,7 +57,7 @@ def leaders_of(links: DataFrame) -> SideTable:
     return leaders
 
 
-def _local_merger(batches_at_once: int) -> Callable:
+def _local_merger(batches_at_once: int | None) -> Callable:
     """The task function. It refers to nothing in this package, so executors need not have it installed."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +14,7 @@ from platterhouse.periods import run_day
 from platterhouse.plans.models import Models
 from platterhouse.plans.staging import with_parsed_times
 from platterhouse.quality import checks, declared, suite
-from platterhouse.session import map_concurrently
 from platterhouse.sources.raw import RawTables
-from platterhouse.storage.scratch import materialize
 
 # Per raw table: the column that says whom a row is about, and the inclusive bounds of its measures.
 RAW_BOUNDS = {
