@@ -46,9 +46,6 @@ _PLACE_IN_FILE = (
     "monotonically_increasing_id() AS position",
 )
 
-# Spark's CSV reader turns one spelling into null. Naming one that no text has lets `""` stay empty text.
-_NONCHARACTER = "\uffff"
-
 
 class BadDelivery(ValueError):
     """The exports are incomplete or have other columns than declared."""
@@ -88,9 +85,8 @@ def delivery_in_table(csv_lines: DataFrame) -> Delivery:
 def delivery_in_folder(spark: SparkSession, folder: str, multiline: bool = False) -> Delivery:
     """All eight exports, each from the file `<feed>.csv` or from the files in a subfolder `<feed>`.
 
-    With `multiline`, quoted text is taken literally: it may span lines, and `""` is empty text rather
-    than null. Line numbers then count records, and a file is read by one task, so large feeds should
-    come as many files.
+    With `multiline`, quoted text may span lines. Line numbers then count records, and a file is read by
+    one task, so large feeds should come as many files.
     """
     places = [(name, f"{folder}/{name}{suffix}") for name in FEEDS for suffix in ("", ".csv")]
     paths = {name: path for name, path in places if files.exists(spark, path)}
@@ -140,7 +136,6 @@ def _multiline_records(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
         columnNameOfCorruptRecord="_miscounted",
         multiLine=True,
         escape='"',
-        nullValue=_NONCHARACTER,
     )
     line = f"coalesce(_miscounted, array_join(array({', '.join(texts)}), ',', '')) AS line"
     return _typed(fields.selectExpr("*", line, *_PLACE_IN_FILE), feed, texts, "_miscounted IS NOT NULL")

@@ -57,10 +57,10 @@ def test_line_numbers_hold_when_several_tasks_read_one_file(spark, tmp_path):
     assert rows_of(rejected, "line_no", "line") == [(number, f"{number},name") for number in range(97, 1000, 97)]
 
 
-def test_multiline_files_keep_line_breaks_and_empty_text(spark, tmp_path):
+def test_multiline_files_keep_line_breaks_and_read_empty_text_as_null(spark, tmp_path):
     exports = write_exports(tmp_path, org=['1,"two\nlines",', '2,"", x ', "3"])
     delivery = delivery_in_folder(spark, exports, multiline=True)
-    assert rows_of(delivery.rows[FEEDS["org"]]) == [(1, "two\nlines", None), (2, "", " x ")]
+    assert rows_of(delivery.rows[FEEDS["org"]]) == [(1, "two\nlines", None), (2, None, " x ")]
     assert rows_of(delivery.rejected, "line_no", "problem") == [(4, "field_count")]
 
 

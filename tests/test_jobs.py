@@ -69,6 +69,19 @@ def test_text_behind_a_json_object_sets_the_answer_aside(spark, warehouse, tmp_p
     assert aside == sorted((payload, "bad_json") for payload in payloads[1:])
 
 
+def test_surplus_values_and_other_members_never_spoil_an_answer(spark, tmp_path):
+    *head, good = answer("2024-03-01T01:00")
+    # These payloads are made up to have values of the wrong type where no reading lies.
+    tails = ('"x"', "true", '{"a": [1, 2]}', "[1, 2]", 'null, "NaN"', "1e999", "1" + "0" * 400)
+    members = ('"seal": "x"', '"seal": {}', '"misfit": 1', '"Hourly": 5', '"sealed": []')
+    payloads = [good.replace("[1]", f"[1, {tail}]") for tail in tails]
+    payloads += [f"{{{member}, {payload[1:]}" for member in members for payload in (good, payloads[0])]
+    unusable = [good.replace("hourly", "Hourly"), good.replace("time", "Time"), good.replace("[1]", '["1", 1]')]
+    rows = [(number, *head[1:], payload) for number, payload in enumerate(payloads + unusable)]
+    readings = weather_flatten(spark, write_tables(tmp_path, weather_responses=rows))
+    assert rows_of(readings) == [(number, datetime(2024, 3, 1, 1), 1.0, 1.0, 1.0) for number in range(len(payloads))]
+
+
 def test_a_backfill_without_readings_loads_nothing(spark, warehouse, tmp_path):
     assert backfill.backfill(RawTables(spark, write_tables(tmp_path, listing_orders=[ORDER])), warehouse) == 0
     assert [path.name for path in (tmp_path / "warehouse/raw/weather.parquet").glob("load=*")] == ["load=initial"]
