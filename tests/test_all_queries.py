@@ -10,7 +10,7 @@ from platterhouse.geo import groups, neighbours
 from platterhouse.jobs import backfill, build, check, load, upsert
 from platterhouse.learning import trend
 from platterhouse.plans import queries as models
-from platterhouse.quality import audits, findings
+from platterhouse.quality import audits, drift, findings
 from platterhouse.streaming import alerts, feeds
 from platterhouse.streaming import orders as order_streams
 from platterhouse.weather import coverage, planning, readings
@@ -80,6 +80,7 @@ QUERIES = [
     audits.order_count_reconciliation,
     audits.order_conflicts,
     audits.platform_feed_coverage,
+    drift.delivery_drift,
     history.orders_daily_restatements,
     history.outlet_history,
     history.listing_history,
