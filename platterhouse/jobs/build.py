@@ -1,4 +1,7 @@
-"""Building the models. The report and the daily summaries behind it become tables, all others views in the catalog."""
+"""Building the models. In the catalog the report is a table and all others are views, each with its description.
+
+The views of the four daily summaries read rows that the build stores, so that no raw table is summed up twice.
+"""
 
 from __future__ import annotations
 
@@ -9,14 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platterhouse.operators.rows import labelled, small_frame, stack
 from platterhouse.plans.daily import hourly_weather_sql
+from platterhouse.plans.descriptions import description_of
 from platterhouse.plans.models import DAILY_MODELS, LAYERS, Models
 from platterhouse.plans.staging import RULES, staging_sql
 from platterhouse.quality.declared import REPORT_KEY_CHECKS
 from platterhouse.quality.suite import failing_rows
 from platterhouse.session import map_concurrently
 from platterhouse.storage import files
+from platterhouse.storage.catalog import create_view, list_in_catalog
 from platterhouse.storage.scratch import short_lived_scratch
-from platterhouse.storage.tables import LOADED_AT, Table, Warehouse, list_in_catalog, with_load_time
+from platterhouse.storage.tables import LOADED_AT, Table, Warehouse, with_load_time
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +32,7 @@ class BuildFailed(RuntimeError):
 
 def report_table(warehouse: Warehouse) -> Table:
     """The stored daily report, with one partition per day."""
-    return warehouse.listed_table("marts", "daily_reporting", partition_by="report_date")
+    return warehouse.listed_table("marts", "daily_reporting", "report_date", description_of("daily_reporting"))
 
 
 def build_report(models: Models, warehouse: Warehouse) -> DataFrame:
@@ -56,7 +61,7 @@ def build(models: Models, warehouse: Warehouse) -> None:
         if any(statuses[source] != "built" for source in LAYERS[layer][model]):
             return "skipped"
         try:
-            _create(model, models, warehouse)
+            _create(layer, model, models, warehouse)
         except Exception as error:
             log.error("Building %s failed: %s", model, error)
             errors[model] = error
@@ -111,25 +116,30 @@ def warehouse_build(
     return describe_models(models)
 
 
-def _create(model: str, models: Models, warehouse: Warehouse) -> None:
+def _create(layer: str, model: str, models: Models, warehouse: Warehouse) -> None:
     if model == "daily_reporting":
         build_report(models, warehouse)
-    elif model in DAILY_MODELS:
-        models.use(model, warehouse.listed_table("intermediate", model).replace(models[model]).read())
-    elif model in LAYERS["staging"]:
-        if models.strict:
-            # A view reads nothing, so malformed text would otherwise be blamed on a later model.
-            models.candidates(model).write.format("noop").mode("append").save()
-        table = RULES[model].table
-        source = f"{warehouse.database('sources')}.{table}"
-        path = files.qualified(models.spark, models.raw.path(table))
-        list_in_catalog(models.spark, source, path, models[table].schema)
-        _create_view(warehouse, "staging", model, staging_sql(model, source))
     else:
-        source = f"{warehouse.database('staging')}.stg_weather"
-        _create_view(warehouse, "intermediate", model, hourly_weather_sql(source))
+        query, name = _view_query(model, models, warehouse), f"{warehouse.database(layer)}.{model}"
+        create_view(models.spark, name, models[model].columns, query, description_of(model))
     models[model].createOrReplaceTempView(model)
 
 
-def _create_view(warehouse: Warehouse, layer: str, name: str, query: str) -> None:
-    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {warehouse.database(layer)}.{name} AS {query}")
+def _view_query(model: str, models: Models, warehouse: Warehouse) -> str:
+    """The statement of a model's view, once the files that it reads are stored and listed in the catalog."""
+
+    def listed(name: str, path: str) -> str:
+        source = f"{warehouse.database('sources')}.{name}"
+        list_in_catalog(models.spark, source, files.qualified(models.spark, path), models[name].schema)
+        return source
+
+    if model in DAILY_MODELS:
+        table = warehouse.table("intermediate", model).replace(models[model])
+        models.use(model, table.read())
+        return f"SELECT * FROM {listed(model, table.path)}"
+    if model in RULES:
+        if models.strict:
+            # A view reads nothing, so malformed text would otherwise be blamed on a later model.
+            models.candidates(model).write.format("noop").mode("append").save()
+        return staging_sql(model, listed(RULES[model].table, models.raw.path(RULES[model].table)))
+    return hourly_weather_sql(f"{warehouse.database('staging')}.stg_weather")

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from platterhouse.operators.rows import small_frame, without_keys
 from platterhouse.session import shuffle_partitions
 from platterhouse.storage import files
+from platterhouse.storage.catalog import UNDESCRIBED, Description, list_in_catalog
 from platterhouse.storage.scratch import materialize, new_folder
 
 LOADED_AT = "loaded_at"
@@ -63,6 +64,7 @@ class Table:
     catalog_name: str | None = None
     bucket_by: str | None = None
     buckets_like: Table | None = None
+    description: Description = UNDESCRIBED
 
     def exists(self) -> bool:
         """Whether a first write has completed."""
@@ -113,9 +115,18 @@ class Table:
         """Make `rows` the content of one partition, so that a load repeated under its name adds nothing."""
         rows.write.mode("overwrite").parquet(f"{self.path}/{self.partition_by}={value}")
         if not self.exists():
-            self._note_layout(rows.withColumn(self.partition_by, F.lit(value)).schema, 1)
+            self._register(rows.withColumn(self.partition_by, F.lit(value)).schema, 1)
         self._refresh_catalog()
 
+    def replace_partition(self, value: str, rows: DataFrame) -> None:
+        """Like `put_partition`, but a partition that has rows already keeps them if the write fails."""
+        self._publish()
+        name = f"{self.partition_by}={value}"
+        if self.exists() and files.data_files(self.spark, f"{self.path}/{name}"):
+            self.rewrite({name}, lambda _: rows.withColumn(self.partition_by, F.lit(value)))
+        else:
+            self.put_partition(value, rows)
+
     def put_partitions(self, partitions: Collection[str], rows: DataFrame) -> None:
         """Make `rows` the content of some partitions, in one write and without staging.
 
@@ -191,9 +202,7 @@ class Table:
         self._writer(rows, buckets).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
         if check:
             check(self.spark.read.schema(rows.schema).parquet(self.path))
-        self._note_layout(rows.schema, buckets)
-        if self.catalog_name:
-            list_in_catalog(self.spark, self.catalog_name, self.path, rows.schema, self.partition_by)
+        self._register(rows.schema, buckets)
 
     def _writer(self, rows: DataFrame, buckets: int) -> DataFrameWriter:
         if not self._folders:
@@ -225,8 +234,10 @@ class Table:
                 self.spark.catalog.recoverPartitions(self.catalog_name)
             self.spark.catalog.refreshTable(self.catalog_name)
 
-    def _note_layout(self, schema: StructType, buckets: int) -> None:
+    def _register(self, schema: StructType, buckets: int) -> None:
         files.write_note(self.spark, f"{self.path}/_schema", json.dumps({**schema.jsonValue(), "buckets": buckets}))
+        if self.catalog_name:
+            list_in_catalog(self.spark, self.catalog_name, self.path, schema, self.partition_by, self.description)
 
     def _layout(self) -> dict | None:
         stored = files.read_note(self.spark, f"{self.path}/_schema")
@@ -247,18 +258,6 @@ class Table:
         return rows.selectExpr(*schema.names) if self._folders else rows
 
 
-def list_in_catalog(
-    spark: SparkSession, name: str, path: str, schema: StructType, partition_by: str | None = None
-) -> None:
-    """Point a catalog name at Parquet files. The entry is external, so dropping it never touches them."""
-    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
-    split = f"PARTITIONED BY ({partition_by})" if partition_by else "OPTIONS (recursiveFileLookup true)"
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {split} LOCATION :path", {"path": path})
-    if partition_by:
-        spark.catalog.recoverPartitions(name)
-
-
 @dataclass(frozen=True)
 class Warehouse:
     """A folder of tables in layers. Each layer that is listed in the catalog is the database `<name>_<layer>`."""
@@ -285,9 +284,12 @@ class Warehouse:
         """A table that is reached by its path."""
         return Table(self.spark, f"{self.folder(layer)}/{name}.parquet", partition_by, bucket_by=bucket_by)
 
-    def listed_table(self, layer: str, name: str, partition_by: str | None = None) -> Table:
+    def listed_table(
+        self, layer: str, name: str, partition_by: str | None = None, description: Description = UNDESCRIBED
+    ) -> Table:
         """A table that SQL users can also reach by name."""
-        return replace(self.table(layer, name, partition_by), catalog_name=f"{self.database(layer)}.{name}")
+        table = self.table(layer, name, partition_by)
+        return replace(table, catalog_name=f"{self.database(layer)}.{name}", description=description)
 
     def database(self, layer: str) -> str:
         """The layer's database, which is created if it is missing. One that lies elsewhere is refused."""
