@@ -11,7 +11,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from platterhouse.jobs import backfill, build, check, load, merge, refresh
+from platterhouse.jobs import backfill, build, check, load, merge, publish, refresh
 from platterhouse.periods import run_day
 from platterhouse.plans.models import Models
 from platterhouse.session import start_session
@@ -85,6 +85,14 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"{merge.merge_late_rows(table, raw, late_rows).count()} report rows changed")
 
 
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add the CSV exports to the raw tables and replace the report. If that fails, the old report stays live."""
+    warehouse = Warehouse.at(spark, options.warehouse)
+    delivery = load.read_delivery(spark, options.exports, options.multiline)
+    publish.publish_delivery(delivery, RawTables(spark, options.data), warehouse, options.run_id)
+    refresh.report_totals(warehouse).orderBy("report_date", ascending=False).show(SHOWN_ROWS)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run any query or stream of the library, and show or store its result."""
     module, _, function = options.name.rpartition(".")
@@ -134,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
         _check: ("--data", "--as-of"),
         _refresh: ("--exports", "--weather", "--run-id", "--multiline", "--strict", "--as-of"),
         _merge: ("--data", "--delivery"),
+        _publish: ("--data", "--exports", "--run-id", "--multiline"),
         _query: ("name", "--data", "--as-of", "--every", "--set", "--output"),
     }
     parser = argparse.ArgumentParser("platterhouse", description=__doc__)
