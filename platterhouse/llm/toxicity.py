@@ -61,7 +61,11 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A passage's logit is the `bias` plus the `weights` of the terms of its distinct words."""
+    """A passage's logit is the `bias` plus the `weights` of the terms of its words.
+
+    A word counts once for each other word that it follows. So an insult weighs more each time it is used
+    anew, but not in a stutter or a copied line.
+    """
 
     weights: Mapping[str, float]
     bias: float
@@ -152,15 +156,19 @@ class _Lexicon(dict):
         self[word] = known = tuple(self.numbers[term] for term in terms if term in self.numbers)
         return known
 
-    def terms_of(self, words: Iterable[str]) -> tuple[int, ...]:
-        return tuple(sorted(chain.from_iterable(map(self.__getitem__, set(words)))))
+    def terms_of(self, words: Sequence[str]) -> tuple[int, ...]:
+        return self._terms_at(words, range(len(words)))
 
     def passages(self, words: Sequence[str]) -> Iterator[tuple[int, ...]]:
         """The terms of each passage that has any."""
         hits = defaultdict(list)
         for place in compress(count(), map(self.__getitem__, words)):
-            hits[place // STRIDE].append(words[place])
-        return (self.terms_of(chain(first, hits.get(start + 1, ()))) for start, first in hits.items())
+            hits[place // STRIDE].append(place)
+        return (self._terms_at(words, chain(first, hits.get(start + 1, ()))) for start, first in hits.items())
+
+    def _terms_at(self, words: Sequence[str], places: Iterable[int]) -> tuple[int, ...]:
+        uses = {(words[place - 1] if place else None, words[place]) for place in places}
+        return tuple(sorted(chain.from_iterable(self[word] for before, word in uses if before != word)))
 
 
 def _words(text: str | None) -> list[str]:

@@ -6,7 +6,7 @@ The texts are made up for the test. In them, two groups are deliberately named m
 import pytest
 from pyspark.sql import functions as F
 
-from platterhouse.llm.toxicity import Training, counterfactuals, fit_toxicity, score_toxicity
+from platterhouse.llm.toxicity import ToxicityModel, Training, counterfactuals, fit_toxicity, score_toxicity
 from platterhouse.operators.rows import small_frame
 from tests.llm import plain
 
@@ -47,6 +47,12 @@ def test_only_sentences_that_name_a_group_are_swapped():
     assert list(pairs) == [(["she", "is", "gay"], ["she", "is", "straight"])]
 
 
+def test_an_insult_counts_each_time_it_is_used_anew_but_not_when_it_is_copied():
+    texts = ["you oaf", "you oaf oaf oaf", "you oaf\nyou oaf", "oaf", "you oaf, what an oaf"]
+    *once, twice = ToxicityModel({"oaf": 2.0}, -4.0).scores(texts)
+    assert len(set(once)) == 1 and once[0] < 0.3 and twice == 0.5
+
+
 def test_whole_texts_are_scored_whatever_their_length(shuffling_spark, model):
     long = "kind words " * 100_000
     cases = [(None, 0), ("", 0), (long, 0), (f"{long} a DOLT", 1), ("a nincompoops", 1), ("a nincompoops", 1)]
