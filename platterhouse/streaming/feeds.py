@@ -83,9 +83,12 @@ def stream_daily_ratings(
 def stream_weather_ingest(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """The most recently fetched reading of every outlet and hour. Unusable answers go to `quarantine`."""
+    """The most recently fetched reading of every outlet and hour. Unusable answers go to `quarantine`.
+
+    A batch rewrites only the days that it has readings for, and in them only the buckets of its outlets.
+    """
     job = StreamJob(spark, "weather_ingest", data_dir, warehouse_dir, pace)
-    readings, quarantine = job.table("result", "weather_date"), job.table("quarantine", "batch")
+    readings, quarantine = job.table("result", "weather_date", "outlet_id"), job.table("quarantine", "batch")
 
     def store(fetched: DataFrame) -> None:
         if readings.exists():

@@ -1,5 +1,6 @@
 """Streams reach the batch result whatever the order of arrival, across restarts and a stop in mid-batch."""
 
+import json
 import os
 import random
 import time
@@ -10,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from platterhouse.definitions import definition
+from platterhouse.sources.schemas import WEATHER_MEASURES
 from platterhouse.storage import tables
 from platterhouse.storage.tables import Table, Warehouse
 from platterhouse.streaming import alerts, feeds, orders
@@ -124,8 +126,14 @@ def test_late_orders_withdraw_an_alert_of_the_day_before(spark, tmp_path):
     assert alerts_after(range(5, 11), "completed") == 0
 
 
-# Streams with a table that they read, and a row of it for a listing and day.
+def weather_answer(outlet, day, n):
+    hourly = {"time": [f"{day}T12:00"], **dict.fromkeys(WEATHER_MEASURES, [n])}
+    return outlet, datetime(2024, 4, n), 200, json.dumps({"hourly": hourly})
+
+
+# Streams with a table that they read, and a row of it for a listing or outlet and a day.
 ONE_ROW_CASES = {
+    feeds.stream_weather_ingest: ("weather_responses", weather_answer),
     feeds.stream_listing_state: ("rank_snapshots", lambda listing, day, n: (listing, day, day, True, 9 - n)),
     feeds.stream_daily_ratings: ("ratings_agg", lambda listing, day, n: (day, listing, n, 4.0)),
     orders.stream_daily_orders: ("listing_orders", lambda listing, day, n: (n, listing, day, "completed")),
