@@ -13,6 +13,7 @@ from platterhouse.session import map_concurrently
 from platterhouse.sources.csv_exports import Delivery
 from platterhouse.sources.raw import RawTables
 from platterhouse.sources.schemas import Feed
+from platterhouse.storage import files
 from platterhouse.storage.scratch import short_lived_scratch
 from platterhouse.storage.tables import Table, Warehouse
 
@@ -38,6 +39,9 @@ def take_delivery(delivery: Delivery, raw: RawTables, warehouse: Warehouse, deli
     """
     if not re.fullmatch(r"[A-Za-z0-9_.-]+", delivery_id):
         raise ValueError(f"A delivery id consists of letters, digits, '_', '.' and '-', unlike {delivery_id!r}")
+    in_place = files.qualified(raw.spark, raw.folder) == warehouse.folder("raw")
+    if in_place and not all(warehouse.table("raw", feed.table).exists() for feed in delivery.rows):
+        raise ValueError(f"{warehouse.root} has no loaded tables. Load it, or start from tables in another folder.")
     load = f"delivery_{delivery_id}"
 
     def store(feed: Feed) -> tuple[str, DataFrame]:

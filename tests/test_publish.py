@@ -63,7 +63,10 @@ def test_a_failed_write_leaves_the_raw_table_as_it_was(spark, raw, warehouse, tm
 
 def test_deliveries_pile_up_on_a_full_load(spark, warehouse, tmp_path):
     full = write_exports(tmp_path / "full", listing=["1,1,1,2024-01-01"], orders=["1,1,2024-03-01,"])
-    load_delivery(read_delivery(spark, full), warehouse)
+    delivery = read_delivery(spark, full)
+    with pytest.raises(ValueError, match="no loaded tables"):
+        take_delivery(delivery, RawTables(spark, warehouse.folder("raw")), warehouse, "1")
+    load_delivery(delivery, warehouse)
     for order in (2, 3):
         exports = write_exports(tmp_path / str(order), platform=[PLATFORM], orders=[f"{order},1,2024-03-01,"])
         assert cli.main(["publish", f"--warehouse={warehouse.root}", f"--exports={exports}", f"--run-id={order}"]) == 0
