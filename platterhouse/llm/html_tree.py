@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from dataclasses import dataclass, field
+from functools import cached_property
 
 TEXT = "#text"
 
@@ -50,14 +51,22 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 @dataclass(eq=False)
 class Node:
-    """An element with the words of its class, id and role, or a run of text with the characters in its links."""
+    """An element with the words of its class, id and role, or a run of text with the characters in its links.
+
+    The words lack numbers, which may change from page to page. `classes` is the attribute as it is written.
+    """
 
     tag: str
     names: tuple[str, ...] = ()
+    classes: str = ""
     children: list[Node] = field(default_factory=list)
     text: str = ""
     linked: int = 0
 
+    @cached_property
+    def chars(self) -> int:
+        return len(self.text) + sum(child.chars for child in self.children)
+
 
 @dataclass
 class Page:
@@ -89,7 +98,7 @@ def parse(source: str) -> Page:
         builder.open(tag, attributes)
     builder.add_text(source[at:])
     builder.end_text()
-    return Page(title, builder.open_nodes[0])
+    return Page(" ".join(html.unescape(title).split()), builder.open_nodes[0])
 
 
 def _end_tag(source: str, tag: str, start: int) -> re.Match | None:
@@ -130,7 +139,7 @@ class _TreeBuilder:
                 self.open_nodes.pop()
             if len(self.open_nodes) < MAX_DEPTH:
                 words = _NAME_WORD.findall(" ".join(attributes.get(name, "") for name in ("class", "id", "role")))
-                node = Node(tag, tuple(map(str.lower, words)))
+                node = Node(tag, tuple(map(str.lower, words)), attributes.get("class", ""))
                 self.open_nodes[-1].children.append(node)
                 self.open_nodes.append(node)
 

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from itertools import chain, groupby, pairwise
+from itertools import chain, dropwhile, groupby, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platterhouse.llm.frames import packed, unpacked
-from platterhouse.llm.html_tree import FURNITURE, FURNITURE_NAMES, PARAGRAPHS, TEXT, Node, parse
+from platterhouse.llm.html_tree import FURNITURE, FURNITURE_NAMES, HEADINGS, PARAGRAPHS, TEXT, Node, parse
 from platterhouse.operators.side_tables import SideTable
 
 # A cohort with more html than this is compared in parts.
@@ -32,6 +32,16 @@ VERSION_SHARE = 0.05
 # More runs of children than this make a list, which has one slot for each label instead of each place.
 MAX_RUNS = 48
 
+# A text of no more characters than this is a label, such as a name, a date or the title of a box.
+LABEL_CHARS = 80
+
+# A lesser heading is the headline if it makes up this share of the page's title.
+TITLE_SHARE = 0.3
+
+# Elements that can be one comment or teaser, and those within them that are no field of it.
+_RECORD_TAGS = frozenset({"div", "li", "section", "article"})
+_INSERTS = frozenset({"ul", "ol", "dl", "table", "pre", "figure"})
+
 _HEADER_MARKS = frozenset({"header", "banner"})
 _LANDMARKS = frozenset({"article", "main"})
 
@@ -80,12 +90,13 @@ def article_texts(sources: Sequence[str]) -> list[str]:
 
     Page after page is aligned with the growing wrapper by simple tree matching (Yang, 1991). Slots whose
     text stays the same are template, and those that vary are content. Adverts, menus and comments may
-    vary too, so slots that their markup or their links give away are left out, as are those outside the
-    part of the tree that holds the article. A single page has no constant slots and relies on that alone.
+    vary too, so slots that their markup or their links give away are left out. So are lists of records,
+    such as comments and teasers, unless the pages have no other prose, and slots outside the part of the
+    tree that holds the article. A single page has no constant slots and relies on the rest alone.
     """
     wrapper, trees, first_by_headline = _Slot(()), [], {}
     for page in map(parse, sources):
-        tree = _Run([page.root])
+        tree = _Run([page.root], page.title)
         tree.mark_furniture(tree.chars)
         wrapper.absorb(tree, _match(wrapper, tree)[1])
         trees.append(tree)
@@ -100,7 +111,10 @@ def article_texts(sources: Sequence[str]) -> list[str]:
                 leaf.slot.values[leaf.text] += 1
 
     constant = {slot for slot in {leaf.slot for tree in trees for leaf in tree.leaves()} if slot.is_constant()}
-    texts = [_article(tree, constant) for tree in trees]
+    template = constant | set(wrapper.listed())
+    if template != constant and not any(leaf.is_prose() for tree in trees for leaf in _content(tree, template)):
+        template = constant
+    texts = [_article(tree, template) for tree in trees]
     return texts if any(texts) else [_article(tree, set()) for tree in trees]
 
 
@@ -118,16 +132,31 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class _Run:
     """Neighbouring nodes of one page that repeat one pattern, such as paragraphs, and so fill one slot."""
 
-    def __init__(self, nodes: list[Node], in_headline: bool = False) -> None:
-        self.nodes, self.tag, self.names = nodes, nodes[0].tag, nodes[0].names
+    def __init__(self, nodes: list[Node], title: str, in_headline: bool = False) -> None:
+        self.nodes, self.tag, self.names, self.classes = nodes, nodes[0].tag, nodes[0].names, nodes[0].classes
         self.label = _label(nodes[0])
-        self.in_headline = in_headline or self.tag == "h1"
+        self.in_headline = in_headline or _is_headline(nodes[0], title)
         self.text = "\n".join(node.text for node in nodes) if self.tag == TEXT else ""
-        self.children = [_Run(run, self.in_headline) for run in _runs([x for node in nodes for x in node.children])]
+        self.opens_title = bool(self.text) and title.startswith(self.text)
+        below = [child for node in nodes for child in node.children]
+        self.children = [_Run(run, title, self.in_headline) for run in _runs(below)]
         self.chars = len(self.text) + sum(child.chars for child in self.children)
         self.tags = {self.tag}.union(*(child.tags for child in self.children))
+        self.has_headline = self.in_headline or any(child.has_headline for child in self.children)
+        self.records = [] if self.has_headline else list(filter(None, map(_record_shape, nodes)))
+        self.repeats = len(self.records) > 1
+        for one, other in pairwise(self.children):
+            if one.records and one.records[-1:] == other.records[:1]:
+                one.repeats = other.repeats = True
         self.furniture, self.slot = False, None
 
+    def is_prose(self) -> bool:
+        return not self.in_headline and self.slot.usual_chars() > LABEL_CHARS
+
+    def is_running_text(self) -> bool:
+        """Whether pages tend to have several paragraphs here, unlike in a lead or a byline."""
+        return self.slot.chars > LABEL_CHARS * self.slot.nodes and self.slot.nodes >= 2 * self.slot.pages
+
     def leaves(self) -> Iterator[_Run]:
         return iter([self]) if self.tag == TEXT else chain.from_iterable(child.leaves() for child in self.children)
 
@@ -147,14 +176,19 @@ class _Run:
 class _Slot:
     """A node of the wrapper, with the texts that pages have had there."""
 
-    def __init__(self, label: tuple) -> None:
-        self.label, self.children, self.values = label, [], Counter()
-        self.pages = self.chars = self.linked = 0
+    def __init__(self, label: tuple, classes: str = "") -> None:
+        self.label, self.classes, self.children, self.values = label, classes, [], Counter()
+        self.pages = self.nodes = self.records = self.chars = self.linked = 0
+        self.repeats = self.has_headline = False
 
     def absorb(self, run: _Run, pairs: list) -> None:
         """Add a page's run. Its children without a partner in `pairs` become new slots, in their order."""
         run.slot = self
         self.pages += 1
+        self.nodes += len(run.nodes)
+        self.records += len(run.records)
+        self.repeats |= run.repeats
+        self.has_headline |= run.has_headline
         self.chars += len(run.text)
         self.linked += sum(node.linked for node in run.nodes)
         partners = {theirs: (ours, below) for ours, theirs, below in pairs}
@@ -162,7 +196,7 @@ class _Slot:
         for place, child in enumerate(run.children):
             ours, below = partners.get(place, (None, []))
             if ours is None:
-                merged.append(_Slot(child.label))
+                merged.append(_Slot(child.label, child.classes))
             else:
                 merged += self.children[done : ours + 1]
                 done = ours + 1
@@ -173,25 +207,72 @@ class _Slot:
         repeated = sum(times for times in self.values.values() if times > 1)
         return repeated > 0 and repeated >= CONSTANT_SHARE * self.values.total()
 
+    def usual_chars(self) -> int:
+        return self.chars // self.pages + sum(child.usual_chars() for child in self.children)
+
+    def is_listing(self) -> bool:
+        """Whether records repeat here, or this is a box with nothing but such a list and a label.
+
+        One page that repeats them is enough, so a lone comment on another page is known as well.
+        """
+        if self.repeats and self.records >= CONSTANT_SHARE * self.nodes:
+            return True
+        others = self.children if self.has_headline else [child for child in self.children if not child.is_listing()]
+        return len(others) < len(self.children) and sum(child.usual_chars() for child in others) <= LABEL_CHARS
+
+    def listed(self, inside: bool = False) -> Iterator[_Slot]:
+        """The slots that lie in listings."""
+        if inside := inside or self.is_listing():
+            yield self
+        for child in self.children:
+            yield from child.listed(inside)
+
 
 def _label(node: Node) -> tuple:
     return node.tag, node.names
 
 
 def _runs(nodes: list[Node]) -> list[list[Node]]:
-    """Paragraphs and named elements repeat. Containers without a name may each play another part."""
+    """Paragraphs and elements of one class repeat. Containers without a class may each play another part."""
     runs = []
-    for (tag, names), alike in groupby(nodes, _label):
-        runs += [list(alike)] if names or tag in PARAGRAPHS or tag == TEXT else [[node] for node in alike]
+    for (tag, _, classes), alike in groupby(nodes, lambda node: (*_label(node), node.classes)):
+        runs += [list(alike)] if classes or tag in PARAGRAPHS or tag == TEXT else [[node] for node in alike]
     if len(runs) > MAX_RUNS:
         return [list(alike) for _, alike in groupby(sorted(nodes, key=_label), _label)]
     return runs
 
 
+def _plain_heading(node: Node) -> str:
+    """The text of a heading that is no link. Other nodes have none."""
+    return " ".join(child.text for child in node.children if not child.linked) if node.tag in HEADINGS else ""
+
+
+def _is_headline(node: Node, title: str) -> bool:
+    heading = _plain_heading(node)
+    return node.tag == "h1" or (len(heading) > TITLE_SHARE * len(title) and heading in title)
+
+
+def _record_shape(node: Node) -> tuple | None:
+    """The kinds of fields of an element that has a text and, at either end, a label: a writer's name or a link.
+
+    A text under a plain heading is a section of an article, and no record.
+    """
+    if node.tag not in _RECORD_TAGS:
+        return None
+    while len(node.children) == 1 and node.children[0].tag in _RECORD_TAGS:
+        node = node.children[0]
+    fields = [child for child in node.children if child.chars and child.tag not in _INSERTS]
+    if not fields or any(map(_plain_heading, fields)):
+        return None
+    text = max(fields, key=lambda child: child.chars)
+    kinds = {(*_label(end), end.classes) for end in (fields[0], fields[-1]) if end.chars <= LABEL_CHARS}
+    return tuple(dict.fromkeys(map(_label, fields))) if kinds - {(*_label(text), text.classes)} else None
+
+
 def _match(slot: _Slot, run: _Run) -> tuple[int, list]:
     """The most nodes that can be paired without crossing or changing levels, and the pairs of children that do it.
 
-    Equal text counts once more, which keeps an optional box from shifting its like-named siblings.
+    Equal text or an equal class counts once more, which keeps an optional box from shifting like-named siblings.
     """
     best = [(0, None)] * (len(run.children) + 1)
     for ours, child_slot in enumerate(slot.children):
@@ -207,7 +288,7 @@ def _match(slot: _Slot, run: _Run) -> tuple[int, list]:
     while trail:
         trail, pair = trail
         pairs.append(pair)
-    return 1 + size + (run.text in slot.values), pairs
+    return 1 + size + (run.text in slot.values) + (run.classes == slot.classes != ""), pairs
 
 
 def _are_versions(blocks: set[str], others: set[str]) -> bool:
@@ -217,30 +298,41 @@ def _are_versions(blocks: set[str], others: set[str]) -> bool:
     return sum(map(len, own)) <= VERSION_SHARE * sum(map(len, blocks)) or 2 * len(ours & theirs) > len(ours)
 
 
-def _article(tree: _Run, constant: set[_Slot]) -> str:
+def _content(tree: _Run, template: set[_Slot]) -> set[_Run]:
     def is_menu(leaf: _Run) -> bool:
         return not leaf.in_headline and leaf.slot.linked > LINK_SHARE * leaf.slot.chars
 
-    content = {leaf for leaf in tree.leaves() if not (leaf.furniture or leaf.slot in constant or is_menu(leaf))}
+    return {leaf for leaf in tree.leaves() if not (leaf.furniture or leaf.slot in template or is_menu(leaf))}
+
+
+def _article(tree: _Run, template: set[_Slot]) -> str:
+    content = _content(tree, template)
     region = _region(tree, content)
     headline = {leaf for leaf in region.leaves() if leaf.in_headline and not leaf.furniture and region is not tree}
     kept = [leaf for leaf in region.leaves() if leaf in content or leaf in headline]
     if not any(leaf.in_headline for leaf in kept):
-        kept += [leaf for leaf in content if leaf.in_headline and len(leaf.slot.values) > 1]
+        kept += [leaf for leaf in content if leaf.in_headline and (leaf.opens_title or len(leaf.slot.values) > 1)]
     blocks = {node for leaf in kept for node in leaf.nodes}
     return "\n".join(node.text for node in _in_page_order(tree.nodes[0]) if node in blocks)
 
 
 def _region(run: _Run, content: set[_Run]) -> _Run:
-    """The deepest container that holds the article, by the usual amount of content in each slot."""
+    """The deepest container that holds the article, by the usual amount of content in each slot.
+
+    One with the headline and running text is the article however much lies around it. Without running
+    text it may be just the article's head, and is weighed against what follows it.
+    """
     filled = {child: leaves for child in run.children if (leaves := content.intersection(child.leaves()))}
     if run.tag == "article" or not filled:
         return run
-    weights = {child: sum(leaf.slot.chars // leaf.slot.pages for leaf in leaves) for child, leaves in filled.items()}
+    weights = {child: sum(leaf.slot.usual_chars() for leaf in leaves) for child, leaves in filled.items()}
     total = sum(weights.values())
     titled = [child for child, leaves in filled.items() if {leaf.in_headline for leaf in leaves} == {True, False}]
     marked = [child for child in filled if child.tags & _LANDMARKS]
     likely = [child for child in titled if child in marked]
+    likely = likely or [child for child in titled if any(leaf.is_running_text() for leaf in filled[child])]
+    if opening := next((child for child in titled if any(leaf.is_prose() for leaf in filled[child])), None):
+        total = sum(weights[child] for child in dropwhile(lambda child: child is not opening, filled))
     likely = likely or [child for child in titled or marked if weights[child] >= (1 - DOMINANT_SHARE) * total]
     if not likely and not any(child.tag in _PROSE for child in filled):
         likely = [child for child in filled if weights[child] >= DOMINANT_SHARE * total]

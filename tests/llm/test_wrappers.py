@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from platterhouse.llm.wrappers import article_texts, extract_articles
 from platterhouse.operators.rows import small_frame
-from tests.llm import plain
+from tests.llm import layouts, plain
 from tests.support import rows_of
 
 
@@ -53,6 +53,42 @@ def test_a_table_layout_without_a_main_heading():
     assert article_texts(list(map(page, range(4)))) == ["\n".join([f"Story {n}", *article(n)]) for n in range(4)]
 
 
+@pytest.mark.parametrize("count", [1, 3, 16])
+@pytest.mark.parametrize("layout", layouts.LAYOUTS)
+def test_comments_and_side_columns_are_left_out_without_telling_names(layout, count):
+    seeds = range(2, 2 + count)
+    assert article_texts(list(map(layout, seeds))) == ["\n".join(layouts.story(seed)) for seed in seeds]
+
+
+@pytest.mark.parametrize(
+    "part",
+    [
+        "<section class=s><h2>{}</h2><p>{}</p></section>",
+        "<ul><li>{}<ul><li>{}</ul></ul>",
+        "<table><tr><th>{}<td>{}</table>",
+        "<dl><dt>{}<dd>{}</dl>",
+        "<div class=s><div>{}</div><pre>{}</pre></div>",
+    ],
+)
+def test_repeated_parts_of_an_article_are_no_comments(part):
+    pages, expected = [], []
+    for seed in range(4):
+        fields = [(f"Part {seed}.{at}", plain.prose(f"{seed}.{at}", 30)) for at in range(3)]
+        parts = "".join(part.format(*pair) for pair in fields)
+        pages.append(f"<div><h1>Story {seed}</h1>{paragraphs(seed)}{parts}</div>")
+        expected.append("\n".join([f"Story {seed}", *article(seed), *(text for pair in fields for text in pair)]))
+    assert article_texts(pages) == expected
+
+
+def test_posts_are_the_content_of_a_host_without_articles():
+    def page(seed):
+        posts = "".join(f"<div class=k><div class=w>Ann</div><p>{post}</p></div>" for post in article(seed))
+        return f"<div><h1>Topic {seed}</h1>{posts}</div>"
+
+    for seed, text in enumerate(article_texts(list(map(page, range(8))))):
+        assert set(article(seed)) <= set(text.split("\n"))
+
+
 def test_copies_of_an_article_do_not_make_it_template():
     pages = [marked_page(0)] * 20 + [marked_page(0).replace("</p>", " more</p>", 1), marked_page(1)]
     texts = article_texts(pages)
