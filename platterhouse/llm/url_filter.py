@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platterhouse.llm.frames import packed, unpacked
-from platterhouse.operators.rows import keep_first, top_per_group
+from platterhouse.operators.rows import keep_first, stack
 from platterhouse.operators.side_tables import SideTable
 from platterhouse.session import shuffle_partitions
 from platterhouse.storage.scratch import materialize
@@ -66,10 +66,11 @@ def mine_rules(
 ) -> DataFrame:
     """The token combinations that predict `blocked` among rows of `url` and that flag.
 
-    FP-growth finds the combinations in at least the share `min_support` of the blocked URLs, and in
-    `min_urls` of them. Each is then counted in all labelled URLs, and stays if `min_confidence` of its
-    matches are blocked and no part of it is a rule already. Since a basket's combinations double with
-    each token, a URL proposes only its `basket_tokens` most telling ones; it is matched with all.
+    FP-growth finds the combinations of up to `max_items` in at least the share `min_support` of the blocked
+    URLs, and in `min_urls` of them. Each is then counted in all labelled URLs, and stays if `min_confidence`
+    of its matches are blocked and no part of it is a rule already. FP-growth lists combinations of any
+    length, which double with each token. So those of URLs with over `basket_tokens` frequent tokens are
+    grown item by item instead. That setting changes the work, and never the rules.
 
     A rule has sorted `items`, `support` in URLs, `confidence`, and the rarest item as the `token` under
     which it is indexed. A repeated URL counts once, as blocked if any row says so. Rows with a null
@@ -85,18 +86,25 @@ def mine_rules(
     by_token = baskets.selectExpr("explode(tokens) AS token", "xxhash64(tokens) AS basket", "urls", "blocked")
     counts = by_token.groupBy("token").agg(*totals).where(f"blocked >= {least}")
     frequent = SideTable(counts.selectExpr("token", "urls AS seen", "blocked / urls AS share"))
-    proposed = frequent.joined_to(by_token.where("blocked > 0"), ["token"])
-    telling = top_per_group(proposed, ["basket"], [F.desc("share"), F.desc("seen"), "token"], basket_tokens)
-    transactions = telling.groupBy("basket").agg(F.collect_set("token").alias("items"))
+    proposed = frequent.joined_to(by_token.where("blocked > 0"), ["token"]).groupBy("basket", "blocked")
+    unsure = F.expr(f"collect_set(token) FILTER (WHERE share < {min_confidence}D) AS unsure")
+    proposed = SideTable(proposed.agg(F.collect_set("token").alias("items"), unsure))
+    is_wide = F.size("items") > basket_tokens
     blocked_urls = urls.where("blocked = 1").selectExpr(f"xxhash64({_TOKENS}) AS basket")
-    transactions = materialize(SideTable(transactions).joined_to(blocked_urls, ["basket"]).select("items"))
-    itemsets = _frequent_itemsets(transactions, least).where(f"size(items) <= {max_items}")
+    transactions = materialize(proposed.joined_to(blocked_urls, ["basket"]).where(~is_wide).select("items"))
+
+    # A combination that `least` URLs have is in more than `spare` wide ones, or else in `least - spare` others.
+    n_wide = proposed.rows.where(is_wide).agg(F.sum("blocked")).first()[0] or 0
+    spare = min(n_wide, least // 2)
+    itemsets = _frequent_itemsets(transactions, least - spare).where(f"size(items) <= {max_items}")
+    if n_wide > spare:
+        itemsets = itemsets.union(_grown_itemsets(proposed.rows.where(is_wide), spare + 1, max_items))
 
     items = frequent.joined_to(itemsets.selectExpr("items", "explode(items) AS token"), ["token"])
     candidates = SideTable(keep_first(items, ["items"], ["seen", "token"]).select("token", "items"))
     counted = _matches(baskets, candidates).groupBy("token", "items").agg(*totals)
     rules = counted.selectExpr("token", "items", "blocked AS support", "blocked / urls AS confidence")
-    confident = SideTable(rules.where(f"confidence >= {min_confidence}D"))
+    confident = SideTable(rules.where(f"support >= {least} AND confidence >= {min_confidence}D"))
     wider = _matches(confident.rows.selectExpr("items AS tokens"), confident).where("size(items) < size(tokens)")
     return confident.rows.join(wider.selectExpr("tokens AS items"), "items", "left_anti")
 
@@ -115,6 +123,18 @@ def _frequent_itemsets(transactions: DataFrame, least: int) -> DataFrame:
     return miner.fit(transactions).freqItemsets.selectExpr("sort_array(items) AS items")
 
 
+def _grown_itemsets(baskets: DataFrame, least: int, max_items: int) -> DataFrame:
+    """The combinations in `least` blocked URLs, size by size. Only `unsure` tokens, no rules alone, are combined."""
+    proposals, found = baskets.selectExpr("blocked", "explode(transform(items, item -> array(item))) AS items"), []
+    longer = "transform(filter(tokens, next -> next > element_at(items, -1)), next -> array_append(items, next))"
+    for _ in range(max_items):
+        common = proposals.groupBy("items").agg(F.sum("blocked").alias("support")).where(f"support >= {least}")
+        found.append(SideTable(common.selectExpr("items[0] AS token", "items")))
+        holders = _matches(baskets.selectExpr("unsure AS tokens", "blocked"), found[-1])
+        proposals = holders.selectExpr("blocked", f"explode({longer}) AS items")
+    return stack(level.rows.select("items") for level in found)
+
+
 def _matches(rows: DataFrame, index: SideTable) -> DataFrame:
     """Each row with each rule whose items are all among its `tokens`. A rule is met only through its rarest item."""
     met = index.joined_to(rows.withColumn("token", F.explode("tokens")), ["token"])

@@ -3,6 +3,7 @@
 import itertools
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from platterhouse.llm.queries import LISTED_URL_RULES
@@ -22,11 +23,12 @@ def listed(spark, *more):
 def baskets():
     choices = random.Random(0)
     for _ in range(400):
-        words = set(choices.sample(WORDS, 3))
+        words = set(choices.sample(WORDS, choices.choice([3, 3, 4])))
         yield words, {"free", "win"} <= words or ("pills" in words and choices.random() < 0.97)
 
 
-def test_mined_rules_equal_an_exhaustive_search(any_spark):
+@pytest.mark.parametrize("basket_tokens", [3, 8])
+def test_mined_rules_equal_an_exhaustive_search(any_spark, basket_tokens):
     rows = [(f"http://{'-'.join(words)}/{number}", blocked) for number, (words, blocked) in enumerate(baskets())]
     expected = {}
     for items in (items for size in (1, 2, 3) for items in itertools.combinations(sorted(WORDS), size)):
@@ -34,7 +36,7 @@ def test_mined_rules_equal_an_exhaustive_search(any_spark):
         if sum(flags) >= max(5, 0.9 * len(flags)) and not any(set(items).issuperset(rule) for rule in expected):
             expected[items] = (sum(flags), sum(flags) / len(flags))
     labelled = small_frame(any_spark, [*rows, *rows[:50], (None, True), ("http://news/", None)], LABELS)
-    mined = mine_rules(labelled, min_urls=5)
+    mined = mine_rules(labelled, min_urls=5, basket_tokens=basket_tokens)
     found = {tuple(item.removeprefix("host:") for item in row["items"]): row for row in mined.collect()}
     assert {items: (row.support, row.confidence) for items, row in found.items()} == expected
 
@@ -47,6 +49,14 @@ def test_mined_rules_equal_an_exhaustive_search(any_spark):
     ]
 
 
+def test_a_rule_of_common_tokens_is_found_in_very_long_urls(spark):
+    filler = "/".join(plain.VOCABULARY[:500])
+    rows = [(f"http://free-win/{filler}/{number}", True) for number in range(3)]
+    rows += [(f"http://{word}/{number}", False) for word in ("free", "win") for number in range(5)]
+    rules = {" ".join(row["items"]) for row in mine_rules(small_frame(spark, rows, LABELS)).collect()}
+    assert rules == {"host:free host:win", *(f"path:{word}" for word in plain.VOCABULARY[:500])}
+
+
 def test_the_longest_listed_rule_decides(any_spark):
     long_host = "a." * 20_000 + "net"
     cases = [
