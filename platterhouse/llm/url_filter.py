@@ -42,17 +42,21 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFra
     two as long, the one that blocks. Any other URL is blocked if it has all tokens of one of the `mined`
     rules (see `mine_rules`); the most confident of those is named in either case.
 
+    Listed rules are looked up once per host and mined rules once per set of tokens, not for every URL.
+
     A null URL or one without `://` has an empty host and path and is allowed. Repeated rows stay repeated,
     no rows give no rows, and input columns with the names of the results are replaced.
     """
-    work = packed(pages, url=F.col("url"), host=F.expr(_HOST), path=F.expr(_PATH))
-    urls = materialize(work.drop("row").distinct())
-    fitting = _matches(urls.selectExpr("url", f"{_TOKENS} AS tokens"), SideTable(mined))
-    surest = keep_first(fitting.drop("tokens"), ["url"], [F.desc("confidence"), F.desc("support"), "items"])
-    by_mined = surest.selectExpr("url", "array_join(items, ' ') AS mined_rule", "confidence")
-    decided = SideTable(_longest_listed(urls, listed).join(by_mined, "url", "full"))
-    verdict = F.expr("coalesce(verdict, if(mined_rule IS NULL, 'allow', 'block'))")
-    judged = decided.joined_to(work, ["url"], "left").withColumn("verdict", verdict)
+    work = packed(pages, host=F.expr(_HOST), path=F.expr(_PATH), basket=F.expr(f"array_join({_TOKENS}, ' ')"))
+    kinds = materialize(work.select("host", "basket").distinct())
+    fitting = _matches(kinds.selectExpr("basket", "split(basket, ' ') AS tokens"), SideTable(mined))
+    surest = keep_first(fitting.drop("tokens"), ["basket"], [F.desc("confidence"), F.desc("support"), "items"])
+    by_basket = SideTable(surest.selectExpr("basket", "array_join(items, ' ') AS mined_rule", "confidence"))
+    by_host = _listed_by_host(kinds.select("host").distinct(), listed)
+    judged = by_basket.joined_to(by_host.joined_to(work, ["host"], "left"), ["basket"], "left")
+    judged = judged.withColumn("longest", F.expr("get(filter(rules, each -> startswith(path, each.prefix)), 0)"))
+    verdict = F.expr("coalesce(longest.verdict, if(mined_rule IS NULL, 'allow', 'block'))")
+    judged = judged.withColumns({"rule": F.col("longest.rule"), "verdict": verdict})
     return unpacked(judged, "host", "path", "rule", "verdict", "mined_rule", "confidence")
 
 
@@ -141,10 +145,12 @@ def _matches(rows: DataFrame, index: SideTable) -> DataFrame:
     return met.where("forall(items, item -> array_contains(tokens, item))")
 
 
-def _longest_listed(urls: DataFrame, listed: DataFrame) -> DataFrame:
+def _listed_by_host(hosts: DataFrame, listed: DataFrame) -> SideTable:
+    """Each host with the listed `rules` of its domains, in the order in which they prevail."""
     rules = SideTable(listed.selectExpr("lower(host) AS domain", "coalesce(path, '') AS prefix", "verdict").dropna())
     depth = rules.rows.selectExpr("max(size(split(domain, '[.]')))").first()[0] or 1
     domains = f"array_distinct(transform(sequence(1, {depth}), labels -> substring_index(host, '.', -labels)))"
-    fitting = rules.joined_to(urls.withColumn("domain", F.expr(f"explode({domains})")), ["domain"])
-    named = fitting.where("startswith(path, prefix)").selectExpr("url", "concat(domain, prefix) AS rule", "verdict")
-    return keep_first(named, ["url"], [F.length("rule").desc(), F.desc("verdict"), "rule"])
+    fitting = rules.joined_to(hosts.withColumn("domain", F.expr(f"explode({domains})")), ["domain"])
+    ranked = F.expr("sort_array(collect_set(struct(-length(rule), verdict = 'allow', rule, prefix, verdict)))")
+    named = fitting.withColumn("rule", F.concat("domain", "prefix"))
+    return SideTable(named.groupBy("host").agg(ranked.alias("rules")))
