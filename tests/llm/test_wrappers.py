@@ -1,6 +1,8 @@
 """Wrapper induction tells template from content, with or without helpful markup. The pages are made up."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from platterhouse.llm.wrappers import article_texts, extract_articles
@@ -111,6 +113,18 @@ def test_markup_is_read_tolerantly(source, text):
     assert article_texts([source]) == [text]
 
 
+TAGS = ["div", "div class=k1", "div class=k2", "li", "p", "h1", "h2", "a href=/", "article", "td", "title", "form"]
+SCRAPS = [*(f"<{tag}>" for tag in TAGS), *(f"</{tag.split()[0]}>" for tag in TAGS), " word ", " long " * 30]
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from(SCRAPS), max_size=60).map("".join), max_size=5))
+def test_any_jumble_of_tags_gives_only_words_of_its_own_page(pages):
+    for page, text in zip(pages, article_texts(pages), strict=True):
+        assert set(text.split()) <= {"word", "long"}
+        assert all(text.count(word) <= page.count(word) for word in ("word", "long"))
+
+
 def test_a_large_host_and_odd_rows(any_spark):
     rows = [(seed, f"http://big.example/{seed}", unmarked_page(seed)) for seed in range(200)]
     expected = [(seed, "\n".join(article(seed))) for seed in range(200)]
