@@ -42,6 +42,9 @@ TITLE_SHARE = 0.3
 _RECORD_TAGS = frozenset({"div", "li", "section", "article"})
 _INSERTS = frozenset({"ul", "ol", "dl", "table", "pre", "figure"})
 
+# Words in a class, id or role that make any element a heading.
+_HEADING_NAMES = frozenset({"title", "subtitle", "headline", "heading", "subheading", "subhead", "question"})
+
 _HEADER_MARKS = frozenset({"header", "banner"})
 _LANDMARKS = frozenset({"article", "main"})
 
@@ -244,7 +247,9 @@ def _runs(nodes: list[Node]) -> list[list[Node]]:
 
 def _plain_heading(node: Node) -> str:
     """The text of a heading that is no link. Other nodes have none."""
-    return " ".join(child.text for child in node.children if not child.linked) if node.tag in HEADINGS else ""
+    if node.tag not in HEADINGS and _HEADING_NAMES.isdisjoint(node.names):
+        return ""
+    return " ".join(child.text for child in node.children if child.text and not child.linked)
 
 
 def _is_headline(node: Node, title: str) -> bool:

@@ -66,6 +66,7 @@ def test_comments_and_side_columns_are_left_out_without_telling_names(layout, co
     "part",
     [
         "<section class=s><h2>{}</h2><p>{}</p></section>",
+        "<div class=s><div class=section-title>{}</div><p>{}</p></div>",
         "<ul><li>{}<ul><li>{}</ul></ul>",
         "<table><tr><th>{}<td>{}</table>",
         "<dl><dt>{}<dd>{}</dl>",
