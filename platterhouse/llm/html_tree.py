@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -101,6 +102,14 @@ def parse(source: str) -> Page:
     return Page(" ".join(html.unescape(title).split()), builder.open_nodes[0])
 
 
+def descend[Tree](root: Tree) -> Iterator[Tree]:
+    """The root and everything below its `children`, in page order."""
+    waiting = [root]
+    while waiting:
+        yield (node := waiting.pop())
+        waiting += reversed(node.children)
+
+
 def _end_tag(source: str, tag: str, start: int) -> re.Match | None:
     depth = 1
     slash = "(/)" if tag in RAW_TEXT else "(/?)"

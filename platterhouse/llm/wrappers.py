@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platterhouse.llm.frames import packed, unpacked
-from platterhouse.llm.html_tree import FURNITURE, FURNITURE_NAMES, HEADINGS, PARAGRAPHS, TEXT, Node, parse
+from platterhouse.llm.html_tree import FURNITURE, FURNITURE_NAMES, HEADINGS, PARAGRAPHS, TEXT, Node, descend, parse
 from platterhouse.operators.side_tables import SideTable
 
 # A cohort with more html than this is compared in parts.
@@ -29,15 +29,15 @@ DOMINANT_SHARE = 0.7
 # Pages under one headline are versions of one article if they differ in less than this share of their text.
 VERSION_SHARE = 0.05
 
-# More runs of children than this make a list, which has one slot for each label instead of each place.
-MAX_RUNS = 48
-
 # A text of no more characters than this is a label, such as a name, a date or the title of a box.
 LABEL_CHARS = 80
 
 # A lesser heading is the headline if it makes up this share of the page's title.
 TITLE_SHARE = 0.3
 
+# Alignments that leave so many siblings unpaired are tried first. This changes the work, and never the result.
+_SLACK = 8
+
 # Elements that can be one comment or teaser, and those within them that are no field of it.
 _RECORD_TAGS = frozenset({"div", "li", "section", "article"})
 _INSERTS = frozenset({"ul", "ol", "dl", "table", "pre", "figure"})
@@ -240,8 +240,6 @@ def _runs(nodes: list[Node]) -> list[list[Node]]:
     runs = []
     for (tag, _, classes), alike in groupby(nodes, lambda node: (*_label(node), node.classes)):
         runs += [list(alike)] if classes or tag in PARAGRAPHS or tag == TEXT else [[node] for node in alike]
-    if len(runs) > MAX_RUNS:
-        return [list(alike) for _, alike in groupby(sorted(nodes, key=_label), _label)]
     return runs
 
 
@@ -279,21 +277,69 @@ def _match(slot: _Slot, run: _Run) -> tuple[int, list]:
 
     Equal text or an equal class counts once more, which keeps an optional box from shifting like-named siblings.
     """
-    best = [(0, None)] * (len(run.children) + 1)
-    for ours, child_slot in enumerate(slot.children):
-        above, best = best, [(0, None)]
-        for theirs, child_run in enumerate(run.children):
-            choice = above[theirs + 1] if above[theirs + 1][0] >= best[-1][0] else best[-1]
-            if child_slot.label == child_run.label:
-                size, below = _match(child_slot, child_run)
-                if above[theirs][0] + size > choice[0]:
-                    choice = (above[theirs][0] + size, (above[theirs][1], (ours, theirs, below)))
-            best.append(choice)
+    is_wide = min(len(slot.children), len(run.children)) > _SLACK
+    size, pairs = _align_wide(slot, run) if is_wide else _align(slot.children, run.children, 0, _SLACK)
+    return 1 + size + (run.text in slot.values) + (run.classes == slot.classes != ""), pairs
+
+
+def _align(slots: list[_Slot], runs: list[_Run], start: int, slack: int) -> tuple[int, list]:
+    """The best pairs from `start` on, provided that they leave at most `slack` of the shorter list unpaired."""
+    behind, ahead = slack + max(len(slots) - len(runs), 0), slack + max(len(runs) - len(slots), 0)
+    best = [(0, None)] * (len(runs) + 1)
+    for ours in range(start, len(slots)):
+        first = max(start, ours - behind)
+        before = best[first]
+        for theirs in range(first, min(len(runs), ours + ahead + 1)):
+            above = best[theirs + 1]
+            choice = above if above[0] >= best[theirs][0] else best[theirs]
+            if slots[ours].label == runs[theirs].label:
+                size, below = _match(slots[ours], runs[theirs])
+                if before[0] + size > choice[0]:
+                    choice = (before[0] + size, (before[1], (ours, theirs, below)))
+            before, best[theirs + 1] = above, choice
     (size, trail), pairs = best[-1], []
     while trail:
         trail, pair = trail
         pairs.append(pair)
-    return 1 + size + (run.text in slot.values) + (run.classes == slot.classes != ""), pairs
+    return size, pairs
+
+
+def _align_wide(slot: _Slot, run: _Run) -> tuple[int, list]:
+    """The pairs that comparing all children with all would give, in about linear time if the lists are alike.
+
+    Leading children are paired while neither could do better elsewhere. For the rest the slack grows
+    until leaving even more children unpaired would provably score less.
+    """
+    slots, runs = slot.children, run.children
+    ours, theirs = _ceilings(slot, run)
+    settled, leading = 0, []
+    for place, (child_slot, child_run) in enumerate(zip(slots, runs)):
+        size, below = _match(child_slot, child_run) if child_slot.label == child_run.label else (0, [])
+        if size < max(ours[place], theirs[place]):
+            break
+        settled += size
+        leading.append((place, place, below))
+    ceilings, slack = sorted(min(ours, theirs, key=len)[len(leading) :]), _SLACK
+    while True:
+        size, pairs = _align(slots, runs, len(leading), slack)
+        if slack >= len(ceilings) or size > sum(ceilings[slack + 1 :]):
+            return settled + size, leading + pairs
+        slack *= 4
+
+
+def _ceilings(slot: _Slot, run: _Run) -> tuple[list[int], list[int]]:
+    """For each child of the slot and of the run, a score that no partner can exceed."""
+    known = {mark for part in descend(slot) for mark in (part.classes, *part.values) if mark}
+    shared = known.intersection(mark for part in descend(run) for mark in (part.classes, part.text))
+    ours = [
+        sum(1 + (part.classes in shared) + (not shared.isdisjoint(part.values)) for part in descend(child))
+        for child in slot.children
+    ]
+    theirs = [
+        sum(1 + (part.classes in shared) + (part.text in shared) for part in descend(child)) for child in run.children
+    ]
+    most = min(max(ours), max(theirs))
+    return [min(size, most) for size in ours], [min(size, most) for size in theirs]
 
 
 def _are_versions(blocks: set[str], others: set[str]) -> bool:
@@ -318,7 +364,7 @@ def _article(tree: _Run, template: set[_Slot]) -> str:
     if not any(leaf.in_headline for leaf in kept):
         kept += [leaf for leaf in content if leaf.in_headline and (leaf.opens_title or len(leaf.slot.values) > 1)]
     blocks = {node for leaf in kept for node in leaf.nodes}
-    return "\n".join(node.text for node in _in_page_order(tree.nodes[0]) if node in blocks)
+    return "\n".join(node.text for node in descend(tree.nodes[0]) if node in blocks)
 
 
 def _region(run: _Run, content: set[_Run]) -> _Run:
@@ -342,9 +388,3 @@ def _region(run: _Run, content: set[_Run]) -> _Run:
     if not likely and not any(child.tag in _PROSE for child in filled):
         likely = [child for child in filled if weights[child] >= DOMINANT_SHARE * total]
     return _region(max(likely, key=weights.get), content) if likely else run
-
-
-def _in_page_order(node: Node) -> Iterator[Node]:
-    yield node
-    for child in node.children:
-        yield from _in_page_order(child)

@@ -1,10 +1,13 @@
 """Wrapper induction tells template from content, with or without helpful markup. The pages are made up."""
 
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from platterhouse.llm import wrappers
 from platterhouse.llm.wrappers import article_texts, extract_articles
 from platterhouse.operators.rows import small_frame
 from tests.llm import layouts, plain
@@ -83,6 +86,40 @@ def test_repeated_parts_of_an_article_are_no_comments(part):
     assert article_texts(pages) == expected
 
 
+@pytest.mark.parametrize("siblings", [10, 47, 200])
+def test_an_article_is_whole_beside_any_number_of_comments(siblings):
+    def page(seed):
+        remarks = [plain.prose(f"remark{seed}-{at}", 30) for at in range(siblings if seed < 2 else 3)]
+        thread = "".join(f"<div><div>reader{seed}-{at}</div><p>{text}</p></div>" for at, text in enumerate(remarks))
+        return f"<div><h1>Story {seed}</h1><div>{paragraphs(seed)}</div>{thread}</div>"
+
+    assert article_texts(list(map(page, range(6)))) == ["\n".join([f"Story {n}", *article(n)]) for n in range(6)]
+
+
+@pytest.mark.parametrize("siblings", [10, 47, 200, 3_000])
+def test_a_notice_is_template_behind_any_number_of_paragraphs(siblings):
+    pages, expected = [], []
+    for seed, count in enumerate([siblings, 5, 2 * siblings, siblings + 1]):
+        blocks = [plain.prose(f"{seed}-{at}", 25) for at in range(count)]
+        pages.append(f"<div><h1>Story {seed}</h1><div>{'</div><div>'.join(blocks)}</div><div>Tell your friends</div>")
+        expected.append("\n".join([f"Story {seed}", *blocks]))
+    assert article_texts(pages) == expected
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_wide_pages_are_aligned_as_by_comparing_all_siblings(monkeypatch, seed):
+    choices = random.Random(seed)
+    kinds = ["<div>{}</div>", "<div>same</div>", "<div><p>{}</p><div>Reply</div></div>", "<div class=k>{}</div>"]
+    layout, pages = choices.choices(kinds, k=60), []
+    for number in range(5):
+        parts, at = list(layout), choices.randrange(60)
+        parts[at : at + choices.randrange(30)] = choices.choices(kinds, k=choices.randrange(30))
+        pages.append(f"<h1>Story {number}</h1>" + "".join(part.format(choices.random()) for part in parts))
+    texts = article_texts(pages)
+    monkeypatch.setattr(wrappers, "_SLACK", 1_000)
+    assert article_texts(pages) == texts
+
+
 def test_posts_are_the_content_of_a_host_without_articles():
     def page(seed):
         posts = "".join(f"<div class=k><div class=w>Ann</div><p>{post}</p></div>" for post in article(seed))
