@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from itertools import chain, dropwhile, groupby, pairwise
 
 import pyarrow as pa
@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 from platterhouse.llm.frames import packed, unpacked
 from platterhouse.llm.html_tree import FURNITURE, FURNITURE_NAMES, HEADINGS, PARAGRAPHS, TEXT, Node, descend, parse
 from platterhouse.operators.side_tables import SideTable
-
-# A cohort with more html than this is compared in parts.
-COHORT_BYTES = 16 << 20
+from platterhouse.storage.scratch import materialize
 
 # A slot is constant if this share of its values also occur on another page. Rotating notices do so too.
 CONSTANT_SHARE = 0.8
@@ -58,37 +56,44 @@ _PROSE = PARAGRAPHS - {"tr"} | {TEXT}
 def extract_articles(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
     """Replace the `html` of rows that have a `url` by `text`: the article's blocks, joined by line feeds.
 
-    Each host's pages are dealt by hash into cohorts of about `cohort_pages`, so a huge host is spread
-    over many tasks, and every page helps to induce the wrapper of its cohort; see `article_texts`.
+    Each host's distinct pages are dealt by hash into cohorts of about `cohort_pages`, so a huge host is spread
+    over many tasks, and every page helps to induce the wrapper of its cohort; see `article_texts`. A task
+    holds one whole cohort at a time. Where copies would swell one, each page goes there once, and its text
+    is joined to the copies.
 
     Null or empty html, or a page without an article, gives an empty text, and a long page is read to its
     end. Pages without a host are not compared with any other. Repeated rows stay repeated, and prove no
     template. No rows give no rows, and an input column `text` is replaced.
     """
-    identity = [F.col(name) for name in ("page_id", "url") if name in pages.columns]
+    source = F.coalesce("html", F.lit(""))
     work = packed(
         pages,
         host=F.expr("lower(coalesce(regexp_extract(url, '://([^/?#]*)', 1), ''))"),
-        place=F.xxhash64(*identity, "html"),
-        html=F.coalesce("html", F.lit("")),
+        digest=F.unhex(F.sha2(source, 256)),
+        html=source,
     ).withColumn("row", F.col("row").dropFields("html"))
-    sizes = work.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("n_cohorts"))
-    work = SideTable(sizes.where("n_cohorts > 1")).joined_to(work, ["host"], "left")
-    work = work.withColumn("cohort", F.expr("pmod(place, coalesce(n_cohorts, 1))")).drop("n_cohorts")
+    ledger = materialize(work.groupBy("host", "digest").count())
+    sizes = ledger.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("n_cohorts"))
+    large_hosts = SideTable(sizes.where("n_cohorts > 1"))
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _gathered(batches):
-            ordered = batch.sort_by("place")
-            sources = ordered["html"].to_pylist()
-            cohorts = [sources] if ordered["host"][0].as_py() else [[source] for source in sources]
-            texts = pa.array(chain.from_iterable(map(article_texts, cohorts)), ordered["html"].type)
-            yield pa.record_batch([ordered["row"], texts], names=["row", "text"])
+    def dealt(rows: DataFrame) -> DataFrame:
+        cohort = F.expr("pmod(xxhash64(digest), coalesce(n_cohorts, 1))")
+        return large_hosts.joined_to(rows, ["host"], "left").withColumn("cohort", cohort).drop("n_cohorts")
 
-    schema = work.select("row", F.col("html").alias("text")).schema
-    return unpacked(work.groupBy("host", "cohort").applyInArrow(extract, schema), "text")
+    copies = dealt(ledger).groupBy("host", "cohort").agg(F.expr("sum(count - 1) AS copies"))
+    swollen = SideTable(copies.where(f"copies > {cohort_pages}"))
+    if not swollen.count:
+        return unpacked(_cohort_texts(dealt(work)), "text")
+
+    work = swollen.joined_to(dealt(work), ["host", "cohort"], "left")
+    copied = work.where("copies IS NOT NULL")
+    once = copied.select("host", "cohort", "digest", "html").distinct().withColumn("row", F.struct("host", "digest"))
+    texts = SideTable(_cohort_texts(once).select("row.*", "text"))
+    joined = texts.joined_to(copied.select("row", "host", "digest"), ["host", "digest"]).select("row", "text")
+    return unpacked(_cohort_texts(work.where("copies IS NULL")).union(joined), "text")
 
 
-def article_texts(sources: Sequence[str]) -> list[str]:
+def article_texts(sources: Iterable[str]) -> list[str]:
     """The article of each of some pages of one host.
 
     Page after page is aligned with the growing wrapper by simple tree matching (Yang, 1991). Slots whose
@@ -121,15 +126,20 @@ def article_texts(sources: Sequence[str]) -> list[str]:
     return texts if any(texts) else [_article(tree, set()) for tree in trees]
 
 
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held = []
-    for batch in batches:
-        held.append(batch)
-        if sum(part.nbytes for part in held) >= COHORT_BYTES:
-            yield pa.concat_batches(held)
-            held = []
-    if held:
-        yield pa.concat_batches(held)
+def _cohort_texts(work: DataFrame) -> DataFrame:
+    """Each `row` with its `text`, however the rows of a cohort are ordered or batched."""
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, texts = list(batches), {}
+        sources = {digest.as_py(): source for batch in held for digest, source in zip(batch["digest"], batch["html"])}
+        for cohort in [sorted(sources)] if held[0]["host"][0].as_py() else [[digest] for digest in sources]:
+            texts.update(zip(cohort, article_texts(sources[digest].as_py() for digest in cohort)))
+        for batch in held:
+            found = pa.array([texts[digest] for digest in batch["digest"].to_pylist()], batch["html"].type)
+            yield pa.record_batch([batch["row"], found], names=["row", "text"])
+
+    schema = work.select("row", F.col("html").alias("text")).schema
+    return work.groupBy("host", "cohort").applyInArrow(extract, schema)
 
 
 class _Run:

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from platterhouse.llm import wrappers
+from platterhouse.llm.frames import prefer_small_batches
 from platterhouse.llm.wrappers import article_texts, extract_articles
 from platterhouse.operators.rows import small_frame
 from tests.llm import layouts, plain
@@ -163,6 +164,24 @@ def test_any_jumble_of_tags_gives_only_words_of_its_own_page(pages):
         assert all(text.count(word) <= page.count(word) for word in ("word", "long"))
 
 
+def test_huge_pages_are_compared_with_each_other(spark):
+    session = spark.newSession()
+    prefer_small_batches(session)
+    rows = [(seed, f"http://huge.example/{seed}", unmarked_page(seed)) for seed in (1, 2)]
+    pages = small_frame(session, rows, "page_id bigint, url string, html string")
+    pages = pages.withColumn("html", F.expr("concat(html, '<script>', repeat('x', 17000000 + int(page_id)))"))
+    assert rows_of(extract_articles(pages), "page_id", "text") == [(n, "\n".join(article(n))) for n in (1, 2)]
+
+
+def test_copies_of_one_page_fill_no_cohort(any_spark):
+    seeds = [1] * 1_000 + [2, 3, 4]
+    rows = [(at, f"http://copied.example/{at}", unmarked_page(seed)) for at, seed in enumerate(seeds)]
+    rows.append((-1, "http://other.example", "<p>alone"))
+    pages = small_frame(any_spark, rows, "page_id bigint, url string, html string")
+    expected = [(-1, "alone"), *((at, "\n".join(article(seed))) for at, seed in enumerate(seeds))]
+    assert rows_of(extract_articles(pages), "page_id", "text") == plain.in_order(expected)
+
+
 def test_a_large_host_and_odd_rows(any_spark):
     rows = [(seed, f"http://big.example/{seed}", unmarked_page(seed)) for seed in range(200)]
     expected = [(seed, "\n".join(article(seed))) for seed in range(200)]
