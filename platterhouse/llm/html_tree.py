@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import cached_property
 
 TEXT = "#text"
 
@@ -39,9 +39,6 @@ FURNITURE_NAMES = frozenset(
     cookie cookies consent notice alert popup modal newsletter subscribe share social""".split()
 )
 
-# Elements nested deeper than this only part the text of their ancestor, much as in a browser.
-MAX_DEPTH = 64
-
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?""", re.S
 )
@@ -55,6 +52,7 @@ class Node:
     """An element with the words of its class, id and role, or a run of text with the characters in its links.
 
     The words lack numbers, which may change from page to page. `classes` is the attribute as it is written.
+    `chars` is the length of all text in and below the node.
     """
 
     tag: str
@@ -63,10 +61,7 @@ class Node:
     children: list[Node] = field(default_factory=list)
     text: str = ""
     linked: int = 0
-
-    @cached_property
-    def chars(self) -> int:
-        return len(self.text) + sum(child.chars for child in self.children)
+    chars: int = 0
 
 
 @dataclass
@@ -79,6 +74,7 @@ def parse(source: str) -> Page:
     """The page's tree, without scripts, styles, controls, comments and hidden elements.
 
     Character references are decoded, and white space within a run of text becomes one space.
+    Elements may be nested to any depth.
     """
     builder, title, at, endless = _TreeBuilder(), "", 0, set()
     while mark := _MARKUP.search(source, at):
@@ -99,11 +95,14 @@ def parse(source: str) -> Page:
         builder.open(tag, attributes)
     builder.add_text(source[at:])
     builder.end_text()
-    return Page(" ".join(html.unescape(title).split()), builder.open_nodes[0])
+    root = builder.open_nodes[0]
+    for node in reversed(list(descend(root))):
+        node.chars = len(node.text) + sum(child.chars for child in node.children)
+    return Page(" ".join(html.unescape(title).split()), root)
 
 
 def descend[Tree](root: Tree) -> Iterator[Tree]:
-    """The root and everything below its `children`, in page order."""
+    """The root and everything below its `children`, in page order. A node's children are read after its turn."""
     waiting = [root]
     while waiting:
         yield (node := waiting.pop())
@@ -123,6 +122,7 @@ def _end_tag(source: str, tag: str, start: int) -> re.Match | None:
 class _TreeBuilder:
     def __init__(self) -> None:
         self.open_nodes = [Node("body")]
+        self.open_tags = Counter()
         self.pieces: list[str] = []
         self.linked, self.in_link = 0, False
 
@@ -145,19 +145,23 @@ class _TreeBuilder:
             self.end_text()
             ends = IMPLIED_ENDS.get(tag, HEADINGS if tag in PARAGRAPHS else ())
             while self.open_nodes[-1].tag == "p" or self.open_nodes[-1].tag in ends:
-                self.open_nodes.pop()
-            if len(self.open_nodes) < MAX_DEPTH:
-                words = _NAME_WORD.findall(" ".join(attributes.get(name, "") for name in ("class", "id", "role")))
-                node = Node(tag, tuple(map(str.lower, words)), attributes.get("class", ""))
-                self.open_nodes[-1].children.append(node)
-                self.open_nodes.append(node)
+                self.close_innermost()
+            words = _NAME_WORD.findall(" ".join(attributes.get(name, "") for name in ("class", "id", "role")))
+            node = Node(tag, tuple(map(str.lower, words)), attributes.get("class", ""))
+            self.open_nodes[-1].children.append(node)
+            self.open_nodes.append(node)
+            self.open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
         if tag == "a" or tag in BLOCKS:
             self.in_link = False
         if tag in BLOCKS:
             self.end_text()
-            for depth in range(len(self.open_nodes) - 1, 0, -1):
-                if self.open_nodes[depth].tag == tag:
-                    del self.open_nodes[depth:]
+            while self.open_tags[tag]:
+                if self.close_innermost() == tag:
                     break
+
+    def close_innermost(self) -> str:
+        tag = self.open_nodes.pop().tag
+        self.open_tags[tag] -= 1
+        return tag

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
-from itertools import chain, dropwhile, groupby, pairwise
+from collections.abc import Generator, Iterable, Iterator
+from itertools import dropwhile, groupby, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platterhouse.llm.frames import packed, unpacked
-from platterhouse.llm.html_tree import FURNITURE, FURNITURE_NAMES, HEADINGS, PARAGRAPHS, TEXT, Node, descend, parse
+from platterhouse.llm.html_tree import FURNITURE, FURNITURE_NAMES, HEADINGS, PARAGRAPHS, TEXT, Node, Page, descend, parse
 from platterhouse.operators.side_tables import SideTable
 from platterhouse.storage.scratch import materialize
 
@@ -52,6 +52,9 @@ _QUALIFIERS = frozenset({"has", "with", "without", "no"})
 # A container with content in one of these is the article itself. Table rows may just lay out the page.
 _PROSE = PARAGRAPHS - {"tr"} | {TEXT}
 
+# A part of a match. It yields each slot and run that it needs matched, and is sent their score and pairs.
+type _Steps = Generator[tuple[_Slot, _Run], tuple[int, list], tuple[int, list]]
+
 
 def extract_articles(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
     """Replace the `html` of rows that have a `url` by `text`: the article's blocks, joined by line feeds.
@@ -104,13 +107,12 @@ def article_texts(sources: Iterable[str]) -> list[str]:
     """
     wrapper, trees, first_by_headline = _Slot(()), [], {}
     for page in map(parse, sources):
-        tree = _Run([page.root], page.title)
-        tree.mark_furniture(tree.chars)
+        tree = _tree_of(page)
         wrapper.absorb(tree, _match(wrapper, tree)[1])
         trees.append(tree)
 
         # Two versions of one article agree in more than the template, so only the first is evidence.
-        leaves = list(tree.leaves())
+        leaves = tree.leaves()
         blocks = {node.text for leaf in leaves if not leaf.furniture for node in leaf.nodes}
         headline = (page.title, *(leaf.text for leaf in leaves if leaf.in_headline))
         if headline not in first_by_headline or not _are_versions(blocks, first_by_headline[headline]):
@@ -119,7 +121,7 @@ def article_texts(sources: Iterable[str]) -> list[str]:
                 leaf.slot.values[leaf.text] += 1
 
     constant = {slot for slot in {leaf.slot for tree in trees for leaf in tree.leaves()} if slot.is_constant()}
-    template = constant | set(wrapper.listed())
+    template = constant | wrapper.listed()
     if template != constant and not any(leaf.is_prose() for tree in trees for leaf in _content(tree, template)):
         template = constant
     texts = [_article(tree, template) for tree in trees]
@@ -151,17 +153,21 @@ class _Run:
         self.in_headline = in_headline or _is_headline(nodes[0], title)
         self.text = "\n".join(node.text for node in nodes) if self.tag == TEXT else ""
         self.opens_title = bool(self.text) and title.startswith(self.text)
-        below = [child for node in nodes for child in node.children]
-        self.children = [_Run(run, title, self.in_headline) for run in _runs(below)]
+        self.children, self.page_leaves, self.first_leaf = [], [], 0
+        self.furniture, self.in_article, self.slot = False, False, None
+
+    def sum_up(self, shapes: dict[Node, tuple | None]) -> None:
+        """Work out what depends on the children, once they have done so."""
+        self.n_leaves = (self.tag == TEXT) + sum(child.n_leaves for child in self.children)
+        self.has_wide = len(self.children) > _SLACK or any(child.has_wide for child in self.children)
         self.chars = len(self.text) + sum(child.chars for child in self.children)
         self.tags = {self.tag}.union(*(child.tags for child in self.children))
         self.has_headline = self.in_headline or any(child.has_headline for child in self.children)
-        self.records = [] if self.has_headline else list(filter(None, map(_record_shape, nodes)))
+        self.records = [] if self.has_headline else list(filter(None, map(shapes.get, self.nodes)))
         self.repeats = len(self.records) > 1
         for one, other in pairwise(self.children):
             if one.records and one.records[-1:] == other.records[:1]:
                 one.repeats = other.repeats = True
-        self.furniture, self.slot = False, None
 
     def is_prose(self) -> bool:
         return not self.in_headline and self.slot.usual_chars() > LABEL_CHARS
@@ -170,20 +176,20 @@ class _Run:
         """Whether pages tend to have several paragraphs here, unlike in a lead or a byline."""
         return self.slot.chars > LABEL_CHARS * self.slot.nodes and self.slot.nodes >= 2 * self.slot.pages
 
-    def leaves(self) -> Iterator[_Run]:
-        return iter([self]) if self.tag == TEXT else chain.from_iterable(child.leaves() for child in self.children)
+    def leaves(self) -> list[_Run]:
+        return self.page_leaves[self.first_leaf : self.first_leaf + self.n_leaves]
 
-    def mark_furniture(self, page_chars: int, inherited: bool = False, in_article: bool = False) -> None:
+    def mark_furniture(self, page_chars: int) -> None:
         """An article's own header is no furniture, nor is a form or other frame around the article."""
         names = (name for before, name in pairwise(("", *self.names)) if before not in _QUALIFIERS)
         marks = FURNITURE_NAMES.intersection(names) | FURNITURE.intersection([self.tag])
-        own_header = in_article and "h1" in self.tags and marks <= _HEADER_MARKS
+        own_header = self.in_article and "h1" in self.tags and marks <= _HEADER_MARKS
         is_large = "article" in self.tags or 2 * self.chars > page_chars
         holds_article = is_large if "h1" in self.tags else self.tag == "form" and self.chars == page_chars
         frame = "main" in self.tags or (holds_article and not marks & _HEADER_MARKS)
-        self.furniture = inherited or (bool(marks) and not own_header and not frame)
+        self.furniture |= bool(marks) and not own_header and not frame
         for child in self.children:
-            child.mark_furniture(page_chars, self.furniture, in_article or self.tag in _LANDMARKS)
+            child.furniture, child.in_article = self.furniture, self.in_article or self.tag in _LANDMARKS
 
 
 class _Slot:
@@ -196,6 +202,12 @@ class _Slot:
 
     def absorb(self, run: _Run, pairs: list) -> None:
         """Add a page's run. Its children without a partner in `pairs` become new slots, in their order."""
+        waiting = [(self, run, pairs)]
+        while waiting:
+            waiting += _Slot._take(*waiting.pop())
+
+    def _take(self, run: _Run, pairs: list) -> Iterator[tuple[_Slot, _Run, list]]:
+        """Add the run itself, and name the slot and the pairs for each of its children."""
         run.slot = self
         self.pages += 1
         self.nodes += len(run.nodes)
@@ -213,7 +225,7 @@ class _Slot:
             else:
                 merged += self.children[done : ours + 1]
                 done = ours + 1
-            merged[-1].absorb(child, below)
+            yield merged[-1], child, below
         self.children = merged + self.children[done:]
 
     def is_constant(self) -> bool:
@@ -221,24 +233,43 @@ class _Slot:
         return repeated > 0 and repeated >= CONSTANT_SHARE * self.values.total()
 
     def usual_chars(self) -> int:
-        return self.chars // self.pages + sum(child.usual_chars() for child in self.children)
+        return self.chars // self.pages
 
-    def is_listing(self) -> bool:
-        """Whether records repeat here, or this is a box with nothing but such a list and a label.
+    def listed(self) -> set[_Slot]:
+        """The slots in listings: where records repeat, or in a box with nothing but such a list and a label.
 
         One page that repeats them is enough, so a lone comment on another page is known as well.
         """
-        if self.repeats and self.records >= CONSTANT_SHARE * self.nodes:
-            return True
-        others = self.children if self.has_headline else [child for child in self.children if not child.is_listing()]
-        return len(others) < len(self.children) and sum(child.usual_chars() for child in others) <= LABEL_CHARS
-
-    def listed(self, inside: bool = False) -> Iterator[_Slot]:
-        """The slots that lie in listings."""
-        if inside := inside or self.is_listing():
-            yield self
-        for child in self.children:
-            yield from child.listed(inside)
+        slots, chars, listed = list(descend(self)), {}, set()
+        for slot in reversed(slots):
+            for child in slot.children:
+                chars[child] = child.usual_chars() + sum(map(chars.get, child.children))
+            others = slot.children if slot.has_headline else [child for child in slot.children if child not in listed]
+            is_box = len(others) < len(slot.children) and sum(map(chars.get, others)) <= LABEL_CHARS
+            if is_box or (slot.repeats and slot.records >= CONSTANT_SHARE * slot.nodes):
+                listed.add(slot)
+        for slot in slots:
+            if slot in listed:
+                listed.update(slot.children)
+        return listed
+
+
+def _tree_of(page: Page) -> _Run:
+    """The page's nodes as a tree of runs, with its furniture marked."""
+    tree, runs, leaves, shapes = _Run([page.root], page.title), [], [], {}
+    for run in descend(tree):
+        below = [child for node in run.nodes for child in node.children]
+        run.children = [_Run(nodes, page.title, run.in_headline) for nodes in _runs(below)]
+        run.page_leaves, run.first_leaf = leaves, len(leaves)
+        runs.append(run)
+        if run.tag == TEXT:
+            leaves.append(run)
+    for run in reversed(runs):
+        shapes |= {node: _record_shape(node, shapes) for node in run.nodes}
+        run.sum_up(shapes)
+    for run in runs:
+        run.mark_furniture(tree.chars)
+    return tree
 
 
 def _label(node: Node) -> tuple:
@@ -265,15 +296,15 @@ def _is_headline(node: Node, title: str) -> bool:
     return node.tag == "h1" or (len(heading) > TITLE_SHARE * len(title) and heading in title)
 
 
-def _record_shape(node: Node) -> tuple | None:
+def _record_shape(node: Node, shapes_below: dict[Node, tuple | None]) -> tuple | None:
     """The kinds of fields of an element that has a text and, at either end, a label: a writer's name or a link.
 
     A text under a plain heading is a section of an article, and no record.
     """
     if node.tag not in _RECORD_TAGS:
         return None
-    while len(node.children) == 1 and node.children[0].tag in _RECORD_TAGS:
-        node = node.children[0]
+    if len(node.children) == 1 and node.children[0].tag in _RECORD_TAGS:
+        return shapes_below[node.children[0]]
     fields = [child for child in node.children if child.chars and child.tag not in _INSERTS]
     if not fields or any(map(_plain_heading, fields)):
         return None
@@ -286,13 +317,33 @@ def _match(slot: _Slot, run: _Run) -> tuple[int, list]:
     """The most nodes that can be paired without crossing or changing levels, and the pairs of children that do it.
 
     Equal text or an equal class counts once more, which keeps an optional box from shifting like-named siblings.
+    The steps wait on a list instead of calling each other, since pages may nest deeper than Python's calls can.
     """
-    is_wide = min(len(slot.children), len(run.children)) > _SLACK
-    size, pairs = _align_wide(slot, run) if is_wide else _align(slot.children, run.children, 0, _SLACK)
+    waiting, answer, costly = [((slot, run), _compare(slot, run))], None, {}
+    while waiting:
+        pair, steps = waiting[-1]
+        try:
+            asked = steps.send(answer)
+        except StopIteration as done:
+            waiting.pop()
+            answer = done.value
+            if pair[1].has_wide:
+                costly[pair] = answer
+        else:
+            if (answer := costly.get(asked)) is None:
+                waiting.append((asked, _compare(*asked)))
+    return answer
+
+
+def _compare(slot: _Slot, run: _Run) -> _Steps:
+    size, pairs = 0, []
+    if width := min(len(slot.children), len(run.children)):
+        steps = _align_wide(slot, run) if width > _SLACK else _align(slot.children, run.children, 0, _SLACK)
+        size, pairs = yield from steps
     return 1 + size + (run.text in slot.values) + (run.classes == slot.classes != ""), pairs
 
 
-def _align(slots: list[_Slot], runs: list[_Run], start: int, slack: int) -> tuple[int, list]:
+def _align(slots: list[_Slot], runs: list[_Run], start: int, slack: int) -> _Steps:
     """The best pairs from `start` on, provided that they leave at most `slack` of the shorter list unpaired."""
     behind, ahead = slack + max(len(slots) - len(runs), 0), slack + max(len(runs) - len(slots), 0)
     best = [(0, None)] * (len(runs) + 1)
@@ -303,7 +354,7 @@ def _align(slots: list[_Slot], runs: list[_Run], start: int, slack: int) -> tupl
             above = best[theirs + 1]
             choice = above if above[0] >= best[theirs][0] else best[theirs]
             if slots[ours].label == runs[theirs].label:
-                size, below = _match(slots[ours], runs[theirs])
+                size, below = yield slots[ours], runs[theirs]
                 if before[0] + size > choice[0]:
                     choice = (before[0] + size, (before[1], (ours, theirs, below)))
             before, best[theirs + 1] = above, choice
@@ -314,7 +365,7 @@ def _align(slots: list[_Slot], runs: list[_Run], start: int, slack: int) -> tupl
     return size, pairs
 
 
-def _align_wide(slot: _Slot, run: _Run) -> tuple[int, list]:
+def _align_wide(slot: _Slot, run: _Run) -> _Steps:
     """The pairs that comparing all children with all would give, in about linear time if the lists are alike.
 
     Leading children are paired while neither could do better elsewhere. For the rest the slack grows
@@ -324,14 +375,14 @@ def _align_wide(slot: _Slot, run: _Run) -> tuple[int, list]:
     ours, theirs = _ceilings(slot, run)
     settled, leading = 0, []
     for place, (child_slot, child_run) in enumerate(zip(slots, runs)):
-        size, below = _match(child_slot, child_run) if child_slot.label == child_run.label else (0, [])
+        size, below = (yield child_slot, child_run) if child_slot.label == child_run.label else (0, [])
         if size < max(ours[place], theirs[place]):
             break
         settled += size
         leading.append((place, place, below))
     ceilings, slack = sorted(min(ours, theirs, key=len)[len(leading) :]), _SLACK
     while True:
-        size, pairs = _align(slots, runs, len(leading), slack)
+        size, pairs = yield from _align(slots, runs, len(leading), slack)
         if slack >= len(ceilings) or size > sum(ceilings[slack + 1 :]):
             return settled + size, leading + pairs
         slack *= 4
@@ -378,14 +429,21 @@ def _article(tree: _Run, template: set[_Slot]) -> str:
 
 
 def _region(run: _Run, content: set[_Run]) -> _Run:
-    """The deepest container that holds the article, by the usual amount of content in each slot.
+    """The deepest container that holds the article."""
+    while holder := _holder(run, content):
+        run = holder
+    return run
+
+
+def _holder(run: _Run, content: set[_Run]) -> _Run | None:
+    """The child that holds the whole article, if one does, by the usual amount of content in each slot.
 
     One with the headline and running text is the article however much lies around it. Without running
     text it may be just the article's head, and is weighed against what follows it.
     """
     filled = {child: leaves for child in run.children if (leaves := content.intersection(child.leaves()))}
     if run.tag == "article" or not filled:
-        return run
+        return None
     weights = {child: sum(leaf.slot.usual_chars() for leaf in leaves) for child, leaves in filled.items()}
     total = sum(weights.values())
     titled = [child for child, leaves in filled.items() if {leaf.in_headline for leaf in leaves} == {True, False}]
@@ -397,4 +455,4 @@ def _region(run: _Run, content: set[_Run]) -> _Run:
     likely = likely or [child for child in titled or marked if weights[child] >= (1 - DOMINANT_SHARE) * total]
     if not likely and not any(child.tag in _PROSE for child in filled):
         likely = [child for child in filled if weights[child] >= DOMINANT_SHARE * total]
-    return _region(max(likely, key=weights.get), content) if likely else run
+    return max(likely, key=weights.get, default=None)

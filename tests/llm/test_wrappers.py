@@ -152,6 +152,18 @@ def test_markup_is_read_tolerantly(source, text):
     assert article_texts([source]) == [text]
 
 
+@pytest.mark.parametrize("depth", [10, 70, 3_000])
+def test_furniture_and_template_are_known_at_any_depth(depth):
+    assert article_texts(["<div>" * depth + marked_page(1)]) == ["\n".join(["Story 1", *article(1)])]
+    pages = ["<div>" * depth + unmarked_page(seed) for seed in range(6)]
+    assert article_texts(pages) == ["\n".join(article(seed)) for seed in range(6)]
+
+
+def test_deep_end_tags_close_only_their_own_elements():
+    thread = f"<div class=comments>{'<div>' * 100}first{'</div>' * 100}<p>second</p></div>"
+    assert article_texts([f"<p>The story{thread}"]) == ["The story"]
+
+
 TAGS = ["div", "div class=k1", "div class=k2", "li", "p", "h1", "h2", "a href=/", "article", "td", "title", "form"]
 SCRAPS = [*(f"<{tag}>" for tag in TAGS), *(f"</{tag.split()[0]}>" for tag in TAGS), " word ", " long " * 30]
 
