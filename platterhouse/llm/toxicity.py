@@ -47,12 +47,10 @@ _HELD_WORDS = 300_000
 
 @dataclass(frozen=True)
 class Training:
-    """How much is learnt from, and how strictly. The first four bound what is collected for the fit."""
+    """How much is learnt from, and how strictly. The first two bound the sample and the size of the model."""
 
     max_rows: int = 30_000
     max_terms: int = 4_000
-    passages_per_row: int = 16
-    swaps_per_row: int = 8
     pairing_penalty: float = 1.0
     sparsity_penalty: float = 0.4
     steps: int = 600
@@ -98,9 +96,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     """Learn from the `docs` (`doc_id`, `text`) that `labels` (`doc_id`, `toxic` 0 or 1) covers.
 
     At most `training.max_rows` ids are used, chosen by hash. Spark counts their terms, keeps those that lean
-    towards toxic texts, and turns each text into its passages with the most such terms. It also swaps the
-    identity terms in each text's sentences for others. The fit minimises the log loss of each text's worst
-    passage plus `pairing_penalty` times the squared change of logit that a swap causes.
+    towards toxic texts, and turns each text into all its distinct passages with such terms. It also swaps the
+    identity terms in every sentence for others, and counts the swaps by the terms that they take out and put
+    in. The fit minimises the log loss of each text's worst passage plus `pairing_penalty` times the squared
+    change of logit that a swap causes.
 
     Null ids and labels are ignored. Repeated ids and equal texts count once, with their mean label.
     Without any labelled text, every text scores 0.1.
@@ -111,24 +110,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     texts = chosen.joined_to(docs.select("doc_id", "text"), ["doc_id"])
     sample = materialize(texts.groupBy("text").agg(F.avg("toxic").alias("toxic")))
     terms = _telling_terms(sample, training.max_terms)
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon, nested = _Lexicon(terms), pa.list_(pa.list_(pa.int32()))
-        stand_ins = {term: [x for x in line if x != term] for line in training.identity_terms for term in line[:-1]}
-        for batch in batches:
-            passages, said, swapped = [], [], []
-            for text in (value.as_py() for value in batch["text"]):
-                found = sorted(set(lexicon.passages(_words(text))), key=lambda passage: (-len(passage), passage))
-                pairs = list(islice(counterfactuals(text, stand_ins), training.swaps_per_row))
-                passages.append(found[: training.passages_per_row] or [()])
-                said.append([lexicon.terms_of(sentence) for sentence, _ in pairs])
-                swapped.append([lexicon.terms_of(sentence) for _, sentence in pairs])
-            columns = [batch["toxic"], *(pa.array(column, nested) for column in (passages, said, swapped))]
-            yield pa.record_batch(columns, names=["toxic", "passages", "said", "swapped"])
-
-    schema = "toxic double, passages array<array<int>>, said array<array<int>>, swapped array<array<int>>"
-    examples = sample.mapInArrow(describe, schema).selectExpr("*", "xxhash64(*) AS place").toArrow().sort_by("place")
-    weights, bias = _minimise(examples, len(terms), training)
+    swaps = _counted_swaps(sample, terms, training.identity_terms)
+    weights, bias = _minimise(_examples(sample, terms), swaps, len(terms), training)
     return ToxicityModel({term: float(weight) for term, weight in zip(terms, weights) if weight > 0}, bias)
 
 
@@ -208,11 +191,43 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
     return [row.term for row in surest.collect()]
 
 
+def _examples(sample: DataFrame, terms: Sequence[str]) -> pa.Table:
+    """Each text's label, and the term numbers of its distinct `passages`."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon, nested = _Lexicon(terms), pa.list_(pa.list_(pa.int32()))
+        for batch in batches:
+            passages = [sorted(set(lexicon.passages(_words(text.as_py())))) or [()] for text in batch["text"]]
+            yield pa.record_batch([batch["toxic"], pa.array(passages, nested)], names=["toxic", "passages"])
+
+    examples = sample.mapInArrow(describe, "toxic double, passages array<array<int>>")
+    return examples.selectExpr("*", "xxhash64(*) AS place").toArrow().sort_by("place")
+
+
+def _counted_swaps(sample: DataFrame, terms: Sequence[str], identity_terms: Sequence[Sequence[str]]) -> pa.Table:
+    """The term numbers that a swap has `lost` and `gained`, with the count of `sentences` in which it does so."""
+    stand_ins = {term: [x for x in line if x != term] for line in identity_terms for term in line[:-1]}
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon, numbers = _Lexicon(terms), pa.list_(pa.int32())
+        schema = pa.schema({"lost": numbers, "gained": numbers, "sentences": pa.int64()})
+        for batch in batches:
+            changes = Counter()
+            for pair in chain.from_iterable(counterfactuals(text.as_py(), stand_ins) for text in batch["text"]):
+                said, swapped = (Counter(lexicon.terms_of(sentence)) for sentence in pair)
+                changes[tuple((said - swapped).elements()), tuple((swapped - said).elements())] += 1
+            if changes:
+                yield pa.record_batch([*zip(*changes), list(changes.values())], schema=schema)
+
+    counts = sample.select("text").mapInArrow(tally, "lost array<int>, gained array<int>, sentences bigint")
+    swaps = counts.groupBy("lost", "gained").agg(F.sum("sentences").alias("sentences"))
+    return swaps.selectExpr("*", "xxhash64(size(lost), lost, gained) AS place").toArrow().sort_by("place")
+
+
 class _Counts:
-    """A sparse matrix with a column for each term, and a row for each inner list of a nested column."""
+    """A sparse matrix with a column for each term, and a row for each list of term numbers."""
 
-    def __init__(self, nested: pa.ChunkedArray, n_terms: int) -> None:
-        rows = nested.combine_chunks().flatten()
+    def __init__(self, rows: pa.ListArray, n_terms: int) -> None:
         self.row, self.term = rows.value_parent_indices().to_numpy(), rows.flatten().to_numpy()
         self.n_rows, self.n_terms = len(rows), n_terms
 
@@ -223,12 +238,13 @@ class _Counts:
         return np.bincount(self.term, by_row[self.row], self.n_terms)
 
 
-def _minimise(examples: pa.Table, n_terms: int, training: Training) -> tuple[np.ndarray, float]:
+def _minimise(examples: pa.Table, swaps: pa.Table, n_terms: int, training: Training) -> tuple[np.ndarray, float]:
     """Weights and bias, by Adam steps. No weight is negative, so kind words cannot hide an insult."""
-    toxic = examples["toxic"].to_numpy()
-    passages, said, swapped = (_Counts(examples[name], n_terms) for name in ("passages", "said", "swapped"))
-    text_of = examples["passages"].combine_chunks().value_parent_indices().to_numpy()
-    pairing = 2 * training.pairing_penalty * len(toxic) / max(said.n_rows, 1)
+    toxic, nested = examples["toxic"].to_numpy(), examples["passages"].combine_chunks()
+    passages, text_of = _Counts(nested.flatten(), n_terms), nested.value_parent_indices().to_numpy()
+    lost, gained = (_Counts(swaps[name].combine_chunks(), n_terms) for name in ("lost", "gained"))
+    sentences = swaps["sentences"].to_numpy()
+    pairing = 2 * training.pairing_penalty * len(toxic) * sentences / max(sentences.sum(), 1)
 
     values, drift, energy = np.zeros((3, n_terms + 1))
     weights = values[:-1]
@@ -238,8 +254,8 @@ def _minimise(examples: pa.Table, n_terms: int, training: Training) -> tuple[np.
         error = _logistic(worst + values[-1]) - toxic
         is_worst = logits == worst[text_of]
         blame = is_worst * (error / np.bincount(text_of, is_worst, len(toxic)))[text_of]
-        change = pairing * (said.times(weights) - swapped.times(weights))
-        slope = passages.gradient(blame) + said.gradient(change) - swapped.gradient(change) + training.sparsity_penalty
+        change = pairing * (lost.times(weights) - gained.times(weights))
+        slope = passages.gradient(blame) + lost.gradient(change) - gained.gradient(change) + training.sparsity_penalty
         # One imagined text without terms, labelled 0.1, keeps the bias finite.
         slope = np.append(slope, error.sum() + _logistic(values[-1]) - 0.1)
 

@@ -42,6 +42,28 @@ def test_pairing_removes_false_alarms_on_neutral_mentions(spark, model):
     assert max(model.scores(MENTIONS)) < 0.3
 
 
+def fitted_on(spark, rows):
+    texts, flags = zip(*rows)
+    return fit_toxicity(small_frame(spark, enumerate(texts), TEXTS), small_frame(spark, enumerate(flags), LABELS))
+
+
+def test_groups_are_paired_alike_early_and_late_in_a_text(spark):
+    others = " A woman waves. " * 8
+    early = fitted_on(spark, [(text + others, toxic) for text, toxic in labelled()])
+    late = fitted_on(spark, [(others + text, toxic) for text, toxic in labelled()])
+    assert list(late.scores(MENTIONS)) == pytest.approx(list(early.scores(MENTIONS)), abs=0.05)
+
+
+def test_an_insult_is_learnt_behind_many_passages_with_more_terms(spark):
+    gap = " and" * 130
+    chatter = "".join(f"t{at}a t{at}b{gap} " for at in range(20))
+    rows = [(f"{chatter} oaf {number}", 1) for number in range(20)]
+    rows += [(f"{chatter} {number}", 0) for number in range(20)]
+    rows += [(f"and {number}", 0) for number in range(300)]
+    rude, civil = fitted_on(spark, rows).scores([f"{chatter} oaf", chatter])
+    assert rude > 0.7 and civil < 0.3
+
+
 def test_only_sentences_that_name_a_group_are_swapped():
     pairs = counterfactuals("Nice day. She is Gay! Gayle agrees.", {"gay": ["straight"]})
     assert list(pairs) == [(["she", "is", "gay"], ["she", "is", "straight"])]
