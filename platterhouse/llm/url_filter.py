@@ -65,15 +65,14 @@ def mine_rules(
     min_support: float = 0.005,
     min_confidence: float = 0.9,
     min_urls: int = 2,
-    max_items: int = 3,
     basket_tokens: int = 8,
 ) -> DataFrame:
     """The token combinations that predict `blocked` among rows of `url` and that flag.
 
-    FP-growth finds the combinations of up to `max_items` in at least the share `min_support` of the blocked
+    FP-growth finds the combinations, of any length, in at least the share `min_support` of the blocked
     URLs, and in `min_urls` of them. Each is then counted in all labelled URLs, and stays if `min_confidence`
-    of its matches are blocked and no part of it is a rule already. FP-growth lists combinations of any
-    length, which double with each token. So those of URLs with over `basket_tokens` frequent tokens are
+    of its matches are blocked and no part of it is a rule already. FP-growth lists all combinations,
+    which double with each token. So those of URLs with over `basket_tokens` frequent tokens are
     grown item by item instead. That setting changes the work, and never the rules.
 
     A rule has sorted `items`, `support` in URLs, `confidence`, and the rarest item as the `token` under
@@ -100,12 +99,13 @@ def mine_rules(
     # A combination that `least` URLs have is in more than `spare` wide ones, or else in `least - spare` others.
     n_wide = proposed.rows.where(is_wide).agg(F.sum("blocked")).first()[0] or 0
     spare = min(n_wide, least // 2)
-    itemsets = _frequent_itemsets(transactions, least - spare).where(f"size(items) <= {max_items}")
+    itemsets = _frequent_itemsets(transactions, least - spare)
     if n_wide > spare:
-        itemsets = itemsets.union(_grown_itemsets(proposed.rows.where(is_wide), spare + 1, max_items))
+        itemsets = itemsets.union(_grown_itemsets(proposed.rows.where(is_wide), baskets, spare + 1, min_confidence))
 
     items = frequent.joined_to(itemsets.selectExpr("items", "explode(items) AS token"), ["token"])
-    candidates = SideTable(keep_first(items, ["items"], ["seen", "token"]).select("token", "items"))
+    indexed = items.groupBy("items").agg(F.expr("min_by(token, (seen, token)) AS token"), F.max("share").alias("share"))
+    candidates = SideTable(indexed.where(f"size(items) = 1 OR share < {min_confidence}D").select("token", "items"))
     counted = _matches(baskets, candidates).groupBy("token", "items").agg(*totals)
     rules = counted.selectExpr("token", "items", "blocked AS support", "blocked / urls AS confidence")
     confident = SideTable(rules.where(f"support >= {least} AND confidence >= {min_confidence}D"))
@@ -127,15 +127,31 @@ def _frequent_itemsets(transactions: DataFrame, least: int) -> DataFrame:
     return miner.fit(transactions).freqItemsets.selectExpr("sort_array(items) AS items")
 
 
-def _grown_itemsets(baskets: DataFrame, least: int, max_items: int) -> DataFrame:
-    """The combinations in `least` blocked URLs, size by size. Only `unsure` tokens, no rules alone, are combined."""
-    proposals, found = baskets.selectExpr("blocked", "explode(transform(items, item -> array(item))) AS items"), []
+def _grown_itemsets(wide: DataFrame, baskets: DataFrame, least: int, min_confidence: float) -> DataFrame:
+    """The combinations in `least` of the `wide` blocked URLs that may be rules, size by size until none is left.
+
+    One grows only while it is not confident among all `baskets`, and each of its tokens keeps out some allowed
+    URL. Otherwise every confident combination that contains it has a confident part, and so is no rule.
+    """
+
+    def common(proposals: DataFrame) -> DataFrame:
+        return proposals.groupBy("items").agg(F.sum("blocked").alias("support")).where(f"support >= {least}")
+
+    singles = common(wide.selectExpr("blocked", "explode(transform(items, item -> array(item))) AS items"))
+    found = [SideTable(singles.selectExpr("items[0] AS token", "items", "bigint(NULL) AS allowed_by_part"))]
+    totals = [F.expr("sum(urls - blocked) AS allowed"), F.expr("sum(blocked) / sum(urls) AS confidence")]
+    can_grow = f"confidence < {min_confidence}D AND coalesce(allowed < allowed_by_part, true)"
     longer = "transform(filter(tokens, next -> next > element_at(items, -1)), next -> array_append(items, next))"
-    for _ in range(max_items):
-        common = proposals.groupBy("items").agg(F.sum("blocked").alias("support")).where(f"support >= {least}")
-        found.append(SideTable(common.selectExpr("items[0] AS token", "items")))
-        holders = _matches(baskets.selectExpr("unsure AS tokens", "blocked"), found[-1])
-        proposals = holders.selectExpr("blocked", f"explode({longer}) AS items")
+    while found[-1].count:
+        counted = _matches(baskets, found[-1]).groupBy("token", "items", "allowed_by_part").agg(*totals)
+        growing = SideTable(counted.where(can_grow).select("token", "items", "allowed"))
+        holders = _matches(wide.selectExpr("unsure AS tokens", "blocked"), growing)
+        grown = common(holders.selectExpr("blocked", f"explode({longer}) AS items"))
+        parts = grown.selectExpr("items", "explode(transform(items, item -> array_remove(items, item))) AS part")
+        parts = parts.join(growing.rows.selectExpr("items AS part", "allowed"), "part")
+        grown = parts.groupBy("items").agg(F.count("*").alias("parts"), F.min("allowed").alias("allowed_by_part"))
+        promising = grown.where("parts = size(items)")
+        found.append(SideTable(promising.selectExpr("items[0] AS token", "items", "allowed_by_part")))
     return stack(level.rows.select("items") for level in found)
 
 

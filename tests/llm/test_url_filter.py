@@ -57,6 +57,15 @@ def test_a_rule_of_common_tokens_is_found_in_very_long_urls(spark):
     assert rules == {"host:free host:win", *(f"path:{word}" for word in plain.VOCABULARY[:500])}
 
 
+@pytest.mark.parametrize(("size", "n_fillers"), [(4, 0), (5, 30)])
+def test_a_rule_is_found_however_many_tokens_it_needs(spark, size, n_fillers):
+    words, filler = sorted(WORDS[:size]), "/".join(plain.VOCABULARY[:n_fillers])
+    rows = [(f"http://{'-'.join(words)}/{filler}/{number}", True) for number in range(3)]
+    rows += [(f"http://{'-'.join(part)}/{filler}", False) for part in itertools.combinations(words, size - 1)]
+    rules = mine_rules(small_frame(spark, rows, LABELS)).select("items", "support", "confidence").collect()
+    assert rules == [([f"host:{word}" for word in words], 3, 1.0)]
+
+
 def test_the_longest_listed_rule_decides(any_spark):
     long_host = "a." * 20_000 + "net"
     cases = [
