@@ -38,9 +38,12 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """As many tokens as before, with more even sources. A document comes once for each time it is to be read."""
+    """As many tokens as before, with more even sources. A document comes once for each time it is to be read.
+
+    The rows come in the mixed order: block after block, with each source spread evenly.
+    """
     mixture = mix_sources(docs.select(*DOCUMENT_COLUMNS), max_epochs=queries.MAX_EPOCHS)
-    return mixture.rows.select(*DOCUMENT_COLUMNS)
+    return mixture.rows.orderBy("position", "source", "epoch", "block", "doc_id").select(*DOCUMENT_COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,13 +61,25 @@ STAGES = [
     ("bpe", tokenize),
 ]
 
+# The stages whose results are in the mixed order.
+_ORDERED_STAGES = frozenset({"mixing", "bpe"})
+
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet to the shared folder and read again."""
+    """Apply the stages to `documents`. Each result is written as Parquet to the shared folder and read again.
+
+    The token rows come in the mixed order.
+    """
     docs = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         path = new_folder(spark, name)
         with short_lived_scratch(spark):
             stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        docs = _read_in_order(spark, path) if name in _ORDERED_STAGES else spark.read.parquet(path)
     return docs
+
+
+def _read_in_order(spark: SparkSession, path: str) -> DataFrame:
+    """The rows in the order in which they were written. Left to itself, Spark reads the largest files first."""
+    part = F.expr("int(regexp_extract(_metadata.file_name, '^part-([0-9]+)', 1))")
+    return spark.read.parquet(path).orderBy(part, "_metadata.file_name", "_metadata.row_index")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from platterhouse.llm import queries
+from platterhouse.llm.mixing import mix_sources
 from platterhouse.operators.rows import small_frame
 from platterhouse.storage.scratch import materialize
 from tests.llm import plain
@@ -67,6 +68,15 @@ def test_mixing_evens_out_the_sources_and_every_row_is_tokenized(stages):
     assert rows_of(stages["bpe"][1].where("n_tokens = size(ids)"), "doc_id") == rows_of(stages["bpe"][0], "doc_id")
 
 
+def test_the_tokens_come_in_the_mixed_order(spark, sample_dir, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    mixture = mix_sources(queries.read_table(session, sample_dir, "documents"), max_epochs=queries.MAX_EPOCHS)
+    places = sorted(mixture.rows.select("position", "source", "doc_id").collect())
+    assert [row.doc_id for row in corpus_pipeline.run(session, sample_dir).collect()] == [row.doc_id for row in places]
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_each_stage_takes_odd_rows(spark, tmp_path, name):
     small_frame(spark, [(1, 0), (None, None)], "doc_id bigint, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
