@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from platterhouse.functions.times import minute_number
 from platterhouse.operators.rows import stack
-from platterhouse.operators.skew import hot_keys, lookup
+from platterhouse.operators.skew import hot_keys, in_bounded_tasks, lookup
 from platterhouse.storage.scratch import materialize
 
 # An aggregate that can be applied to its own results (F.sum, F.min or F.max), and its input as SQL.
@@ -154,11 +154,11 @@ def summarise_runs(
         return spans.selectExpr("*", f"{opens} AS _opens").selectExpr("*", f"max(_opens) {history} AS started_at")
 
     is_hot = F.col(key).isin(list(hot))
-    parts = [with_run_start(rows.where(~is_hot), time, time)]
+    parts = [with_run_start(in_bounded_tasks(rows.where(~is_hot), key), time, time)]
     if hot:
         # No run ends inside a slice as short as the gap, so the first and last time of each slice tell all.
         sliced = rows.where(is_hot).withColumn("_slice", F.floor(minute_number(time) / gap_minutes))
         slices = sliced.groupBy(key, "_slice").agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
         starts = materialize(with_run_start(slices, "_first", "_last").select(key, "_slice", "started_at"))
-        parts.append(lookup(sliced, starts, ["_slice", key]))
+        parts.append(in_bounded_tasks(lookup(sliced, starts, ["_slice", key]), *rows.columns))
     return stack(part.groupBy(key, "started_at").agg(*totals) for part in parts)

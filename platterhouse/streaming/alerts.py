@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from platterhouse.functions.times import day_of, hour_start
 from platterhouse.operators.rows import with_keys
-from platterhouse.operators.skew import hot_keys
+from platterhouse.operators.skew import hot_keys, task_count
 from platterhouse.operators.timeline import summarise_runs
+from platterhouse.session import shuffle_partitions
 from platterhouse.storage.scratch import materialize
 from platterhouse.streaming.ledger import LedgerView
 from platterhouse.streaming.orders import timed_order_stream
@@ -73,7 +74,9 @@ def order_runs(orders: DataFrame) -> DataFrame:
     """
     totals = [F.max("placed_at").alias("ended_at"), F.count_distinct("order_id").alias("order_count")]
     placed = orders.select("listing_id", "order_id", "placed_at")
-    runs = summarise_runs(placed, "listing_id", "placed_at", RUSH_GAP_MINUTES, hot_keys("listing_id", placed), totals)
+    tasks = max(task_count(placed), shuffle_partitions(orders.sparkSession))
+    hot = hot_keys("listing_id", placed, partitions=tasks)
+    runs = summarise_runs(placed, "listing_id", "placed_at", RUSH_GAP_MINUTES, hot, totals)
     dated = runs.withColumn("day", day_of("started_at"))
     return dated.where(f"order_count >= {MIN_RUSH_ORDERS} OR day != date(ended_at)")
 
