@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platterhouse.functions.times import day_of, hour_start
-from platterhouse.operators.rows import with_keys
-from platterhouse.operators.skew import hot_keys, task_count
+from platterhouse.operators.rows import stack, with_keys
+from platterhouse.operators.skew import bounded_parts, hot_keys, task_count
 from platterhouse.operators.timeline import summarise_runs
 from platterhouse.session import shuffle_partitions
 from platterhouse.storage.scratch import materialize
@@ -40,8 +40,13 @@ def cancellation_alerts(orders: DataFrame) -> DataFrame:
 
     `orders` comes from `with_windows`.
     """
+    marked = orders.selectExpr(*_LISTING_DAY, "order_id", "windows", "status = 'cancelled' AS cancelled")
+    return stack(map(_alerts_among, bounded_parts(marked, _LISTING_DAY, ["order_id"])))
+
+
+def _alerts_among(orders: DataFrame) -> DataFrame:
     distinct = orders.groupBy(*_LISTING_DAY, "order_id").agg(
-        F.expr("bit_or(windows) AS placed_in"), F.expr("bit_or(IF(status = 'cancelled', windows, 0)) AS cancelled_in")
+        F.expr("bit_or(windows) AS placed_in"), F.expr("bit_or(IF(cancelled, windows, 0)) AS cancelled_in")
     )
 
     def counts_from(hour: int) -> Column:

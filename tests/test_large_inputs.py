@@ -12,6 +12,7 @@ from tests.support import assert_same, on_sample_days, rows_of
 # Queries that sort or group single orders, with the columns by which they share those out.
 BOUNDED_QUERIES = {
     alerts.stream_order_rushes: ["listing_id"],
+    alerts.stream_cancellation_alerts: ["listing_id", "day"],
 }
 
 
