@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from platterhouse.operators import skew
+from platterhouse.storage.tables import Table
 from platterhouse.streaming import alerts
 from tests.support import assert_same, on_sample_days, rows_of
 
@@ -63,3 +64,8 @@ def test_parts_spread_a_hot_key_and_keep_null_keys(cramped_spark):
     assert rows_of(usual.union(hot)) == rows_of(rows)
     assert rows_of(hot.select("key").distinct()) == [(0,)]
     assert hot.selectExpr("spark_partition_id()").distinct().count() > 1
+
+
+def test_tables_store_rising_ids_in_under_a_byte_each(spark, tmp_path):
+    Table(spark, f"{tmp_path}/ids").replace(spark.range(0, 100_000, 1, 1))
+    assert sum(file.stat().st_size for file in tmp_path.glob("ids/*.parquet")) < 100_000
