@@ -69,3 +69,10 @@ def test_parts_spread_a_hot_key_and_keep_null_keys(cramped_spark):
 def test_tables_store_rising_ids_in_under_a_byte_each(spark, tmp_path):
     Table(spark, f"{tmp_path}/ids").replace(spark.range(0, 100_000, 1, 1))
     assert sum(file.stat().st_size for file in tmp_path.glob("ids/*.parquet")) < 100_000
+
+
+def test_staged_partitions_go_live_without_a_shuffle(spark, tmp_path, written_plans):
+    table = Table(spark, f"{tmp_path}/days", "day").replace(spark.range(4).selectExpr("id", "id % 2 AS day"))
+    table.rewrite({"day=0"}, lambda stored: stored.where("id > 0"))
+    assert "Exchange" not in written_plans[table.path]
+    assert rows_of(table.read()) == [(1, 1), (2, 0), (3, 1)]
