@@ -23,18 +23,27 @@ class LedgerView:
     """The table `result` of a job, kept equal to `compute` over its table `ledger`.
 
     Both tables have the columns `day` and `bucket_by`. Rows that differ in one of them do not affect each other.
+    With `arranged`, `compute` leaves each task with few days, and its rows are stored without another shuffle.
     """
 
-    def __init__(self, job: StreamJob, compute: Callable[[DataFrame], DataFrame], day: str, bucket_by: str):
+    def __init__(
+        self,
+        job: StreamJob,
+        compute: Callable[[DataFrame], DataFrame],
+        day: str,
+        bucket_by: str,
+        arranged: bool = False,
+    ):
         self.ledger = job.table("ledger", day, bucket_by)
         self.result = replace(job.table("result", day, bucket_by), buckets_like=self.ledger)
         self.compute = compute
+        self.arranged = arranged
 
     def enter(self, rows: DataFrame) -> None:
         """Add a batch to the ledger and bring the result up to date."""
         if not self.result.exists():
             self.ledger.append(rows)
-            self.result.replace(self.compute(self.ledger.read()))
+            self.result.replace(self.compute(self.ledger.read()), arranged=self.arranged)
             return
         arrived = materialize(rows.distinct())
         if touched := self.ledger.partitions_of(arrived):
@@ -44,4 +53,4 @@ class LedgerView:
 
     def revise(self, arrived: DataFrame, touched: set[str]) -> None:
         """Redo the result in the partitions of the arrived rows. Views whose rows reach further override this."""
-        self.result.put_partitions(touched, self.compute(self.ledger.read(touched)))
+        self.result.put_partitions(touched, self.compute(self.ledger.read(touched)), self.arranged)

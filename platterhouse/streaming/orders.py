@@ -7,9 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platterhouse.functions.times import hour_number, hour_start
+from platterhouse.functions.times import day_of, hour_number, hour_start
 from platterhouse.operators.rows import stack, with_keys, without_keys
-from platterhouse.operators.skew import lookup
+from platterhouse.operators.skew import distinct_lookup
 from platterhouse.plans import daily, staging
 from platterhouse.plans.models import Models
 from platterhouse.plans.report import with_platform
@@ -88,7 +88,7 @@ def stream_orders_weather(
     """Each distinct order with every distinct reading of its outlet and hour, or with nulls until one arrives."""
     job = StreamJob(spark, "orders_weather", data_dir, warehouse_dir, pace)
     dimensions = Models(job.raw)
-    key, order = ["outlet_id", "day", "hour"], ["order_id", "listing_id", "placed_at"]
+    key, order = ["hour", "outlet_id"], ["order_id", "listing_id", "placed_at"]
     reading = ["weather_ts", "temperature_2m", "wind_speed_10m"]
     orders = timed_order_stream(job).selectExpr(*order, "order_date AS day", "hour")
     readings = (
@@ -100,13 +100,13 @@ def stream_orders_weather(
     def match(rows: DataFrame) -> DataFrame:
         placed = rows.where("order_id IS NOT NULL").select(*key, *order)
         measured = rows.where("order_id IS NULL").select(*key, *reading)
-        return lookup(placed.distinct(), measured.distinct(), key, hot_in=placed)
+        return distinct_lookup(placed, measured, key).withColumn("day", day_of("placed_at"))
 
     def handle(batch: DataFrame, _: int) -> None:
         rows = dimensions.with_listing(batch, "outlet_id")
         view.enter(rows.selectExpr("coalesce(outlet_id, measured_at) AS outlet_id", "day", "hour", *order, *reading))
 
-    view = LedgerView(job, match, day="day", bucket_by="hour")
+    view = LedgerView(job, match, day="day", bucket_by="hour", arranged=True)
     return job.run(stack([orders, readings]), handle, view.result).select(*order, "outlet_id", *reading)
 
 

@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from platterhouse.definitions import definition
 from platterhouse.operators import skew
 from platterhouse.storage.tables import Table
 from platterhouse.streaming import alerts
-from tests.support import assert_same, on_sample_days, rows_of
+from platterhouse.streaming.orders import stream_orders_weather
+from tests.support import assert_same, on_sample_days, rows_of, run_sql
 
 # Queries that sort or group single orders, with the columns by which they share those out.
 BOUNDED_QUERIES = {
@@ -76,3 +78,10 @@ def test_staged_partitions_go_live_without_a_shuffle(spark, tmp_path, written_pl
     table.rewrite({"day=0"}, lambda stored: stored.where("id > 0"))
     assert "Exchange" not in written_plans[table.path]
     assert rows_of(table.read()) == [(1, 1), (2, 0), (3, 1)]
+
+
+def test_orders_meet_their_weather_in_one_shuffle(cramped_spark, awkward_dir, written_plans):
+    matched = stream_orders_weather(cramped_spark, awkward_dir)
+    [plan] = [plan for path, plan in written_plans.items() if path.endswith("result.parquet")]
+    assert plan.count("Exchange") == 1
+    assert_same(matched.toArrow(), run_sql(definition("stream_orders_weather"), awkward_dir))
