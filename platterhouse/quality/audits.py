@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from platterhouse.functions.times import EPOCH_DAY
 from platterhouse.operators.rows import labelled, stack
+from platterhouse.operators.skew import bounded_parts
 from platterhouse.plans import daily
 from platterhouse.plans.models import Models
 from platterhouse.plans.staging import RULES, Rules, with_parsed_times
@@ -110,10 +111,17 @@ def order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     An order counts once per listing and day that it names, `times_counted` in all. If its outcome
     differs, it counts as both completed and cancelled.
     """
-    counted = Models.read(spark, data_dir).stg_orders.groupBy("order_id", *daily.LISTING_DAY).agg(
+    messages = Models.read(spark, data_dir).stg_orders.selectExpr(
+        "order_id", *daily.LISTING_DAY, "status <=> 'completed' AS completed", "status <=> 'cancelled' AS cancelled"
+    )
+    return stack(map(_conflicts_among, bounded_parts(messages, ["order_id"], daily.LISTING_DAY)))
+
+
+def _conflicts_among(messages: DataFrame) -> DataFrame:
+    counted = messages.groupBy("order_id", *daily.LISTING_DAY).agg(
         F.count("*").alias("messages"),
-        F.expr("bool_or(status <=> 'completed') AS completed"),
-        F.expr("bool_or(status <=> 'cancelled') AS cancelled"),
+        F.expr("bool_or(completed) AS completed"),
+        F.expr("bool_or(cancelled) AS cancelled"),
     )
     orders = counted.groupBy("order_id").agg(
         F.sum("messages").alias("messages"),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from platterhouse.definitions import definition
 from platterhouse.operators import skew
+from platterhouse.quality import audits
 from platterhouse.storage.tables import Table
 from platterhouse.streaming import alerts
 from platterhouse.streaming.orders import stream_orders_weather
@@ -16,6 +17,7 @@ from tests.support import assert_same, on_sample_days, rows_of, run_sql
 BOUNDED_QUERIES = {
     alerts.stream_order_rushes: ["listing_id"],
     alerts.stream_cancellation_alerts: ["listing_id", "day"],
+    audits.order_conflicts: ["order_id"],
 }
 
 
