@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from platterhouse.analytics import demand_factors
 from platterhouse.definitions import definition
 from platterhouse.operators import skew
 from platterhouse.quality import audits
@@ -18,6 +19,7 @@ BOUNDED_QUERIES = {
     alerts.stream_order_rushes: ["listing_id"],
     alerts.stream_cancellation_alerts: ["listing_id", "day"],
     audits.order_conflicts: ["order_id"],
+    demand_factors.demand_correlations: ["listing_id", "order_date"],
 }
 
 
