@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from platterhouse.analytics import demand_factors
 from platterhouse.definitions import definition
 from platterhouse.operators import skew
-from platterhouse.quality import audits
+from platterhouse.quality import audits, findings
 from platterhouse.storage.tables import Table
 from platterhouse.streaming import alerts
 from platterhouse.streaming.orders import stream_orders_weather
@@ -20,6 +20,7 @@ BOUNDED_QUERIES = {
     alerts.stream_cancellation_alerts: ["listing_id", "day"],
     audits.order_conflicts: ["order_id"],
     demand_factors.demand_correlations: ["listing_id", "order_date"],
+    findings.all_checks: ["order_id"],
 }
 
 
