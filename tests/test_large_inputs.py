@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from platterhouse.analytics import demand_factors
+from platterhouse.analytics import demand_factors, rollups
 from platterhouse.definitions import definition
 from platterhouse.operators import skew
 from platterhouse.quality import audits, findings
@@ -21,6 +21,7 @@ BOUNDED_QUERIES = {
     audits.order_conflicts: ["order_id"],
     demand_factors.demand_correlations: ["listing_id", "order_date"],
     findings.all_checks: ["order_id"],
+    rollups.listing_cohort_retention: ["listing_id", "order_date"],
 }
 
 
