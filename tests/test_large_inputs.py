@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from platterhouse.analytics import demand_factors, rollups
 from platterhouse.definitions import definition
-from platterhouse.learning import trend
+from platterhouse.learning import segments, trend
 from platterhouse.operators import skew
 from platterhouse.quality import audits, findings
 from platterhouse.storage.tables import Table
@@ -24,6 +24,7 @@ BOUNDED_QUERIES = {
     findings.all_checks: ["order_id"],
     rollups.listing_cohort_retention: ["listing_id", "order_date"],
     trend.listing_demand_trend: ["listing_id", "order_date"],
+    segments.listing_segments: ["listing_id", "order_date"],
 }
 
 
