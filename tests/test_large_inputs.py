@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from platterhouse.analytics import demand_factors, rollups
+from platterhouse.analytics import demand_factors, orders, rollups
 from platterhouse.definitions import definition
 from platterhouse.learning import segments, trend
 from platterhouse.operators import skew
@@ -25,6 +25,7 @@ BOUNDED_QUERIES = {
     rollups.listing_cohort_retention: ["listing_id", "order_date"],
     trend.listing_demand_trend: ["listing_id", "order_date"],
     segments.listing_segments: ["listing_id", "order_date"],
+    orders.order_anomalies: ["listing_id", "order_date"],
 }
 
 
