@@ -26,6 +26,7 @@ BOUNDED_QUERIES = {
     trend.listing_demand_trend: ["listing_id", "order_date"],
     segments.listing_segments: ["listing_id", "order_date"],
     orders.order_anomalies: ["listing_id", "order_date"],
+    rollups.org_outlet_rollup: ["listing_id", "order_date"],
 }
 
 
