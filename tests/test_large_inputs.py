@@ -27,6 +27,7 @@ BOUNDED_QUERIES = {
     segments.listing_segments: ["listing_id", "order_date"],
     orders.order_anomalies: ["listing_id", "order_date"],
     rollups.org_outlet_rollup: ["listing_id", "order_date"],
+    demand_factors.outlet_weather_sensitivity: ["listing_id", "order_date"],
 }
 
 
