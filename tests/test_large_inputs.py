@@ -28,6 +28,7 @@ BOUNDED_QUERIES = {
     orders.order_anomalies: ["listing_id", "order_date"],
     rollups.org_outlet_rollup: ["listing_id", "order_date"],
     demand_factors.outlet_weather_sensitivity: ["listing_id", "order_date"],
+    rollups.report_tier_cube: ["listing_id", "order_date"],
 }
 
 
