@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from platterhouse.analytics import demand_factors, orders, rollups
 from platterhouse.definitions import definition
+from platterhouse.jobs import check
 from platterhouse.learning import segments, trend
 from platterhouse.operators import skew
 from platterhouse.quality import audits, findings
@@ -29,6 +30,7 @@ BOUNDED_QUERIES = {
     rollups.org_outlet_rollup: ["listing_id", "order_date"],
     demand_factors.outlet_weather_sensitivity: ["listing_id", "order_date"],
     rollups.report_tier_cube: ["listing_id", "order_date"],
+    check.warehouse_test: ["listing_id", "order_date"],
 }
 
 
