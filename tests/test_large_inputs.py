@@ -31,6 +31,7 @@ BOUNDED_QUERIES = {
     demand_factors.outlet_weather_sensitivity: ["listing_id", "order_date"],
     rollups.report_tier_cube: ["listing_id", "order_date"],
     check.warehouse_test: ["listing_id", "order_date"],
+    demand_factors.weather_order_lift: ["listing_id", "order_date"],
 }
 
 
