@@ -10,6 +10,8 @@ from platterhouse.definitions import definition
 from platterhouse.jobs import check
 from platterhouse.learning import segments, trend
 from platterhouse.operators import skew
+from platterhouse.plans.daily import hourly_weather_sql
+from platterhouse.plans.models import Models
 from platterhouse.quality import audits, findings
 from platterhouse.storage.tables import Table
 from platterhouse.streaming import alerts
@@ -101,3 +103,11 @@ def test_orders_meet_their_weather_in_one_shuffle(cramped_spark, awkward_dir, wr
     [plan] = [plan for path, plan in written_plans.items() if path.endswith("result.parquet")]
     assert plan.count("Exchange") == 1
     assert_same(matched.toArrow(), run_sql(definition("stream_orders_weather"), awkward_dir))
+
+
+def test_the_hourly_weather_view_shuffles_readings_and_not_partial_sums(spark, awkward_dir, capsys):
+    hours = spark.sql(hourly_weather_sql("{readings}"), readings=Models.read(spark, awkward_dir).stg_weather)
+    hours.explain()
+    [_, below_shuffle] = capsys.readouterr().out.split("Exchange")
+    assert "Aggregate" not in below_shuffle
+    assert_same(hours.toArrow(), run_sql(definition("int_hourly_weather"), awkward_dir))
