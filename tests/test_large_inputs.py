@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from platterhouse.analytics import demand_factors, orders, rollups
 from platterhouse.definitions import definition
 from platterhouse.jobs import check
-from platterhouse.learning import segments, trend
+from platterhouse.learning import baseline, segments, trend
 from platterhouse.operators import skew
 from platterhouse.plans.daily import hourly_weather_sql
 from platterhouse.plans.models import Models
@@ -34,6 +34,7 @@ BOUNDED_QUERIES = {
     rollups.report_tier_cube: ["listing_id", "order_date"],
     check.warehouse_test: ["listing_id", "order_date"],
     demand_factors.weather_order_lift: ["listing_id", "order_date"],
+    baseline.demand_baseline_fit: ["listing_id", "order_date"],
 }
 
 
