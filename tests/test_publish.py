@@ -1,6 +1,8 @@
 """Taking deliveries into a warehouse. The broken lines and failing rows are made up for the tests."""
 
 from dataclasses import replace
+from datetime import date, datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,10 +11,12 @@ from platterhouse import cli
 from platterhouse.jobs.build import BuildFailed, daily_reporting, report_table
 from platterhouse.jobs.load import load_delivery, read_delivery
 from platterhouse.jobs.publish import publish_delivery, rejected_by_delivery, take_delivery
+from platterhouse.plans import daily
+from platterhouse.plans.models import Models
 from platterhouse.sources.raw import RawTables
 from platterhouse.sources.schemas import FEEDS
 from platterhouse.storage.tables import Warehouse
-from tests.support import rows_of, write_exports, write_tables
+from tests.support import add_file, assert_same, rows_of, write_exports, write_tables
 
 PLATFORM = "1,Delivery,Beta,de"
 
@@ -73,3 +77,48 @@ def test_deliveries_pile_up_on_a_full_load(spark, warehouse, tmp_path):
     assert rows_of(report_table(warehouse).read(), "actual_orders") == [(3,)]
     stored = rows_of(spark.table(f"{warehouse.name}_raw.listing_orders"), "order_id", "load")
     assert stored == [(1, "initial"), (2, "delivery_2"), (3, "delivery_3")]
+
+
+@pytest.fixture
+def history(tmp_path):
+    days = [f"2024-03-0{day}" for day in (1, 2, 3)]
+    rows = {
+        "listings": [(1, 1, 1, "1969-01-01"), (2, 1, 1, "2024-01-01")],
+        "listing_orders": [(order, 1, day, "completed") for order, day in enumerate([*days, "unreadable"])],
+        "orders_daily": [(day, 2, 5, day) for day in days],
+        "rank_snapshots": [(1, day, day, True, 9) for day in days],
+        "ratings_agg": [(day, 1, 10, 4.0) for day in days],
+        "weather": [(1, datetime(2024, 3, 1), 5.0, 50.0, 3.0)],
+    }
+    write_tables(tmp_path / "past 100%", **rows)
+    return tmp_path / "past 100%"
+
+
+def assert_report_equals_a_rebuild(warehouse, folder):
+    weather = RawTables(warehouse.spark, folder)["weather"]
+    rebuilt = Models(RawTables(warehouse.spark, warehouse.folder("raw")).replacing(weather=weather)).daily_reporting
+    assert_same(report_table(warehouse).read().select(rebuilt.columns).toArrow(), rebuilt.toArrow())
+
+
+def test_deliveries_sum_up_only_their_days_and_give_the_whole_report(spark, history, warehouse, tmp_path):
+    def publish(name, **lines):
+        delivery = read_delivery(spark, write_exports(tmp_path / name, **lines))
+        publish_delivery(delivery, RawTables(spark, history), warehouse, name)
+
+    daily_reporting(spark, str(history), warehouse.root)
+    publish("first", orders=["1,1,2024-03-01 23:30:00-02:00,cancelled", "3,1,soon,"], ratings_agg=["2024-03-02,1,12,4"])
+    with patch("platterhouse.plans.models.daily", wraps=daily) as watched:
+        publish("second", rank=["1,2024-03-03,2024-03-03,false,2"], orders_daily=["2024-03-02,2,7,2024-03-04"])
+    watched.daily_weather.assert_not_called()
+    assert rows_of(*watched.daily_rank.call_args.args, "rank_date", "rank") == [(date(2024, 3, 3), 2)]
+    assert rows_of(watched.daily_orders.call_args.args[0], "order_date", "daily_orders") == [(date(2024, 3, 2), 7)]
+    assert_report_equals_a_rebuild(warehouse, history)
+
+
+def test_summaries_of_raw_tables_that_have_changed_since_are_not_used(spark, history, warehouse, tmp_path):
+    daily_reporting(spark, str(history), warehouse.root)
+    add_file(history, "listing_orders", [(9, 2, "2024-03-01", "completed")])
+    add_file(history, "weather", [(1, datetime(2024, 3, 2), 7.0, 60.0, 4.0)])
+    delivery = read_delivery(spark, write_exports(tmp_path / "exports", orders=["8,1,2024-03-03,"]))
+    publish_delivery(delivery, RawTables(spark, history), warehouse, "1")
+    assert_report_equals_a_rebuild(warehouse, history)
