@@ -1,6 +1,7 @@
 """The paths that keep memory and disk use down on large inputs, taken here by small ones."""
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -13,10 +14,11 @@ from platterhouse.operators import skew
 from platterhouse.plans.daily import hourly_weather_sql
 from platterhouse.plans.models import Models
 from platterhouse.quality import audits, findings
+from platterhouse.session import temporary_setting
 from platterhouse.storage.tables import Table
 from platterhouse.streaming import alerts
 from platterhouse.streaming.orders import stream_orders_weather
-from tests.support import assert_same, on_sample_days, rows_of, run_sql
+from tests.support import assert_same, on_sample_days, rows_of, run_sql, write_tables
 
 # Queries that sort or group single orders, with the columns by which they share those out.
 BOUNDED_QUERIES = {
@@ -112,3 +114,18 @@ def test_the_hourly_weather_view_shuffles_readings_and_not_partial_sums(spark, a
     [_, below_shuffle] = capsys.readouterr().out.split("Exchange")
     assert "Aggregate" not in below_shuffle
     assert_same(hours.toArrow(), run_sql(definition("int_hourly_weather"), awkward_dir))
+
+
+@pytest.mark.parametrize("threshold", ["5k", "10m"])
+def test_the_listing_days_are_not_broadcast_to_their_weather(spark, tmp_path, capsys, threshold):
+    folder = write_tables(
+        tmp_path,
+        listings=[(1, 1, 1, "2024-01-01")],
+        listing_orders=[(1, 1, "2024-03-01", "completed")],
+        weather=[(outlet, datetime(2024, 3, 1), outlet / 7, 50.0, outlet / 9) for outlet in range(5_000)],
+    )
+    with temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", threshold):
+        lift = demand_factors.weather_order_lift(spark, folder)
+        lift.explain()
+        assert "BuildLeft" not in capsys.readouterr().out
+        assert_same(lift.toArrow(), run_sql(definition("weather_order_lift"), folder))
