@@ -129,3 +129,14 @@ def test_the_listing_days_are_not_broadcast_to_their_weather(spark, tmp_path, ca
         lift.explain()
         assert "BuildLeft" not in capsys.readouterr().out
         assert_same(lift.toArrow(), run_sql(definition("weather_order_lift"), folder))
+
+
+def test_ranks_are_summed_up_in_one_shuffle_that_grows_with_them(cramped_spark, awkward_dir, capsys):
+    expected = run_sql(definition("int_daily_rank"), awkward_dir)
+    assert_same(Models.read(cramped_spark, awkward_dir).int_daily_rank.toArrow(), expected)
+    with temporary_setting(cramped_spark, skew.HOT_KEY_ROWS_SETTING, "1000000"):
+        ranks = Models.read(cramped_spark, awkward_dir).int_daily_rank
+    ranks.explain()
+    [shuffle] = re.findall("Exchange .*", capsys.readouterr().out)
+    assert "REPARTITION_BY_NUM" in shuffle
+    assert_same(ranks.toArrow(), expected)
