@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from platterhouse.functions.measures import ratio
 from platterhouse.functions.times import week_start
+from platterhouse.operators.skew import in_bounded_tasks
 from platterhouse.plans.models import Models
 from platterhouse.plans.report import with_platform
 
@@ -104,7 +105,7 @@ def report_tier_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     report = Models.read(spark, data_dir).report("weather", "recount", "ratings")
     cells = report.groupBy("listing_id", *TIERS).agg(F.count("*").alias("listing_days"), *_sums("actual_orders"))
     # A listing has few cells. With them side by side, their sixteen-fold expansion merges before the next shuffle.
-    cube = cells.repartition("listing_id").cube(*TIERS).agg(
+    cube = in_bounded_tasks(cells, "listing_id").cube(*TIERS).agg(
         *_sums("listing_days"), F.count_distinct("listing_id").alias("listings"), *_sums("actual_orders")
     )
     return cube.fillna("All", subset=TIERS).withColumn("avg_orders", ratio("actual_orders", "listing_days"))

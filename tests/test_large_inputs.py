@@ -140,3 +140,14 @@ def test_ranks_are_summed_up_in_one_shuffle_that_grows_with_them(cramped_spark,
     [shuffle] = re.findall("Exchange .*", capsys.readouterr().out)
     assert "REPARTITION_BY_NUM" in shuffle
     assert_same(ranks.toArrow(), expected)
+
+
+def test_the_report_is_joined_and_cubed_in_tasks_that_grow_with_it(cramped_spark, awkward_dir, capsys):
+    share = 4_000 // cramped_spark.sparkContext.defaultParallelism
+    with temporary_setting(cramped_spark, skew.TASK_BYTES_SETTING, str(share)):
+        cube = rollups.report_tier_cube(cramped_spark, awkward_dir)
+    cube.explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"hashpartitioning\(listing_id#\w+, report_date#\w+, \d+\), REPARTITION_BY_NUM", plan)
+    assert re.search(r"hashpartitioning\(listing_id#\w+, \d+\), REPARTITION_BY_NUM", plan)
+    assert_same(cube.toArrow(), run_sql(definition("report_tier_cube"), awkward_dir))
