@@ -13,7 +13,7 @@ from platterhouse.learning import baseline, segments, trend
 from platterhouse.operators import skew
 from platterhouse.plans.daily import hourly_weather_sql
 from platterhouse.plans.models import Models
-from platterhouse.quality import audits, findings
+from platterhouse.quality import audits, findings, suite
 from platterhouse.session import temporary_setting
 from platterhouse.storage.tables import Table
 from platterhouse.streaming import alerts
@@ -151,3 +151,13 @@ def test_the_report_is_joined_and_cubed_in_tasks_that_grow_with_it(cramped_spark
     assert re.search(r"hashpartitioning\(listing_id#\w+, report_date#\w+, \d+\), REPARTITION_BY_NUM", plan)
     assert re.search(r"hashpartitioning\(listing_id#\w+, \d+\), REPARTITION_BY_NUM", plan)
     assert_same(cube.toArrow(), run_sql(definition("report_tier_cube"), awkward_dir))
+
+
+def test_declared_keys_are_counted_only_after_they_are_shared_out(cramped_spark, tmp_path, capsys):
+    models = Models.read(cramped_spark, str(tmp_path))
+    models.use("days", cramped_spark.range(2_001).selectExpr("nullif(id % 2000, 0) AS key", "id % 2 AS day"))
+    repeated = suite.unique_combination("days", "key", "day").find(models)
+    repeated.explain()
+    [_, below_shuffle] = capsys.readouterr().out.split("Exchange")
+    assert "REPARTITION_BY_NUM" in below_shuffle and "Aggregate" not in below_shuffle
+    assert rows_of(repeated) == [(None, 0, 2)]
